@@ -43,13 +43,23 @@ def user_spend_segments(
         with_owner(per_account, ledger, scope.users)
         .groupBy("user_id")
         .agg(*((F.sum(name) / F.sum("payments")).alias(name) for name in SHARES))
-        .sortWithinPartitions("user_id")
     )
-    if users.isEmpty():
+    shapes = users.groupBy(*SHARES).count().sortWithinPartitions(*SHARES)
+    # Spark's k-means fails unless it finds as many distinct starting points as segments.
+    k = shapes.limit(segments).count()
+    if k < 2:
         return users.withColumn("segment", F.lit(0))
-    points = users.withColumn("features", array_to_vector(F.array(*SHARES)))
-    k_means = KMeans(k=segments, predictionCol="segment", maxIter=_MAX_ITERATIONS, seed=_SEED)
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(
+        k=k,
+        initSteps=k,
+        maxIter=_MAX_ITERATIONS,
+        seed=_SEED,
+        weightCol="count",
+        predictionCol="segment",
+    )
+    features = array_to_vector(F.array(*SHARES))
+    model = k_means.fit(shapes.withColumn("features", features))
+    return model.transform(users.withColumn("features", features)).drop("features")
 
 
 def _in_band(start: int, end: int | None) -> Column:

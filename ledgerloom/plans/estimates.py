@@ -74,6 +74,8 @@ def approx_frequent_merchants(
         .select(merchant_label().alias("merchant"), F.spark_partition_id().alias("task"))
         .groupBy(F.col("task") % _MERGE_GROUPS)
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Grouped, because Spark cannot merge sketches in a task that received none.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_count"))
     )
     estimates = F.inline(F.call_function("approx_top_k_estimate", "sketch", listed))

@@ -16,7 +16,7 @@ from ledgerloom.sources.ledger import Folder, Ledger
 from ledgerloom.sources.releases import list_releases, publish_release
 from ledgerloom.sources.scratch import stage, temporary_staging
 
-_MAX_PARTS = 16
+MAX_PARTS = 16
 _WHOLE = ".whole"
 
 
@@ -82,8 +82,11 @@ class Stream:
         """Work off what has landed. ``process`` turns a batch into new parts of the tables."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # Read back by the caller's session, which unlike the stream's adapts plans to skew.
-            self.once(f"batch-{batch_id}", lambda: process(stage(batch, self._spark), batch_id))
+            with temporary_staging(self._spark):
+                # Even a repeated batch must be computed, or Spark does not save its state. It is
+                # read back by the caller's session, which unlike the stream's adapts to skew.
+                staged = stage(batch, self._spark)
+                self.once(f"batch-{batch_id}", lambda: process(staged, batch_id))
 
         writer = rows.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
         writer.option("checkpointLocation", f"{self._root}/checkpoint").start().awaitTermination()
@@ -97,7 +100,7 @@ class Stream:
             for name, part in (step() or {}).items():
                 parts[name] = part.to(self._schema(name))
                 # Now and then the table is also written whole, so that reads stay quick.
-                if len(self._paths(name)) >= _MAX_PARTS:
+                if len(self._paths(name)) >= MAX_PARTS:
                     whole = self.tables[name].fold(self.parts(name).union(parts[name]))
                     parts[name + _WHOLE] = whole.to(self._schema(name))
             self._releases.append(publish_release(self._spark, self._root, label, parts))
