@@ -98,7 +98,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         settings = {"default": default, "action": argparse.BooleanOptionalAction}
     elif isinstance(default, datetime):
         now = datetime.now(UTC).replace(microsecond=0)
-        settings = {"default": now if name == "run_time" else default, "type": datetime.fromisoformat}
+        settings = {
+            "default": now if name == "run_time" else default,
+            "type": datetime.fromisoformat,
+        }
     elif isinstance(default, int | float):
         settings = {"default": default, "type": type(default)}
     else:

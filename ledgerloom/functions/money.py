@@ -48,4 +48,5 @@ def bucket_start(amount: Column, size: int) -> Column:
 
 def bucket_label(start: Column, size: int) -> Column:
     """A bucket's caption in whole currency units, such as ``$10-$19``."""
-    return F.concat(F.lit("$"), start.cast("string"), F.lit("-$"), (start + size - 1).cast("string"))
+    last = start + (size - 1)
+    return F.concat(F.lit("$"), start.cast("string"), F.lit("-$"), last.cast("string"))

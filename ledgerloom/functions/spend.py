@@ -19,11 +19,6 @@ def merchant_label() -> Column:
     return F.coalesce(blank_to_null("merchant_name"), "name")
 
 
-def spend_measures() -> list[Column]:
-    """Aggregates over transactions: exact ``spend`` and ``transaction_count``."""
-    return [F.sum("amount").alias("spend"), F.count("*").alias("transaction_count")]
-
-
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up partial results, each under its own name."""
     return [F.sum(name).alias(name) for name in names]

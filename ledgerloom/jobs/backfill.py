@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom import defaults
 from ledgerloom.functions.spend import zero_filled
-from ledgerloom.jobs.exports import export_both
-from ledgerloom.jobs.sync import clear_cursors, refresh_links, sync_pages, take_unread
+from ledgerloom.jobs.daily import update_and_export
+from ledgerloom.jobs.sync import clear_cursors
 from ledgerloom.operators.keyed import last_per_key
 from ledgerloom.operators.merge import remove
 from ledgerloom.operators.ownership import link_owners
 from ledgerloom.plans.connections import entries_per_user, health_per_user, link_health
 from ledgerloom.scope import Users, user_table
 from ledgerloom.sources.feed import ENTRY_COUNTS, FEED_ORDER, feed_entries, is_removal, valid
-from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
+from ledgerloom.sources.ledger import Folder, Source, open_ledger
 from ledgerloom.sources.requests import REQUEST_ORDER, requesting_users, requests_of
 from ledgerloom.sources.scratch import stage
 
@@ -43,12 +43,13 @@ def backfill_transactions(
     ledger = open_ledger(spark, source).writing_to(output_dir)
     if users is None:
         asked = requests_of(ledger, "backfill", "user_id", "reset_cursor").dropna(subset="user_id")
-        chosen = last_per_key(asked, ["user_id"], REQUEST_ORDER).fillna({"reset_cursor": reset_cursor})
+        latest = last_per_key(asked, ["user_id"], REQUEST_ORDER)
+        chosen = latest.fillna({"reset_cursor": reset_cursor})
     else:
         chosen = user_table(spark, users).withColumn("reset_cursor", F.lit(reset_cursor))
     chosen = stage(chosen)
     ledger = clear_cursors(ledger, link_owners(ledger, chosen.where("reset_cursor")))
-    ledger, _ = _replay(ledger, link_owners(ledger, chosen), chosen, run_time)
+    ledger, _ = update_and_export(ledger, chosen, run_time)
     return ledger["bank_transactions"]
 
 
@@ -75,7 +76,7 @@ def reauth_and_backfill(
     locked_out = health.where(F.col("status") == "needs_reauth")
     ledger = before.publish("logins", links_needing_login=locked_out)
     ledger = clear_cursors(ledger, link_owners(ledger, going_ahead))
-    ledger, pages = _replay(ledger, working, going_ahead, run_time)
+    ledger, pages = update_and_export(ledger, going_ahead, run_time, working)
 
     synced = F.col("working_count")
     status = F.when(synced == F.col("link_count"), "complete").when(synced > 0, "partial")
@@ -94,16 +95,6 @@ def reauth_and_backfill(
     return ledger.publish("results", backfill_results=results)["backfill_results"]
 
 
-def _replay(
-    ledger: Ledger, links: DataFrame, users: DataFrame, run_time: datetime
-) -> tuple[Ledger, DataFrame]:
-    """Returns the repaired ledger and the pages that were applied to it."""
-    pages = take_unread(ledger, links)
-    ledger = refresh_links(sync_pages(ledger, pages), links)
-    export_both(ledger, users, run_time)
-    return ledger, pages
-
-
 def _restored_per_user(transactions: DataFrame, pages: DataFrame) -> DataFrame:
     """How many transactions each user's pages leave standing that the ledger did not have."""
     entries = valid(feed_entries(pages, "user_id"))

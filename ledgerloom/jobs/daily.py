@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom import defaults
 from ledgerloom.functions.spend import zero_filled
 from ledgerloom.jobs.exports import export_both
-from ledgerloom.jobs.sync import refresh_links, sync_pages, take_unread
+from ledgerloom.jobs.sync import take_unread, update_links
 from ledgerloom.operators.ownership import link_owners
 from ledgerloom.plans.connections import entries_per_user, link_health
 from ledgerloom.plans.dashboard import summarize
@@ -39,7 +39,7 @@ def daily_sync_job(
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     roster = only_users(ledger["app_users"], users).select("user_id")
-    ledger, pages = _update_and_export(ledger, roster, run_time)
+    ledger, pages = update_and_export(ledger, roster, run_time)
 
     status = F.when(F.col("failing"), "error").when(~F.col("failing"), "ok").otherwise("no_items")
     results = (
@@ -70,17 +70,20 @@ def refresh_on_demand(
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     chosen = requesting_users(ledger, "refresh") if users is None else user_table(spark, users)
-    ledger, _ = _update_and_export(ledger, chosen, run_time)
+    ledger, _ = update_and_export(ledger, chosen, run_time)
     return summarize(ledger, chosen, chosen)
 
 
-def _update_and_export(
-    ledger: Ledger, users: DataFrame, run_time: datetime
+def update_and_export(
+    ledger: Ledger, users: DataFrame, run_time: datetime, links: DataFrame | None = None
 ) -> tuple[Ledger, DataFrame]:
-    """Returns the updated ledger and the pages that were applied to it."""
-    links = link_owners(ledger, users)
+    """Update the users' links, or just the given ones, and export the users.
+
+    Returns the updated ledger and the pages that were applied to it.
+    """
+    links = link_owners(ledger, users) if links is None else links
     pages = take_unread(ledger, links)
-    ledger = sync_pages(refresh_links(ledger, links), pages)
+    ledger = update_links(ledger, links, pages)
     export_both(ledger, users, run_time)
     return ledger, pages
 

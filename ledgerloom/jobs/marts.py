@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from ledgerloom import defaults
 from ledgerloom.functions.dates import DateLike, date_between, month_key
 from ledgerloom.functions.spend import is_spend, merchant_label, sums
-from ledgerloom.operators.keyed import lookup, union_all
-from ledgerloom.operators.ownership import owned_accounts
+from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.ownership import owned_accounts, with_account
 from ledgerloom.plans import dashboard
 from ledgerloom.plans.checks import daily_counts
 from ledgerloom.schemas import CENTS
 from ledgerloom.sources.ledger import Folder, Source, open_ledger
 from ledgerloom.sources.parallel import for_each
 
-DASHBOARD_REPORTS = (
+# The eighth report, the top merchants, is cut from the full ranking.
+_REPORTS = (
     dashboard.dashboard_summary,
     dashboard.spend_by_month,
     dashboard.spend_by_day,
     dashboard.spend_by_merchant,
     dashboard.spend_by_amount_bucket,
-    dashboard.top_merchants,
     dashboard.recent_transactions,
     dashboard.account_balances,
 )
@@ -36,13 +36,15 @@ def build_dashboard_tables(
     Returns control totals of what was stored: per user and report, its rows and their sums.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    built = for_each(spark, lambda report: (report.__name__, report(spark, ledger)), DASHBOARD_REPORTS)
-    published = ledger.publish("dashboard", **dict(built))
+    built = for_each(spark, lambda report: report(spark, ledger), _REPORTS)
+    tables = {report.__name__: rows for report, rows in zip(_REPORTS, built, strict=True)}
+    tables["top_merchants"] = dashboard.leading(tables["spend_by_merchant"])
+    published = ledger.publish("dashboard", **tables)
     stored = union_all(
         published[name]
         .withColumnRenamed("total_posted_spend", "total_spend")
         .withColumn("report", F.lit(name))
-        for name, _ in built
+        for name in tables
     )
     return stored.groupBy("user_id", "report").agg(
         F.count("*").alias("row_count"),
@@ -60,7 +62,7 @@ def publish_owned_ledger(
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     accounts = owned_accounts(ledger).select("account_id", "user_id", "item_id", "type")
-    owned = lookup(ledger["bank_transactions"], accounts, ["account_id"]).select(
+    owned = with_account(ledger["bank_transactions"], ledger, accounts).select(
         "transaction_id",
         "user_id",
         "item_id",

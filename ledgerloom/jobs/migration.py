@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import defaults
-from ledgerloom.operators.keyed import first_per_key, lookup, union_all
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.keyed import first_per_key, union_all
 from ledgerloom.operators.merge import absent, append, remove
 from ledgerloom.schemas import CORE_TABLES, TRANSACTION_FIELDS, key_of
 from ledgerloom.sources.dump import DUMP_ORDER, check_lines, invalid_lines, valid_rows
@@ -173,8 +174,9 @@ def _migration_report(checked: DataFrame, before: Ledger, after: Ledger) -> Data
         for table in CORE_TABLES
     )
     figures = ("source_rows", "rejected", "stored_rows", "target_rows")
+    lines = [tally(checked, "source_rows"), tally(after["rejected_lines"], "rejected")]
     counts = (
-        union_all([tally(checked, "source_rows"), tally(after["rejected_lines"], "rejected"), *sizes])
+        union_all([*lines, *sizes])
         .where(F.col("table_name").isin(list(CORE_TABLES)))
         .groupBy("table_name")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))

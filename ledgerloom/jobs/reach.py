@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_key, month_start
 from ledgerloom.functions.spend import merchant_label, sums
-from ledgerloom.operators.ownership import spend_per_account
+from ledgerloom.operators.ownership import owned_spend
 from ledgerloom.sources.ledger import Folder, Source, open_ledger
 
 # 2^14 registers give a standard error of 0.8%. Sketches of few users stay exact and tiny.
@@ -25,7 +25,7 @@ def approx_merchant_reach(
     ledger = open_ledger(spark, source).writing_to(output_dir)
     users = F.hll_sketch_agg(F.xxhash64("user_id"), _REGISTER_BITS)
     monthly = (
-        spend_per_account(ledger, merchant=merchant_label(), month=month_start())
+        owned_spend(ledger, merchant=merchant_label(), month=month_start())
         .groupBy("merchant", "month")
         .agg(*sums("transaction_count"), users.alias("users"))
         .withColumn("month", month_key("month"))

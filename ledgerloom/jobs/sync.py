@@ -6,7 +6,9 @@ applied, and applying a page again changes nothing.
 
 from __future__ import annotations
 
+import operator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +16,19 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import time_literal
 from ledgerloom.operators import cursors
 from ledgerloom.operators.changes import merge_accounts, merge_transactions
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.ownership import link_owners
 from ledgerloom.scope import Users
 from ledgerloom.sources.feed import feed_entries, invalid, valid
 from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
+from ledgerloom.sources.parallel import for_each
 from ledgerloom.sources.responses import account_entries
 from ledgerloom.sources.scratch import stage
 
 
-def take_unread(ledger: Ledger, links: DataFrame, landed_before: datetime | None = None) -> DataFrame:
+def take_unread(
+    ledger: Ledger, links: DataFrame, landed_before: datetime | None = None
+) -> DataFrame:
     """The links' unread pages, set aside once so that later steps skip the rest of the feed."""
     pages = ledger["feed_pages"]
     if landed_before is not None:
@@ -33,9 +38,7 @@ def take_unread(ledger: Ledger, links: DataFrame, landed_before: datetime | None
 
 def apply_pages(ledger: Ledger, pages: DataFrame) -> Ledger:
     """Publish the transactions after these pages, and the entries that could not be used."""
-    entries = feed_entries(pages)
-    merged = merge_transactions(ledger["bank_transactions"], valid(entries))
-    return ledger.publish("sync", bank_transactions=merged, rejected_feed_entries=invalid(entries))
+    return ledger.publish("sync", **_after_pages(ledger, pages))
 
 
 def save_cursors(ledger: Ledger, pages: DataFrame) -> Ledger:
@@ -53,11 +56,11 @@ def clear_cursors(ledger: Ledger, links: DataFrame) -> Ledger:
     return ledger.publish("reset", sync_state=cursors.clear(ledger["sync_state"], links))
 
 
-def refresh_links(ledger: Ledger, links: DataFrame) -> Ledger:
-    """Publish the accounts after the links' responses, and the entries that could not be used."""
-    entries = account_entries(lookup(ledger["account_responses"], links, ["item_id"], "left_semi"))
-    merged = merge_accounts(ledger["bank_accounts"], valid(entries))
-    return ledger.publish("accounts", bank_accounts=merged, rejected_accounts=invalid(entries))
+def update_links(ledger: Ledger, links: DataFrame, pages: DataFrame) -> Ledger:
+    """Publish the links' fresh accounts with the transactions after these pages, then cursors."""
+    merges = (partial(_after_responses, ledger, links), partial(_after_pages, ledger, pages))
+    accounts, transactions = for_each(ledger.spark, operator.call, merges)
+    return save_cursors(ledger.publish("sync", **accounts, **transactions), pages)
 
 
 def sync_transactions(
@@ -104,4 +107,22 @@ def refresh_accounts(
     The newest valid entry for an account replaces it whole. No account is ever deleted.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    return refresh_links(ledger, link_owners(ledger, users))["bank_accounts"]
+    tables = _after_responses(ledger, link_owners(ledger, users))
+    return ledger.publish("accounts", **tables)["bank_accounts"]
+
+
+def _after_pages(ledger: Ledger, pages: DataFrame) -> dict[str, DataFrame]:
+    entries = feed_entries(pages)
+    return {
+        "bank_transactions": merge_transactions(ledger["bank_transactions"], valid(entries)),
+        "rejected_feed_entries": invalid(entries),
+    }
+
+
+def _after_responses(ledger: Ledger, links: DataFrame) -> dict[str, DataFrame]:
+    responses = salted_lookup(ledger["account_responses"], links, ["item_id"], "left_semi")
+    entries = account_entries(responses)
+    return {
+        "bank_accounts": merge_accounts(ledger["bank_accounts"], valid(entries)),
+        "rejected_accounts": invalid(entries),
+    }

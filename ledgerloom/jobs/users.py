@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.money import parse_money
 from ledgerloom.functions.text import blank_to_null, first_problem, is_blank, normalize_email, strip
-from ledgerloom.operators.keyed import last_per_key, lookup, union_all
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.keyed import last_per_key, union_all
 from ledgerloom.operators.merge import absent, append, merge_numbered, remove, upsert
 from ledgerloom.operators.sequence import numbered
 from ledgerloom.schemas import DEFAULT_CURRENCY
@@ -64,7 +65,9 @@ def clean_profiles(spark: SparkSession, source: Source) -> DataFrame:
     return forms.distinct().select("request_id", "user_id", *_cleaned_form())
 
 
-def save_profiles(spark: SparkSession, source: Source, output_dir: Folder | None = None) -> DataFrame:
+def save_profiles(
+    spark: SparkSession, source: Source, output_dir: Folder | None = None
+) -> DataFrame:
     """Replace each user's profile by their latest form, keeping the photo; returns all profiles.
 
     Blank names and unreadable numbers or dates become null, and a blank currency the default.
@@ -139,6 +142,8 @@ def _cleaned_form() -> list[Column]:
 
 
 def _greatest_user_number(ledger: Ledger) -> Column:
-    used = union_all(ledger[name].select("user_id") for name in _TABLES_WITH_USERS if name in ledger)
+    used = union_all(
+        ledger[name].select("user_id") for name in _TABLES_WITH_USERS if name in ledger
+    )
     numbers = used.where(F.col("user_id").rlike(r"\A[0-9]{1,37}\z"))
     return numbers.agg(F.zeroifnull(F.max(F.col("user_id").try_cast(_USER_NUMBER)))).scalar()

@@ -9,7 +9,7 @@ from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.money import cents
 from ledgerloom.functions.spend import merchant_label, merchant_order
 from ledgerloom.functions.text import first_problem, is_blank
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ownership import spend_per_user
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.scope import Scope
@@ -31,21 +31,19 @@ def custom_view_reports(
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     requests = stage(_parsed_requests(ledger))
-    refused = requests.dropna(subset="reason").select("request_id", "user_id", "view_args", "reason")
+    refused = requests.dropna(subset="reason").select(
+        "request_id", "user_id", "view_args", "reason"
+    )
     ledger.publish("views", rejected_view_requests=refused)
 
     accepted = requests.where(F.col("reason").isNull())
-    wanted = F.col("view_args.merchants")
-    names_merchants = F.zeroifnull(F.array_size(wanted)) > 0
-    narrow = accepted.where(names_merchants).withColumn("merchant", F.explode(F.array_distinct(wanted)))
-    broad = accepted.where(~names_merchants)
     histories = _merchant_histories(ledger, accepted.select("user_id").distinct())
-    matched = lookup(histories, broad.drop("view_args"), ["user_id"]).unionByName(
-        lookup(narrow.drop("view_args"), histories, ["user_id", "merchant"])
-    )
+    matched = lookup(histories, accepted, ["user_id"])
+    named = F.col("view_args.merchants")
+    wanted = (F.zeroifnull(F.array_size(named)) == 0) | F.array_contains(named, F.col("merchant"))
     no_spend, no_rows = F.lit(0).cast(_EXACT_SPEND), F.lit(0).cast("long")
     totals = (
-        matched.where(F.exists("days", _in_view))
+        matched.where(wanted & F.exists("days", _in_view))
         .withColumn("days", F.filter("days", _in_view))
         .select(
             "request_id",
@@ -66,7 +64,9 @@ def custom_view_reports(
 def _parsed_requests(ledger: Ledger) -> DataFrame:
     args = F.col("view_args")
     bounds = {name: parse_date(args[name]) for name in ("start_date", "end_date")}
-    unreadable = {f"bad_{name}": ~is_blank(args[name]) & day.isNull() for name, day in bounds.items()}
+    unreadable = {
+        f"bad_{name}": ~is_blank(args[name]) & day.isNull() for name, day in bounds.items()
+    }
     requests = requests_of(ledger, "report", "user_id", "view_args").distinct()
     return requests.withColumns(
         {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend, merchant_label, sums
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ownership import transactions_for, with_owner
 from ledgerloom.scope import Users
 from ledgerloom.sources.ledger import Source, open_ledger
@@ -19,7 +19,9 @@ _MOMENTS = ("payments", "level_sum", "level_squares")
 _MIN_VARIANCE = 0.01
 
 
-def transaction_anomaly_scores(spark: SparkSession, source: Source, users: Users = None) -> DataFrame:
+def transaction_anomaly_scores(
+    spark: SparkSession, source: Source, users: Users = None
+) -> DataFrame:
     """Score every posted payment against its user's habits; 0 is entirely usual.
 
     ``anomaly_score`` adds four surprises, each the log of how much less likely the payment is than
@@ -43,15 +45,22 @@ def transaction_anomaly_scores(spark: SparkSession, source: Source, users: Users
 
     occasions = habits.select("user_id", "account_id", "weekday").distinct()
     for habit, column in (("account", "account_id"), ("weekday", "weekday")):
-        rarity = _profile(habits, column).select("user_id", column, _rarity().alias(f"{habit}_surprise"))
+        rarity = _profile(habits, column).select(
+            "user_id", column, _rarity().alias(f"{habit}_surprise")
+        )
         occasions = lookup(occasions, rarity, ["user_id", column])
     described = lookup(payments, occasions, ["account_id", "weekday"])
     described = lookup(described, _profile(habits, "merchant"), ["user_id", "merchant"])
-    scored = described.withColumns({"merchant_surprise": _rarity(), "amount_surprise": _odd_amount()})
+    scored = described.withColumns(
+        {"merchant_surprise": _rarity(), "amount_surprise": _odd_amount()}
+    )
 
     surprises = {habit: F.round(f"{habit}_surprise", 4) for habit in HABITS}
     score = F.round(sum(surprises.values()), 4)
-    reasons = (F.struct(value.alias("size"), F.lit(name).alias("habit")) for name, value in surprises.items())
+    reasons = (
+        F.struct(value.alias("size"), F.lit(name).alias("habit"))
+        for name, value in surprises.items()
+    )
     return scored.select(
         "transaction_id",
         "user_id",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import merchant_label
 from ledgerloom.functions.text import plain_words
-from ledgerloom.operators.keyed import commonest, lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.keyed import commonest
 from ledgerloom.sources.ledger import Ledger, Source, open_ledger
 from ledgerloom.sources.scratch import stage
 
@@ -31,13 +32,16 @@ def suggest_categories(spark: SparkSession, source: Source) -> DataFrame:
     merchants = stage(_merchants(open_ledger(spark, source)))
     training = merchants.where(F.col("split") == "train")
     examples = training.agg(F.count("*")).scalar()
-    priors = training.groupBy("label").count().select("label", (F.col("count") / examples).alias("prior"))
+    prior = (F.col("count") / examples).alias("prior")
+    priors = training.groupBy("label").count().select("label", prior)
     fallback = priors.agg(F.max(F.struct("prior", "label"))).scalar()
 
-    clues = merchants.select("merchant", F.explode("clues").alias("clue"))
+    # Statement texts that differ only in their numbers have the same clues, and are scored once.
+    merchants = merchants.withColumn("case", F.xxhash64("clues"))
+    clues = merchants.dropDuplicates(["case"]).select("case", F.explode("clues").alias("clue"))
     scores = (
-        lookup(clues, _clue_weights(training, priors), ["clue"])
-        .groupBy("merchant", "label", "prior")
+        lookup(clues, stage(_clue_weights(training, priors)), ["clue"])
+        .groupBy("case", "label", "prior")
         .agg((F.sum("weight") + F.log("prior")).alias("score"))
     )
     # Labels for which no clue spoke keep their prior, and share what the listed ones leave of it.
@@ -45,15 +49,15 @@ def suggest_categories(spark: SparkSession, source: Source) -> DataFrame:
     others = F.greatest(1 - F.col("listed_prior"), F.lit(0.0)) * F.exp(-top)
     total = F.aggregate("scores", others, lambda so_far, score: so_far + F.exp(score - top))
     verdicts = (
-        scores.groupBy("merchant")
+        scores.groupBy("case")
         .agg(
             F.max(F.struct("score", "label")).alias("best"),
             F.sort_array(F.collect_list("score")).alias("scores"),
             F.sum("prior").alias("listed_prior"),
         )
-        .select("merchant", F.col("best.label").alias("guess"), (1 / total).alias("belief"))
+        .select("case", F.col("best.label").alias("guess"), (1 / total).alias("belief"))
     )
-    return merchants.join(verdicts, "merchant", "left").select(
+    return salted_lookup(merchants, verdicts, ["case"], "left").select(
         "merchant",
         "split",
         "label",
@@ -90,9 +94,13 @@ def _merchants(ledger: Ledger) -> DataFrame:
 
 def _clue_weights(training: DataFrame, priors: DataFrame) -> DataFrame:
     """The log of the factor by which each clue raises a label above its prior."""
-    seen = training.select("label", F.explode("clues").alias("clue")).groupBy("clue", "label").count()
+    seen = training.withColumn("clue", F.explode("clues")).groupBy("clue", "label").count()
     totals = seen.groupBy("clue").agg(F.sum("count").alias("merchants"))
-    telling = lookup(seen, totals, ["clue"]).where(F.col("count") >= _MIN_CLUE_SHARE * F.col("merchants"))
+    telling = lookup(seen, totals, ["clue"]).where(
+        F.col("count") >= _MIN_CLUE_SHARE * F.col("merchants")
+    )
     # Decimals add up the same in any order, so equal evidence always gives the same suggestion.
     weight = F.log1p(F.col("count") / (_CLUE_DOUBT * F.col("prior"))).cast("decimal(8,6)")
-    return lookup(telling, priors, ["label"]).select("clue", "label", "prior", weight.alias("weight"))
+    return lookup(telling, priors, ["label"]).select(
+        "clue", "label", "prior", weight.alias("weight")
+    )

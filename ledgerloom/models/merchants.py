@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom import defaults
 from ledgerloom.functions.dates import DateLike, as_date
+from ledgerloom.functions.spend import sums
 from ledgerloom.functions.text import blank_to_null, is_blank, plain_words
-from ledgerloom.operators.keyed import commonest, lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.keyed import commonest
 from ledgerloom.sources.ledger import Source, open_ledger
 from ledgerloom.sources.scratch import stage
 
 # Banks run a name's words together and cut it off anywhere, after a prefix of their own. So the
 # clues in a text are the runs of this many letters that start at any word, ignoring spaces.
-_RUN_LETTERS = (5, 7, 10, 13, 17)
+_RUN_LETTERS = (5, 8, 12, 16)
 # A clue must have pointed to one merchant about this often to be worth a guess.
 _MIN_RELIABILITY = 0.3
 
@@ -36,11 +38,23 @@ def infer_merchant_names(
     asked = transactions.where(~teaches)
 
     remembered = commonest(seen, ["name"], "merchant_name", F.col("count"))
-    new_texts = asked.select("name").distinct().join(remembered, "name", "left_anti")
-    votes = lookup(_with_clues(new_texts, "name"), _reliable_clues(seen), ["clue"])
-    deduced = commonest(votes, ["name"], "merchant_name", F.col("weight"))
-    guesses = remembered.union(deduced).select("name", F.col("merchant_name").alias("guess"))
-    return lookup(asked, guesses, ["name"], "left").select(
+    texts = stage(
+        asked.select("name")
+        .distinct()
+        .join(remembered, "name", "left")
+        .select(
+            "name",
+            F.col("merchant_name").alias("remembered"),
+            F.when(F.col("merchant_name").isNull(), plain_words("name")).alias("words"),
+        )
+    )
+    new_texts = texts.select("words").dropna().distinct()
+    votes = lookup(_with_clues(new_texts, "words"), _reliable_clues(seen), ["clue"])
+    deduced = stage(commonest(votes, ["words"], "merchant_name", F.col("weight")))
+    guesses = salted_lookup(texts, deduced, ["words"], "left").select(
+        "name", F.coalesce("remembered", "merchant_name").alias("guess")
+    )
+    return salted_lookup(asked, guesses, ["name"], "left").select(
         "transaction_id",
         F.when(unnamed, "missing").otherwise("test").alias("split"),
         blank_to_null("merchant_name").alias("actual_merchant"),
@@ -50,15 +64,15 @@ def infer_merchant_names(
 
 def _reliable_clues(seen: DataFrame) -> DataFrame:
     """Each telling ``clue`` with its merchant and ``weight``. A merchant's own name teaches too."""
-    text = F.explode(F.array(F.regexp_replace("name", "[0-9]+", "0"), "merchant_name"))
+    own_names = seen.groupBy("merchant_name").agg(*sums("count"))
     texts = (
-        seen.withColumn("name", text)
-        .groupBy("name", "merchant_name")
+        seen.unionByName(own_names.withColumn("name", F.col("merchant_name")))
+        .groupBy(plain_words("name").alias("words"), "merchant_name")
         .agg(F.sum("count").alias("rows"))
     )
     clues = _with_clues(texts, "merchant_name", "rows")
     reliability = F.col("votes") / (F.col("all_votes") + 1)
-    weight = (F.pow(reliability, 2) * F.length("clue")).cast("decimal(8,5)")
+    weight = F.pow(reliability, 2).cast("decimal(8,5)")
     return (
         commonest(clues, ["clue"], "merchant_name", F.col("rows"))
         .where(reliability >= _MIN_RELIABILITY)
@@ -68,8 +82,8 @@ def _reliable_clues(seen: DataFrame) -> DataFrame:
 
 def _with_clues(texts: DataFrame, *columns: str) -> DataFrame:
     runs = F.explode(F.concat(*map(_runs, _RUN_LETTERS))).alias("run")
-    found = texts.withColumn("words", plain_words("name")).select(*columns, runs)
-    return found.select(*columns, F.replace("run", F.lit(" ")).alias("clue"))
+    clue = F.xxhash64(F.replace("run", F.lit(" "))).alias("clue")
+    return texts.select(*columns, runs).select(*columns, clue)
 
 
 def _runs(letters: int) -> Column:

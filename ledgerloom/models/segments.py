@@ -31,8 +31,7 @@ def user_spend_segments(
     ledger = open_ledger(spark, source)
     bands = zip_longest(SHARES, BAND_STARTS, BAND_STARTS[1:])
     per_account = (
-        transactions_for(ledger, scope.users)
-        .where(scope.spend_condition())
+        transactions_for(ledger, scope.users, scope.spend_condition())
         .groupBy("account_id")
         .agg(
             F.count("*").alias("payments"),

@@ -41,7 +41,8 @@ def spend_adjustments(replaced: DataFrame, changes: DataFrame) -> DataFrame:
     """What changes do to spend: ``sign`` is -1 for the rows they replace and 1 for their own."""
     columns = ["account_id", "name", "merchant_name", "amount", "date"]
     taken_back = replaced.where(is_spend()).select(*columns, F.lit(-1).alias("sign"))
-    return taken_back.unionByName(changes.where(is_spend()).select(*columns, F.lit(1).alias("sign")))
+    added = changes.where(is_spend()).select(*columns, F.lit(1).alias("sign"))
+    return taken_back.unionByName(added)
 
 
 def final_accounts(entries: DataFrame) -> DataFrame:

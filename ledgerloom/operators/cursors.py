@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.sources.feed import succeeded
 
 
@@ -21,9 +21,14 @@ def is_unread() -> Column:
     return F.col("from_start") | (F.col("page_seq") > F.col("last_page_seq"))
 
 
-def unread_pages(pages: DataFrame, links: DataFrame, sync_state: DataFrame) -> DataFrame:
-    """The links' pages that no sync has finished with, each with the link's ``user_id``."""
-    known = lookup(pages, with_cursors(links, sync_state), ["item_id"])
+def unread_pages(
+    pages: DataFrame, links: DataFrame, sync_state: DataFrame, landed: DataFrame | None = None
+) -> DataFrame:
+    """The links' pages that no sync has finished with, each with the link's ``user_id``.
+
+    A stream cannot be sampled for its busiest links, so it also gives the pages ``landed`` so far.
+    """
+    known = salted_lookup(pages, with_cursors(links, sync_state), ["item_id"], keys_like=landed)
     return known.where(is_unread()).select(*pages.columns, "user_id")
 
 
@@ -42,10 +47,12 @@ def advance(sync_state: DataFrame, pages: DataFrame) -> DataFrame:
     )
     issued_at = F.when(F.col("next_cursor").isNotNull(), F.col("page_seq"))
     moved = (
-        lookup(good, closed, ["item_id"])
+        salted_lookup(good, closed, ["item_id"])
         .where(F.col("page_seq") <= F.col("closing_seq"))
         .groupBy("item_id")
-        .agg(F.max("page_seq").alias("closing_seq"), F.max_by("next_cursor", issued_at).alias("new"))
+        .agg(
+            F.max("page_seq").alias("closing_seq"), F.max_by("next_cursor", issued_at).alias("new")
+        )
     )
     return sync_state.join(moved, "item_id", "full").select(
         "item_id",

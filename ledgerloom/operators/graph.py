@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.sources.scratch import stage
 
 
@@ -51,13 +51,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     below = _least_neighbours(links).withColumnRenamed("high", "low")
-    relinked = lookup(links, below, ["low"], "left")
+    relinked = salted_lookup(links, below, ["low"], "left")
     return relinked.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    relinked = lookup(links, _least_neighbours(links), ["high"])
+    relinked = salted_lookup(links, _least_neighbours(links), ["high"])
     return relinked.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -96,7 +96,7 @@ def _hop(nodes: DataFrame, hops: DataFrame) -> DataFrame:
     onward = hops.select(
         "tree", F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("next")
     )
-    return lookup(nodes, onward, ["tree", "root"], "left").select(
+    return salted_lookup(nodes, onward, ["tree", "root"], "left").select(
         "tree",
         "node",
         "parent",

@@ -1,4 +1,4 @@
-"""Choosing and joining rows by a key that may be very frequent."""
+"""Choosing one row per key, by aggregation so that a very frequent key costs nothing extra."""
 
 from __future__ import annotations
 
@@ -9,20 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` per key to a ``table`` with few, in a form whose hot keys Spark splits.
-
-    Adaptive execution splits an oversized join partition only if both sides were shuffled for
-    that join and nothing afterwards relies on its layout. Neither holds when ``table`` was just
-    grouped on the keys, or the result is grouped on them next; a hot key then stays in one task.
-    Joining on the keys' hash as well rules both cases out, and is quick to sort on. Spark still
-    broadcasts ``table`` if it finds it small.
-    """
-    hashed = {"_key_hash": F.xxhash64(*keys)}
-    joined = rows.withColumns(hashed).join(table.withColumns(hashed), [*hashed, *keys], how)
-    return joined.drop(*hashed)
-
-
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column
 ) -> DataFrame:

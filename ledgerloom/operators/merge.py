@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import is_small
 from ledgerloom.operators.keyed import first_per_key
 from ledgerloom.operators.sequence import numbered
+from ledgerloom.sources.scratch import stage
 
 
 def remove(stored: DataFrame, doomed: DataFrame, key: str) -> DataFrame:
@@ -38,7 +40,11 @@ def merge_numbered(
     known = changes.join(stored.select(key, "id"), key, "left")
     new_keys_first = numbered(known, [(stays & F.col("id").isNull()).desc(), *arrival])
     upserts = new_keys_first.where(stays).withColumn("id", F.coalesce("id", _next_id(stored)))
-    return remove(stored, new_keys_first, key).unionByName(upserts.select(*stored.columns))
+    # Most changes are inserts. Staged alone, the other keys may be few enough to broadcast, and
+    # then the stored rows are copied without a shuffle.
+    replaced = new_keys_first.dropna(subset="id").select(key)
+    kept = remove(stored, replaced if is_small(replaced) else stage(replaced), key)
+    return kept.unionByName(upserts.select(*stored.columns))
 
 
 def absent(stored: DataFrame, offered: DataFrame, key: str, arrival: Sequence[str]) -> DataFrame:

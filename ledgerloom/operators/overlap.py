@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph import connected_components
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.sources.scratch import stage
 
@@ -40,7 +40,7 @@ def overlap_groups(
         groups = connected_components(edges.union(linked))
         if all_met:
             return groups
-        grouped = lookup(others, groups.withColumnRenamed("node", "member"), ["member"], "left")
+        grouped = salted_lookup(others, groups.toDF("member", "component"), ["member"], "left")
         undecided = _varies("family") & _varies(F.coalesce("component", "member"))
         remaining = stage(_worth_comparing(grouped, min_shared, undecided).drop("component"))
         if remaining.isEmpty():
@@ -55,15 +55,15 @@ def _varies(value: Column | str) -> Column:
 def _worth_comparing(holdings: DataFrame, min_shared: int, token_matters: Column) -> DataFrame:
     """The holdings of tokens that can still link someone, for members with enough of those."""
     tokens = holdings.groupBy("token").agg(token_matters.alias("matters")).where("matters")
-    useful = lookup(holdings, tokens, ["token"], "left_semi")
+    useful = salted_lookup(holdings, tokens, ["token"], "left_semi")
     members = useful.groupBy("member").count().where(F.col("count") >= min_shared)
-    return lookup(useful, members, ["member"], "left_semi")
+    return salted_lookup(useful, members, ["member"], "left_semi", keys_like=holdings)
 
 
 def _met_at_pivots(holdings: DataFrame, pivots: DataFrame) -> DataFrame:
     """Per ``pivot`` and later ``member``, how many tokens they share where the first is a pivot."""
     leaders = pivots.select("token", F.col("member").alias("pivot"), F.col("family").alias("own"))
-    meetings = lookup(holdings, leaders, ["token"]).where(
+    meetings = salted_lookup(holdings, leaders, ["token"]).where(
         (F.col("pivot") < F.col("member")) & (F.col("own") != F.col("family"))
     )
     return meetings.groupBy("pivot", "member").agg(F.count("*").alias("shared"))

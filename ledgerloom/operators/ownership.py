@@ -1,7 +1,7 @@
 """Who owns what. Transactions carry no user: the owner is found through account and link.
 
 Rows whose account or link is missing have no owner and drop out. Accounts and links grow with the
-users, so neither is broadcast by hint; Spark does that by itself while they are small.
+users, so they are broadcast only while their stored size allows it.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.spend import spend_measures, sums
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.functions.spend import sums
+from ledgerloom.operators.joins import is_small, salted_lookup
 from ledgerloom.scope import ALL_SPEND, Scope, Users, only_users
 from ledgerloom.sources.ledger import Ledger
 
@@ -22,42 +22,53 @@ def link_owners(ledger: Ledger, users: Users = None) -> DataFrame:
 
 def owned_accounts(ledger: Ledger, users: Users = None) -> DataFrame:
     """The users' accounts, each with its ``user_id``."""
-    return lookup(ledger["bank_accounts"], link_owners(ledger, users), ["item_id"])
+    return salted_lookup(ledger["bank_accounts"], link_owners(ledger, users), ["item_id"])
+
+
+def with_account(
+    rows: DataFrame, ledger: Ledger, accounts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join rows that derive from the ledger's transactions to a table with a row per account."""
+    return salted_lookup(rows, accounts, ["account_id"], how, keys_like=ledger["bank_transactions"])
 
 
 def with_owner(rows: DataFrame, ledger: Ledger, users: Users = None) -> DataFrame:
     """Add ``user_id`` to rows that have an ``account_id``, keeping only those users' rows."""
-    owners = owned_accounts(ledger, users).select("account_id", "user_id")
-    return lookup(rows, owners, ["account_id"])
+    return with_account(rows, ledger, owned_accounts(ledger, users).select("account_id", "user_id"))
 
 
-def transactions_for(ledger: Ledger, users: Users) -> DataFrame:
-    """The transactions worth reading for these users, so a narrow report does narrow work."""
+def transactions_for(ledger: Ledger, users: Users, condition: Column | None = None) -> DataFrame:
+    """The transactions that meet a condition, narrowed to the users' accounts if any are named."""
     transactions = ledger["bank_transactions"]
+    rows = transactions if condition is None else transactions.where(condition)
     if users is None:
-        return transactions
-    accounts = owned_accounts(ledger, users).select("account_id")
-    return lookup(transactions, accounts, ["account_id"], "left_semi")
+        return rows
+    return with_account(rows, ledger, owned_accounts(ledger, users), "left_semi")
 
 
-def spend_per_account(ledger: Ledger, scope: Scope = ALL_SPEND, **by: Column) -> DataFrame:
-    """Exact ``spend`` and ``transaction_count`` per owned account and the named expressions.
+def owned_spend(ledger: Ledger, scope: Scope = ALL_SPEND, **by: Column) -> DataFrame:
+    """``user_id`` and the named expressions, with ``spend`` and ``transaction_count`` to add up.
 
-    The sums come first, so a busy account shrinks before it is joined to its ``user_id``.
+    If owners have to be joined by a shuffle, rows are first summed per account, which shrinks a
+    busy account most. That is skipped where it cannot pay: when the join is about to drop most
+    rows, or when they are told apart by date and more.
     """
-    summed = (
-        transactions_for(ledger, scope.users)
+    rows = (
+        ledger["bank_transactions"]
         .where(scope.spend_condition())
-        .groupBy("account_id", *(value.alias(name) for name, value in by.items()))
-        .agg(*spend_measures())
+        .withColumns({**by, "spend": F.col("amount"), "transaction_count": F.lit(1).cast("long")})
+        .select("account_id", *by, "spend", "transaction_count")
     )
-    return with_owner(summed, ledger, scope.users)
+    nearly_unique = "date" in by and len(by) > 1
+    if scope.users is None and not nearly_unique and not is_small(owned_accounts(ledger)):
+        rows = rows.groupBy("account_id", *by).agg(*sums("spend", "transaction_count"))
+    return with_owner(rows, ledger, scope.users)
 
 
 def spend_per_user(ledger: Ledger, scope: Scope = ALL_SPEND, **by: Column) -> DataFrame:
     """Exact ``spend`` and ``transaction_count`` per user and the named expressions."""
-    per_account = spend_per_account(ledger, scope, **by)
-    return per_account.groupBy("user_id", *by).agg(*sums("spend", "transaction_count"))
+    rows = owned_spend(ledger, scope, **by)
+    return rows.groupBy("user_id", *by).agg(*sums("spend", "transaction_count"))
 
 
 def activity_per_account(transactions: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import lookup, union_all
+from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.queues import pair_queues
 from ledgerloom.sources.scratch import stage
 
@@ -38,8 +39,8 @@ def pair_legs(legs: DataFrame, max_gap: int, block_legs: int = _BLOCK_LEGS) -> D
     if oversized.isEmpty():
         pairs = _pair_small_blocks(in_play, max_gap)
     else:
-        small = _pair_small_blocks(lookup(in_play, oversized, _BLOCK, "left_anti"), max_gap)
-        large = _pair_large_blocks(lookup(in_play, oversized, _BLOCK, "left_semi"), max_gap)
+        small = _pair_small_blocks(salted_lookup(in_play, oversized, _BLOCK, "left_anti"), max_gap)
+        large = _pair_large_blocks(salted_lookup(in_play, oversized, _BLOCK, "left_semi"), max_gap)
         pairs = union_all([small, *large])
     own = pairs.where(F.col("block") == _block_of(F.col("day")))
     return own.select("match_key", "day", "gap", "out_leg", "in_leg")
@@ -96,7 +97,7 @@ def _pair_large_blocks(legs: DataFrame, max_gap: int) -> list[DataFrame]:
         cells = stage(facing.groupBy("cell").agg(_can_pair()).where("can_pair"))
         if cells.isEmpty():
             continue
-        pairs = stage(pair_queues(lookup(facing, cells, ["cell"], "left_semi")))
+        pairs = stage(pair_queues(salted_lookup(facing, cells, ["cell"], "left_semi")))
         found.append(pairs.select("cell.*", F.lit(gap).alias("gap"), "out_leg", "in_leg"))
         taken = pairs.select("cell.block", F.explode(F.array("out_leg", "in_leg")).alias("leg"))
         unpaired = stage(unpaired.join(taken, ["block", "leg"], "left_anti"))

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import lookup, union_all
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.sequence import (
     following,
     greatest_before,

@@ -62,34 +62,25 @@ def in_sequence(
 ) -> DataFrame:
     """Add one column per measure, taken along ``order`` within each group of ``keys``.
 
-    The sorted rows are staged at once: slice boundaries come from a sample, and must not move if
-    an executor is lost. Rows that tie in ``order`` get some fixed order.
+    The rows are sorted at once. Those that tie in ``order`` get some fixed order.
     """
-    placed = rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id())
-    placed = stage(placed).withColumn("_slice", F.shiftright("_place", _ROW_BITS))
+    sliced = _with_other_slices(_sliced(rows, [*keys, *order]), F.struct(*keys), measures)
     within = Window.partitionBy("_slice", *keys)
-    near = {
-        f"_near_{name}": measure.aggregate(measure.value).over(_frame(within, "_place", measure))
-        for name, measure in measures.items()
-    }
-    measured = placed.withColumns(near)
-    if len(placed.inputFiles()) > 1:
-        measured = measured.withColumn("_group", F.struct(*keys)).join(
-            F.broadcast(_from_other_slices(placed, keys, measures)), ["_slice", "_group"], "left"
-        )
-    else:
-        measured = measured.withColumns({f"_far_{name}": F.lit(None) for name in measures})
     results = (
-        measure.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
+        measure.combine(
+            measure.aggregate(measure.value).over(_frame(within, "_place", measure)),
+            F.col(f"_far_{name}"),
+        ).alias(name)
         for name, measure in measures.items()
     )
-    return measured.select(*rows.columns, *results)
+    return sliced.select(*rows.columns, *results)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``number``, which counts all the rows from 1 in the given order."""
-    as_one_group = rows.withColumn("_all", F.lit(True))
-    return in_sequence(as_one_group, ["_all"], order, number=position()).drop("_all")
+    """Add ``number``, which counts all the rows from 1 in the given order. It needs no window."""
+    sliced = _with_other_slices(_sliced(rows, order), F.col("_slice") >= 0, {"rows": position()})
+    number = F.zeroifnull("_far_rows") + _row_in_slice() + 1
+    return sliced.select(*rows.columns, number.alias("number"))
 
 
 def ranked(
@@ -109,13 +100,30 @@ def ranked(
     return kept.withColumn("position", F.col("position").cast("int"))
 
 
-def _from_other_slices(
-    placed: DataFrame, keys: Sequence[str], measures: dict[str, Measure]
-) -> DataFrame:
-    """What each slice takes over for the groups it shares: at most two rows per slice."""
-    grouped = placed.withColumn("_group", F.struct(*keys))
-    opens_slice = F.col("_place") == F.shiftleft("_slice", _ROW_BITS)
-    spanning = grouped.where(opens_slice).select("_group")
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The sorted rows with a rising ``_place`` and their ``_slice``.
+
+    They are staged because slice boundaries come from a sample, and would move if a lost
+    executor's work were done again.
+    """
+    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    return stage(placed).withColumn("_slice", F.shiftright("_place", _ROW_BITS))
+
+
+def _row_in_slice() -> Column:
+    return F.col("_place") - F.shiftleft("_slice", _ROW_BITS)
+
+
+def _with_other_slices(sliced: DataFrame, group: Column, measures: dict[str, Measure]) -> DataFrame:
+    """Add, as ``_far_<name>``, each measure over the rows of the same group in other slices.
+
+    Only a group that opens a slice can span several. So both broadcasts have at most two rows per
+    slice, and the window one, however large the data is.
+    """
+    if len(sliced.inputFiles()) <= 1:
+        return sliced.withColumns({f"_far_{name}": F.lit(None) for name in measures})
+    grouped = sliced.withColumn("_group", group)
+    spanning = grouped.where(_row_in_slice() == 0).select("_group")
     parts = (
         grouped.join(F.broadcast(spanning), "_group", "left_semi")
         .groupBy("_slice", "_group")
@@ -126,7 +134,8 @@ def _from_other_slices(
         measure.aggregate(F.col(name)).over(_frame(across, "_slice", measure)).alias(f"_far_{name}")
         for name, measure in measures.items()
     )
-    return parts.select("_slice", "_group", *far)
+    carried = parts.select("_slice", "_group", *far)
+    return grouped.join(F.broadcast(carried), ["_slice", "_group"], "left")
 
 
 def _frame(window: WindowSpec, place: str, measure: Measure) -> WindowSpec:

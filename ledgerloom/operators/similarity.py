@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import lookup, union_all
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.keyed import union_all
 from ledgerloom.sources.scratch import stage
 
 _BUCKET_ROWS = 256
@@ -49,7 +50,9 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
         F.bit_or(F.expr("shiftleft(1L, pmod(hash(token), 64))")).alias("outline"),
     )
-    return by_name.withColumns({"size": F.size("tokens"), "set_id": F.monotonically_increasing_id()})
+    return by_name.withColumns(
+        {"size": F.size("tokens"), "set_id": F.monotonically_increasing_id()}
+    )
 
 
 def _buckets(ordered: DataFrame, threshold: float, bucket_rows: int) -> DataFrame:

@@ -12,8 +12,9 @@ from ledgerloom import defaults
 from ledgerloom.functions.dates import month_key, month_start
 from ledgerloom.functions.money import cents, ratio
 from ledgerloom.functions.spend import merchant_label, merchant_order, sums, zero_filled
-from ledgerloom.operators.keyed import commonest, lookup
-from ledgerloom.operators.ownership import spend_per_account, spend_per_user
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.keyed import commonest
+from ledgerloom.operators.ownership import owned_spend, spend_per_user
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.plans.dashboard import spend_totals
 from ledgerloom.schemas import CENTS, WIDE_MONEY
@@ -127,5 +128,5 @@ def uncategorized_merchants(spark: SparkSession, source: Source, limit: int = 5)
 
 
 def _category_spend(ledger: Ledger, scope: Scope, **by: Column) -> DataFrame:
-    per_merchant = spend_per_account(ledger, scope, merchant=merchant_label(), **by)
+    per_merchant = owned_spend(ledger, scope, merchant=merchant_label(), **by)
     return by_category(per_merchant, only_users(ledger["category_rules"], scope.users), *by)

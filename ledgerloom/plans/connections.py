@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import sums, zero_filled
 from ledgerloom.operators.cursors import unread_pages, with_cursors
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ownership import link_owners
 from ledgerloom.operators.sequence import following, in_sequence
 from ledgerloom.scope import Users, only_users

@@ -92,7 +92,13 @@ def top_merchants(
     spark: SparkSession, source: Source, scope: Scope = ALL_SPEND, limit: int = TOP_MERCHANTS
 ) -> DataFrame:
     """Each user's merchants with the most spend. A limit of 0 means ten, a negative one means 1."""
-    top = spend_by_merchant(spark, source, scope, positive_or_default(limit, TOP_MERCHANTS))
+    limit = positive_or_default(limit, TOP_MERCHANTS)
+    return leading(spend_by_merchant(spark, source, scope, limit), limit)
+
+
+def leading(merchants: DataFrame, limit: int = TOP_MERCHANTS) -> DataFrame:
+    """The top merchants report, from rows of ``spend_by_merchant``."""
+    top = merchants.where(F.col("position") <= limit)
     return top.select("user_id", "position", "merchant", "total_spend", "transaction_count")
 
 

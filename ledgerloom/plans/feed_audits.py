@@ -11,7 +11,8 @@ from ledgerloom.functions.spend import is_spend, sums
 from ledgerloom.operators.changes import final_changes, spend_adjustments
 from ledgerloom.operators.cursors import is_unread, unread_pages, with_cursors
 from ledgerloom.operators.graph import chain_roots
-from ledgerloom.operators.keyed import lookup, union_all
+from ledgerloom.operators.joins import salted_lookup
+from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.ownership import link_owners, with_owner
 from ledgerloom.operators.sequence import in_sequence, least_before, previous
 from ledgerloom.schemas import CENTS, TRANSACTION_FIELDS
@@ -35,8 +36,9 @@ def reconcile_ledger_with_feed(spark: SparkSession, source: Source) -> DataFrame
     """
     ledger = open_ledger(spark, source)
     cursors = with_cursors(link_owners(ledger), ledger["sync_state"])
-    pages = lookup(ledger["feed_pages"], cursors, ["item_id"]).withColumn("unread", is_unread())
-    settled = final_changes(valid(feed_entries(pages, "user_id", "unread"))).where(~F.col("unread"))
+    pages = salted_lookup(ledger["feed_pages"], cursors, ["item_id"])
+    entries = feed_entries(pages.withColumn("unread", is_unread()), "user_id", "unread")
+    settled = final_changes(valid(entries)).where(~F.col("unread"))
 
     fields, row = F.struct(*TRANSACTION_FIELDS), F.col("stored")
     stored = ledger["bank_transactions"].select("transaction_id", fields.alias("stored"))

@@ -9,8 +9,9 @@ from ledgerloom.functions.money import cents
 from ledgerloom.functions.spend import sums, zero_filled
 from ledgerloom.functions.text import trigrams
 from ledgerloom.operators.graph import connected_components
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.overlap import overlap_groups
+from ledgerloom.operators.ownership import with_account
 from ledgerloom.operators.similarity import similar_pairs
 from ledgerloom.sources.ledger import Ledger, Source, open_ledger
 from ledgerloom.sources.scratch import stage
@@ -28,7 +29,7 @@ def relinked_account_groups(spark: SparkSession, source: Source, min_shared: int
     groups = overlap_groups(holdings, min_shared).toDF("account_id", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
 
-    grouped = lookup(payments, groups, ["account_id"])
+    grouped = salted_lookup(payments, groups, ["account_id"])
     firsts = grouped.groupBy("group_id", "token").agg(F.min("id").alias("first_id"))
     repeats = (
         lookup(grouped, firsts, ["group_id", "token"])
@@ -62,7 +63,7 @@ def merchant_alias_groups(spark: SparkSession, source: Source, max_names: int =
         .agg(F.count("*").alias("names"), F.min("merchant_name").alias("first_name"))
         .where(F.col("names").between(2, max_names))
     )
-    edges = lookup(seen, telling, ["name"]).select("merchant_name", "first_name")
+    edges = salted_lookup(seen, telling, ["name"]).select("merchant_name", "first_name")
     components = connected_components(edges).withColumnRenamed("node", "merchant_name")
     names = (
         seen.groupBy("merchant_name")
@@ -103,12 +104,12 @@ def _shared_payments(ledger: Ledger) -> DataFrame:
     hashed = posted.withColumn("hash", F.xxhash64("date", "amount", "name"))
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
     per_account = (
-        lookup(hashed, repeated, ["hash"], "left_semi")
+        salted_lookup(hashed, repeated, ["hash"], "left_semi")
         .groupBy("account_id", payment.alias("payment"))
         .agg(F.count("*").alias("rows"), F.sum(F.greatest("amount", F.lit(0))).alias("spend"))
     )
     masked = ledger["bank_accounts"].dropna(subset="mask")
     token = F.unhex(F.sha2(F.to_json(F.struct("type", "mask", "payment")), 256))
-    return lookup(per_account, masked, ["account_id"]).select(
+    return with_account(per_account, ledger, masked).select(
         "account_id", "id", "item_id", token.alias("token"), "rows", "spend"
     )

@@ -6,12 +6,13 @@ per day and amount, and the nearest is then read off a sorted sequence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend, merchant_label
-from ledgerloom.operators.keyed import lookup, union_all
-from ledgerloom.operators.ownership import transactions_for, with_owner
+from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.ownership import transactions_for, with_account, with_owner
 from ledgerloom.operators.pairing import pair_legs
 from ledgerloom.operators.sequence import following, greatest_before, in_sequence, previous
 from ledgerloom.scope import Users
@@ -28,7 +29,7 @@ def duplicate_charges(spark: SparkSession, source: Source, users: Users = None)
     The first to arrive is the original; each of the others gets a row.
     """
     ledger = open_ledger(spark, source)
-    charges = _labelled(ledger, users).where(is_spend())
+    charges = _labelled(ledger, users, is_spend())
     repeated = (
         charges.groupBy(*_CHARGE)
         .agg(
@@ -37,7 +38,7 @@ def duplicate_charges(spark: SparkSession, source: Source, users: Users = None)
         )
         .where(F.col("group_size") > 1)
     )
-    members = lookup(charges, with_owner(repeated, ledger, users), _CHARGE)
+    members = salted_lookup(charges, with_owner(repeated, ledger, users), _CHARGE)
     return members.where(F.col("transaction_id") != F.col("original")).select(
         "transaction_id",
         F.col("original").alias("original_transaction_id"),
@@ -60,11 +61,11 @@ def refund_matches(
     arrive. Several refunds may share a purchase; refunds without one are left out.
     """
     ledger = open_ledger(spark, source)
-    posted = _labelled(ledger, users).where(~F.col("pending"))
+    posted = _labelled(ledger, users, ~F.col("pending"))
     refunds = posted.where(F.col("amount") < 0).withColumn("amount", -F.col("amount"))
     purchases = posted.where(F.col("amount") > 0)
     offers = (
-        lookup(purchases, refunds.select(*_PAYEE).distinct(), _PAYEE, "left_semi")
+        salted_lookup(purchases, refunds.select(*_PAYEE).distinct(), _PAYEE, "left_semi")
         .groupBy(*_CHARGE)
         .agg(F.max(F.struct("date", "id", "transaction_id", "amount")).alias("offer"))
     )
@@ -100,10 +101,10 @@ def stale_pending_transactions(
     the tolerance that tips need; ties go to the earliest, then the first to arrive.
     """
     ledger = open_ledger(spark, source)
-    payments = _labelled(ledger, users).where(F.col("amount") > 0)
+    payments = _labelled(ledger, users, F.col("amount") > 0)
     latest = payments.groupBy("account_id").agg(F.max("date").alias("latest"))
     stale = stage(
-        lookup(payments.where("pending"), with_owner(latest, ledger, users), ["account_id"])
+        with_account(payments.where("pending"), ledger, with_owner(latest, ledger, users))
         .withColumn("age_days", F.datediff("latest", "date"))
         .where(F.col("age_days") > max_days)
     )
@@ -117,9 +118,8 @@ def stale_pending_transactions(
         .agg(F.min(F.struct("day", "id", "transaction_id", "amount")).alias("offer"))
     )
     offer = F.col("offer")
-    neighbours = in_sequence(
-        union_all([offers, wanted]), place, ["amount"], below=previous(offer), above=following(offer)
-    )
+    nearest = {"below": previous(offer), "above": following(offer)}
+    neighbours = in_sequence(union_all([offers, wanted]), place, ["amount"], **nearest)
     distance = F.abs(F.col("near.amount") - F.col("amount"))
     closest = (
         neighbours.where(offer.isNull())
@@ -168,8 +168,8 @@ def match_internal_transfers(
     )
 
 
-def _labelled(ledger: Ledger, users: Users) -> DataFrame:
-    labelled = transactions_for(ledger, users).withColumn("merchant", merchant_label())
+def _labelled(ledger: Ledger, users: Users, condition: Column) -> DataFrame:
+    labelled = transactions_for(ledger, users, condition).withColumn("merchant", merchant_label())
     return labelled.select("transaction_id", "id", "pending", *_CHARGE)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_key, month_start
 from ledgerloom.functions.money import UNITS, cents, in_units, ratio
 from ledgerloom.functions.spend import is_spend, merchant_label, merchant_order, sums
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ownership import spend_per_user, with_owner
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.schemas import WIDE_MONEY
@@ -186,7 +186,9 @@ def unusual_spend_alerts(
 
 def _if_gaps_fit(cadence: Cadence) -> Column:
     fitting = F.filter("gaps", lambda gap: gap.between(cadence.shortest, cadence.longest))
-    rhythm = F.struct(F.lit(cadence.name).alias("cadence"), F.lit(cadence.expected).alias("expected"))
+    rhythm = F.struct(
+        F.lit(cadence.name).alias("cadence"), F.lit(cadence.expected).alias("expected")
+    )
     return F.when(F.size(fitting) >= REGULAR_SHARE * F.size("gaps"), rhythm)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom import defaults
 from ledgerloom.functions.dates import as_utc, month_key, month_start
 from ledgerloom.functions.money import cents, ratio
-from ledgerloom.operators.keyed import last_per_key, lookup
+from ledgerloom.operators.joins import salted_lookup
+from ledgerloom.operators.keyed import last_per_key
 from ledgerloom.operators.ownership import link_owners, owned_accounts, transactions_for, with_owner
 from ledgerloom.schemas import CENTS, WIDE_MONEY
 from ledgerloom.scope import Users, only_users
@@ -29,8 +30,7 @@ def monthly_cash_flow(spark: SparkSession, source: Source, users: Users = None)
     ledger = open_ledger(spark, source)
     amount = F.col("amount")
     per_account = (
-        transactions_for(ledger, users)
-        .where(~F.col("pending"))
+        transactions_for(ledger, users, ~F.col("pending"))
         .groupBy("account_id", month_start().alias("month"))
         .agg(F.sum(_positive(-amount)).alias("received"), F.sum(_positive(amount)).alias("paid"))
     )
@@ -108,7 +108,7 @@ def daily_balance_history(spark: SparkSession, source: Source, users: Users = No
     A day's last observation counts, and is carried forward; ``age_days`` says for how long.
     """
     ledger = open_ledger(spark, source)
-    responses = lookup(ledger["account_responses"], link_owners(ledger, users), ["item_id"])
+    responses = salted_lookup(ledger["account_responses"], link_owners(ledger, users), ["item_id"])
     observations = (
         account_entries(responses, "fetched_at", "user_id")
         .where((F.col("account_id") != "") & F.col("current_balance").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import DateLike, as_date, date_between
 from ledgerloom.functions.spend import is_spend, merchant_label
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import salted_lookup
 
 # Everyone (None), a few ids, or any number of them as a DataFrame with a ``user_id`` column.
 Users = Collection[str | int] | DataFrame | None
@@ -51,7 +51,7 @@ def only_users(rows: DataFrame, users: Users) -> DataFrame:
         return rows
     if isinstance(users, DataFrame):
         chosen = users.select(F.col("user_id").cast("string"))
-        return lookup(rows, chosen, ["user_id"], "left_semi").select(*rows.columns)
+        return salted_lookup(rows, chosen, ["user_id"], "left_semi").select(*rows.columns)
     return rows.where(F.col("user_id").isin(_user_keys(users)))
 
 

@@ -5,6 +5,8 @@ CSV cannot tell empty text from null, so both read back as null. Everything else
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from uuid import uuid4
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.dates import as_utc
+from ledgerloom.operators.joins import is_small
 from ledgerloom.sources.files import Location
 
 # Standard CSV, where Spark's defaults would escape with backslashes and trim values.
@@ -30,6 +33,7 @@ _DIALECT = {
 # A file whose values may hold line breaks is read by a single task, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000
 _FOLDER_COLUMN = "user"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def snapshot_key(prefix: str, dataset: str, run_time: datetime) -> str:
@@ -56,8 +60,13 @@ def write_snapshot(rows: DataFrame, folder: str, key: str) -> None:
             raise FileExistsError(f"{target} holds other rows; export under another run time")
         return
     unfinished = Location(spark, folder) / f"_unfinished/{uuid4().hex}"
-    # Rebalancing gives most users one file, and spreads a very large user over many tasks.
-    spread = rows.withColumn(_FOLDER_COLUMN, _folder_name()).hint("rebalance", _FOLDER_COLUMN)
+    named = rows.withColumn(_FOLDER_COLUMN, _folder_name())
+    if is_small(rows):
+        # Few bytes still mean many files, which Spark would leave to a single task.
+        spread = named.repartition(spark.sparkContext.defaultParallelism, _FOLDER_COLUMN)
+    else:
+        # Rebalancing gives most users one file, and spreads a very large user over many tasks.
+        spread = named.hint("rebalance", _FOLDER_COLUMN)
     writer = spread.write.partitionBy(_FOLDER_COLUMN).option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.options(**_DIALECT).csv(str(unfinished))
     unfinished.move_to(target)
@@ -66,7 +75,19 @@ def write_snapshot(rows: DataFrame, folder: str, key: str) -> None:
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a snapshot, or one user's folder of it, with the schema it was written in."""
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, recursiveFileLookup=True)
+    with _listing_in_one_wave(spark):
+        return reader.csv(path, multiLine=True, recursiveFileLookup=True)
+
+
+@contextmanager
+def _listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
+    """List folders with one task per core, where Spark would start one for each user."""
+    usual = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, usual)
 
 
 def _folder_name() -> Column:

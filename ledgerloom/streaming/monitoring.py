@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import sums
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.ownership import link_owners
 from ledgerloom.operators.sequence import in_sequence, previous
 from ledgerloom.sources.feed import ENTRY_COUNTS, PAGE_KEY, entry_counts, succeeded
@@ -16,7 +16,9 @@ from ledgerloom.streaming.alerts import alert_events, latest_events
 from ledgerloom.streaming.stream import OWN_TABLE, Landing, Stream, Table, once_each
 
 _ACTIVITY = ("page_count", "error_pages", *ENTRY_COUNTS)
-_STATUS = "item_id string, snapshot_seq long, fetched_at timestamp_ntz, status string, error_code string"
+_STATUS = (
+    "item_id string, snapshot_seq long, fetched_at timestamp_ntz, status string, error_code string"
+)
 _ALERT_COLUMNS = (*RESPONSE_KEY, "user_id", "fetched_at", "previous_status", "status", "error_code")
 
 
@@ -32,7 +34,7 @@ def stream_feed_activity(
     keeps the key of every page seen.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    stream = Stream(ledger, "feed_activity")
+    stream = Stream(ledger, "feed_activity", "feed_pages", landing)
 
     def add_up(parts: DataFrame) -> DataFrame:
         return parts.groupBy("user_id", "date").agg(*sums(*_ACTIVITY))
@@ -43,7 +45,7 @@ def stream_feed_activity(
 
     counts = ", ".join(f"{name} long" for name in _ACTIVITY)
     stream.tables = {"counts": Table(f"user_id string, date date, {counts}", add_up)}
-    pages = stream.source("feed_pages", landing).select(
+    pages = stream.arriving.select(
         *PAGE_KEY,
         F.col("fetched_at").cast("date").alias("date"),
         F.lit(1).alias("page_count"),
@@ -66,7 +68,7 @@ def stream_connection_alerts(
     withdraw alerts on both sides of it; each batch logs those events as its ``alerts`` part.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    stream = Stream(ledger, "connection_alerts")
+    stream = Stream(ledger, "connection_alerts", "account_responses", landing)
     stream.tables = {
         "statuses": Table(_STATUS, once_each),
         "alerts": Table(
@@ -78,7 +80,7 @@ def stream_connection_alerts(
     def record(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         touched = batch.select("item_id").distinct()
         earlier, events = (
-            lookup(stream.parts(name), touched, ["item_id"], "left_semi")
+            salted_lookup(stream.parts(name), touched, ["item_id"], "left_semi")
             for name in ("statuses", "alerts")
         )
         history = in_sequence(
@@ -92,7 +94,7 @@ def stream_connection_alerts(
         standing = latest_events(events, RESPONSE_KEY)
         return {"statuses": batch, "alerts": alert_events(standing, due, RESPONSE_KEY, batch_id)}
 
-    statuses = stream.source("account_responses", landing).select(
+    statuses = stream.arriving.select(
         *RESPONSE_KEY, "fetched_at", link_status().alias("status"), "error_code"
     )
     stream.run(statuses, record)

@@ -16,7 +16,7 @@ from ledgerloom.functions.dates import month_key, month_start
 from ledgerloom.functions.spend import merchant_label, sums
 from ledgerloom.operators.changes import final_changes, spend_adjustments
 from ledgerloom.operators.cursors import unread_pages
-from ledgerloom.operators.ownership import link_owners, spend_per_account, with_owner
+from ledgerloom.operators.ownership import link_owners, owned_spend, with_owner
 from ledgerloom.plans.budgets import by_category
 from ledgerloom.plans.dashboard import spend_totals
 from ledgerloom.schemas import TRANSACTION_FIELDS
@@ -40,9 +40,9 @@ def stream_monthly_spend(
 ) -> DataFrame:
     """Each user's spend per month after all landed pages. A month left without spend disappears."""
     opened = open_ledger(spark, source).writing_to(output_dir)
-    stream = Stream(opened, "monthly_spend")
+    stream = Stream(opened, "monthly_spend", "feed_pages", landing)
     ledger = stream.as_at_start(*_FIXED_AT_START)
-    entries = _unread_entries(stream, ledger, landing)
+    entries = _unread_entries(stream, ledger)
     add_up = _totals_per("user_id", "month")
     stream.tables = {
         "changes": Table(entries.schema, final_changes),
@@ -53,9 +53,11 @@ def stream_monthly_spend(
         changes, moved = _effects(stream, ledger, batch, month=month_start())
         return {"changes": changes, "totals": add_up(moved)}
 
-    stream.once("start", lambda: {"totals": add_up(spend_per_account(ledger, month=month_start()))})
+    stream.once("start", lambda: {"totals": add_up(owned_spend(ledger, month=month_start()))})
     stream.run(entries, record)
-    return stream.read("totals").select("user_id", month_key("month").alias("month"), *spend_totals())
+    return stream.read("totals").select(
+        "user_id", month_key("month").alias("month"), *spend_totals()
+    )
 
 
 def stream_budget_alerts(
@@ -69,9 +71,9 @@ def stream_budget_alerts(
     Each batch logs the alerts that it raised, updated or withdrew as its ``alerts`` part.
     """
     opened = open_ledger(spark, source).writing_to(output_dir)
-    stream = Stream(opened, "budget_alerts")
+    stream = Stream(opened, "budget_alerts", "feed_pages", landing)
     ledger = stream.as_at_start(*_FIXED_AT_START, "category_rules", "budgets")
-    entries = _unread_entries(stream, ledger, landing)
+    entries = _unread_entries(stream, ledger)
     grain = {"merchant": merchant_label(), "month": month_start()}
     add_up = _totals_per(*_BUDGET_MONTH)
     totals = f"user_id string, category string, month date, {_MEASURES}"
@@ -89,7 +91,8 @@ def stream_budget_alerts(
         categories = by_category(per_merchant, ledger["category_rules"], "month")
         moved = stage(categories.join(budgets, budget, "left_semi"))
         earlier, events = (
-            stream.parts(name).join(moved, _BUDGET_MONTH, "left_semi") for name in ("totals", "alerts")
+            stream.parts(name).join(moved, _BUDGET_MONTH, "left_semi")
+            for name in ("totals", "alerts")
         )
         due = add_up(earlier.unionByName(moved)).join(budgets, budget).where("spend > target")
         standing = latest_events(events, _BUDGET_MONTH)
@@ -99,16 +102,16 @@ def stream_budget_alerts(
         changes, moved = _effects(stream, ledger, batch, **grain)
         return {"changes": changes, **track(moved, batch_id)}
 
-    stream.once("start", lambda: track(spend_per_account(ledger, **grain), _BEFORE_FIRST_BATCH))
+    stream.once("start", lambda: track(owned_spend(ledger, **grain), _BEFORE_FIRST_BATCH))
     stream.run(entries, record)
     return stream.read("alerts").select(
         "user_id", "category", month_key("month").alias("month"), "target", *spend_totals()
     )
 
 
-def _unread_entries(stream: Stream, ledger: Ledger, landing: Landing) -> DataFrame:
-    landed = stream.source("feed_pages", landing)
-    return valid(feed_entries(unread_pages(landed, link_owners(ledger), ledger["sync_state"])))
+def _unread_entries(stream: Stream, ledger: Ledger) -> DataFrame:
+    pages = unread_pages(stream.arriving, link_owners(ledger), ledger["sync_state"], stream.landed)
+    return valid(feed_entries(pages))
 
 
 def _totals_per(*keys: str) -> Callable[[DataFrame], DataFrame]:

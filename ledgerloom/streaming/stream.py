@@ -51,15 +51,27 @@ def once_each(parts: DataFrame) -> DataFrame:
 
 
 class Stream:
-    """One stream's checkpoint and tables, kept under ``<output_dir>/streams/<name>``."""
+    """One stream's checkpoint and tables, kept under ``<output_dir>/streams/<name>``.
 
-    def __init__(self, ledger: Ledger, name: str) -> None:
+    ``arriving`` is the input as a stream, and ``landed`` the same files as they lie there now.
+    Both are read with the input table's fixed schema.
+    """
+
+    def __init__(self, ledger: Ledger, name: str, input_table: str, landing: Landing) -> None:
         self._ledger = ledger
         self._spark = ledger.spark
         self._root = f"{ledger.output_dir}/streams/{name}"
         self._releases = list_releases(self._spark, self._root)
         self.tables: dict[str, Table] = {}
 
+        schema, path = TABLES[input_table], str(landing.folder or ledger.path(input_table))
+        if Location(self._spark, path).is_file():
+            # A stream must be given a folder or a pattern; this pattern matches just the file.
+            path = f"{path[:-1]}[{path[-1]}]"
+        reader = self._spark.readStream.option("maxFilesPerTrigger", landing.files_per_batch)
+        self.arriving = reader.schema(schema).parquet(path)
+        self.landed = self._spark.read.schema(schema).parquet(path)
+
     def as_at_start(self, *names: str) -> Ledger:
         """The ledger with these tables as they were when the stream first ran."""
         record = Location(self._spark, self._root) / "start.json"
@@ -67,15 +79,6 @@ class Stream:
             record.create(json.dumps({name: self._ledger.path(name) for name in names}))
         return self._ledger.at(json.loads(record.read_text()))
 
-    def source(self, table: str, landing: Landing) -> DataFrame:
-        """The landed files of an input table as a stream, with the table's fixed schema."""
-        path = str(landing.folder or self._ledger.path(table))
-        if Location(self._spark, path).is_file():
-            # A stream must be given a folder or a pattern; this pattern matches just the file.
-            path = f"{path[:-1]}[{path[-1]}]"
-        reader = self._spark.readStream.schema(TABLES[table])
-        return reader.option("maxFilesPerTrigger", landing.files_per_batch).parquet(path)
-
     def run(
         self, rows: DataFrame, process: Callable[[DataFrame, int], Mapping[str, DataFrame]]
     ) -> None:

@@ -16,7 +16,7 @@ from ledgerloom.operators.changes import (
     merge_transactions,
 )
 from ledgerloom.operators.cursors import advance, unread_pages
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.ownership import link_owners
 from ledgerloom.sources.feed import PAGE_KEY, feed_entries, invalid, valid
 from ledgerloom.sources.ledger import Folder, Source, open_ledger
@@ -36,9 +36,9 @@ def stream_sync_transactions(
     also applies a page that lands after its link's cursor has moved past it.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    stream = Stream(ledger, "transactions")
+    stream = Stream(ledger, "transactions", "feed_pages", landing)
     first_cursors = stream.as_at_start("sync_state")["sync_state"]
-    pages = unread_pages(stream.source("feed_pages", landing), link_owners(ledger), first_cursors)
+    pages = unread_pages(stream.arriving, link_owners(ledger), first_cursors, stream.landed)
     paging = (*PAGE_KEY, "error_code", "next_cursor", "has_more")
     stream.tables = {
         "changes": Table(valid(feed_entries(pages)).schema, final_changes),
@@ -55,11 +55,9 @@ def stream_sync_transactions(
         }
 
     def publish() -> None:
-        ledger.publish(
-            "stream",
-            bank_transactions=merge_transactions(ledger["bank_transactions"], stream.parts("changes")),
-            rejected_feed_entries=stream.read("rejected"),
-        )
+        merged = merge_transactions(ledger["bank_transactions"], stream.parts("changes"))
+        rejected = stream.read("rejected")
+        ledger.publish("stream", bank_transactions=merged, rejected_feed_entries=rejected)
         ledger.publish("cursors", sync_state=advance(first_cursors, stream.parts("pages")))
 
     stream.run(pages, record)
@@ -79,9 +77,10 @@ def stream_refresh_accounts(
     null for an account that no response has listed.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    stream = Stream(ledger, "accounts")
-    landed = stream.source("account_responses", landing)
-    entries = account_entries(lookup(landed, link_owners(ledger), ["item_id"], "left_semi"))
+    stream = Stream(ledger, "accounts", "account_responses", landing)
+    entries = account_entries(
+        salted_lookup(stream.arriving, link_owners(ledger), ["item_id"], "left_semi", stream.landed)
+    )
     stream.tables = {
         "latest": Table(valid(entries).schema, final_accounts),
         "rejected": Table(entries.schema, once_each),
@@ -91,11 +90,8 @@ def stream_refresh_accounts(
         return {"latest": final_accounts(valid(batch)), "rejected": invalid(batch)}
 
     def publish() -> None:
-        ledger.publish(
-            "stream",
-            bank_accounts=merge_accounts(ledger["bank_accounts"], stream.parts("latest")),
-            rejected_accounts=stream.read("rejected"),
-        )
+        merged = merge_accounts(ledger["bank_accounts"], stream.parts("latest"))
+        ledger.publish("stream", bank_accounts=merged, rejected_accounts=stream.read("rejected"))
 
     stream.run(entries, record)
     stream.after_new_batches(publish)

@@ -102,7 +102,9 @@ class _Maker(random.Random):
         for name in ACCOUNTS:
             gap = self.choice([7, 14, 30])
             rows += [
-                txn(f"{name}-{n}", self.choice([8, 10, 10, 12]), -n * gap, name, name=f"Every {gap}")
+                txn(
+                    f"{name}-{n}", self.choice([8, 10, 10, 12]), -n * gap, name, name=f"Every {gap}"
+                )
                 for n in range(self.randrange(3, 7))
             ]
         ids = self.sample(range(-5, 5000), len(rows))
@@ -111,7 +113,9 @@ class _Maker(random.Random):
     def stored_profile(self, user_id):
         goals = ("monthly_income", "savings_goal_amount", "debt_payoff_goal")
         amounts = {name: money(self.choice([None, 0, -5, 500])) for name in goals}
-        return profile(user_id, savings_goal_date=self.maybe(day(self.choice([0, 31, 90]))), **amounts)
+        return profile(
+            user_id, savings_goal_date=self.maybe(day(self.choice([0, 31, 90]))), **amounts
+        )
 
     def stored_account(self, account_id):
         return account(
@@ -189,7 +193,9 @@ class _Maker(random.Random):
         values = {
             "user_id": self.choice([int, str])(self.randrange(1, 60)),
             "email": f"{self.randrange(1, 50)}@mail.example",
-            "created_at": self.choice(["2026-01-02 03:04:05"] * 6 + ["2026-01-02", "2026-01-02 24:00:01"]),
+            "created_at": self.choice(
+                ["2026-01-02 03:04:05"] * 6 + ["2026-01-02", "2026-01-02 24:00:01"]
+            ),
             "item_id": f"i{self.randrange(40)}",
             "account_id": f"a{self.randrange(30)}",
             "transaction_id": f"t{self.randrange(885, 915)}",
@@ -201,7 +207,16 @@ class _Maker(random.Random):
             "date": self.choice(["2026-05-01"] * 3 + [self.choice(DATES)]),
             "pending": self.choice([0, 1, "0", "1", 0, 1, 2, True]),
         }
-        text = json.dumps({k: self.maybe(v, 0.02) for k, v in values.items() if self.maybe(k, 0.02)})
+        text = json.dumps(
+            {k: self.maybe(v, 0.02) for k, v in values.items() if self.maybe(k, 0.02)}
+        )
         broken = self.choice([None, "", "[]", "null", f"[{text}]", text[:-9], f"{text} x"])
-        tables = ["app_users", "user_profiles", "bank_links", "bank_accounts", "sync_state", "notes"]
+        tables = [
+            "app_users",
+            "user_profiles",
+            "bank_links",
+            "bank_accounts",
+            "sync_state",
+            "notes",
+        ]
         return self.choice([*tables, *["bank_transactions"] * 2]), self.maybe(text) or broken

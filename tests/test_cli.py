@@ -11,7 +11,12 @@ from tests.support.rows import households, txn
 
 
 def test_a_report_takes_its_filters_as_options(spark, tables, out):
-    stored = [txn("t1", 5, pending=True), txn("t2", 9, -1), txn("t3", 1, name="Less"), txn("t4", 1, 0, "a3")]
+    stored = [
+        txn("t1", 5, pending=True),
+        txn("t2", 9, -1),
+        txn("t3", 1, name="Less"),
+        txn("t4", 1, 0, "a3"),
+    ]
     source = tables(**households(), bank_transactions=stored)
     options = "--users 1 --include-pending --start-date 2026-05-01 --limit 1".split()
     main(["top_merchants", "--source", source, "--save", out, *options], spark)

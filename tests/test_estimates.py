@@ -19,7 +19,9 @@ from tests.support.rows import households, money, txn
 def ledger(request, spark, tables):
     """In the large ledger one account has a third of the rows, and merchants have a long tail."""
     if request.param != "large":
-        return open_ledger(spark, tables(**awkward_tables(seed=7) if request.param == "awkward" else {}))
+        return open_ledger(
+            spark, tables(**awkward_tables(seed=7) if request.param == "awkward" else {})
+        )
     owners = spark.range(9000).selectExpr("string(id) AS account_id", "string(id) AS item_id")
     return open_ledger(spark, tables()).using(
         bank_accounts=owners,
@@ -80,7 +82,8 @@ def test_reach_is_close_and_can_be_combined_from_stored_months(spark, ledger, ou
     )
     found = approx_merchant_reach(spark, ledger, out)
     right = "payments = transaction_count AND abs(user_estimate - users) <= 0.05 * users"
-    assert exact.join(found, ["merchant", "period"], "full").where(f"({right}) IS NOT TRUE").isEmpty()
+    compared = exact.join(found, ["merchant", "period"], "full")
+    assert compared.where(f"({right}) IS NOT TRUE").isEmpty()
 
     may = reach_between(open_ledger(spark, out)["merchant_reach"], "2026-05", "2026-05")
     assert by_key(may, "merchant", "transaction_count") == by_key(

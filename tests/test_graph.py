@@ -61,7 +61,9 @@ def test_overlap_groups_are_exact_however_few_pivots_are_used(spark, first_pivot
     tokens.update({member: {100, 101, 102} for member in range(40, 70)})
     tokens.update({member: {200, 201, 300 + member // 2} for member in range(70, 100)})
     expected = least_connected(
-        (a, b) for a, b in combinations(tokens, 2) if a % 7 != b % 7 and len(tokens[a] & tokens[b]) >= 3
+        (a, b)
+        for a, b in combinations(tokens, 2)
+        if a % 7 != b % 7 and len(tokens[a] & tokens[b]) >= 3
     )
     held = [(member, member % 7, token) for member in tokens for token in tokens[member]]
     holdings = spark.createDataFrame(held, "member int, family int, token int")

@@ -22,7 +22,10 @@ def test_a_migration_is_all_or_nothing_and_inserts_once(spark, tables, out, stop
         ("bank_links", {"item_id": "theirs", "user_id": "2"}),
         ("bank_links", {"item_id": "i1", "user_id": "7"}),
         ("sync_state", {"item_id": "old", "transactions_cursor": "c", "last_page_seq": 5}),
-        ("bank_accounts", {"account_id": "a9", "item_id": "old", "name": "", "current_balance": "x"}),
+        (
+            "bank_accounts",
+            {"account_id": "a9", "item_id": "old", "name": "", "current_balance": "x"},
+        ),
         ("schema_version", {"version": 1}),
     )
     folder, run_time = tables(**households(), legacy_rows=lines), datetime(2026, 7, 1, 9)
@@ -61,7 +64,8 @@ def test_dumped_values_count_by_their_exact_text(spark, tables):
     ]
     lines = dump(*(("bank_transactions", f"{{{record}, {PAYMENT}}}") for record in records))
     folder = tables(bank_transactions=[txn("stored", 5, id=40)], legacy_rows=lines)
-    assert rows(migration.migrate_transactions(spark, folder), "id", "transaction_id", "name", "amount") == [
+    migrated = migration.migrate_transactions(spark, folder)
+    assert rows(migrated, "id", "transaction_id", "name", "amount") == [
         (40, "stored", "Shop", 5),
         (41, "1.10", "1e3", money("12345678901234.5679")),
         (42, "b", 'say ":5, \\', money("-0.0001")),

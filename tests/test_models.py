@@ -91,7 +91,8 @@ def test_inferred_merchants_beat_an_exact_text_lookup_without_seeing_test_names(
 
     spoiled = "IF(date >= '2026-05-01', 'spoiled', merchant_name)"
     ledger = altered(spark, sample, "bank_transactions", "merchant_name", spoiled)
-    assert by_key(infer_merchant_names(spark, ledger), "transaction_id", "inferred_merchant") == found
+    again = infer_merchant_names(spark, ledger)
+    assert by_key(again, "transaction_id", "inferred_merchant") == found
 
 
 def test_the_forecast_beats_last_month_without_seeing_the_future(spark, sample):
@@ -99,7 +100,9 @@ def test_the_forecast_beats_last_month_without_seeing_the_future(spark, sample):
     error = np.mean([abs(row.forecast - float(row.actual_spend)) for row in found])
     assert error < np.mean([float(abs(row.previous_spend - row.actual_spend)) for row in found])
 
-    ledger = altered(spark, sample, "bank_transactions", "amount", "IF(date < '2026-04-01', amount, 7)")
+    ledger = altered(
+        spark, sample, "bank_transactions", "amount", "IF(date < '2026-04-01', amount, 7)"
+    )
     assert by_key(forecast_monthly_spend(spark, ledger), "user_id", "forecast") == {
         row.user_id: row.forecast for row in found
     }

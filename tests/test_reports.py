@@ -28,7 +28,9 @@ def ledger(tmp_path_factory):
             txn("t8", "50", 3, "unknown", merchant_name="Cafe"),
         ],
         user_profiles=[profile("2", first_name="Bo"), profile("gone")],
-        category_rules=[{"user_id": "1", "merchant": name, "category": "Food"} for name in ("Cafe", "Deli")],
+        category_rules=[
+            {"user_id": "1", "merchant": name, "category": "Food"} for name in ("Cafe", "Deli")
+        ],
         budgets=[{"user_id": name, "category": "Food", "target": money(20)} for name in "12"],
     )
 
@@ -62,7 +64,9 @@ def test_date_bounds_are_inclusive_and_optional(spark, ledger, start, end, days)
 
 
 def test_users_may_come_as_a_table_and_merchants_as_a_list(spark, ledger):
-    scope = Scope(spark.sql("SELECT explode(array(2, 2, 1)) AS user_id"), merchants=["Cafe", "deli"])
+    scope = Scope(
+        spark.sql("SELECT explode(array(2, 2, 1)) AS user_id"), merchants=["Cafe", "deli"]
+    )
     assert rows(dashboard.spend_by_merchant(spark, ledger, scope)) == [
         ("1", "Cafe", money("18.75"), 2, 1),
         ("2", "Cafe", money("99.99"), 1, 1),
@@ -124,7 +128,9 @@ def test_a_period_total_adds_rounded_days(spark, tables):
 
 
 def test_users_are_found_by_id_or_exact_email(spark, ledger):
-    by_email = listings.users_with_profiles(spark, ledger, emails=["2@mail.example", "1@MAIL.example"])
+    by_email = listings.users_with_profiles(
+        spark, ledger, emails=["2@mail.example", "1@MAIL.example"]
+    )
     assert rows(by_email, "user_id", "has_profile", "first_name") == [("2", True, "Bo")]
     by_id = listings.users_with_profiles(spark, ledger, users=[3, "gone"])
     assert rows(by_id, "user_id", "has_profile", "preferred_currency") == [("3", False, None)]

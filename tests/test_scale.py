@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Scope
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.plans import dashboard
 from tests.support.compare import by_key
@@ -58,5 +58,7 @@ def test_a_report_reads_only_its_columns_and_dates(spark, sample, plan_of):
 
 @pytest.mark.parametrize("report", [dashboard.recent_transactions, dashboard.top_merchants])
 def test_short_rankings_are_cut_before_the_shuffle(spark, sample, plan_of, report):
-    limits = [line for line in plan_of(report(spark, sample)).splitlines() if "row_number()," in line]
+    limits = [
+        line for line in plan_of(report(spark, sample)).splitlines() if "row_number()," in line
+    ]
     assert any(line.endswith("Partial") for line in limits)

@@ -32,7 +32,8 @@ def test_measures_match_a_plain_window(readings):
     }
     measures = {name: measure for name, (measure, _) in cases.items()}
     expected = readings.withColumns({name: plain for name, (_, plain) in cases.items()})
-    assert rows(sequence.in_sequence(readings, ["key"], [F.desc("at")], **measures)) == rows(expected)
+    found = sequence.in_sequence(readings, ["key"], [F.desc("at")], **measures)
+    assert rows(found) == rows(expected)
 
 
 @pytest.mark.parametrize("limit", [None, 3, 5000])

@@ -18,9 +18,8 @@ def test_no_pair_is_missed_when_buckets_are_split(spark, threshold, bucket_rows)
         for a, b in combinations(sets, 2)
         if sets[a] and sets[b]
     }
-    table = spark.createDataFrame(
-        [(name, sorted(tokens)) for name, tokens in sets.items()], "name string, tokens array<string>"
-    )
+    listed = [(name, sorted(tokens)) for name, tokens in sets.items()]
+    table = spark.createDataFrame(listed, "name string, tokens array<string>")
     assert rows(similar_pairs(table, threshold, bucket_rows)) == [
         (*pair, value) for pair, value in similarity.items() if value >= threshold
     ]

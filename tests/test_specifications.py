@@ -30,7 +30,9 @@ def results(request, spark, spread_spark, folders):
         session = spread_spark if ledger == "awkward" else spark
         return commands()[name](session, folders[ledger]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["ledger"], case["name"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import open_ledger
+from ledgerloom.catalog import commands
 from ledgerloom.jobs import ingest, marts
-from ledgerloom.plans.dashboard import top_merchants
 from ledgerloom.sources.scratch import shared_folder, stage, temporary_staging
 from tests.support.awkward import awkward_tables
 from tests.support.compare import rows
@@ -69,8 +69,9 @@ def test_dashboard_tables_hold_the_reports(spark, tables, out):
     folder = tables(**households(), bank_transactions=[txn("t1"), txn("t2", name="Other")])
     marts.build_dashboard_tables(spark, folder, out)
     published = open_ledger(spark, out)
-    assert set(published.published) == {report.__name__ for report in marts.DASHBOARD_REPORTS}
-    assert rows(published["top_merchants"]) == rows(top_merchants(spark, folder))
+    assert len(published.published) == 8
+    for report in published.published:
+        assert rows(published[report]) == rows(commands()[report](spark, folder))
 
 
 @pytest.mark.parametrize(
@@ -83,7 +84,12 @@ def test_json_lines_give_the_same_rows_and_bad_lines_are_set_aside(
     landed = awkward_tables(seed=3)[table]
     lines = [json.dumps(row, default=str) for row in landed]
     # Corrupted on purpose: cut off, not an object, without its key, and with a mistyped value.
-    broken = [lines[0][:40], "[1]", "{}", json.dumps({**landed[0], "fetched_at": "soon"}, default=str)]
+    broken = [
+        lines[0][:40],
+        "[1]",
+        "{}",
+        json.dumps({**landed[0], "fetched_at": "soon"}, default=str),
+    ]
     folders = [tmp_path / "monday", tmp_path / "tuesday"]
     for folder, part in zip(folders, (lines[::2] + broken, ["", *lines[1::2]]), strict=True):
         folder.mkdir()

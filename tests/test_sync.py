@@ -38,15 +38,27 @@ def behind(tables):
 
 
 @pytest.mark.parametrize(("error", "saved"), [(None, [("i1", "c2", 3)]), ("RATE_LIMIT", [])])
-def test_the_last_entry_wins_and_only_a_closed_run_moves_the_cursor(spark, tables, out, error, saved):
+def test_the_last_entry_wins_and_only_a_closed_run_moves_the_cursor(
+    spark, tables, out, error, saved
+):
     first = [txn("t1", 5), txn("t2", 6), txn("t3", 7)]
     pages = [
         page(1, added=first, modified=[txn("t1", 8)], removed=["t2"], has_more=True),
-        page(2, added=[txn("t2", 9)], modified=[txn("t4", 1)], removed=["t3", "t9", None], has_more=True),
+        page(
+            2,
+            added=[txn("t2", 9)],
+            modified=[txn("t4", 1)],
+            removed=["t3", "t9", None],
+            has_more=True,
+        ),
         page(3, next_cursor=None, error_code=error),
     ]
     ledger = sync.sync_transactions(spark, tables(**households(), feed_pages=pages[::-1]), out)
-    assert rows(ledger, "id", "transaction_id", "amount") == [(1, "t1", 8), (2, "t2", 9), (3, "t4", 1)]
+    assert rows(ledger, "id", "transaction_id", "amount") == [
+        (1, "t1", 8),
+        (2, "t2", 9),
+        (3, "t4", 1),
+    ]
     published = open_ledger(spark, out)
     assert rows(published["sync_state"]) == saved
     assert rows(published["rejected_feed_entries"], "op", "position", "problem") == [
@@ -74,7 +86,7 @@ def test_a_sync_equals_replaying_the_feed_entry_by_entry(spark, tables):
     )
 
 
-@pytest.mark.parametrize("step", ["accounts", "sync", "cursors", "results"])
+@pytest.mark.parametrize("step", ["sync", "cursors", "results"])
 def test_the_daily_job_can_stop_anywhere_and_start_again(spark, behind, out, stopping_at, step):
     with stopping_at(step):
         daily.daily_sync_job(spark, behind, out)
@@ -142,4 +154,8 @@ def test_a_locked_out_link_is_listed_and_left_to_replay_later(spark, tables, out
     ]
     ledger = open_ledger(spark, out)
     assert rows(ledger["links_needing_login"], "item_id") == [("locked",)]
-    assert rows(ledger["sync_state"]) == [("down", "c1", 1), ("i1", "c1", 1), ("locked", None, None)]
+    assert rows(ledger["sync_state"]) == [
+        ("down", "c1", 1),
+        ("i1", "c1", 1),
+        ("locked", None, None),
+    ]

@@ -32,7 +32,9 @@ def test_a_form_replaces_the_profile_but_keeps_the_photo(spark, tables, out):
     form = {"first_name": "  ", "monthly_income": "1,000", "debt_payoff_goal": " 0 "}
     folder = tables(
         **households(),
-        user_profiles=[profile("1", first_name="Ann", preferred_currency="EUR", profile_photo_url="p")],
+        user_profiles=[
+            profile("1", first_name="Ann", preferred_currency="EUR", profile_photo_url="p")
+        ],
         user_requests=[request(1, "profile", "1", profile_form=form), request(2, "profile", "9")],
     )
     columns = ("first_name", "monthly_income", "debt_payoff_goal", "preferred_currency")
