@@ -21,7 +21,8 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(listed.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
+                public = function.__module__ == listed.name and not name.startswith("_")
                 leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "source"] and not name.startswith("_"):
+                if public and leading == ["spark", "source"]:
                     found[name] = function
     return dict(sorted(found.items()))
