@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import defaults
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.keyed import first_per_key, union_all
 from ledgerloom.operators.merge import absent, append, remove
 from ledgerloom.schemas import CORE_TABLES, TRANSACTION_FIELDS, key_of
@@ -208,7 +208,7 @@ def _repeated_keys(checked: DataFrame) -> DataFrame:
         .agg(F.min("line_id").alias("first_line"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
     )
-    repeats = lookup(claimed, contested, key).where(F.col("line_id") > F.col("first_line"))
+    repeats = salted_lookup(claimed, contested, key).where(F.col("line_id") > F.col("first_line"))
     return repeats.withColumn("rule", F.lit("unique"))
 
 
@@ -216,5 +216,5 @@ def _profiles_without_user(checked: DataFrame, stored: DataFrame) -> DataFrame:
     ids = checked.select("line_id", "table_name", "fields.user_id").dropna()
     users = union_all([stored, ids.where(F.col("table_name") == "app_users")])
     profiles = ids.where(F.col("table_name") == "user_profiles")
-    orphans = lookup(profiles, users.select("user_id").distinct(), ["user_id"], "left_anti")
+    orphans = salted_lookup(profiles, users.select("user_id").distinct(), ["user_id"], "left_anti")
     return orphans.withColumns({"rule": F.lit("foreign_key"), "column_name": F.lit("user_id")})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.money import parse_money
 from ledgerloom.functions.text import blank_to_null, first_problem, is_blank, normalize_email, strip
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.keyed import last_per_key, union_all
 from ledgerloom.operators.merge import absent, append, merge_numbered, remove, upsert
 from ledgerloom.operators.sequence import numbered
@@ -82,7 +82,7 @@ def save_profiles(
         .select("user_id", *_cleaned_form(), F.col("requested_at").alias("updated_at"))
         .join(profiles.select("user_id", "profile_photo_url"), "user_id", "left")
     )
-    strangers = lookup(forms, users, ["user_id"], "left_anti").distinct()
+    strangers = salted_lookup(forms, users, ["user_id"], "left_anti").distinct()
     return ledger.publish(
         "profiles",
         user_profiles=upsert(profiles, saved, "user_id"),

@@ -8,6 +8,8 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.sizes import is_small
+
 # Keys with this share of a sample are salted; there can be at most a hundred of them.
 _HOT_SHARE = 0.01
 _SAMPLE_FRACTION = 0.01
@@ -51,19 +53,6 @@ def salted_lookup(
     return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether everything a table is read from, taken together, is within Spark's broadcast limit.
-
-    That bounds any table with no more rows than its sources. Spark's own estimate of a join is the
-    product of its sides, so it would shuffle the other table before noticing that this one is tiny.
-    A source of unknown size counts as huge.
-    """
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-    return sum(sizes) <= settings.autoBroadcastJoinThreshold()
-
-
 def _frequent_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     known = _sampled.setdefault(rows, {})
     if tuple(keys) not in known:

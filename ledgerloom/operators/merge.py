@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import is_small
 from ledgerloom.operators.keyed import first_per_key
 from ledgerloom.operators.sequence import numbered
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import is_small
 
 
 def remove(stored: DataFrame, doomed: DataFrame, key: str) -> DataFrame:

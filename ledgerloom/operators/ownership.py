@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import sums
-from ledgerloom.operators.joins import is_small, salted_lookup
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.scope import ALL_SPEND, Scope, Users, only_users
 from ledgerloom.sources.ledger import Ledger
+from ledgerloom.sources.sizes import is_small
 
 
 def link_owners(ledger: Ledger, users: Users = None) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.sequence import (
     following,
@@ -97,7 +97,7 @@ def _taken(clashes: DataFrame) -> DataFrame:
     while not (frontier := hops.where(F.col("taken") & F.col("next").isNotNull())).isEmpty():
         reached = frontier.select("cell", F.col("next").alias("start"), F.lit(True).alias("hit"))
         onward = hops.select("cell", F.col("start").alias("next"), F.col("next").alias("further"))
-        doubled = lookup(hops, onward, ["cell", "next"], "left")
+        doubled = salted_lookup(hops, onward, ["cell", "next"], "left")
         hops = stage(
             doubled.join(reached, ["cell", "start"], "left").select(
                 "cell",

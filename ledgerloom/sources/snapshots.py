@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.dates import as_utc
-from ledgerloom.operators.joins import is_small
 from ledgerloom.sources.files import Location
+from ledgerloom.sources.sizes import is_small
 
 # Standard CSV, where Spark's defaults would escape with backslashes and trim values.
 _DIALECT = {
