@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend
 from ledgerloom.operators.keyed import last_per_key
-from ledgerloom.operators.merge import merge_numbered, remove
+from ledgerloom.operators.merge import merge_numbered
 from ledgerloom.schemas import TRANSACTION_FIELDS
 from ledgerloom.sources.feed import FEED_ORDER, is_removal
 from ledgerloom.sources.responses import RESPONSE_ORDER
@@ -30,13 +30,6 @@ def merge_transactions(transactions: DataFrame, entries: DataFrame) -> DataFrame
     return merge_numbered(transactions, changes, "transaction_id", FEED_ORDER, is_removal())
 
 
-def overlay_changes(transactions: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ledger after ``final_changes``, without row ids; cheaper than a merge for reading."""
-    columns = ["transaction_id", *TRANSACTION_FIELDS]
-    untouched = remove(transactions.select(*columns), changes, "transaction_id")
-    return untouched.unionByName(changes.where(~is_removal()).select(*columns))
-
-
 def spend_adjustments(replaced: DataFrame, changes: DataFrame) -> DataFrame:
     """What changes do to spend: ``sign`` is -1 for the rows they replace and 1 for their own."""
     columns = ["account_id", "name", "merchant_name", "amount", "date"]

@@ -19,8 +19,8 @@ from ledgerloom.sources.ledger import Source, open_ledger
 SPEND_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 DELAY_PERCENTILES = {"p50": 50, "p95": 95, "p99": 99}
 
-# A KLL sketch of this size is exact up to as many values, and within about 0.04% in rank beyond.
-_QUANTILE_SKETCH_SIZE = 8192
+# A KLL sketch of this size is exact up to as many values, and within about 0.07% in rank beyond.
+_QUANTILE_SKETCH_SIZE = 4096
 # Frequent-item sketches are merged in this many groups first, so no task receives them all.
 _MERGE_GROUPS = 256
 

@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, given as a path or URI."""
+    """A file or folder, given as a path or URI. Its text is always the full URI."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
         return self._path.toString()

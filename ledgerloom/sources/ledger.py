@@ -70,7 +70,9 @@ class Ledger:
         """Write new versions of the tables, all or none, and return the ledger that has them."""
         if self.output_dir is None:
             raise ValueError("this ledger is read-only; call writing_to() first")
-        release = publish_release(self.spark, self.output_dir, label, tables, partition_by)
+        release = publish_release(
+            self.spark, self.output_dir, label, tables, partition_by, self.published
+        )
         log.info("published %s", ", ".join(release.paths.values()))
         stored = {
             name: self.spark.read.schema(rows.schema).parquet(release.paths[name])[rows.columns]

@@ -20,6 +20,10 @@ from ledgerloom.sources.parallel import for_each
 _MARKER = "_PUBLISHED"
 
 
+class ConflictError(RuntimeError):
+    """Another job published a table between this job's reading and publishing it."""
+
+
 class Release(NamedTuple):
     """What wrote a release, and the path of each table in it."""
 
@@ -52,16 +56,26 @@ def publish_release(
     label: str,
     tables: Mapping[str, DataFrame],
     partition_by: Sequence[str] = (),
+    based_on: Mapping[str, str] | None = None,
 ) -> Release:
-    """Write the tables as the next release; if any write fails, none of them is published."""
+    """Write the tables as the next release; if any write fails, none of them is published.
+
+    ``based_on`` holds the versions that the writer has seen. If one of its tables has a newer
+    version by now, publishing would silently undo that one, and is refused.
+    """
     releases = Location(spark, root) / "releases"
     taken = [int(path.rsplit("/", 1)[1].partition("-")[0]) for path in releases.glob("[0-9]*-*")]
     folder = releases / f"{max(taken, default=0) + 1:08d}-{label}"
-    paths = {name: f"{folder}/{name}" for name in tables}
+    paths = {name: str(folder / name) for name in tables}
 
     def write(name: str) -> None:
         tables[name].write.parquet(paths[name], partitionBy=list(partition_by))
 
     for_each(spark, write, tables)
+    if based_on is not None:
+        newest = newest_tables(spark, root)
+        overtaken = [name for name in tables if newest.get(name) not in (None, based_on.get(name))]
+        if overtaken:
+            raise ConflictError(f"another job has published {overtaken}; run this one again")
     (folder / _MARKER).create()
     return Release(label, paths)

@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -76,7 +77,9 @@ class Stream:
         """The ledger with these tables as they were when the stream first ran."""
         record = Location(self._spark, self._root) / "start.json"
         if not record.exists():
-            record.create(json.dumps({name: self._ledger.path(name) for name in names}))
+            draft = Location(self._spark, f"{record}.{uuid4().hex}")
+            draft.create(json.dumps({name: self._ledger.path(name) for name in names}))
+            draft.move_to(record)
         return self._ledger.at(json.loads(record.read_text()))
 
     def run(

@@ -58,7 +58,7 @@ def stream_sync_transactions(
         merged = merge_transactions(ledger["bank_transactions"], stream.parts("changes"))
         rejected = stream.read("rejected")
         ledger.publish("stream", bank_transactions=merged, rejected_feed_entries=rejected)
-        ledger.publish("cursors", sync_state=advance(first_cursors, stream.parts("pages")))
+        ledger.publish("cursors", sync_state=advance(ledger["sync_state"], stream.parts("pages")))
 
     stream.run(pages, record)
     stream.after_new_batches(publish)

@@ -9,6 +9,16 @@ from ledgerloom import build_session
 from ledgerloom.sources.files import Location
 from tests.support.rows import write_tables
 
+# Tests plan many queries and run each once, which a lightly compiling JVM does fastest.
+FOR_SMALL_TABLES = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 # Makes a few rows behave like many: nothing is broadcast, and small partitions are not merged.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -18,8 +28,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("tests", "local[*]", {**settings, "spark.driver.memory": "4g"})
+    session = build_session("tests", "local[*]", FOR_SMALL_TABLES)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

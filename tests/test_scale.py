@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Scope
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.plans import dashboard
-from tests.support.compare import by_key
+from ledgerloom.sources.sizes import is_small
+from tests.support.compare import by_key, rows
 
 
 @pytest.fixture
@@ -34,8 +35,10 @@ def skewed(spark):
 
 
 def largest_task_share(frame):
+    """Whole rows are counted, or Spark would leave out a join whose columns nobody reads."""
     tasks = frame.withColumn("task", F.spark_partition_id()).groupBy("task")
-    sizes = by_key(tasks.agg(F.count_distinct("payload").alias("rows")), "task", "rows").values()
+    counted = tasks.agg(F.count_distinct(F.struct(*frame.columns)).alias("rows"))
+    sizes = by_key(counted, "task", "rows").values()
     return max(sizes) / sum(sizes)
 
 
@@ -45,6 +48,26 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(skewed):
     assert largest_task_share(lookup(skewed, summary, ["key"])) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(skewed, how):
+    skewed.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    table = skewed.groupBy("key").count().where(F.col("key") % 2 == int(how == "left_anti"))
+    salted, plain = salted_lookup(skewed, table, ["key"], how), skewed.join(table, "key", how)
+    assert largest_task_share(salted) < 0.1 < 0.33 < largest_task_share(plain)
+    assert rows(salted) == rows(plain)
+
+
+def test_owners_are_broadcast_only_while_their_tables_are_small(spark, sample, plan_of):
+    assert "SortMergeJoin" not in plan_of(dashboard.spend_by_month(spark, sample))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert "Broadcast" not in plan_of(dashboard.spend_by_month(session, sample))
+
+
+def test_a_table_of_unknown_size_is_not_small(spark):
+    assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "key int"))
+
+
 def test_a_hot_group_is_ranked_by_many_tasks(skewed):
     positions = ranked(skewed, ["key"], ["payload"]).where("position > 0")
     assert largest_task_share(positions) < 0.15

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom import open_ledger
 from ledgerloom.catalog import commands
 from ledgerloom.jobs import ingest, marts
+from ledgerloom.sources.releases import ConflictError
 from ledgerloom.sources.scratch import shared_folder, stage, temporary_staging
 from tests.support.awkward import awkward_tables
 from tests.support.compare import rows
@@ -30,6 +31,16 @@ def test_tables_are_published_together_or_not_at_all(spark, tables, out):
     assert ledger["app_users"].count() == 3
 
 
+def test_a_job_cannot_undo_what_another_published_meanwhile(spark, tables, out):
+    ledger = open_ledger(spark, tables(**households())).writing_to(out)
+    faster = ledger.publish("faster", app_users=ledger["app_users"].limit(2))
+    with pytest.raises(ConflictError):
+        ledger.publish("slower", app_users=ledger["app_users"])
+    ledger.publish("unrelated", bank_links=ledger["bank_links"])
+    faster.publish("next", app_users=faster["app_users"].limit(1))
+    assert ledger.reopened()["app_users"].count() == 1
+
+
 def test_publishing_into_the_source_folder_makes_a_version_live(spark, tables):
     folder = tables(**households())
     ledger = open_ledger(spark, folder)
