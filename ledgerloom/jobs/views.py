@@ -9,7 +9,7 @@ from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.money import cents
 from ledgerloom.functions.spend import merchant_label, merchant_order
 from ledgerloom.functions.text import first_problem, is_blank
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.ownership import spend_per_user
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.scope import Scope
@@ -26,38 +26,22 @@ def custom_view_reports(
     """Answer every report request with its user's spend per merchant, ranked.
 
     A request may bound the dates, add pending rows, name merchants and limit the rows. One with an
-    unreadable date is published in ``rejected_view_requests``. Requests are not joined to
-    transactions but to one row per merchant, so the join is no larger than the unlimited answers.
+    unreadable date is published in ``rejected_view_requests``. Requests for the same view are
+    answered once, however often a user reloads it.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     requests = stage(_parsed_requests(ledger))
-    refused = requests.dropna(subset="reason").select(
-        "request_id", "user_id", "view_args", "reason"
-    )
-    ledger.publish("views", rejected_view_requests=refused)
+    ledger.publish("views", rejected_view_requests=requests.dropna(subset="reason").drop("view"))
 
-    accepted = requests.where(F.col("reason").isNull())
-    histories = _merchant_histories(ledger, accepted.select("user_id").distinct())
-    matched = lookup(histories, accepted, ["user_id"])
-    named = F.col("view_args.merchants")
-    wanted = (F.zeroifnull(F.array_size(named)) == 0) | F.array_contains(named, F.col("merchant"))
-    no_spend, no_rows = F.lit(0).cast(_EXACT_SPEND), F.lit(0).cast("long")
-    totals = (
-        matched.where(wanted & F.exists("days", _in_view))
-        .withColumn("days", F.filter("days", _in_view))
-        .select(
-            "request_id",
-            "user_id",
-            "merchant",
-            cents(F.aggregate("days.spend", no_spend, _add)).alias("total_spend"),
-            F.aggregate("days.transaction_count", no_rows, _add).alias("transaction_count"),
-            "max_rows",
-        )
+    accepted = requests.where(F.col("reason").isNull()).select("request_id", "view")
+    views = accepted.groupBy("view").agg(F.min("request_id").alias("view_id"))
+    totals = _view_totals(ledger, views.select("view_id", "view.*"))
+    answers = ranked(totals, ["view_id"], merchant_order()).where(
+        F.col("max_rows").isNull() | (F.col("position") <= F.greatest("max_rows", F.lit(1)))
     )
-    return (
-        ranked(totals, ["request_id"], merchant_order())
-        .where(F.col("max_rows").isNull() | (F.col("position") <= F.greatest("max_rows", F.lit(1))))
-        .select("request_id", "position", "user_id", "merchant", "total_spend", "transaction_count")
+    askers = salted_lookup(accepted, views, ["view"]).select("request_id", "view_id")
+    return lookup(answers, askers, ["view_id"]).select(
+        "request_id", "position", "user_id", "merchant", "total_spend", "transaction_count"
     )
 
 
@@ -67,14 +51,48 @@ def _parsed_requests(ledger: Ledger) -> DataFrame:
     unreadable = {
         f"bad_{name}": ~is_blank(args[name]) & day.isNull() for name, day in bounds.items()
     }
+    view = F.struct(
+        "user_id",
+        *(day.alias(name) for name, day in bounds.items()),
+        args["include_pending"].rlike(r"(?i)\Atrue\z").eqNullSafe(True).alias("with_pending"),
+        args["merchants"].alias("merchants"),
+        args["max_rows"].alias("max_rows"),
+    )
     requests = requests_of(ledger, "report", "user_id", "view_args").distinct()
-    return requests.withColumns(
-        {
-            **bounds,
-            "with_pending": F.coalesce(args["include_pending"], F.lit("")).rlike(r"(?i)\Atrue\z"),
-            "max_rows": args["max_rows"],
-            "reason": first_problem(**unreadable),
-        }
+    return requests.withColumns({"view": view, "reason": first_problem(**unreadable)})
+
+
+def _view_totals(ledger: Ledger, views: DataFrame) -> DataFrame:
+    """Each view's spend per merchant.
+
+    A view is joined not to transactions but to one row per merchant: to the merchants it names, or
+    else to all of its user's. Each merchant offers itself in both ways.
+    """
+    anyone = F.struct(F.lit(None).cast("string").alias("name"))
+
+    def named(merchant: Column) -> Column:
+        return F.struct(merchant.alias("name"))
+
+    listed = F.transform(F.array_distinct(F.array_compact("merchants")), named)
+    wanted = F.when(F.array_size("merchants") > 0, listed).otherwise(F.array(anyone))
+    histories = _merchant_histories(ledger, views.select("user_id").distinct())
+    matched = lookup(
+        histories.withColumn("choice", F.explode(F.array(anyone, named(F.col("merchant"))))),
+        views.withColumn("choice", F.explode(wanted)).drop("merchants"),
+        ["user_id", "choice"],
+    )
+    no_spend, no_rows = F.lit(0).cast(_EXACT_SPEND), F.lit(0).cast("long")
+    return (
+        matched.where(F.exists("days", _in_view))
+        .withColumn("days", F.filter("days", _in_view))
+        .select(
+            "view_id",
+            "user_id",
+            "merchant",
+            cents(F.aggregate("days.spend", no_spend, _add)).alias("total_spend"),
+            F.aggregate("days.transaction_count", no_rows, _add).alias("transaction_count"),
+            "max_rows",
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend, merchant_label, sums
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.ownership import transactions_for, with_owner
 from ledgerloom.scope import Users
 from ledgerloom.sources.ledger import Source, open_ledger
@@ -29,12 +29,8 @@ def transaction_anomaly_scores(
     ``main_reason`` names the greatest. Users are scored on their own payments only.
     """
     ledger = open_ledger(spark, source)
-    payments = (
-        transactions_for(ledger, users)
-        .where(is_spend())
-        .withColumns(
-            {"merchant": merchant_label(), "weekday": F.weekday("date"), "level": F.log("amount")}
-        )
+    payments = transactions_for(ledger, users, is_spend()).withColumns(
+        {"merchant": merchant_label(), "weekday": F.weekday("date"), "level": F.log("amount")}
     )
     counted = payments.groupBy("account_id", "merchant", "weekday").agg(
         F.count("*").alias("payments"),
@@ -49,7 +45,7 @@ def transaction_anomaly_scores(
             "user_id", column, _rarity().alias(f"{habit}_surprise")
         )
         occasions = lookup(occasions, rarity, ["user_id", column])
-    described = lookup(payments, occasions, ["account_id", "weekday"])
+    described = salted_lookup(payments, occasions, ["account_id", "weekday"])
     described = lookup(described, _profile(habits, "merchant"), ["user_id", "merchant"])
     scored = described.withColumns(
         {"merchant_surprise": _rarity(), "amount_surprise": _odd_amount()}
@@ -80,7 +76,7 @@ def _profile(habits: DataFrame, choice: str) -> DataFrame:
     per_user = per_choice.groupBy("user_id").agg(
         F.struct(*sums(*_MOMENTS), typical.alias("typical_log_count")).alias("user")
     )
-    return lookup(per_choice, per_user, ["user_id"])
+    return salted_lookup(per_choice, per_user, ["user_id"], keys_like=habits)
 
 
 def _rarity() -> Column:

@@ -39,24 +39,7 @@ def suggest_categories(spark: SparkSession, source: Source) -> DataFrame:
     # Statement texts that differ only in their numbers have the same clues, and are scored once.
     merchants = merchants.withColumn("case", F.xxhash64("clues"))
     clues = merchants.dropDuplicates(["case"]).select("case", F.explode("clues").alias("clue"))
-    scores = (
-        lookup(clues, stage(_clue_weights(training, priors)), ["clue"])
-        .groupBy("case", "label", "prior")
-        .agg((F.sum("weight") + F.log("prior")).alias("score"))
-    )
-    # Labels for which no clue spoke keep their prior, and share what the listed ones leave of it.
-    top = F.col("best.score")
-    others = F.greatest(1 - F.col("listed_prior"), F.lit(0.0)) * F.exp(-top)
-    total = F.aggregate("scores", others, lambda so_far, score: so_far + F.exp(score - top))
-    verdicts = (
-        scores.groupBy("case")
-        .agg(
-            F.max(F.struct("score", "label")).alias("best"),
-            F.sort_array(F.collect_list("score")).alias("scores"),
-            F.sum("prior").alias("listed_prior"),
-        )
-        .select("case", F.col("best.label").alias("guess"), (1 / total).alias("belief"))
-    )
+    verdicts = _verdicts(lookup(clues, stage(_clue_weights(training, priors)), ["clue"]))
     return salted_lookup(merchants, verdicts, ["case"], "left").select(
         "merchant",
         "split",
@@ -104,3 +87,20 @@ def _clue_weights(training: DataFrame, priors: DataFrame) -> DataFrame:
     return lookup(telling, priors, ["label"]).select(
         "clue", "label", "prior", weight.alias("weight")
     )
+
+
+def _verdicts(evidence: DataFrame) -> DataFrame:
+    """Each case's most probable label as ``guess``, and that probability as ``belief``."""
+    scores = evidence.groupBy("case", "label", "prior").agg(
+        (F.sum("weight") + F.log("prior")).alias("score")
+    )
+    cases = scores.groupBy("case").agg(
+        F.max(F.struct("score", "label")).alias("best"),
+        F.sort_array(F.collect_list("score")).alias("scores"),
+        F.sum("prior").alias("listed_prior"),
+    )
+    # The labels for which no clue spoke take part with their bare priors.
+    top = F.col("best.score")
+    others = F.greatest(1 - F.col("listed_prior"), F.lit(0.0)) * F.exp(-top)
+    total = F.aggregate("scores", others, lambda so_far, score: so_far + F.exp(score - top))
+    return cases.select("case", F.col("best.label").alias("guess"), (1 / total).alias("belief"))

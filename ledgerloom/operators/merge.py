@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import first_per_key
 from ledgerloom.operators.sequence import numbered
+from ledgerloom.sources.buckets import by_bucket
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import is_small
 
@@ -44,7 +45,7 @@ def merge_numbered(
     # then the stored rows are copied without a shuffle.
     replaced = new_keys_first.dropna(subset="id").select(key)
     kept = remove(stored, replaced if is_small(replaced) else stage(replaced), key)
-    return kept.unionByName(upserts.select(*stored.columns))
+    return kept.unionByName(by_bucket(upserts.select(*stored.columns)))
 
 
 def absent(stored: DataFrame, offered: DataFrame, key: str, arrival: Sequence[str]) -> DataFrame:
@@ -56,7 +57,7 @@ def append(stored: DataFrame, new_rows: DataFrame, arrival: Sequence[str]) -> Da
     """Add rows whose keys are known to be absent, numbering them if the table has an ``id``."""
     if "id" in stored.columns:
         new_rows = numbered(new_rows, arrival).withColumn("id", _next_id(stored))
-    return stored.unionByName(new_rows.select(*stored.columns))
+    return stored.unionByName(by_bucket(new_rows.select(*stored.columns)))
 
 
 def _next_id(stored: DataFrame) -> Column:

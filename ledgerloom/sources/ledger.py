@@ -10,6 +10,13 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import TABLES
+from ledgerloom.sources.buckets import (
+    BUCKETED_TABLE,
+    by_bucket,
+    read_bucketed,
+    stored_buckets,
+    wanted_buckets,
+)
 from ledgerloom.sources.files import Location, OwnFolder
 from ledgerloom.sources.releases import newest_tables, publish_release
 from ledgerloom.sources.scratch import shared_folder
@@ -36,8 +43,7 @@ class Ledger:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.frames:
-            reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-            self.frames.setdefault(name, reader.parquet(self.path(name)))
+            self.frames.setdefault(name, self._read(name))
         return self.frames[name]
 
     def __contains__(self, name: str) -> bool:
@@ -70,6 +76,8 @@ class Ledger:
         """Write new versions of the tables, all or none, and return the ledger that has them."""
         if self.output_dir is None:
             raise ValueError("this ledger is read-only; call writing_to() first")
+        if BUCKETED_TABLE in tables and self._buckets() != wanted_buckets(self.spark):
+            tables[BUCKETED_TABLE] = by_bucket(tables[BUCKETED_TABLE])
         release = publish_release(
             self.spark, self.output_dir, label, tables, partition_by, self.published
         )
@@ -77,6 +85,7 @@ class Ledger:
         stored = {
             name: self.spark.read.schema(rows.schema).parquet(release.paths[name])[rows.columns]
             for name, rows in tables.items()
+            if name not in TABLES
         }
         return self.at(release.paths).using(**stored)
 
@@ -89,6 +98,15 @@ class Ledger:
         }
         return replace(self, published={**self.published, **paths}, frames=frames)
 
+    def _buckets(self) -> int:
+        return stored_buckets(self.spark, self.path(BUCKETED_TABLE))
+
+    def _read(self, name: str) -> DataFrame:
+        if name == BUCKETED_TABLE and self._buckets():
+            return read_bucketed(self.spark, self.path(name))
+        reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
+        return reader.parquet(self.path(name))
+
 
 # What every report and job reads: a folder of tables, or a ledger that is already open.
 Source = Folder | Ledger

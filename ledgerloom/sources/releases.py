@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.buckets import BUCKETED_TABLE, wanted_buckets, write_bucketed
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.parallel import for_each
 
@@ -69,7 +70,10 @@ def publish_release(
     paths = {name: str(folder / name) for name in tables}
 
     def write(name: str) -> None:
-        tables[name].write.parquet(paths[name], partitionBy=list(partition_by))
+        if name == BUCKETED_TABLE and wanted_buckets(spark):
+            write_bucketed(tables[name], paths[name])
+        else:
+            tables[name].write.parquet(paths[name], partitionBy=list(partition_by))
 
     for_each(spark, write, tables)
     if based_on is not None:

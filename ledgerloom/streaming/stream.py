@@ -19,6 +19,8 @@ from ledgerloom.sources.scratch import stage, temporary_staging
 
 MAX_PARTS = 16
 _WHOLE = ".whole"
+# By default Spark ignores a file that is moved in with a modification time over a week old.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,7 @@ OWN_TABLE = Landing()
 class Table(NamedTuple):
     """A table to which each batch adds a part.
 
-    ``fold`` reduces any number of parts to one, by adding them up or keeping the newest row per
-    key.
+    ``fold`` reduces any number of parts to one: it adds them up, or keeps the newest row per key.
     """
 
     schema: StructType | str
@@ -69,7 +70,9 @@ class Stream:
         if Location(self._spark, path).is_file():
             # A stream must be given a folder or a pattern; this pattern matches just the file.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self._spark.readStream.option("maxFilesPerTrigger", landing.files_per_batch)
+        reader = self._spark.readStream.options(
+            maxFilesPerTrigger=landing.files_per_batch, maxFileAge=_ANY_AGE
+        )
         self.arriving = reader.schema(schema).parquet(path)
         self.landed = self._spark.read.schema(schema).parquet(path)
 

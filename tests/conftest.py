@@ -9,13 +9,14 @@ from ledgerloom import build_session
 from ledgerloom.sources.files import Location
 from tests.support.rows import write_tables
 
-# Tests plan many queries and run each once, which a lightly compiling JVM does fastest.
+# On small tables, the time goes into planning queries and opening files.
 FOR_SMALL_TABLES = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -27,8 +28,9 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("tests", "local[*]", FOR_SMALL_TABLES)
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("tests", "local[*]", {**FOR_SMALL_TABLES, **warehouse})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

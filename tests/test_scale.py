@@ -4,10 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Scope
+from ledgerloom.jobs.migration import migrate_transactions
+from ledgerloom.jobs.sync import sync_transactions
 from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.merge import remove
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.plans import dashboard
+from ledgerloom.sources.buckets import SETTING
+from ledgerloom.sources.ledger import open_ledger
 from ledgerloom.sources.sizes import is_small
+from tests.support.awkward import awkward_tables
 from tests.support.compare import by_key, rows
 
 
@@ -85,3 +91,20 @@ def test_short_rankings_are_cut_before_the_shuffle(spark, sample, plan_of, repor
         line for line in plan_of(report(spark, sample)).splitlines() if "row_number()," in line
     ]
     assert any(line.endswith("Partial") for line in limits)
+
+
+def test_a_bucketed_ledger_gives_the_same_rows_and_is_merged_without_a_shuffle(
+    spark, tables, tmp_path, plan_of
+):
+    session = spark.newSession()
+    session.conf.set(SETTING, "3")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder, bucketed = tables(**awkward_tables(seed=9)), tmp_path / "it's bucketed"
+    for job in (sync_transactions, migrate_transactions, sync_transactions):
+        merged = job(session, folder, bucketed)
+        assert rows(merged) == rows(job(spark, folder, tmp_path / "plain"))
+    assert len(merged.inputFiles()) <= 2 * 3
+
+    changed = session.range(9).selectExpr("concat('t', id) AS transaction_id")
+    kept = remove(open_ledger(session, bucketed)["bank_transactions"], changed, "transaction_id")
+    assert "Bucketed: true" in plan_of(kept) and plan_of(kept).count("hashpartitioning") == 1
