@@ -16,6 +16,7 @@ from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.keyed import first_per_key, union_all
 from ledgerloom.operators.merge import absent, append, remove
 from ledgerloom.schemas import CORE_TABLES, TRANSACTION_FIELDS, key_of
+from ledgerloom.sources.buckets import by_bucket
 from ledgerloom.sources.dump import DUMP_ORDER, check_lines, invalid_lines, valid_rows
 from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.parallel import for_each
@@ -134,7 +135,7 @@ def migration_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     ledger = open_ledger(spark, source)
     table = "bank_transactions"
     lines = valid_rows(check_lines(ledger["legacy_rows"], table), table)
-    dumped = first_per_key(lines, ["transaction_id"], DUMP_ORDER)
+    dumped = by_bucket(first_per_key(lines, ["transaction_id"], DUMP_ORDER))
     differing = (
         F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"stored.{name}")), name)
         for name in TRANSACTION_FIELDS

@@ -38,7 +38,7 @@ def merge_numbered(
     order.
     """
     stays = F.lit(True) if deletes is None else ~deletes
-    known = changes.join(stored.select(key, "id"), key, "left")
+    known = by_bucket(changes).join(stored.select(key, "id"), key, "left")
     new_keys_first = numbered(known, [(stays & F.col("id").isNull()).desc(), *arrival])
     upserts = new_keys_first.where(stays).withColumn("id", F.coalesce("id", _next_id(stored)))
     # Most changes are inserts. Staged alone, the other keys may be few enough to broadcast, and
@@ -50,7 +50,7 @@ def merge_numbered(
 
 def absent(stored: DataFrame, offered: DataFrame, key: str, arrival: Sequence[str]) -> DataFrame:
     """The first offered row of each key that is not stored. Stored rows always win."""
-    return remove(first_per_key(offered, [key], arrival), stored, key)
+    return remove(by_bucket(first_per_key(offered, [key], arrival)), stored, key)
 
 
 def append(stored: DataFrame, new_rows: DataFrame, arrival: Sequence[str]) -> DataFrame:

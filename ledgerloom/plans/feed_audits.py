@@ -16,6 +16,7 @@ from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.ownership import link_owners, with_owner
 from ledgerloom.operators.sequence import in_sequence, least_before, previous
 from ledgerloom.schemas import CENTS, TRANSACTION_FIELDS
+from ledgerloom.sources.buckets import by_bucket
 from ledgerloom.sources.feed import (
     PAGE_KEY,
     distinct_pages,
@@ -47,7 +48,7 @@ def reconcile_ledger_with_feed(spark: SparkSession, source: Source) -> DataFrame
         .when(row.isNull(), "missing")
         .when(row != fields, "different")
     )
-    compared = settled.join(stored, "transaction_id", "left").select(
+    compared = by_bucket(settled).join(stored, "transaction_id", "left").select(
         "transaction_id",
         "user_id",
         *PAGE_KEY,

@@ -36,8 +36,9 @@ def stored_buckets(spark: SparkSession, path: str) -> int:
 
 
 def by_bucket(rows: DataFrame) -> DataFrame:
-    """Give each task one bucket's transactions, or each would write a file into every bucket.
+    """Lay transactions out like the ledger, before they are joined to it or written into it.
 
+    Otherwise Spark may shuffle the ledger to suit them, and each task writes to every bucket.
     Rows of other tables, and all rows while bucketing is off, are left as they are.
     """
     buckets = wanted_buckets(rows.sparkSession)
