@@ -50,7 +50,7 @@ def infer_merchant_names(
     )
     new_texts = texts.select("words").dropna().distinct()
     votes = lookup(_with_clues(new_texts, "words"), _reliable_clues(seen), ["clue"])
-    deduced = stage(commonest(votes, ["words"], "merchant_name", F.col("weight")))
+    deduced = commonest(votes, ["words"], "merchant_name", F.col("weight"))
     guesses = salted_lookup(texts, deduced, ["words"], "left").select(
         "name", F.coalesce("remembered", "merchant_name").alias("guess")
     )

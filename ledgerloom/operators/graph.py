@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = stage(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = stage(_small_star(measured(_large_star(links))))
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)

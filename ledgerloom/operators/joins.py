@@ -8,7 +8,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.sizes import is_small
+from ledgerloom.sources.sizes import is_small, measured
 
 # Keys with this share of a sample are salted; there can be at most a hundred of them.
 _HOT_SHARE = 0.01
@@ -39,10 +39,11 @@ def salted_lookup(
 ) -> DataFrame:
     """A ``lookup`` that avoids skew beforehand, for rows that are cheap to sample.
 
-    A ``table`` that ``is_small`` is broadcast, and the rows are not shuffled at all. Otherwise the
+    A ``table`` that proves small is broadcast, and the rows are not shuffled at all. Otherwise the
     frequent keys are found in a sample of the rows, or of the stored table ``keys_like`` that they
     derive from. Those keys' rows are spread over all partitions, and their table rows copied there.
     """
+    table = measured(table.select(*keys) if how in ("left_semi", "left_anti") else table)
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = F.xxhash64(*keys).isin(_frequent_hashes(rows if keys_like is None else keys_like, keys))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.keyed import first_per_key
 from ledgerloom.operators.sequence import numbered
 from ledgerloom.sources.buckets import by_bucket
-from ledgerloom.sources.scratch import stage
-from ledgerloom.sources.sizes import is_small
+from ledgerloom.sources.sizes import measured
 
 
 def remove(stored: DataFrame, doomed: DataFrame, key: str) -> DataFrame:
@@ -41,10 +40,10 @@ def merge_numbered(
     known = by_bucket(changes).join(stored.select(key, "id"), key, "left")
     new_keys_first = numbered(known, [(stays & F.col("id").isNull()).desc(), *arrival])
     upserts = new_keys_first.where(stays).withColumn("id", F.coalesce("id", _next_id(stored)))
-    # Most changes are inserts. Staged alone, the other keys may be few enough to broadcast, and
-    # then the stored rows are copied without a shuffle.
+    # Most changes are inserts. The other keys may be few enough to broadcast, and then
+    # the stored rows are copied without a shuffle.
     replaced = new_keys_first.dropna(subset="id").select(key)
-    kept = remove(stored, replaced if is_small(replaced) else stage(replaced), key)
+    kept = remove(stored, measured(replaced), key)
     return kept.unionByName(by_bucket(upserts.select(*stored.columns)))
 
 

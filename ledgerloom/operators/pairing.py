@@ -18,6 +18,7 @@ from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.queues import pair_queues
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import measured
 
 _BLOCK_DAYS = 16
 _BLOCK_LEGS = 100_000
@@ -32,7 +33,7 @@ def pair_legs(legs: DataFrame, max_gap: int, block_legs: int = _BLOCK_LEGS) -> D
     """
     first, last = _block_of(F.col("day") - max_gap), _block_of(F.col("day"))
     placed = legs.withColumn("block", F.explode(F.sequence(first, last)))
-    receiving = placed.where(~F.col("outgoing")).select(*_BLOCK).distinct()
+    receiving = measured(placed.where(~F.col("outgoing")).select(*_BLOCK).distinct())
     in_play = stage(lookup(placed, receiving, _BLOCK, "left_semi"))
 
     oversized = in_play.groupBy(*_BLOCK).count().where(F.col("count") > block_legs)

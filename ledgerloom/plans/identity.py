@@ -108,7 +108,7 @@ def _shared_payments(ledger: Ledger) -> DataFrame:
         .groupBy("account_id", payment.alias("payment"))
         .agg(F.count("*").alias("rows"), F.sum(F.greatest("amount", F.lit(0))).alias("spend"))
     )
-    masked = ledger["bank_accounts"].dropna(subset="mask")
+    masked = ledger["bank_accounts"].select("account_id", "id", "item_id", "type", "mask").dropna()
     token = F.unhex(F.sha2(F.to_json(F.struct("type", "mask", "payment")), 256))
     return with_account(per_account, ledger, masked).select(
         "account_id", "id", "item_id", token.alias("token"), "rows", "spend"

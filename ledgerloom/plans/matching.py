@@ -75,7 +75,7 @@ def refund_matches(
         .groupBy(*_CHARGE)
         .agg(F.max_by("purchase", F.col("purchase.amount") == F.col("amount")).alias("purchase"))
     )
-    return lookup(refunds, with_owner(found, ledger, users), _CHARGE).select(
+    return salted_lookup(refunds, with_owner(found, ledger, users), _CHARGE).select(
         F.col("transaction_id").alias("refund_id"),
         F.col("purchase.transaction_id").alias("purchase_id"),
         "user_id",
@@ -108,27 +108,8 @@ def stale_pending_transactions(
         .withColumn("age_days", F.datediff("latest", "date"))
         .where(F.col("age_days") > max_days)
     )
-    days = F.explode(F.sequence("date", F.date_add("date", max_days))).alias("day")
-    wanted = stale.select(*_CHARGE).distinct().select(*_CHARGE, days)
-    place = [*_PAYEE, "day"]
-    posted = payments.where(~F.col("pending")).withColumnRenamed("date", "day")
-    offers = (
-        lookup(posted, wanted.select(*place).distinct(), place, "left_semi")
-        .groupBy(*place, "amount")
-        .agg(F.min(F.struct("day", "id", "transaction_id", "amount")).alias("offer"))
-    )
-    offer = F.col("offer")
-    nearest = {"below": previous(offer), "above": following(offer)}
-    neighbours = in_sequence(union_all([offers, wanted]), place, ["amount"], **nearest)
-    distance = F.abs(F.col("near.amount") - F.col("amount"))
-    closest = (
-        neighbours.where(offer.isNull())
-        .select(*_CHARGE, F.explode(F.array("below", "above")).alias("near"))
-        .where(distance * 100 <= F.col("amount") * tolerance_percent)
-        .groupBy(*_CHARGE)
-        .agg(F.min(F.struct(distance, "near"))["near"].alias("posted"))
-    )
-    return lookup(stale, closest, _CHARGE, "left").select(
+    closest = _closest_posted(stale, payments.where(~F.col("pending")), max_days, tolerance_percent)
+    return salted_lookup(stale, closest, _CHARGE, "left").select(
         "transaction_id",
         "user_id",
         "merchant",
@@ -207,3 +188,28 @@ def _latest_large_enough(events: DataFrame, max_days: int) -> DataFrame:
         union_all([offers, wanted]), place, largest_first, purchase=greatest_before(F.col("offer"))
     )
     return chosen.where(is_refund).select(*_CHARGE, "purchase")
+
+
+def _closest_posted(
+    pending: DataFrame, posted: DataFrame, max_days: int, tolerance_percent: int
+) -> DataFrame:
+    """For each pending charge, the best of its two neighbours in amount on each day in reach."""
+    days = F.explode(F.sequence("date", F.date_add("date", max_days))).alias("day")
+    wanted = pending.select(*_CHARGE).distinct().select(*_CHARGE, days)
+    place, offer = [*_PAYEE, "day"], F.col("offer")
+    places = stage(wanted.select(*place).distinct())
+    offers = (
+        salted_lookup(posted.withColumnRenamed("date", "day"), places, place, "left_semi")
+        .groupBy(*place, "amount")
+        .agg(F.min(F.struct("day", "id", "transaction_id", "amount")).alias("offer"))
+    )
+    nearest = {"below": previous(offer), "above": following(offer)}
+    neighbours = in_sequence(union_all([offers, wanted]), place, ["amount"], **nearest)
+    distance = F.abs(F.col("near.amount") - F.col("amount"))
+    return (
+        neighbours.where(offer.isNull())
+        .select(*_CHARGE, F.explode(F.array("below", "above")).alias("near"))
+        .where(distance * 100 <= F.col("amount") * tolerance_percent)
+        .groupBy(*_CHARGE)
+        .agg(F.min(F.struct(distance, "near"))["near"].alias("posted"))
+    )

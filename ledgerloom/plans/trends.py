@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import moments
 from ledgerloom.functions.dates import month_key, month_start
-from ledgerloom.functions.money import UNITS, cents, in_units, ratio
+from ledgerloom.functions.money import cents, ratio
 from ledgerloom.functions.spend import is_spend, merchant_label, merchant_order, sums
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ownership import spend_per_user, with_owner
@@ -20,6 +21,7 @@ from ledgerloom.operators.sequence import ranked
 from ledgerloom.schemas import WIDE_MONEY
 from ledgerloom.scope import ALL_SPEND, Scope, Users
 from ledgerloom.sources.ledger import Source, open_ledger
+from ledgerloom.sources.sizes import measured
 
 
 class Cadence(NamedTuple):
@@ -40,8 +42,6 @@ MIN_PAYMENTS = 4
 REGULAR_SHARE = 0.75
 AMOUNT_TOLERANCE_PERCENT = 20
 
-_EXACT = "decimal(38,0)"
-
 
 def rolling_spend(spark: SparkSession, source: Source, scope: Scope = ALL_SPEND) -> DataFrame:
     """Each user's spend per day, over the trailing 7 and 30 days, and in the month so far."""
@@ -104,7 +104,7 @@ def recurring_payments(spark: SparkSession, source: Source, scope: Scope = ALL_S
         .where(F.col("payment_count") >= MIN_PAYMENTS)
     )
     gap_count = F.size("dates") - 1
-    measured = series.withColumns(
+    described = series.withColumns(
         {
             "typical_amount": F.get("amounts", F.shiftright(gap_count, 1)),
             "gaps": F.zip_with(
@@ -117,7 +117,7 @@ def recurring_payments(spark: SparkSession, source: Source, scope: Scope = ALL_S
         "amounts", lambda paid: F.abs(paid - typical) * 100 <= typical * AMOUNT_TOLERANCE_PERCENT
     )
     bills = (
-        measured.where(F.size(near_typical) >= REGULAR_SHARE * F.col("payment_count"))
+        described.where(F.size(near_typical) >= REGULAR_SHARE * F.col("payment_count"))
         .withColumn("rhythm", F.coalesce(*(_if_gaps_fit(cadence) for cadence in CADENCES)))
         .where(F.col("rhythm").isNotNull())
     )
@@ -148,13 +148,9 @@ def unusual_spend_alerts(
     """
     ledger = open_ledger(spark, source)
     spend = ledger["bank_transactions"].where(is_spend())
-    payments = with_owner(spend, ledger, users).withColumn("units", in_units(F.col("amount")))
-    units = F.col("units").cast("decimal(18,0)")
+    payments, amount = with_owner(spend, ledger, users), F.col("amount")
     daily = payments.groupBy("user_id", "date").agg(
-        F.count("*").alias("rows"),
-        F.sum(units).alias("total"),
-        F.sum(units * units).alias("squares"),
-        F.max("units").alias("largest"),
+        *moments.moment_sums(amount), F.max(amount).alias("largest")
     )
     by_day = Window.partitionBy("user_id").orderBy(F.unix_date("date"))
 
@@ -165,22 +161,19 @@ def unusual_spend_alerts(
         )
         return (until_yesterday - expired).alias(name)
 
-    history = daily.select(
-        "user_id", "date", "largest", *map(in_history, ("rows", "total", "squares"))
-    ).where(F.col("rows") >= max(min_history, 1))
-    alarming_days = history.where(_is_outlier(F.col("largest"), deviations))
-    flagged = lookup(payments, alarming_days, ["user_id", "date"]).where(
-        _is_outlier(F.col("units"), deviations)
-    )
-    scale = F.col("rows") * float(UNITS)
-    return flagged.select(
+    history = daily.select("user_id", "date", "largest", *map(in_history, moments.MOMENTS))
+    known = F.col("rows") >= max(min_history, 1)
+    alarming_days = history.where(known & moments.may_exceed_mean(F.col("largest"), deviations))
+    suspects = lookup(payments, measured(alarming_days), ["user_id", "date"])
+    unusual = moments.may_exceed_mean(amount, deviations) & moments.exceeds_mean(amount, deviations)
+    return suspects.where(unusual).select(
         "transaction_id",
         "user_id",
         "date",
         "amount",
         F.col("rows").alias("history_count"),
-        (F.col("total") / scale).alias("history_mean"),
-        ((F.col("total") + deviations * F.sqrt(_spread())) / scale).alias("threshold"),
+        moments.mean().alias("history_mean"),
+        (moments.mean() + deviations * moments.deviation()).alias("threshold"),
     )
 
 
@@ -190,19 +183,3 @@ def _if_gaps_fit(cadence: Cadence) -> Column:
         F.lit(cadence.name).alias("cadence"), F.lit(cadence.expected).alias("expected")
     )
     return F.when(F.size(fitting) >= REGULAR_SHARE * F.size("gaps"), rhythm)
-
-
-def _exact_spread() -> Column:
-    """The history's variance times its size squared, or null if that exceeds 38 digits."""
-    return F.try_multiply("rows", "squares") - F.try_multiply("total", "total")
-
-
-def _spread() -> Column:
-    approximate = F.col("rows") * F.col("squares").cast("double") - F.pow("total", 2)
-    return F.coalesce(_exact_spread().cast("double"), F.greatest(approximate, F.lit(0.0)))
-
-
-def _is_outlier(units: Column, deviations: int) -> Column:
-    excess = F.col("rows").cast(_EXACT) * units - F.col("total")
-    exactly = F.try_multiply(excess, excess) > F.try_multiply(_exact_spread(), F.lit(deviations**2))
-    return (excess > 0) & F.coalesce(exactly, F.pow(excess, 2) > _spread() * deviations**2)

@@ -1,9 +1,11 @@
-"""Knowing that a table is small without computing it."""
+"""Knowing whether a table is small enough to broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.sources.scratch import stage
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether everything a table is read from, taken together, is within Spark's broadcast limit.
@@ -16,3 +18,12 @@ def is_small(table: DataFrame) -> bool:
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
     return sum(sizes) <= settings.autoBroadcastJoinThreshold()
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """The table in a form whose size is known: staged, unless its sources already prove it small.
+
+    A filter or aggregate may leave little of a large source. Adaptive execution would find that out
+    too, but only after it has begun to shuffle the other side of the join.
+    """
+    return table if is_small(table) else stage(table)

@@ -1,6 +1,9 @@
 """Reports on hand-made ledgers, with the arguments that their SQL statements leave at default."""
 
+import random
 from datetime import date
+from fractions import Fraction
+from statistics import mean, pvariance
 
 import pytest
 
@@ -154,6 +157,7 @@ def test_a_callers_own_dataframe_can_stand_in_for_a_table(spark, ledger):
         (["0.1"] * 20, "0.1"),
         (["0.1", "0.3"] * 10, "0.5"),
         (["9999999999.9998"] * 20, "9999999999.9998"),
+        (["10000000000000.0001", "30000000000000.0003"] * 10, "50000000000000.0005"),
     ],
 )
 def test_unusual_spend_is_exact_at_the_threshold(spark, tables, history, threshold):
@@ -162,3 +166,20 @@ def test_unusual_spend_is_exact_at_the_threshold(spark, tables, history, thresho
     folder = tables(**households(), bank_transactions=[*earlier, txn("old", 5000, -91), *payments])
     found = trends.unusual_spend_alerts(spark, folder)
     assert rows(found, "transaction_id", "history_count") == [("above", 20)]
+
+
+@pytest.mark.parametrize("largest", ["900.0001", "99999999999999.9999"])
+def test_unusual_spend_agrees_with_exact_fractions(spark, tables, largest):
+    rng = random.Random(1)
+    amounts = [largest] + ["0.0001", "7.5", "12"] * 3
+    stored = [txn(f"t{n:04}", rng.choice(amounts), -rng.randrange(4000)) for n in range(1500)]
+    expected = []
+    for row in stored:
+        past = [Fraction(r["amount"]) for r in stored if 1 <= (row["date"] - r["date"]).days <= 90]
+        if len(past) >= 20:
+            excess, variance = Fraction(row["amount"]) - mean(past), pvariance(past)
+            if excess > 0 and excess**2 > 9 * variance:
+                threshold = pytest.approx(mean(past) + 3 * variance**0.5, rel=1e-9)
+                expected.append((row["transaction_id"], threshold))
+    found = trends.unusual_spend_alerts(spark, tables(**households(), bank_transactions=stored))
+    assert rows(found, "transaction_id", "threshold") == expected

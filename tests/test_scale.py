@@ -70,6 +70,14 @@ def test_owners_are_broadcast_only_while_their_tables_are_small(spark, sample, p
     assert "Broadcast" not in plan_of(dashboard.spend_by_month(session, sample))
 
 
+def test_a_few_users_report_does_not_shuffle_a_large_ledger(spark, sample, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "3k")
+    report = dashboard.spend_by_month(session, sample, Scope(users=[1, 2]))
+    assert "SortMergeJoin" not in plan_of(report)
+    assert rows(report) == rows(dashboard.spend_by_month(spark, sample).where("user_id IN (1, 2)"))
+
+
 def test_a_table_of_unknown_size_is_not_small(spark):
     assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "key int"))
 
