@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.sources.scratch import stage
 
 _BUCKET_ROWS = 256
 _MAX_SIGNATURE_TOKENS = 3
 _ROUNDING_MARGIN = 1e-9
+_HASH_BITS = 32
 
 
 def similar_pairs(sets: DataFrame, threshold: float, bucket_rows: int = _BUCKET_ROWS) -> DataFrame:
@@ -28,9 +29,9 @@ def similar_pairs(sets: DataFrame, threshold: float, bucket_rows: int = _BUCKET_
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and at most at 1, got {threshold}")
-    ordered = stage(_rarest_first(sets))
+    whole = stage(sets.select(F.monotonically_increasing_id().alias("set_id"), "name", "tokens"))
+    ordered = stage(_rarest_first(whole))
     candidates = _candidates(_buckets(ordered, threshold, bucket_rows), threshold, bucket_rows)
-    whole = ordered.select("set_id", "name", "tokens")
     pairs = lookup(candidates, whole.toDF("left_id", "left", "left_tokens"), ["left_id"])
     pairs = lookup(pairs, whole.toDF("right_id", "right", "right_tokens"), ["right_id"])
     common = F.size(F.array_intersect("left_tokens", "right_tokens"))
@@ -43,15 +44,20 @@ def similar_pairs(sets: DataFrame, threshold: float, bucket_rows: int = _BUCKET_
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set with a number, its tokens in the common order, and a 64-bit ``outline`` of them."""
-    held = sets.select("name", F.explode("tokens").alias("token"))
-    counted = lookup(held, held.groupBy("token").count(), ["token"])
-    by_name = counted.groupBy("name").agg(
-        F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
-        F.bit_or(F.expr("shiftleft(1L, pmod(hash(token), 64))")).alias("outline"),
+    """Each set's ``size``, its ``tokens`` as sorted numbers, and a 64-bit ``outline`` of them.
+
+    A token's number is its frequency followed by its hash. Tokens that share a hash can only make
+    sets look more alike, which the full check corrects.
+    """
+    held = sets.select("set_id", F.explode("tokens").alias("token")).select(
+        "set_id", F.pmod(F.xxhash64("token"), F.lit(1 << _HASH_BITS)).alias("hash")
     )
-    return by_name.withColumns(
-        {"size": F.size("tokens"), "set_id": F.monotonically_increasing_id()}
+    counted = salted_lookup(held, held.groupBy("hash").count(), ["hash"])
+    token = F.shiftleft("count", _HASH_BITS).bitwiseOR(F.col("hash"))
+    return counted.groupBy("set_id").agg(
+        F.count("*").cast("int").alias("size"),
+        F.sort_array(F.collect_list(token)).alias("tokens"),
+        F.bit_or(F.expr("shiftleft(1L, int(hash % 64))")).alias("outline"),
     )
 
 
@@ -62,13 +68,14 @@ def _buckets(ordered: DataFrame, threshold: float, bucket_rows: int) -> DataFram
     finished = []
     for length in range(1, _MAX_SIGNATURE_TOKENS + 1):
         signed = _extend(growing, reach=F.col("size") - needed + length)
-        sized = stage(lookup(signed, signed.groupBy("signature").count(), ["signature"]))
+        sized = stage(salted_lookup(signed, signed.groupBy("signature").count(), ["signature"]))
         crowded = F.col("count") > bucket_rows
         if length == _MAX_SIGNATURE_TOKENS or sized.where(crowded).isEmpty():
             finished.append(sized)
             break
         finished.append(sized.where(~crowded | (needed <= length)))
-        growing = lookup(sized.where(crowded), ordered.select("set_id", "tokens"), ["set_id"])
+        tokens = ordered.select("set_id", "tokens")
+        growing = stage(sized.where(crowded).join(tokens, "set_id"))
     return union_all(finished).where(F.col("count") > 1)
 
 

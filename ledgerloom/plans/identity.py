@@ -90,7 +90,7 @@ def similar_merchant_names(
     """
     transactions = open_ledger(spark, source)["bank_transactions"]
     names = transactions.select(F.col("merchant_name").alias("name")).dropna().distinct()
-    return similar_pairs(stage(names.withColumn("tokens", trigrams(F.lower("name")))), threshold)
+    return similar_pairs(names.withColumn("tokens", trigrams(F.lower("name"))), threshold)
 
 
 def _shared_payments(ledger: Ledger) -> DataFrame:

@@ -30,8 +30,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose values may hold line breaks is read by a single task, so files are kept moderate.
-_ROWS_PER_FILE = 1_000_000
+_LAYOUT = {
+    # A file whose values may hold line breaks is read by a single task, so files are kept moderate.
+    "maxRecordsPerFile": "1000000",
+    # Each task moves its own folders into place. By default one process would move every user's at
+    # the end, to hide unfinished output, which the final rename here hides anyway.
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+}
 _FOLDER_COLUMN = "user"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -67,8 +72,7 @@ def write_snapshot(rows: DataFrame, folder: str, key: str) -> None:
     else:
         # Rebalancing gives most users one file, and spreads a very large user over many tasks.
         spread = named.hint("rebalance", _FOLDER_COLUMN)
-    writer = spread.write.partitionBy(_FOLDER_COLUMN).option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(str(unfinished))
+    spread.write.partitionBy(_FOLDER_COLUMN).options(**_DIALECT, **_LAYOUT).csv(str(unfinished))
     unfinished.move_to(target)
 
 
