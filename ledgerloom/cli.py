@@ -35,6 +35,7 @@ _JSON = {"type": json.loads, "metavar": "JSON"}
 _OPTIONS = {
     "source": {"help": "the folder of tables"},
     "output_dir": {"help": "where to publish; the source folder makes the result live"},
+    "folder": {"help": "where a stream's input files land"},
     "users": _LIST,
     "emails": _LIST,
     "merchants": _LIST,

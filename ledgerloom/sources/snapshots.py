@@ -36,6 +36,9 @@ _LAYOUT = {
     # Each task moves its own folders into place. By default one process would move every user's at
     # the end, to hide unfinished output, which the final rename here hides anyway.
     "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    # On a mounted disk, Hadoop would put a hidden checksum file beside every file that users get.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 _FOLDER_COLUMN = "user"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

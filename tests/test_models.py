@@ -69,6 +69,38 @@ def test_suggested_categories_beat_the_commonest_label_without_seeing_test_label
     assert rows(again.drop("label")) == rows(suggestions.drop("label"))
 
 
+def test_a_word_shared_with_labelled_merchants_decides_the_category(spark, tables):
+    kinds = {"Fuel": "Transport", "Café": "Coffee", "商店": "Groceries"}
+    rules = [
+        {"user_id": "1", "merchant": f"{owner} {word}", "category": category}
+        for word, category in kinds.items()
+        for owner in "ABCDEFGH"
+    ]
+    expected = {"POS NEW FUEL #12": "transport", "new cafe": "coffee", "Z 商店\n": "groceries"}
+    odd = ["", " ", "fuel " * 3000]
+    stored = [txn(f"t{n}", name=name) for n, name in enumerate([*expected, *odd])]
+    found = suggest_categories(spark, tables(category_rules=rules, bank_transactions=stored))
+    suggested = by_key(found, "merchant", "suggested_category")
+    assert expected.items() <= suggested.items() and None not in suggested.values()
+
+
+def test_a_merchant_is_recognised_in_text_that_was_never_seen(spark, tables):
+    merchants = ["José's Garden", "Northside Fuel", "Harbour Books", "Corner Pantry"]
+    known = [
+        txn(name, on=-9, name=f"CARD PURCHASE {name}", merchant_name=name) for name in merchants
+    ]
+    expected = {
+        "TAP *JOSESGARDEN #41": "José's Garden",
+        "CARD PURCHASE NORTHSIDE FU": "Northside Fuel",
+        "memo " * 2000 + "harbour books": "Harbour Books",
+        "CARD PURCHASE 123": None,
+        "": None,
+    }
+    unnamed = [txn(name, name=name) for name in expected]
+    found = infer_merchant_names(spark, tables(bank_transactions=known + unnamed))
+    assert by_key(found, "transaction_id", "inferred_merchant") == expected
+
+
 def test_without_rules_nothing_is_suggested(spark, tables):
     found = suggest_categories(spark, tables(bank_transactions=[txn("t1")]))
     assert rows(found) == [("Shop", "unlabeled", None, None, None)]
