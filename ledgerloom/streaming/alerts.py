@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import last_per_key
+from ledgerloom.sources.ledger import Folder
+from ledgerloom.sources.releases import list_releases
+from ledgerloom.streaming.stream import stream_folder
 
 
 def alert_events(
@@ -30,3 +33,14 @@ def alert_events(
 def latest_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last event of each alert that has not been withdrawn."""
     return last_per_key(events, keys, ["batch"]).where(F.col("event") != "withdrawn")
+
+
+def alert_log(spark: SparkSession, output_dir: Folder, stream: str) -> DataFrame:
+    """Every ``event`` so far of ``budget_alerts`` or ``connection_alerts``, with its ``batch``.
+
+    A notifier that remembers the last batch it handled announces each event exactly once.
+    """
+    releases = list_releases(spark, stream_folder(output_dir, stream))
+    if not releases:
+        raise FileNotFoundError(f"stream {stream!r} has published nothing to {output_dir}")
+    return spark.read.parquet(*(release.paths["alerts"] for release in releases))

@@ -65,7 +65,7 @@ def stream_connection_alerts(
     """Each account response whose status differs from that of its link's response before it.
 
     A link starts out as ``ok``. A late response takes its place in the sequence, and may raise or
-    withdraw alerts on both sides of it; each batch logs those events as its ``alerts`` part.
+    withdraw alerts on both sides of it; ``alert_log`` lists those events.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     stream = Stream(ledger, "connection_alerts", "account_responses", landing)

@@ -68,7 +68,7 @@ def stream_budget_alerts(
 ) -> DataFrame:
     """The budgets that stand exceeded, by month, after all landed pages.
 
-    Each batch logs the alerts that it raised, updated or withdrew as its ``alerts`` part.
+    ``alert_log`` lists the alerts that each batch raised, updated or withdrew.
     """
     opened = open_ledger(spark, source).writing_to(output_dir)
     stream = Stream(opened, "budget_alerts", "feed_pages", landing)

@@ -52,8 +52,13 @@ def once_each(parts: DataFrame) -> DataFrame:
     return parts.distinct()
 
 
+def stream_folder(output_dir: Folder, name: str) -> str:
+    """Where a stream keeps its checkpoint and tables."""
+    return f"{output_dir}/streams/{name}"
+
+
 class Stream:
-    """One stream's checkpoint and tables, kept under ``<output_dir>/streams/<name>``.
+    """One stream's input, checkpoint and tables.
 
     ``arriving`` is the input as a stream, and ``landed`` the same files as they lie there now.
     Both are read with the input table's fixed schema.
@@ -62,7 +67,7 @@ class Stream:
     def __init__(self, ledger: Ledger, name: str, input_table: str, landing: Landing) -> None:
         self._ledger = ledger
         self._spark = ledger.spark
-        self._root = f"{ledger.output_dir}/streams/{name}"
+        self._root = stream_folder(ledger.output_dir, name)
         self._releases = list_releases(self._spark, self._root)
         self.tables: dict[str, Table] = {}
 
@@ -86,7 +91,10 @@ class Stream:
         return self._ledger.at(json.loads(record.read_text()))
 
     def run(
-        self, rows: DataFrame, process: Callable[[DataFrame, int], Mapping[str, DataFrame]]
+        self,
+        rows: DataFrame,
+        process: Callable[[DataFrame, int], Mapping[str, DataFrame]],
+        after_each: Callable[[], None] | None = None,
     ) -> None:
         """Work off what has landed. ``process`` turns a batch into new parts of the tables."""
 
@@ -96,6 +104,8 @@ class Stream:
                 # read back by the caller's session, which unlike the stream's adapts to skew.
                 staged = stage(batch, self._spark)
                 self.once(f"batch-{batch_id}", lambda: process(staged, batch_id))
+            if after_each:
+                self.after_new_batches(after_each)
 
         writer = rows.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
         writer.option("checkpointLocation", f"{self._root}/checkpoint").start().awaitTermination()

@@ -1,8 +1,8 @@
 """The stored transactions and accounts, kept current from streams.
 
 A batch only records its own last entry for each key, which takes no look at the stored table.
-Removals are recorded too, so a late page can never undo a later entry. When the landed files are
-worked off, the recorded entries are merged into the stored table in one write.
+Removals are recorded too, so a late page can never undo a later entry. The recorded entries are
+merged into the accounts after every batch, and into the far larger ledger once per run.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def stream_refresh_accounts(
     output_dir: Folder | None = None,
     landing: Landing = OWN_TABLE,
 ) -> DataFrame:
-    """Apply newly landed account responses and publish the accounts.
+    """Apply newly landed account responses, publishing the accounts after each batch.
 
     Returns every account with the ``snapshot_seq`` of the response that it now reflects, which is
     null for an account that no response has listed.
@@ -90,10 +90,10 @@ def stream_refresh_accounts(
         return {"latest": final_accounts(valid(batch)), "rejected": invalid(batch)}
 
     def publish() -> None:
-        merged = merge_accounts(ledger["bank_accounts"], stream.parts("latest"))
-        ledger.publish("stream", bank_accounts=merged, rejected_accounts=stream.read("rejected"))
+        current = ledger.reopened()
+        merged = merge_accounts(current["bank_accounts"], stream.parts("latest"))
+        current.publish("stream", bank_accounts=merged, rejected_accounts=stream.read("rejected"))
 
-    stream.run(entries, record)
-    stream.after_new_batches(publish)
+    stream.run(entries, record, after_each=publish)
     reflected = stream.read("latest").select("account_id", "snapshot_seq")
     return ledger.reopened()["bank_accounts"].drop("id").join(reflected, "account_id", "left")
