@@ -25,6 +25,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     keys, or the result is grouped on them next; a hot key then stays in one task. Joining on the
     keys' hash as well rules both cases out, and is quick to sort on.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"{list(keys)} must have the same types on both sides, to hash alike")
     hashed = {"_key_hash": F.xxhash64(*keys)}
     joined = rows.withColumns(hashed).join(table.withColumns(hashed), [*hashed, *keys], how)
     return joined.drop(*hashed)

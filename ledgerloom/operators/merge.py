@@ -37,11 +37,12 @@ def merge_numbered(
     order.
     """
     stays = F.lit(True) if deletes is None else ~deletes
-    known = by_bucket(changes).join(stored.select(key, "id"), key, "left")
+    # Numbering reads its input twice, and must not repeat a join with a large stored table.
+    known = measured(by_bucket(changes).join(stored.select(key, "id"), key, "left"))
     new_keys_first = numbered(known, [(stays & F.col("id").isNull()).desc(), *arrival])
     upserts = new_keys_first.where(stays).withColumn("id", F.coalesce("id", _next_id(stored)))
-    # Most changes are inserts. The other keys may be few enough to broadcast, and then
-    # the stored rows are copied without a shuffle.
+    # Most changes are inserts. The other keys may be few enough to broadcast, and then the stored
+    # rows are copied without a shuffle.
     replaced = new_keys_first.dropna(subset="id").select(key)
     kept = remove(stored, measured(replaced), key)
     return kept.unionByName(by_bucket(upserts.select(*stored.columns)))
@@ -55,7 +56,7 @@ def absent(stored: DataFrame, offered: DataFrame, key: str, arrival: Sequence[st
 def append(stored: DataFrame, new_rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Add rows whose keys are known to be absent, numbering them if the table has an ``id``."""
     if "id" in stored.columns:
-        new_rows = numbered(new_rows, arrival).withColumn("id", _next_id(stored))
+        new_rows = numbered(measured(new_rows), arrival).withColumn("id", _next_id(stored))
     return stored.unionByName(by_bucket(new_rows.select(*stored.columns)))
 
 

@@ -63,6 +63,11 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(skewed, how):
     assert rows(salted) == rows(plain)
 
 
+def test_keys_that_would_hash_differently_are_refused(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, skewed.select(F.col("key").cast("int")), ["key"])
+
+
 def test_owners_are_broadcast_only_while_their_tables_are_small(spark, sample, plan_of):
     assert "SortMergeJoin" not in plan_of(dashboard.spend_by_month(spark, sample))
     session = spark.newSession()
