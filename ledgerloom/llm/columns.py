@@ -24,9 +24,19 @@ def id_or_last(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(_LARGEST_ID))
 
 
+def split_at_spaces(text: Column) -> Column:
+    """The stretches between single white-space characters, empty ones included.
+
+    Splitting at one literal character is much quicker than splitting at a pattern.
+    """
+    for other in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.split(text, " ")
+
+
 def words(text: Column | str) -> Column:
     """The words of a text, in order. Null has none."""
-    return F.array_remove(F.split(or_empty(text), SPACE), "")
+    return F.array_remove(split_at_spaces(or_empty(text)), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
