@@ -77,6 +77,7 @@ def test_only_one_whole_json_object_is_readable(spark, tables):
     whole = '{"item_id": "i"}'
     broken = [f"{whole} x", f"{whole},{whole}", f"{whole}{whole}", f"[{whole}]", "{'item_id': 'i'}"]
     broken += ['{"item_id": 01}', "{1: 2}", '{"item_id": "i",}', '"{}"', "7"]
+    broken += ['{"item_id": NaN}', '{"item_id": "i", "more": -Infinity}']
     lines = dump(*(("sync_state", record) for record in [f" \n{whole}\t", *broken]))
     found = migration.validate_constraints(spark, tables(legacy_rows=lines))
     assert by_key(found, "line_id", "rule") == dict.fromkeys(range(2, len(lines) + 1), "unreadable")
