@@ -145,5 +145,7 @@ def _greatest_user_number(ledger: Ledger) -> Column:
     used = union_all(
         ledger[name].select("user_id") for name in _TABLES_WITH_USERS if name in ledger
     )
-    numbers = used.where(F.col("user_id").rlike(r"\A[0-9]{1,37}\z"))
-    return numbers.agg(F.zeroifnull(F.max(F.col("user_id").try_cast(_USER_NUMBER)))).scalar()
+    numbers = used.where(F.col("user_id").rlike(r"\A[0-9]+\z"))
+    too_long = F.raise_error("a stored user id has over 38 digits, so none can be issued above it")
+    number = F.coalesce(F.col("user_id").try_cast(_USER_NUMBER), too_long)
+    return numbers.agg(F.zeroifnull(F.max(number))).scalar()

@@ -1,5 +1,7 @@
 """Sign-ups, profile forms, new links and deletions. All names and emails are made up."""
 
+import pytest
+
 from ledgerloom import open_ledger
 from ledgerloom.jobs import users
 from tests.support.compare import by_key, rows
@@ -28,6 +30,16 @@ def test_sign_ups_never_reuse_a_deleted_users_id_and_happen_once(spark, tables,
     assert open_ledger(spark, out)["app_users"].count() == 3
 
 
+def test_very_long_user_ids_are_never_ignored(spark, tables):
+    def sign_up(stored_id):
+        asked = [request(1, "register", email="new@mail.example")]
+        return users.register_users(spark, tables(app_users=[user(stored_id)], user_requests=asked))
+
+    assert rows(sign_up(str(10**37)), "user_id") == [(str(10**37 + 1),)]
+    with pytest.raises(Exception, match="over 38 digits"):
+        sign_up(str(10**38))
+
+
 def test_a_form_replaces_the_profile_but_keeps_the_photo(spark, tables, out):
     form = {"first_name": "  ", "monthly_income": "1,000", "debt_payoff_goal": " 0 "}
     folder = tables(
