@@ -10,7 +10,6 @@ RUN_TIME = datetime(2026, 6, 1, 13, 0, 0)
 
 # The latest month whose figures have settled: the budget period and the forecast's backtest.
 SETTLED_MONTH_START = date(2026, 4, 1)
-SETTLED_MONTH_END = date(2026, 4, 30)
 
 # The week that the operator's checks inspect, the moment it ended, and how far back they look.
 CHECK_WEEK_START = date(2026, 4, 26)

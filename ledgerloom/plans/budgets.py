@@ -5,11 +5,14 @@ A user's rule gives one merchant a category. Other users' rules never apply.
 
 from __future__ import annotations
 
+from calendar import monthrange
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import defaults
-from ledgerloom.functions.dates import month_key, month_start
+from ledgerloom.functions.dates import DateLike, as_date, month_key, month_start
 from ledgerloom.functions.money import cents, ratio
 from ledgerloom.functions.spend import merchant_label, merchant_order, sums, zero_filled
 from ledgerloom.operators.joins import lookup
@@ -22,7 +25,6 @@ from ledgerloom.scope import ALL_SPEND, Scope, only_users
 from ledgerloom.sources.ledger import Ledger, Source, open_ledger
 
 UNCATEGORIZED = "Uncategorized"
-SETTLED_MONTH = Scope(start_date=defaults.SETTLED_MONTH_START, end_date=defaults.SETTLED_MONTH_END)
 
 
 def by_category(per_merchant: DataFrame, rules: DataFrame, *by: str) -> DataFrame:
@@ -38,8 +40,20 @@ def spend_by_category(spark: SparkSession, source: Source, scope: Scope = ALL_SP
     return categories.select("user_id", "category", *spend_totals())
 
 
-def budget_progress(spark: SparkSession, source: Source, scope: Scope = SETTLED_MONTH) -> DataFrame:
-    """Each budget with its spend in the period, what remains, and the share of its target used."""
+def budget_progress(
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = ALL_SPEND,
+    month: DateLike = defaults.SETTLED_MONTH_START,
+) -> DataFrame:
+    """Each budget with its spend in a period, what remains, and the share of its target used.
+
+    The period is the calendar month that holds the day ``month``. A date bound in the scope
+    replaces that end of it.
+    """
+    day = as_date(month)
+    first, last = day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1])
+    scope = replace(scope, start_date=scope.start_date or first, end_date=scope.end_date or last)
     ledger = open_ledger(spark, source)
     budgets = only_users(ledger["budgets"], scope.users)
     spent = cents("spend")

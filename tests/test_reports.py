@@ -115,6 +115,12 @@ def test_budget_progress_for_a_chosen_period(spark, ledger):
     ]
 
 
+def test_naming_users_keeps_the_budget_month(spark, ledger):
+    april = budgets.budget_progress(spark, ledger, FIRST_USER)
+    may = budgets.budget_progress(spark, ledger, FIRST_USER, month="2026-05-20")
+    assert rows(april, "total_spend") + rows(may, "total_spend") == [(money("8.75"),), (10,)]
+
+
 def test_coverage_counts_rows_without_an_owner(spark, ledger):
     found = checks.check_transaction_coverage(spark, ledger, day(5), day(6), day(0), recent_days=1)
     assert rows(found) == [
