@@ -40,6 +40,7 @@ _OPTIONS = {
     "emails": _LIST,
     "merchants": _LIST,
     "json_dirs": _LIST,
+    "memories": {**_LIST, "type": int},
     "start_date": _DATE,
     "end_date": _DATE,
     "limit": {"type": int},

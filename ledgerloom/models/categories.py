@@ -18,16 +18,17 @@ HELD_OUT_ONE_IN = 5
 _STEM_LETTERS = 4
 # A clue is believed half-way once it was seen with this many labelled merchants.
 _CLUE_DOUBT = 2.0
-# A clue speaks for a label only if at least this share of its merchants carry the label.
-_MIN_CLUE_SHARE = 0.02
 
 
-def suggest_categories(spark: SparkSession, source: Source) -> DataFrame:
+def suggest_categories(
+    spark: SparkSession, source: Source, min_clue_share: float = 0.02
+) -> DataFrame:
     """A ``suggested_category`` and its ``confidence`` for every merchant in rules or transactions.
 
     A merchant's ``label`` is what most rules call it, in lower case. A naive Bayes classifier
     learns labels from the words of the name and the typical payment. One labelled merchant in
-    five, chosen by a checksum of its name, is held out as ``test`` to measure it.
+    five, chosen by a checksum of its name, is held out as ``test`` to measure it. A clue speaks
+    for a label only if at least ``min_clue_share`` of its merchants carry that label.
     """
     merchants = stage(_merchants(open_ledger(spark, source)))
     training = merchants.where(F.col("split") == "train")
@@ -39,7 +40,8 @@ def suggest_categories(spark: SparkSession, source: Source) -> DataFrame:
     # Statement texts that differ only in their numbers have the same clues, and are scored once.
     merchants = merchants.withColumn("case", F.xxhash64("clues"))
     clues = merchants.dropDuplicates(["case"]).select("case", F.explode("clues").alias("clue"))
-    verdicts = _verdicts(lookup(clues, stage(_clue_weights(training, priors)), ["clue"]))
+    weights = stage(_clue_weights(training, priors, min_clue_share))
+    verdicts = _verdicts(lookup(clues, weights, ["clue"]))
     return salted_lookup(merchants, verdicts, ["case"], "left").select(
         "merchant",
         "split",
@@ -75,12 +77,12 @@ def _merchants(ledger: Ledger) -> DataFrame:
     )
 
 
-def _clue_weights(training: DataFrame, priors: DataFrame) -> DataFrame:
+def _clue_weights(training: DataFrame, priors: DataFrame, min_share: float) -> DataFrame:
     """The log of the factor by which each clue raises a label above its prior."""
     seen = training.withColumn("clue", F.explode("clues")).groupBy("clue", "label").count()
     totals = seen.groupBy("clue").agg(F.sum("count").alias("merchants"))
     telling = lookup(seen, totals, ["clue"]).where(
-        F.col("count") >= _MIN_CLUE_SHARE * F.col("merchants")
+        F.col("count") >= min_share * F.col("merchants")
     )
     # Decimals add up the same in any order, so equal evidence always gives the same suggestion.
     weight = F.log1p(F.col("count") / (_CLUE_DOUBT * F.col("prior"))).cast("decimal(8,6)")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,17 @@ BACKTEST_MONTHS = 3
 
 
 def forecast_monthly_spend(
-    spark: SparkSession, source: Source, month: DateLike = defaults.SETTLED_MONTH_START
+    spark: SparkSession,
+    source: Source,
+    month: DateLike = defaults.SETTLED_MONTH_START,
+    memories: Sequence[int] = MEMORIES,
 ) -> DataFrame:
     """For each user with earlier spend, a ``forecast`` for the month containing the given day.
 
     It is the median of the user's last few months, which a one-off purchase does not move. How
-    many months is learned, for all users together, as the number that would have erred least on
-    the three months before. The previous month's and the actual spend are shown for comparison;
-    nothing from the month itself or later reaches the forecast.
+    many months is learned, for all users together, as the one of ``memories`` that would have erred
+    least on the three months before. The previous month's and the actual spend are shown for
+    comparison; nothing from the month itself or later reaches the forecast.
     """
     target = as_date(month)
     months_back = (target.year - F.year("date")) * 12 + target.month - F.month("date")
@@ -46,12 +51,12 @@ def forecast_monthly_spend(
     )
     users = stage(users.withColumn("history", newest_first).drop("earlier"))
     forecast = _median(F.slice("history", 1, F.col("memory")))
-    return users.withColumn("memory", _best_memory(users)).select(
+    return users.withColumn("memory", _best_memory(users, memories)).select(
         "user_id", "previous_spend", "actual_spend", forecast.alias("forecast")
     )
 
 
-def _best_memory(users: DataFrame) -> Column:
+def _best_memory(users: DataFrame, memories: Sequence[int]) -> Column:
     """The number of months with the least backtest error; the longest on ties or without data.
 
     Errors are relative to the user's own level, so that one very large user cannot decide.
@@ -62,12 +67,12 @@ def _best_memory(users: DataFrame) -> Column:
     errors = (
         users.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(BACKTEST_MONTHS))))
         .where(back < F.col("months_known"))
-        .withColumn("memory", F.explode(F.lit(list(MEMORIES))))
+        .withColumn("memory", F.explode(F.lit(list(memories))))
         .groupBy("memory")
         .agg(F.sum(error.cast("decimal(8,6)")).alias("error"))
     )
     best = F.min_by("memory", F.struct("error", -F.col("memory")))
-    return errors.agg(F.coalesce(best, F.lit(max(MEMORIES)))).scalar()
+    return errors.agg(F.coalesce(best, F.lit(max(memories)))).scalar()
 
 
 def _median(values: Column) -> Column:

@@ -17,19 +17,21 @@ from ledgerloom.sources.scratch import stage
 # Banks run a name's words together and cut it off anywhere, after a prefix of their own. So the
 # clues in a text are the runs of this many letters that start at any word, ignoring spaces.
 _RUN_LETTERS = (5, 8, 12, 16)
-# A clue must have pointed to one merchant about this often to be worth a guess.
-_MIN_RELIABILITY = 0.3
 
 
 def infer_merchant_names(
-    spark: SparkSession, source: Source, held_out_from: DateLike = defaults.HELD_OUT_FROM
+    spark: SparkSession,
+    source: Source,
+    held_out_from: DateLike = defaults.HELD_OUT_FROM,
+    min_reliability: float = 0.3,
 ) -> DataFrame:
     """An ``inferred_merchant``, or null for no guess, for each transaction not learned from.
 
     Learning uses the named transactions before ``held_out_from``. Later named ones are the
     ``test`` split, and show their ``actual_merchant``; unnamed ones are ``missing``. A text seen
     before gets its commonest merchant. Any other goes by its clues, weighted by how reliably each
-    pointed to one merchant, which makes the banks' own words count for nothing.
+    pointed to one merchant, which makes the banks' own words count for nothing. A clue that did
+    so in less than ``min_reliability`` of its rows is not used.
     """
     transactions = open_ledger(spark, source)["bank_transactions"]
     unnamed = is_blank("merchant_name")
@@ -49,7 +51,7 @@ def infer_merchant_names(
         )
     )
     new_texts = texts.select("words").dropna().distinct()
-    votes = lookup(_with_clues(new_texts, "words"), _reliable_clues(seen), ["clue"])
+    votes = lookup(_with_clues(new_texts, "words"), _reliable_clues(seen, min_reliability), ["clue"])
     deduced = commonest(votes, ["words"], "merchant_name", F.col("weight"))
     guesses = salted_lookup(texts, deduced, ["words"], "left").select(
         "name", F.coalesce("remembered", "merchant_name").alias("guess")
@@ -62,7 +64,7 @@ def infer_merchant_names(
     )
 
 
-def _reliable_clues(seen: DataFrame) -> DataFrame:
+def _reliable_clues(seen: DataFrame, min_reliability: float) -> DataFrame:
     """Each telling ``clue`` with its merchant and ``weight``. A merchant's own name teaches too."""
     own_names = seen.groupBy("merchant_name").agg(*sums("count"))
     texts = (
@@ -75,7 +77,7 @@ def _reliable_clues(seen: DataFrame) -> DataFrame:
     weight = F.pow(reliability, 2).cast("decimal(8,5)")
     return (
         commonest(clues, ["clue"], "merchant_name", F.col("rows"))
-        .where(reliability >= _MIN_RELIABILITY)
+        .where(reliability >= min_reliability)
         .select("clue", "merchant_name", weight.alias("weight"))
     )
 
