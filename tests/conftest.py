@@ -47,6 +47,8 @@ def spread_spark(spark):
 @pytest.fixture(scope="session")
 def sample():
     """The folder of realistic sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
