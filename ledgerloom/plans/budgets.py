@@ -48,12 +48,12 @@ def budget_progress(
 ) -> DataFrame:
     """Each budget with its spend in a period, what remains, and the share of its target used.
 
-    The period is the calendar month that holds the day ``month``. A date bound in the scope
-    replaces that end of it.
+    The period is the calendar month that holds the day ``month``, unless the scope bounds the dates.
     """
-    day = as_date(month)
-    first, last = day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1])
-    scope = replace(scope, start_date=scope.start_date or first, end_date=scope.end_date or last)
+    if not (scope.start_date or scope.end_date):
+        day = as_date(month)
+        last_day = day.replace(day=monthrange(day.year, day.month)[1])
+        scope = replace(scope, start_date=day.replace(day=1), end_date=last_day)
     ledger = open_ledger(spark, source)
     budgets = only_users(ledger["budgets"], scope.users)
     spent = cents("spend")
