@@ -84,8 +84,24 @@ def _pair_small_blocks(legs: DataFrame, max_gap: int) -> DataFrame:
 
     in_id_order = F.sort_array(F.collect_list(F.struct("id", "leg", "account", "day", "outgoing")))
     blocks = legs.groupBy(*_BLOCK).agg(in_id_order.alias("legs"), _can_pair()).where("can_pair")
+    is_couple = F.size("legs") == 2
     pairs = solve("legs.leg", "legs.account", "legs.day", "legs.outgoing")
-    return blocks.select(*_BLOCK, pairs.alias("pairs")).select(*_BLOCK, F.inline("pairs"))
+    solved = blocks.where(~is_couple).select(*_BLOCK, pairs.alias("pairs"))
+    couples = _pair_couples(blocks.where(is_couple), max_gap)
+    return couples.unionByName(solved.select(*_BLOCK, F.inline("pairs")))
+
+
+def _pair_couples(blocks: DataFrame, max_gap: int) -> DataFrame:
+    """Most blocks are one outgoing and one incoming leg, and need no Python."""
+    sender = F.get(F.filter("legs", lambda leg: leg["outgoing"]), 0)
+    receiver = F.get(F.filter("legs", lambda leg: ~leg["outgoing"]), 0)
+    return blocks.select(
+        *_BLOCK,
+        sender["day"].alias("day"),
+        (receiver["day"] - sender["day"]).alias("gap"),
+        sender["leg"].alias("out_leg"),
+        receiver["leg"].alias("in_leg"),
+    ).where(F.col("gap").between(0, max_gap))
 
 
 def _pair_large_blocks(legs: DataFrame, max_gap: int) -> list[DataFrame]:
