@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +12,15 @@ from ledgerloom import defaults
 from ledgerloom.functions.dates import DateLike, date_between, month_key
 from ledgerloom.functions.spend import is_spend, merchant_label, sums
 from ledgerloom.operators.keyed import union_all
-from ledgerloom.operators.ownership import owned_accounts, with_account
+from ledgerloom.operators.ownership import activity_per_day, owned_accounts, with_account
 from ledgerloom.plans import dashboard
 from ledgerloom.plans.checks import daily_counts
 from ledgerloom.schemas import CENTS
 from ledgerloom.sources.ledger import Folder, Source, open_ledger
 from ledgerloom.sources.parallel import for_each
 
-# The eighth report, the top merchants, is cut from the full ranking.
-_REPORTS = (
-    dashboard.dashboard_summary,
-    dashboard.spend_by_month,
-    dashboard.spend_by_day,
+# Of the other reports, three come from one table of daily figures and one from the full ranking.
+_SELF_CONTAINED = (
     dashboard.spend_by_merchant,
     dashboard.spend_by_amount_bucket,
     dashboard.recent_transactions,
@@ -36,9 +36,15 @@ def build_dashboard_tables(
     Returns control totals of what was stored: per user and report, its rows and their sums.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    built = for_each(spark, lambda report: report(spark, ledger), _REPORTS)
-    tables = {report.__name__: rows for report, rows in zip(_REPORTS, built, strict=True)}
-    tables["top_merchants"] = dashboard.leading(tables["spend_by_merchant"])
+    builders = [partial(report, spark, ledger) for report in _SELF_CONTAINED]
+    days, *built = for_each(spark, operator.call, [partial(activity_per_day, ledger), *builders])
+    tables = {report.__name__: rows for report, rows in zip(_SELF_CONTAINED, built, strict=True)}
+    tables |= {
+        "top_merchants": dashboard.leading(tables["spend_by_merchant"]),
+        "dashboard_summary": dashboard.summarize(ledger, ledger["app_users"], days=days),
+        "spend_by_month": dashboard.spend_from_days(days, month_key().alias("month")),
+        "spend_by_day": dashboard.spend_from_days(days),
+    }
     published = ledger.publish("dashboard", **tables)
     stored = union_all(
         published[name]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from ledgerloom.sources.sizes import is_small, measured
 # Keys with this share of a sample are salted; there can be at most a hundred of them.
 _HOT_SHARE = 0.01
 _SAMPLE_FRACTION = 0.01
+# A Bloom filter has at most this many 64-bit words, and a key sets this many bits in one of them.
+_FILTER_WORDS = 1 << 21
+_FILTER_BITS = 6
 
 _sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
@@ -33,30 +37,65 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop(*hashed)
 
 
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup``, unless the table proves small: then it is broadcast and no row is shuffled."""
+    table = _measured_side(table, keys, how)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """A ``lookup`` that avoids skew beforehand, for rows that are cheap to sample.
+    """A ``sized_lookup`` that avoids skew beforehand, for rows that are cheap to sample.
 
-    A ``table`` that proves small is broadcast, and the rows are not shuffled at all. Otherwise the
-    frequent keys are found in a sample of the rows, or of the stored table ``keys_like`` that they
-    derive from. Those keys' rows are spread over all partitions, and their table rows copied there.
+    The frequent keys are found in a sample of the rows, or of the stored table ``keys_like`` that
+    they derive from. Those keys' rows are spread over all partitions, and their table rows copied
+    there. Rows are spread by the column ``spread_by``, or else by the task that reads them; only
+    the former lets Spark push later filters down through the join.
     """
-    table = measured(table.select(*keys) if how in ("left_semi", "left_anti") else table)
+    table = _measured_side(table, keys, how)
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = F.xxhash64(*keys).isin(_frequent_hashes(rows if keys_like is None else keys_like, keys))
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    lane = F.pmod(F.hash(spread_by) if spread_by else F.spark_partition_id(), F.lit(salts))
+    spread = rows.withColumn("_salt", F.when(hot, lane).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     copied = table.withColumn("_salt", F.explode(copies))
     return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is ``wanted`` and very few others, without shuffling any of them.
+
+    The keys go into a Bloom filter of at most 16 MB. Beyond some ten million keys it lets more and
+    more other rows through, so an exact join must follow.
+    """
+    size = min(2 * wanted.count() + 1, _FILTER_WORDS)
+    word = F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int").alias("id")
+    choice = F.xxhash64(F.xxhash64(*keys))
+    places = (F.shiftright(choice, 6 * n).bitwiseAND(63).cast("int") for n in range(_FILTER_BITS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    blank = rows.sparkSession.range(size).select("id", F.lit(0).alias("bits"))
+    words = blank.union(wanted.select(word, mask)).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+    return rows.where(in_order[word].bitwiseAND(mask) == mask)
+
+
+def _measured_side(table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return measured(table.select(*keys) if how in ("left_semi", "left_anti") else table)
+
+
 def _frequent_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     known = _sampled.setdefault(rows, {})
     if tuple(keys) not in known:

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.spend import sums
-from ledgerloom.operators.joins import salted_lookup
+from ledgerloom.functions.spend import is_spend, sums
+from ledgerloom.operators.joins import salted_lookup, sized_lookup
 from ledgerloom.scope import ALL_SPEND, Scope, Users, only_users
 from ledgerloom.sources.ledger import Ledger
+from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import is_small
 
 
@@ -23,19 +24,32 @@ def link_owners(ledger: Ledger, users: Users = None) -> DataFrame:
 
 def owned_accounts(ledger: Ledger, users: Users = None) -> DataFrame:
     """The users' accounts, each with its ``user_id``."""
-    return salted_lookup(ledger["bank_accounts"], link_owners(ledger, users), ["item_id"])
+    accounts, links = ledger["bank_accounts"], link_owners(ledger, users)
+    return salted_lookup(accounts, links, ["item_id"], spread_by="account_id")
+
+
+def account_owners(ledger: Ledger, users: Users = None) -> DataFrame:
+    """``account_id`` and ``user_id`` of the users' accounts."""
+    return owned_accounts(ledger, users).select("account_id", "user_id")
 
 
 def with_account(
     rows: DataFrame, ledger: Ledger, accounts: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Join rows that derive from the ledger's transactions to a table with a row per account."""
-    return salted_lookup(rows, accounts, ["account_id"], how, keys_like=ledger["bank_transactions"])
+    """Join rows that derive from the ledger's transactions to a table with a row per account.
+
+    Transactions themselves, which have an ``id``, are salted against a very busy account. Sums per
+    account have few rows for each, and are spared the sampling pass that salting takes.
+    """
+    if "id" not in rows.columns:
+        return sized_lookup(rows, accounts, ["account_id"], how)
+    stored = ledger["bank_transactions"]
+    return salted_lookup(rows, accounts, ["account_id"], how, keys_like=stored, spread_by="id")
 
 
 def with_owner(rows: DataFrame, ledger: Ledger, users: Users = None) -> DataFrame:
     """Add ``user_id`` to rows that have an ``account_id``, keeping only those users' rows."""
-    return with_account(rows, ledger, owned_accounts(ledger, users).select("account_id", "user_id"))
+    return with_account(rows, ledger, account_owners(ledger, users))
 
 
 def transactions_for(ledger: Ledger, users: Users, condition: Column | None = None) -> DataFrame:
@@ -58,12 +72,12 @@ def owned_spend(ledger: Ledger, scope: Scope = ALL_SPEND, **by: Column) -> DataF
         ledger["bank_transactions"]
         .where(scope.spend_condition())
         .withColumns({**by, "spend": F.col("amount"), "transaction_count": F.lit(1).cast("long")})
-        .select("account_id", *by, "spend", "transaction_count")
+        .select("id", "account_id", *by, "spend", "transaction_count")
     )
     nearly_unique = "date" in by and len(by) > 1
-    if scope.users is None and not nearly_unique and not is_small(owned_accounts(ledger)):
+    if scope.users is None and not nearly_unique and not is_small(ledger["bank_accounts"]):
         rows = rows.groupBy("account_id", *by).agg(*sums("spend", "transaction_count"))
-    return with_owner(rows, ledger, scope.users)
+    return with_owner(rows, ledger, scope.users).drop("id")
 
 
 def spend_per_user(ledger: Ledger, scope: Scope = ALL_SPEND, **by: Column) -> DataFrame:
@@ -72,12 +86,20 @@ def spend_per_user(ledger: Ledger, scope: Scope = ALL_SPEND, **by: Column) -> Da
     return rows.groupBy("user_id", *by).agg(*sums("spend", "transaction_count"))
 
 
-def activity_per_account(transactions: DataFrame) -> DataFrame:
+def activity_per_account(transactions: DataFrame, *by: str) -> DataFrame:
     """Per account: all rows counted, the latest date, and exact posted and pending spend."""
     outgoing = F.when(F.col("amount") > 0, F.col("amount"))
-    return transactions.groupBy("account_id").agg(
+    return transactions.groupBy("account_id", *by).agg(
         F.count("*").alias("transaction_count"),
+        F.count_if(is_spend()).alias("spend_count"),
         F.sum(F.when(~F.col("pending"), outgoing)).alias("posted_spend"),
         F.sum(F.when(F.col("pending"), outgoing)).alias("pending_spend"),
         F.max("date").alias("latest_date"),
     )
+
+
+def activity_per_day(ledger: Ledger, users: Users = None) -> DataFrame:
+    """The same figures per user and ``date``, staged so that many reports share one ledger scan."""
+    per_account = activity_per_account(transactions_for(ledger, users), "date")
+    figures = sums("transaction_count", "spend_count", "posted_spend", "pending_spend")
+    return stage(with_owner(per_account, ledger, users).groupBy("user_id", "date").agg(*figures))

@@ -13,8 +13,8 @@ from ledgerloom.functions.dates import DateLike, as_date, date_between
 from ledgerloom.functions.money import cents
 from ledgerloom.functions.spend import sums, zero_filled
 from ledgerloom.operators.keyed import union_all
-from ledgerloom.operators.ownership import activity_per_account, transactions_for, with_owner
-from ledgerloom.plans.dashboard import spend_by_day, top_merchants
+from ledgerloom.operators.ownership import activity_per_account, activity_per_day
+from ledgerloom.plans.dashboard import spend_by_day, spend_from_days, top_merchants
 from ledgerloom.scope import Scope, Users
 from ledgerloom.sources.ledger import Ledger, Source, open_ledger
 
@@ -97,14 +97,7 @@ def last_spend_days(
     spark: SparkSession, source: Source, users: Users = None, limit: int = LAST_SPEND_DAYS
 ) -> DataFrame:
     """Each user's latest days that have spend, with ``position`` rising by date."""
-    days = Window.partitionBy("user_id")
-    return (
-        spend_by_day(spark, source, Scope(users))
-        .withColumn("age", F.row_number().over(days.orderBy(F.desc("date"))))
-        .where(F.col("age") <= limit)
-        .withColumn("position", F.max("age").over(days) - F.col("age") + 1)
-        .select("user_id", "position", "date", "total_spend", "transaction_count")
-    )
+    return _last_days(spend_by_day(spark, source, Scope(users)), limit)
 
 
 def period_spend_total(
@@ -115,10 +108,8 @@ def period_spend_total(
     end_date: DateLike = defaults.CHECK_WEEK_END,
 ) -> DataFrame:
     """What a user gets by adding up the dashboard's daily totals, which are already rounded."""
-    days = spend_by_day(spark, source, Scope(users, start_date=start_date, end_date=end_date))
-    return days.groupBy("user_id").agg(
-        cents(F.sum("total_spend")).alias("total_spend"), *sums("transaction_count")
-    )
+    period = Scope(users, start_date=start_date, end_date=end_date)
+    return _added_up(spend_by_day(spark, source, period))
 
 
 def check_dashboard_data(
@@ -134,15 +125,15 @@ def check_dashboard_data(
     the given period each ``period_day`` and the ``period_total``.
     """
     ledger = open_ledger(spark, source)
-    activity = with_owner(activity_per_account(transactions_for(ledger, users)), ledger, users)
+    activity = activity_per_day(ledger, users)
     summary = activity.groupBy("user_id").agg(
-        F.max("latest_date").alias("date"),
+        F.max("date").alias("date"),
         cents(F.sum("posted_spend")).alias("total_spend"),
         *sums("transaction_count"),
     )
     merchants = top_merchants(spark, ledger, Scope(users), CHECKED_MERCHANTS)
-    period = spend_by_day(spark, ledger, Scope(users, start_date=start_date, end_date=end_date))
-    total = period_spend_total(spark, ledger, users, start_date, end_date)
+    days = spend_from_days(activity)
+    period = days.where(date_between(start_date, end_date))
     by_date = F.row_number().over(Window.partitionBy("user_id").orderBy("date"))
 
     def section(name: str, rows: DataFrame, position: Column, label: Column) -> DataFrame:
@@ -159,10 +150,10 @@ def check_dashboard_data(
     return union_all(
         [
             section("summary", summary, only, date),
-            section("last_days", last_spend_days(spark, ledger, users), own, date),
+            section("last_days", _last_days(days, LAST_SPEND_DAYS), own, date),
             section("top_merchants", merchants, own, F.col("merchant")),
             section("period_day", period, by_date, date),
-            section("period_total", total, only, F.lit(None)),
+            section("period_total", _added_up(period), only, F.lit(None)),
         ]
     )
 
@@ -208,6 +199,22 @@ def orphan_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _last_days(days: DataFrame, limit: int) -> DataFrame:
+    of_user = Window.partitionBy("user_id")
+    return (
+        days.withColumn("age", F.row_number().over(of_user.orderBy(F.desc("date"))))
+        .where(F.col("age") <= limit)
+        .withColumn("position", F.max("age").over(of_user) - F.col("age") + 1)
+        .select("user_id", "position", "date", "total_spend", "transaction_count")
+    )
+
+
+def _added_up(days: DataFrame) -> DataFrame:
+    return days.groupBy("user_id").agg(
+        cents(F.sum("total_spend")).alias("total_spend"), *sums("transaction_count")
+    )
+
+
 def _rows_per_date(ledger: Ledger) -> DataFrame:
     return ledger["bank_transactions"].groupBy("date").agg(F.count("*").alias("transaction_count"))
 

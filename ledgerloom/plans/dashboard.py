@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_key, month_start
 from ledgerloom.functions.money import bucket_label, bucket_start, cents
 from ledgerloom.functions.spend import merchant_label, merchant_order, sums, zero_filled
+from ledgerloom.operators.joins import sized_lookup
+from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.ownership import (
+    account_owners,
     activity_per_account,
     owned_accounts,
     spend_per_user,
     transactions_for,
-    with_owner,
 )
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.schemas import ACCOUNT_FIELDS, TRANSACTION_FIELDS
@@ -42,18 +44,23 @@ def dashboard_summary(spark: SparkSession, source: Source, users: Users = None)
     return summarize(ledger, only_users(ledger["app_users"], users), users)
 
 
-def summarize(ledger: Ledger, roster: DataFrame, users: Users = None) -> DataFrame:
-    """The headline numbers for each row of ``roster``, reading only the data of ``users``."""
-    activity = activity_per_account(transactions_for(ledger, users))
-    per_user = (
-        owned_accounts(ledger, users)
-        .join(activity, "account_id", "left")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("account_count"),
-            *sums("transaction_count", "posted_spend", "pending_spend"),
-            F.max("latest_date").alias("latest_transaction_date"),
-        )
+def summarize(
+    ledger: Ledger, roster: DataFrame, users: Users = None, days: DataFrame | None = None
+) -> DataFrame:
+    """The headline numbers for each row of ``roster``, reading only the data of ``users``.
+
+    If their ``activity_per_day`` is at hand as ``days``, the transactions are not read at all.
+    """
+    accounts = account_owners(ledger, users)
+    if days is None:
+        per_account = activity_per_account(transactions_for(ledger, users))
+        activity = accounts.join(per_account, "account_id", "left")
+    else:
+        activity = union_all([accounts, days.withColumnRenamed("date", "latest_date")])
+    per_user = activity.groupBy("user_id").agg(
+        F.count("account_id").alias("account_count"),
+        *sums("transaction_count", "posted_spend", "pending_spend"),
+        F.max("latest_date").alias("latest_transaction_date"),
     )
     return roster.join(per_user, "user_id", "left").select(
         "user_id",
@@ -76,6 +83,16 @@ def spend_by_day(spark: SparkSession, source: Source, scope: Scope = ALL_SPEND)
     return daily.select("user_id", "date", *spend_totals())
 
 
+def spend_from_days(days: DataFrame, period: Column | str = "date") -> DataFrame:
+    """All spend per user and date, or a longer ``period``, from their ``activity_per_day``."""
+    totals = (
+        days.where(F.col("spend_count") > 0)
+        .groupBy("user_id", period)
+        .agg(F.sum("posted_spend").alias("spend"), F.sum("spend_count").alias("transaction_count"))
+    )
+    return totals.select(*totals.columns[:2], *spend_totals())
+
+
 def spend_by_merchant(
     spark: SparkSession, source: Source, scope: Scope = ALL_SPEND, limit: int | None = None
 ) -> DataFrame:
@@ -134,7 +151,7 @@ def recent_transactions(
     limit = positive_or_default(limit, RECENT_TRANSACTIONS)
     newest_first = [F.desc("date"), F.desc("id"), F.asc("transaction_id")]
     per_account = ranked(transactions_for(ledger, users), ["account_id"], newest_first, limit)
-    owned = with_owner(per_account.drop("position"), ledger, users)
+    owned = sized_lookup(per_account.drop("position"), account_owners(ledger, users), ["account_id"])
     latest = ranked(owned, ["user_id"], newest_first, limit)
     return latest.select("user_id", "position", "transaction_id", *TRANSACTION_FIELDS)
 

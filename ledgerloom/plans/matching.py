@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend, merchant_label
-from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.joins import lookup, salted_lookup, sized_lookup
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.ownership import transactions_for, with_account, with_owner
 from ledgerloom.operators.pairing import pair_legs
@@ -38,7 +38,7 @@ def duplicate_charges(spark: SparkSession, source: Source, users: Users = None)
         )
         .where(F.col("group_size") > 1)
     )
-    members = salted_lookup(charges, with_owner(repeated, ledger, users), _CHARGE)
+    members = sized_lookup(charges, with_owner(repeated, ledger, users), _CHARGE)
     return members.where(F.col("transaction_id") != F.col("original")).select(
         "transaction_id",
         F.col("original").alias("original_transaction_id"),

@@ -4,17 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Scope
+from ledgerloom.jobs.marts import build_dashboard_tables
 from ledgerloom.jobs.migration import migrate_transactions
 from ledgerloom.jobs.sync import sync_transactions
-from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.joins import lookup, probably_among, salted_lookup
 from ledgerloom.operators.merge import remove
 from ledgerloom.operators.sequence import ranked
-from ledgerloom.plans import dashboard
+from ledgerloom.plans import checks, dashboard, listings, matching
 from ledgerloom.sources.buckets import SETTING
 from ledgerloom.sources.ledger import open_ledger
 from ledgerloom.sources.sizes import is_small
 from tests.support.awkward import awkward_tables
 from tests.support.compare import by_key, rows
+from tests.support.rows import households, txn
 
 
 @pytest.fixture
@@ -87,6 +89,40 @@ def test_a_table_of_unknown_size_is_not_small(spark):
     assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "key int"))
 
 
+def test_a_table_that_explodes_its_rows_is_not_small(spark):
+    assert is_small(spark.range(9))
+    assert not is_small(spark.range(9).select(F.explode(F.sequence("id", F.lit(10**9)))))
+
+
+def test_a_bloom_filter_keeps_every_wanted_row_and_hardly_any_other(spark):
+    passed = probably_among(spark.range(50_000), spark.range(0, 50_000, 50), ["id"])
+    assert passed.where("id % 50 = 0").count() == 1000 > passed.count() - 10
+
+
+@pytest.mark.parametrize(
+    ("report", "most"),
+    [
+        (dashboard.spend_by_month, 1),
+        (dashboard.recent_transactions, 1),
+        (checks.check_dashboard_data, 2),
+        (matching.duplicate_charges, 2),
+        (build_dashboard_tables, 4),
+    ],
+)
+def test_how_often_a_large_ledger_is_scanned(spread_spark, tables, report, most):
+    scans = spread_spark.sparkContext.accumulator(0)
+    note_scan = F.udf(lambda: scans.add(1) is None, "boolean").asNondeterministic()
+    ledger = open_ledger(spread_spark, tables(**households(), bank_transactions=[txn("a"), txn("b")]))
+    watched = ledger["bank_transactions"].where(note_scan())
+    report(spread_spark, ledger.using(bank_transactions=watched)).collect()
+    assert scans.value == 2 * most
+
+
+def test_a_filter_on_a_large_listing_reaches_the_scan(spread_spark, sample, plan_of):
+    recent = listings.list_transactions(spread_spark, sample).where("date >= '2026-05-01'")
+    assert "GreaterThanOrEqual(date,2026-05-01)" in plan_of(recent)
+
+
 def test_a_hot_group_is_ranked_by_many_tasks(skewed):
     positions = ranked(skewed, ["key"], ["payload"]).where("position > 0")
     assert largest_task_share(positions) < 0.15
