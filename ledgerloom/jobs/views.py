@@ -9,7 +9,7 @@ from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.money import cents
 from ledgerloom.functions.spend import merchant_label, merchant_order
 from ledgerloom.functions.text import first_problem, is_blank
-from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.joins import lookup, salted_lookup, sized_lookup
 from ledgerloom.operators.ownership import spend_per_user
 from ledgerloom.operators.sequence import ranked
 from ledgerloom.scope import Scope
@@ -18,6 +18,9 @@ from ledgerloom.sources.requests import requests_of
 from ledgerloom.sources.scratch import stage
 
 _EXACT_SPEND = "decimal(38,4)"
+# Views limited to at most this many rows are cut in every task, and need no cluster-wide sort.
+_SHORT_VIEW = 100
+_VIEWS_PER_LANE = 8
 
 
 def custom_view_reports(
@@ -36,7 +39,10 @@ def custom_view_reports(
     accepted = requests.where(F.col("reason").isNull()).select("request_id", "view")
     views = accepted.groupBy("view").agg(F.min("request_id").alias("view_id"))
     totals = _view_totals(ledger, views.select("view_id", "view.*"))
-    answers = ranked(totals, ["view_id"], merchant_order()).where(
+    is_short = (F.col("max_rows") <= _SHORT_VIEW).eqNullSafe(True)
+    short = ranked(totals.where(is_short), ["view_id"], merchant_order(), _SHORT_VIEW)
+    long = ranked(totals.where(~is_short), ["view_id"], merchant_order())
+    answers = short.unionByName(long).where(
         F.col("max_rows").isNull() | (F.col("position") <= F.greatest("max_rows", F.lit(1)))
     )
     askers = salted_lookup(accepted, views, ["view"]).select("request_id", "view_id")
@@ -66,19 +72,28 @@ def _view_totals(ledger: Ledger, views: DataFrame) -> DataFrame:
     """Each view's spend per merchant.
 
     A view is joined not to transactions but to one row per merchant: to the merchants it names, or
-    else to all of its user's. Each merchant offers itself in both ways.
+    else to all of its user's. Each merchant offers itself in both ways. A user with many views has
+    their merchants dealt over lanes, so that no join key multiplies all of both.
     """
-    anyone = F.struct(F.lit(None).cast("string").alias("name"))
 
     def named(merchant: Column) -> Column:
-        return F.struct(merchant.alias("name"))
+        return F.struct(merchant.alias("name"), F.lit(0).alias("lane"))
 
+    def in_lane(lane: Column) -> Column:
+        return F.struct(F.lit(None).cast("string").alias("name"), lane.alias("lane"))
+
+    tasks = int(ledger.spark.conf.get("spark.sql.shuffle.partitions"))
+    count = F.least(F.ceil(F.count("*") / _VIEWS_PER_LANE), F.lit(tasks)).cast("int")
+    lanes = views.groupBy("user_id").agg(count.alias("lanes"))
+    histories = stage(sized_lookup(_merchant_histories(ledger, lanes), lanes, ["user_id"]))
+    offered = F.array(in_lane(F.pmod(F.hash("merchant"), "lanes")), named(F.col("merchant")))
     listed = F.transform(F.array_distinct(F.array_compact("merchants")), named)
-    wanted = F.when(F.array_size("merchants") > 0, listed).otherwise(F.array(anyone))
-    histories = _merchant_histories(ledger, views.select("user_id").distinct())
+    all_lanes = F.transform(F.sequence(F.lit(0), F.col("lanes") - 1), in_lane)
+    wanted = F.when(F.array_size("merchants") > 0, listed).otherwise(all_lanes)
+    asking = sized_lookup(views, lanes, ["user_id"]).withColumn("choice", F.explode(wanted))
     matched = lookup(
-        histories.withColumn("choice", F.explode(F.array(anyone, named(F.col("merchant"))))),
-        views.withColumn("choice", F.explode(wanted)).drop("merchants"),
+        histories.withColumn("choice", F.explode(offered)),
+        asking.drop("merchants", "lanes"),
         ["user_id", "choice"],
     )
     no_spend, no_rows = F.lit(0).cast(_EXACT_SPEND), F.lit(0).cast("long")
