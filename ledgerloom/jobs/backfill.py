@@ -18,7 +18,7 @@ from ledgerloom.jobs.sync import clear_cursors
 from ledgerloom.operators.keyed import last_per_key
 from ledgerloom.operators.merge import remove
 from ledgerloom.operators.ownership import link_owners
-from ledgerloom.plans.connections import entries_per_user, health_per_user, link_health
+from ledgerloom.plans.connections import health_per_user, link_health
 from ledgerloom.scope import Users, user_table
 from ledgerloom.sources.feed import ENTRY_COUNTS, FEED_ORDER, feed_entries, is_removal, valid
 from ledgerloom.sources.ledger import Folder, Source, open_ledger
@@ -38,7 +38,8 @@ def backfill_transactions(
 
     With ``reset_cursor`` their whole feed is replayed, otherwise only what is unread. Unless
     ``users`` are given, they are those who requested a backfill, and each one's latest request
-    decides on the reset if it says anything about it.
+    decides on the reset if it says anything about it. What each user received is published as
+    ``backfill_counts``.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     if users is None:
@@ -49,8 +50,11 @@ def backfill_transactions(
         chosen = user_table(spark, users).withColumn("reset_cursor", F.lit(reset_cursor))
     chosen = stage(chosen)
     ledger = clear_cursors(ledger, link_owners(ledger, chosen.where("reset_cursor")))
-    ledger, _ = update_and_export(ledger, chosen, run_time)
-    return ledger["bank_transactions"]
+    ledger, _, received = update_and_export(ledger, "backfill", chosen, run_time)
+    counts = chosen.join(received, "user_id", "left").select(
+        "user_id", "reset_cursor", *zero_filled(*ENTRY_COUNTS)
+    )
+    return ledger.publish("results", backfill_counts=counts)["bank_transactions"]
 
 
 def reauth_and_backfill(
@@ -76,13 +80,13 @@ def reauth_and_backfill(
     locked_out = health.where(F.col("status") == "needs_reauth")
     ledger = before.publish("logins", links_needing_login=locked_out)
     ledger = clear_cursors(ledger, link_owners(ledger, going_ahead))
-    ledger, pages = update_and_export(ledger, going_ahead, run_time, working)
+    ledger, pages, received = update_and_export(ledger, "reauth", going_ahead, run_time, working)
 
     synced = F.col("working_count")
     status = F.when(synced == F.col("link_count"), "complete").when(synced > 0, "partial")
     results = (
         chosen.join(health_per_user(health).where(synced > 0), "user_id", "left")
-        .join(entries_per_user(pages), "user_id", "left")
+        .join(received, "user_id", "left")
         .join(_restored_per_user(before["bank_transactions"], pages), "user_id", "left")
         .select(
             "user_id",

@@ -1,22 +1,24 @@
 """The scheduled job, and the same steps on demand: accounts, transactions, cursors, exports.
 
 A link that fails stops nothing. Whatever it did deliver is applied, and its cursor waits. Exports
-come last, so one that fails leaves the sync in place.
+come last, so one that fails leaves the sync in place; ``export_manifest`` tells how each went.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import defaults
+from ledgerloom.functions.dates import as_utc
 from ledgerloom.functions.spend import zero_filled
 from ledgerloom.jobs.exports import export_both
-from ledgerloom.jobs.sync import take_unread, update_links
+from ledgerloom.jobs.sync import received_per_user, take_unread, update_links
 from ledgerloom.operators.ownership import link_owners
-from ledgerloom.plans.connections import entries_per_user, link_health
+from ledgerloom.plans.connections import link_health
 from ledgerloom.plans.dashboard import summarize
 from ledgerloom.scope import Users, only_users, user_table
 from ledgerloom.sources.feed import ENTRY_COUNTS
@@ -24,6 +26,14 @@ from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.requests import requesting_users
 
 
+class Update(NamedTuple):
+    """The ledger after a run, the ``pages`` applied just now, and all it ``received`` per user."""
+
+    ledger: Ledger
+    pages: DataFrame
+    received: DataFrame
+
+
 def daily_sync_job(
     spark: SparkSession,
     source: Source,
@@ -35,23 +45,28 @@ def daily_sync_job(
 
     ``status`` is ``no_items`` for a user without a link, ``error`` if the newest page or account
     response of any of their links failed, and otherwise ``ok``. The counts say what was received
-    and what was exported.
+    under this run time, restarts included, and how many rows each user has to export.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     roster = only_users(ledger["app_users"], users).select("user_id")
-    ledger, pages = update_and_export(ledger, roster, run_time)
+    ledger, _, received = update_and_export(ledger, "daily", roster, run_time)
 
+    exported = (
+        ledger["export_manifest"]
+        .groupBy("user_id")
+        .pivot("dataset", ["accounts", "transactions"])
+        .sum("rows_owned")
+    )
     status = F.when(F.col("failing"), "error").when(~F.col("failing"), "ok").otherwise("no_items")
     results = (
-        summarize(ledger, roster, users)
-        .join(_link_outcomes(ledger, users), "user_id", "left")
-        .join(entries_per_user(pages), "user_id", "left")
+        exported.join(_link_outcomes(ledger, users), "user_id", "left")
+        .join(received, "user_id", "left")
         .select(
             "user_id",
             status.alias("status"),
             *zero_filled("accounts_fetched", *ENTRY_COUNTS),
-            F.col("account_count").alias("accounts_exported"),
-            F.col("transaction_count").alias("transactions_exported"),
+            F.col("accounts").alias("accounts_exported"),
+            F.col("transactions").alias("transactions_exported"),
         )
     )
     return ledger.publish("results", daily_results=results)["daily_results"]
@@ -70,22 +85,21 @@ def refresh_on_demand(
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     chosen = requesting_users(ledger, "refresh") if users is None else user_table(spark, users)
-    ledger, _ = update_and_export(ledger, chosen, run_time)
-    return summarize(ledger, chosen, chosen)
+    return summarize(update_and_export(ledger, "refresh", chosen, run_time).ledger, chosen, chosen)
 
 
 def update_and_export(
-    ledger: Ledger, users: DataFrame, run_time: datetime, links: DataFrame | None = None
-) -> tuple[Ledger, DataFrame]:
+    ledger: Ledger, job: str, users: DataFrame, run_time: datetime, links: DataFrame | None = None
+) -> Update:
     """Update the users' links, or just the given ones, and export the users.
 
-    Returns the updated ledger and the pages that were applied to it.
+    Calls with the same ``job`` and ``run_time`` are attempts of one run.
     """
     links = link_owners(ledger, users) if links is None else links
+    run = f"{job} {as_utc(run_time):%Y-%m-%d %H:%M:%S}"
     pages = take_unread(ledger, links)
-    ledger = update_links(ledger, links, pages)
-    export_both(ledger, users, run_time)
-    return ledger, pages
+    ledger = export_both(update_links(ledger, links, pages, run), users, run_time)
+    return Update(ledger, pages, received_per_user(ledger, run))
 
 
 def _link_outcomes(ledger: Ledger, users: Users) -> DataFrame:

@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerloom import defaults
-from ledgerloom.plans.dashboard import summarize
+from ledgerloom.functions.spend import zero_filled
+from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.ownership import account_owners
 from ledgerloom.plans.listings import list_accounts, list_transactions
 from ledgerloom.schemas import BANK_TRANSACTIONS, TEXT, TRANSACTION_FIELDS
 from ledgerloom.scope import Users, only_users
 from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.parallel import for_each
-from ledgerloom.sources.snapshots import read_snapshot, snapshot_key, user_folder, write_snapshot
+from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.snapshots import (
+    OTHER_ROWS,
+    extend_snapshot,
+    read_snapshot,
+    snapshot_key,
+    user_folder,
+    write_snapshot,
+)
+
+log = logging.getLogger(__name__)
 
 TRANSACTIONS_SNAPSHOT = StructType([StructField("user_id", TEXT), *BANK_TRANSACTIONS])
 
 _LISTINGS = {"accounts": list_accounts, "transactions": list_transactions}
-_COUNTS = {"accounts": "account_count", "transactions": "transaction_count"}
 
 
 def export_transactions_csv(
@@ -60,43 +74,50 @@ def export_manifest(
 ) -> DataFrame:
     """Write both snapshots for the registered users, and report where each user's rows went.
 
-    ``status`` is ``ok``, or ``no_data`` if the user has no rows and so no folder. ``prefixes``
-    may name another folder for ``accounts`` or ``transactions``.
+    The report is that of ``export_both``, without the errors' texts. ``prefixes`` may name another
+    folder for ``accounts`` or ``transactions``.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    roster = only_users(ledger["app_users"], users)
-    keys = export_both(ledger, roster, run_time, prefixes)
-
-    entries = []
-    for dataset, key in keys.items():
-        rows = F.col(_COUNTS[dataset])
-        entry = F.struct(
-            F.lit(dataset).alias("dataset"),
-            F.when(rows > 0, "ok").otherwise("no_data").alias("status"),
-            rows.alias("rows_uploaded"),
-            F.when(rows > 0, key).alias("export_key"),
-            F.when(rows > 0, user_folder(key)).alias("location"),
-        )
-        entries.append(entry)
-    manifest = summarize(ledger, roster, users).select("user_id", F.inline(F.array(*entries)))
-    return ledger.publish("export", export_manifest=manifest)["export_manifest"]
+    ledger = export_both(ledger, only_users(ledger["app_users"], users), run_time, prefixes)
+    return ledger["export_manifest"].drop("rows_owned", "error")
 
 
 def export_both(
-    ledger: Ledger, users: Users, run_time: datetime, prefixes: Mapping[str, str] | None = None
-) -> dict[str, str]:
-    """Write the users' two snapshots, and return each dataset's key once both are complete."""
-    keys = {
-        dataset: snapshot_key((prefixes or {}).get(dataset, dataset), dataset, run_time)
-        for dataset in _LISTINGS
-    }
+    ledger: Ledger, users: DataFrame, run_time: datetime, prefixes: Mapping[str, str] | None = None
+) -> Ledger:
+    """Write the users' two snapshots, and then publish how that went as ``export_manifest``.
 
-    def write(dataset: str) -> None:
-        rows = _LISTINGS[dataset](ledger.spark, ledger, users)
-        write_snapshot(rows, ledger.output_dir, keys[dataset])
+    Per user and dataset, ``status`` is ``ok`` with the ``location`` of the files, ``no_data`` if
+    there are no rows and so no folder, or ``failed`` with the ``error``. A failure is not raised.
+    """
+    counts = stage(_rows_owned(ledger, users))
+
+    def export(dataset: str) -> DataFrame:
+        key = snapshot_key((prefixes or {}).get(dataset, dataset), dataset, run_time)
+        owners = counts.select("user_id", F.col(dataset).alias("rows_owned"))
+        has_rows = F.col("rows_owned") > 0
+        try:
+            rows = _LISTINGS[dataset](ledger.spark, ledger, users)
+            refused = extend_snapshot(rows, owners.where(has_rows), ledger.output_dir, key)
+            outcomes = owners.join(refused.withColumn("error", F.lit(OTHER_ROWS)), "user_id", "left")
+        except (Py4JError, PySparkException) as failure:
+            log.exception("could not export %s", key)
+            cause = str(getattr(failure, "java_exception", failure)).partition("\n")[0]
+            outcomes = owners.withColumn("error", F.when(has_rows, cause))
+        done = has_rows & F.col("error").isNull()
+        return outcomes.select(
+            "user_id",
+            F.lit(dataset).alias("dataset"),
+            F.when(done, "ok").when(has_rows, "failed").otherwise("no_data").alias("status"),
+            "rows_owned",
+            F.when(done, F.col("rows_owned")).otherwise(0).alias("rows_uploaded"),
+            F.when(done, key).alias("export_key"),
+            F.when(done, user_folder(key)).alias("location"),
+            "error",
+        )
 
-    for_each(ledger.spark, write, keys)
-    return keys
+    manifest = union_all(for_each(ledger.spark, export, _LISTINGS))
+    return ledger.publish("export", export_manifest=manifest)
 
 
 def diff_snapshots(
@@ -130,6 +151,16 @@ def diff_snapshots(
     )
 
 
+def _rows_owned(ledger: Ledger, users: DataFrame) -> DataFrame:
+    """Each user's number of ``accounts`` and ``transactions``, from one column of the ledger."""
+    per_account = ledger["bank_transactions"].groupBy("account_id").count()
+    owned = account_owners(ledger, users).join(per_account, "account_id", "left")
+    counts = owned.groupBy("user_id").agg(
+        F.count("*").alias("accounts"), F.sum("count").alias("transactions")
+    )
+    return users.join(counts, "user_id", "left").select("user_id", *zero_filled(*_LISTINGS))
+
+
 def _export_and_read(
     ledger: Ledger, dataset: str, prefix: str, run_time: datetime, users: Users
 ) -> DataFrame:

@@ -14,31 +14,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import time_literal
+from ledgerloom.functions.spend import sums
 from ledgerloom.operators import cursors
-from ledgerloom.operators.changes import merge_accounts, merge_transactions
-from ledgerloom.operators.joins import salted_lookup
+from ledgerloom.operators.changes import Tables, merge_accounts, merge_transactions
+from ledgerloom.operators.joins import probably_among, salted_lookup
 from ledgerloom.operators.ownership import link_owners
 from ledgerloom.scope import Users
-from ledgerloom.sources.feed import feed_entries, invalid, valid
-from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
+from ledgerloom.sources.feed import (
+    ENTRY_COUNTS,
+    PAGE_KEY,
+    distinct_pages,
+    entry_counts,
+    feed_entries,
+)
+from ledgerloom.sources.ledger import FILE, Folder, Ledger, Source, files_of, open_ledger
 from ledgerloom.sources.parallel import for_each
 from ledgerloom.sources.responses import account_entries
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import is_small, measured
 
 
 def take_unread(
     ledger: Ledger, links: DataFrame, landed_before: datetime | None = None
 ) -> DataFrame:
-    """The links' unread pages, set aside once so that later steps skip the rest of the feed."""
-    pages = ledger["feed_pages"]
+    """The links' unread pages, set aside once so that later steps skip the rest of the feed.
+
+    If the cursors are too many to broadcast, only the pages' keys are joined to them. Entries are
+    then read just from files that hold unread pages, and those of read pages stay where they are.
+    """
+    pages, state = ledger.located("feed_pages"), ledger["sync_state"]
     if landed_before is not None:
         pages = pages.where(F.col("landed_at") < time_literal(landed_before))
-    return stage(cursors.unread_pages(pages, links, ledger["sync_state"]))
+    if not is_small(measured(cursors.with_cursors(links, state))):
+        unread = stage(cursors.unread_pages(pages.select(*PAGE_KEY, FILE), links, state))
+        pages = probably_among(pages.where(F.col(FILE).isin(files_of(unread))), unread, PAGE_KEY)
+    return stage(cursors.unread_pages(pages.drop(FILE), links, state))
 
 
 def apply_pages(ledger: Ledger, pages: DataFrame) -> Ledger:
     """Publish the transactions after these pages, and the entries that could not be used."""
-    return ledger.publish("sync", **_after_pages(ledger, pages))
+    return ledger.publish("sync", **merge_transactions(ledger, feed_entries(pages)))
 
 
 def save_cursors(ledger: Ledger, pages: DataFrame) -> Ledger:
@@ -56,11 +71,26 @@ def clear_cursors(ledger: Ledger, links: DataFrame) -> Ledger:
     return ledger.publish("reset", sync_state=cursors.clear(ledger["sync_state"], links))
 
 
-def update_links(ledger: Ledger, links: DataFrame, pages: DataFrame) -> Ledger:
-    """Publish the links' fresh accounts with the transactions after these pages, then cursors."""
-    merges = (partial(_after_responses, ledger, links), partial(_after_pages, ledger, pages))
+def update_links(ledger: Ledger, links: DataFrame, pages: DataFrame, run: str) -> Ledger:
+    """Publish the links' fresh accounts with the transactions after these pages, then cursors.
+
+    What the pages brought is logged with the rows, under the name of the ``run``. A restart finds
+    its pages already read, and still reports the same ``received_per_user``.
+    """
+    merges = (
+        partial(_after_responses, ledger, links),
+        partial(merge_transactions, ledger, feed_entries(pages)),
+    )
     accounts, transactions = for_each(ledger.spark, operator.call, merges)
-    return save_cursors(ledger.publish("sync", **accounts, **transactions), pages)
+    received = distinct_pages(pages, F.lit(run).alias("run"), "user_id", *entry_counts())
+    synced = ledger.publish("sync", **accounts, **transactions, received_pages=received)
+    return save_cursors(synced, pages)
+
+
+def received_per_user(ledger: Ledger, run: str) -> DataFrame:
+    """The added, modified and removed entries, valid or not, that a run received for each user."""
+    pages = ledger["received_pages"].where(F.col("run") == run)
+    return pages.groupBy("user_id").agg(*sums(*ENTRY_COUNTS))
 
 
 def sync_transactions(
@@ -111,18 +141,6 @@ def refresh_accounts(
     return ledger.publish("accounts", **tables)["bank_accounts"]
 
 
-def _after_pages(ledger: Ledger, pages: DataFrame) -> dict[str, DataFrame]:
-    entries = feed_entries(pages)
-    return {
-        "bank_transactions": merge_transactions(ledger["bank_transactions"], valid(entries)),
-        "rejected_feed_entries": invalid(entries),
-    }
-
-
-def _after_responses(ledger: Ledger, links: DataFrame) -> dict[str, DataFrame]:
+def _after_responses(ledger: Ledger, links: DataFrame) -> Tables:
     responses = salted_lookup(ledger["account_responses"], links, ["item_id"], "left_semi")
-    entries = account_entries(responses)
-    return {
-        "bank_accounts": merge_accounts(ledger["bank_accounts"], valid(entries)),
-        "rejected_accounts": invalid(entries),
-    }
+    return merge_accounts(ledger, account_entries(responses))

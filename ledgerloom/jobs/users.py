@@ -10,7 +10,7 @@ from ledgerloom.functions.money import parse_money
 from ledgerloom.functions.text import blank_to_null, first_problem, is_blank, normalize_email, strip
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.keyed import last_per_key, union_all
-from ledgerloom.operators.merge import absent, append, merge_numbered, remove, upsert
+from ledgerloom.operators.merge import absent, append, delete, merge_numbered, upsert
 from ledgerloom.operators.sequence import numbered
 from ledgerloom.schemas import DEFAULT_CURRENCY
 from ledgerloom.scope import Users, only_users
@@ -85,7 +85,7 @@ def save_profiles(
     strangers = salted_lookup(forms, users, ["user_id"], "left_anti").distinct()
     return ledger.publish(
         "profiles",
-        user_profiles=upsert(profiles, saved, "user_id"),
+        user_profiles=upsert(ledger.located("user_profiles"), saved, "user_id"),
         rejected_profile_forms=strangers.withColumn("reason", F.lit("unknown_user")),
     )["user_profiles"]
 
@@ -100,7 +100,7 @@ def register_bank_links(
     latest = last_per_key(asked.where(F.col("reason").isNull()), ["item_id"], REQUEST_ORDER)
     return ledger.publish(
         "links",
-        bank_links=merge_numbered(ledger["bank_links"], latest, "item_id", REQUEST_ORDER),
+        bank_links=merge_numbered(ledger.located("bank_links"), latest, "item_id", REQUEST_ORDER),
         rejected_link_requests=asked.dropna(subset="reason").distinct(),
     )["bank_links"]
 
@@ -117,7 +117,7 @@ def delete_users_cascade(
     leaving = only_users(ledger["app_users"], asked)
     tables = ("app_users", "user_profiles")
     ledger = ledger.publish(
-        "deletions", **{name: remove(ledger[name], leaving, "user_id") for name in tables}
+        "deletions", **{name: delete(ledger.located(name), leaving, "user_id") for name in tables}
     )
     remaining = union_all(ledger[name].withColumn("table_name", F.lit(name)) for name in tables)
     return remaining.select("table_name", "user_id", "email")

@@ -1,20 +1,28 @@
-"""Turning the provider's valid entries into the next version of the transactions and accounts.
+"""Turning the provider's entries into the next version of the transactions and accounts.
 
 Replaying entries one by one ends in the same table as applying only the last entry for each key.
 That last entry is found by aggregation, so copies, repeats and arrival order make no difference.
+
+Every merge also logs the place of each entry that it applied. No later run of any job applies an
+entry that comes before a logged one of the same link, or of any link if ``across_links`` is set.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend
 from ledgerloom.operators.keyed import last_per_key
 from ledgerloom.operators.merge import merge_numbered
-from ledgerloom.schemas import TRANSACTION_FIELDS
-from ledgerloom.sources.feed import FEED_ORDER, is_removal
+from ledgerloom.sources.feed import FEED_ORDER, invalid, is_removal, valid
+from ledgerloom.sources.ledger import Edit, Ledger
 from ledgerloom.sources.responses import RESPONSE_ORDER
+from ledgerloom.sources.scratch import stage
+
+Tables = dict[str, DataFrame | Edit]
 
 
 def final_changes(entries: DataFrame) -> DataFrame:
@@ -22,12 +30,20 @@ def final_changes(entries: DataFrame) -> DataFrame:
     return last_per_key(entries, ["transaction_id"], FEED_ORDER)
 
 
-def merge_transactions(transactions: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ledger after the feed entries. New rows are numbered in order of first appearance."""
+def merge_transactions(ledger: Ledger, entries: DataFrame, across_links: bool = False) -> Tables:
+    """What to publish after the feed entries. New rows are numbered in order of first appearance."""
     first_upsert = F.min(F.when(~is_removal(), F.struct(*FEED_ORDER))).alias("first_upsert")
-    changes = last_per_key(entries, ["transaction_id"], FEED_ORDER, first_upsert)
-    changes = changes.select("transaction_id", "op", *TRANSACTION_FIELDS, "first_upsert.*")
-    return merge_numbered(transactions, changes, "transaction_id", FEED_ORDER, is_removal())
+    last = last_per_key(valid(entries), ["transaction_id"], FEED_ORDER, first_upsert)
+    place = ["transaction_id", *FEED_ORDER]
+    changes = _not_outdated(last, ledger, "applied_feed_entries", place, across_links)
+    stored = ledger.located("bank_transactions")
+    return {
+        "bank_transactions": merge_numbered(
+            stored, changes, "transaction_id", ["first_upsert"], is_removal()
+        ),
+        "applied_feed_entries": changes.select(place),
+        "rejected_feed_entries": invalid(entries),
+    }
 
 
 def spend_adjustments(replaced: DataFrame, changes: DataFrame) -> DataFrame:
@@ -43,6 +59,31 @@ def final_accounts(entries: DataFrame) -> DataFrame:
     return last_per_key(entries, ["account_id"], RESPONSE_ORDER)
 
 
-def merge_accounts(accounts: DataFrame, entries: DataFrame) -> DataFrame:
-    """The accounts after the listed entries. An account that is no longer listed stays."""
-    return merge_numbered(accounts, final_accounts(entries), "account_id", RESPONSE_ORDER)
+def merge_accounts(ledger: Ledger, entries: DataFrame, across_links: bool = False) -> Tables:
+    """What to publish after the listed entries. An account that is no longer listed stays."""
+    last, place = final_accounts(valid(entries)), ["account_id", *RESPONSE_ORDER]
+    changes = _not_outdated(last, ledger, "applied_accounts", place, across_links)
+    stored = ledger.located("bank_accounts")
+    return {
+        "bank_accounts": merge_numbered(stored, changes, "account_id", RESPONSE_ORDER),
+        "applied_accounts": changes.select(place),
+        "rejected_accounts": invalid(entries),
+    }
+
+
+def _not_outdated(
+    changes: DataFrame, ledger: Ledger, log: str, place: Sequence[str], across_links: bool
+) -> DataFrame:
+    """The changes, staged, but for those whose key has had a later entry applied.
+
+    ``place`` names the key and then the order of entries, which starts with their link.
+    """
+    changes = stage(changes)
+    if log not in ledger:
+        return changes
+    key, link, *_ = place
+    rivals, position = [key] if across_links else [key, link], F.struct(*place[1:])
+    applied = ledger[log].join(changes, rivals, "left_semi")
+    latest = applied.groupBy(rivals).agg(F.max(position).alias("_applied"))
+    current = F.col("_applied").isNull() | (position >= F.col("_applied"))
+    return stage(changes.join(latest, rivals, "left").where(current).drop("_applied"))

@@ -12,8 +12,7 @@ from ledgerloom.sources.feed import succeeded
 
 def with_cursors(links: DataFrame, sync_state: DataFrame) -> DataFrame:
     """Each link with its saved state; ``from_start`` is true if there is none to resume from."""
-    from_start = is_blank("transactions_cursor") | F.col("last_page_seq").isNull()
-    return links.join(sync_state, "item_id", "left").withColumn("from_start", from_start)
+    return links.join(sync_state, "item_id", "left").withColumn("from_start", _from_start())
 
 
 def is_unread() -> Column:
@@ -32,6 +31,18 @@ def unread_pages(
     return known.where(is_unread()).select(*pages.columns, "user_id")
 
 
+def beyond(pages: DataFrame, sync_state: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+    """Like ``unread_pages``, but whether or not their link is registered."""
+    placed = salted_lookup(pages, sync_state, ["item_id"], "left", landed)
+    return placed.withColumn("from_start", _from_start()).where(is_unread()).select(*pages.columns)
+
+
+def last_closings(pages: DataFrame) -> DataFrame:
+    """Per link, as ``closing_seq``, its last successful page that promises no more."""
+    closing = pages.where(succeeded() & ~F.coalesce("has_more", F.lit(False)))
+    return closing.groupBy("item_id").agg(F.max("page_seq").alias("closing_seq"))
+
+
 def advance(sync_state: DataFrame, pages: DataFrame) -> DataFrame:
     """The cursor table once ``pages`` have been applied.
 
@@ -39,15 +50,10 @@ def advance(sync_state: DataFrame, pages: DataFrame) -> DataFrame:
     its last closing page, a successful one that promises no more. It takes the last cursor issued
     up to there, or keeps its own if none was. Pages of an open run are read again next time.
     """
-    good = pages.where(succeeded()).select("item_id", "page_seq", "next_cursor", "has_more")
-    closed = (
-        good.where(~F.coalesce("has_more", F.lit(False)))
-        .groupBy("item_id")
-        .agg(F.max("page_seq").alias("closing_seq"))
-    )
+    good = pages.where(succeeded()).select("item_id", "page_seq", "next_cursor")
     issued_at = F.when(F.col("next_cursor").isNotNull(), F.col("page_seq"))
     moved = (
-        salted_lookup(good, closed, ["item_id"])
+        salted_lookup(good, last_closings(pages), ["item_id"])
         .where(F.col("page_seq") <= F.col("closing_seq"))
         .groupBy("item_id")
         .agg(
@@ -69,3 +75,7 @@ def clear(sync_state: DataFrame, links: DataFrame) -> DataFrame:
         for name in ("transactions_cursor", "last_page_seq")
     )
     return sync_state.join(chosen, "item_id", "left").select("item_id", *kept)
+
+
+def _from_start() -> Column:
+    return is_blank("transactions_cursor") | F.col("last_page_seq").isNull()

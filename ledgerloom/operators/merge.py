@@ -1,4 +1,7 @@
-"""Upserts and deletes, each giving the next version of a keyed table."""
+"""Upserts and deletes on a keyed table, each giving an ``Edit`` to publish.
+
+Those that replace or delete rows take the table as ``Ledger.located`` gives it.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,9 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.keyed import first_per_key
 from ledgerloom.operators.sequence import numbered
 from ledgerloom.sources.buckets import by_bucket
-from ledgerloom.sources.sizes import measured
+from ledgerloom.sources.ledger import FILE, Edit
+from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import is_small, measured
 
 
 def remove(stored: DataFrame, doomed: DataFrame, key: str) -> DataFrame:
@@ -18,9 +23,16 @@ def remove(stored: DataFrame, doomed: DataFrame, key: str) -> DataFrame:
     return stored.join(doomed.select(key), key, "left_anti").select(*stored.columns)
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> Edit:
     """Insert the incoming rows, one per key, replacing stored ones whole, nulls included."""
-    return remove(stored, incoming, key).unionByName(incoming.select(*stored.columns))
+    rows = measured(incoming.select(_own_columns(stored)))
+    return Edit(rows, delete(stored, rows, key).removed)
+
+
+def delete(stored: DataFrame, doomed: DataFrame, key: str) -> Edit:
+    """Delete the stored rows whose key is in ``doomed``."""
+    found = stored.select(key, FILE).join(measured(doomed.select(key)), key, "left_semi")
+    return Edit(stored.drop(FILE).limit(0), measured(found))
 
 
 def merge_numbered(
@@ -29,23 +41,33 @@ def merge_numbered(
     key: str,
     arrival: Sequence[str],
     deletes: Column | None = None,
-) -> DataFrame:
+) -> Edit:
     """Apply one change per key to a table that has a row number, ``id``.
 
     A change for which ``deletes`` holds removes its row, and any other is upserted. A stored key
     keeps its id. New keys continue after the greatest stored id, without gaps, in ``arrival``
-    order.
+    order. Changes that would leave their row as it is are dropped, so a replay writes nothing.
     """
+    columns = _own_columns(stored)
+    if changes.isEmpty():
+        return Edit(stored.select(columns).limit(0))
+    # A hash skips nulls, so where they are is hashed too.
+    values = [name for name in columns if name != "id"]
+    content = F.xxhash64(*values, *map(F.isnull, values))
     stays = F.lit(True) if deletes is None else ~deletes
+    differs = F.when(stays, ~content.eqNullSafe(F.col("_content"))).otherwise(F.isnotnull("id"))
+    outlines = stored.select(key, "id", FILE, content.alias("_content"))
+    if is_small(changes):
+        outlines = outlines.join(F.broadcast(changes.select(key)), key, "left_semi")
+
     # Numbering reads its input twice, and must not repeat a join with a large stored table.
-    known = measured(by_bucket(changes).join(stored.select(key, "id"), key, "left"))
+    known = stage(by_bucket(changes).join(outlines, key, "left").where(differs))
     new_keys_first = numbered(known, [(stays & F.col("id").isNull()).desc(), *arrival])
     upserts = new_keys_first.where(stays).withColumn("id", F.coalesce("id", _next_id(stored)))
-    # Most changes are inserts. The other keys may be few enough to broadcast, and then the stored
-    # rows are copied without a shuffle.
-    replaced = new_keys_first.dropna(subset="id").select(key)
-    kept = remove(stored, measured(replaced), key)
-    return kept.unionByName(by_bucket(upserts.select(*stored.columns)))
+    # Most changes are inserts. The other keys may be few enough to broadcast, and then the rest of
+    # their files is copied without a shuffle.
+    replaced = measured(known.dropna(subset="id").select(key, FILE))
+    return Edit(by_bucket(upserts.select(columns)), replaced)
 
 
 def absent(stored: DataFrame, offered: DataFrame, key: str, arrival: Sequence[str]) -> DataFrame:
@@ -53,11 +75,17 @@ def absent(stored: DataFrame, offered: DataFrame, key: str, arrival: Sequence[st
     return remove(by_bucket(first_per_key(offered, [key], arrival)), stored, key)
 
 
-def append(stored: DataFrame, new_rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
+def append(stored: DataFrame, new_rows: DataFrame, arrival: Sequence[str]) -> Edit:
     """Add rows whose keys are known to be absent, numbering them if the table has an ``id``."""
     if "id" in stored.columns:
         new_rows = numbered(measured(new_rows), arrival).withColumn("id", _next_id(stored))
-    return stored.unionByName(by_bucket(new_rows.select(*stored.columns)))
+    else:
+        new_rows = stage(new_rows)
+    return Edit(by_bucket(new_rows.select(_own_columns(stored))))
+
+
+def _own_columns(stored: DataFrame) -> list[str]:
+    return [name for name in stored.columns if name != FILE]
 
 
 def _next_id(stored: DataFrame) -> Column:

@@ -83,12 +83,6 @@ def user_connection_health(spark: SparkSession, source: Source, users: Users = N
     )
 
 
-def entries_per_user(pages: DataFrame) -> DataFrame:
-    """Added, modified and removed entries, valid or not, of pages that have a ``user_id``."""
-    counted = distinct_pages(pages, "user_id", *entry_counts())
-    return counted.groupBy("user_id").agg(*sums(*ENTRY_COUNTS))
-
-
 def sync_counts(spark: SparkSession, source: Source, users: Users = None) -> DataFrame:
     """How many entries of each kind the next sync will receive, per user with unread pages."""
     ledger = open_ledger(spark, source)

@@ -8,14 +8,16 @@ writes register the folder there for a moment as an external table; dropping tha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import basename, commonprefix, dirname
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.schemas import BANK_TRANSACTIONS
-from ledgerloom.sources.files import Location
+from ledgerloom.sources.files import Location, literally
 
 SETTING = "spark.ledgerloom.buckets"
 BUCKETED_TABLE = "bank_transactions"
@@ -55,15 +57,24 @@ def write_bucketed(transactions: DataFrame, path: str) -> None:
     (Location(spark, path) / _MARKER).create(str(buckets))
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ledger that ``write_bucketed`` wrote, such that Spark knows its layout."""
-    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+def read_bucketed(spark: SparkSession, path: str, kept: Sequence[str] = ()) -> DataFrame:
+    """Read a ledger that ``write_bucketed`` wrote, such that Spark knows its layout.
+
+    A catalog table has one location, so ``kept`` files are picked from a pattern of their folders.
+    """
+    files = [*Location(spark, path).glob("*.parquet"), *kept]
+    folders = sorted({path, *(dirname(file) for file in kept)})
+    shared = dirname(commonprefix(folders))
+    choices = ",".join(literally(folder[len(shared) + 1 :]) for folder in folders)
+    pattern = f"{literally(shared)}/{{{choices}}}" if kept else path
+    quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({BANK_TRANSACTIONS.toNullable().toDDL()}) USING parquet"
             f" CLUSTERED BY ({_KEY}) INTO {stored_buckets(spark, path)} BUCKETS LOCATION '{quoted}'"
         )
-        return spark.table(name)
+        rows = spark.table(name)
+    return rows.where(F.col("_metadata.file_name").isin(*map(basename, files))) if kept else rows
 
 
 @contextmanager

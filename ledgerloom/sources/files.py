@@ -9,6 +9,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, given as a path or URI. Its text is always the full URI."""
 
@@ -32,8 +37,7 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths below this folder that match the pattern."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
-        found = self._fs.globStatus(Location(self._spark, f"{literal}/{pattern}")._path)
+        found = self._fs.globStatus(Location(self._spark, f"{literally(str(self))}/{pattern}")._path)
         return sorted(status.getPath().toString() for status in found or ())
 
     def create(self, text: str = "") -> None:

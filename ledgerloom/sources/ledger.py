@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass, field, replace
 from os import PathLike
+from posixpath import basename, dirname
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import TABLES
 from ledgerloom.sources.buckets import (
@@ -17,14 +22,45 @@ from ledgerloom.sources.buckets import (
     stored_buckets,
     wanted_buckets,
 )
-from ledgerloom.sources.files import Location, OwnFolder
-from ledgerloom.sources.releases import newest_tables, publish_release
-from ledgerloom.sources.scratch import shared_folder
+from ledgerloom.sources.files import Location, OwnFolder, literally
+from ledgerloom.sources.parallel import for_each
+from ledgerloom.sources.releases import kept_files, newest_tables, publish_release
+from ledgerloom.sources.scratch import shared_folder, stage
 
 log = logging.getLogger(__name__)
 
 Folder = str | PathLike
 
+FILE = "_file"
+LOG_PREFIXES = ("rejected_", "applied_", "received_")
+
+
+class Edit(NamedTuple):
+    """A change to some rows of a table. Publishing it rewrites only the files that lose rows.
+
+    ``removed`` has the key and the ``FILE`` of each stored row that goes or is replaced.
+    """
+
+    added: DataFrame
+    removed: DataFrame | None = None
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The stored rows after this edit."""
+        if self.removed is not None:
+            gone = self.removed.drop(FILE)
+            stored = stored.join(gone, gone.columns, "left_anti")
+        return stored.select(self.added.columns).unionByName(self.added)
+
+
+class _Version(NamedTuple):
+    rows: DataFrame
+    kept_files: list[str]
+
+
+def files_of(located: DataFrame) -> list[str]:
+    """The names of the files that hold the rows. There are no more than Spark lists for a scan."""
+    return [row[FILE] for row in located.select(FILE).distinct().collect()]
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -40,6 +76,7 @@ class Ledger:
     output_dir: str | None = None
     published: Mapping[str, str] = field(default_factory=dict)
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    supplied: Set[str] = frozenset()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.frames:
@@ -55,7 +92,7 @@ class Ledger:
 
     def using(self, **frames: DataFrame) -> Ledger:
         """The same ledger with some tables taken from the caller's own DataFrames."""
-        return replace(self, frames={**self.frames, **frames})
+        return replace(self, frames={**self.frames, **frames}, supplied={*self.supplied, *frames})
 
     def writing_to(self, output_dir: Folder | None) -> Ledger:
         """The ledger that a job works on: this one, plus whatever was published to the folder.
@@ -72,22 +109,41 @@ class Ledger:
         """This ledger with whatever has been published to its output folder since."""
         return self.writing_to(self.output_dir)
 
-    def publish(self, label: str, partition_by: Sequence[str] = (), **tables: DataFrame) -> Ledger:
-        """Write new versions of the tables, all or none, and return the ledger that has them."""
+    def located(self, name: str) -> DataFrame:
+        """A table with the name of each row's file in ``FILE``; empty for a caller's DataFrame."""
+        file = F.lit("") if name in self.supplied else F.col("_metadata.file_name")
+        return self[name].withColumn(FILE, file)
+
+    def publish(
+        self, label: str, partition_by: Sequence[str] = (), **tables: DataFrame | Edit
+    ) -> Ledger:
+        """Write new versions of the tables, all or none, and return the ledger that has them.
+
+        A DataFrame replaces its table, and an ``Edit`` changes it. A table whose name starts with
+        one of ``LOG_PREFIXES`` only grows: it gains those of the given rows that it lacks.
+        """
         if self.output_dir is None:
             raise ValueError("this ledger is read-only; call writing_to() first")
-        if BUCKETED_TABLE in tables and self._buckets() != wanted_buckets(self.spark):
-            tables[BUCKETED_TABLE] = by_bucket(tables[BUCKETED_TABLE])
+        planned = for_each(self.spark, lambda name: self._next_version(name, tables[name]), tables)
+        versions = {name: plan for name, plan in zip(tables, planned, strict=True) if plan}
+        if not versions:
+            return self
+        written = {name: version.rows for name, version in versions.items()}
+        keeping = {name: version.kept_files for name, version in versions.items()}
         release = publish_release(
-            self.spark, self.output_dir, label, tables, partition_by, self.published
+            self.spark, self.output_dir, label, written, partition_by, self.published, keeping
         )
         log.info("published %s", ", ".join(release.paths.values()))
-        stored = {
-            name: self.spark.read.schema(rows.schema).parquet(release.paths[name])[rows.columns]
-            for name, rows in tables.items()
-            if name not in TABLES
-        }
-        return self.at(release.paths).using(**stored)
+        after = self.at(release.paths)
+        for name in written.keys() - TABLES.keys():
+            after.frames[name] = after._read(name, written[name].schema)[written[name].columns]
+        return after
+
+    def compact(self, *names: str) -> Ledger:
+        """Publish whole copies of tables, after which they need no file of an earlier release."""
+        return self.using(**{name: self[name] for name in names}).publish(
+            "compaction", **{name: Edit(self[name].limit(0)) for name in names}
+        )
 
     def at(self, paths: Mapping[str, str]) -> Ledger:
         """The same ledger with some tables read from the given versions."""
@@ -96,16 +152,39 @@ class Ledger:
             for name, rows in self.frames.items()
             if name not in paths or paths[name] == self.path(name)
         }
-        return replace(self, published={**self.published, **paths}, frames=frames)
+        published, supplied = {**self.published, **paths}, self.supplied & frames.keys()
+        return replace(self, published=published, frames=frames, supplied=supplied)
+
+    def _next_version(self, name: str, change: DataFrame | Edit) -> _Version | None:
+        """What to write for a table and which of its files to keep; none if nothing changes."""
+        if isinstance(change, DataFrame) and name.startswith(LOG_PREFIXES) and name in self:
+            change = Edit(stage(change.select(self[name].columns).subtract(self[name])))
+        relaid = name == BUCKETED_TABLE and self._buckets() != wanted_buckets(self.spark)
+        if isinstance(change, DataFrame):
+            return _Version(by_bucket(change) if relaid else change, [])
+
+        touched = set() if change.removed is None else set(files_of(change.removed))
+        if not touched and name not in self.supplied and change.added.isEmpty():
+            return None
+        stored, files = self.located(name), self[name].inputFiles()
+        # The files of a partitioned table lack the columns that their folders' names hold.
+        partitioned = any("=" in basename(dirname(file)) for file in files)
+        if relaid or partitioned or name in self.supplied:
+            rows = change.applied_to(stored)
+            return _Version(by_bucket(rows) if relaid else rows, [])
+        kept = [unquote(file).replace(":///", ":/") for file in files if basename(file) not in touched]
+        return _Version(change.applied_to(stored.where(F.col(FILE).isin(touched))), kept)
 
     def _buckets(self) -> int:
         return stored_buckets(self.spark, self.path(BUCKETED_TABLE))
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        path, schema = self.path(name), schema or TABLES.get(name)
+        kept = kept_files(self.spark, path) if name in self.published else []
         if name == BUCKETED_TABLE and self._buckets():
-            return read_bucketed(self.spark, self.path(name))
-        reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-        return reader.parquet(self.path(name))
+            return read_bucketed(self.spark, path, kept)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(path, *map(literally, kept))
 
 
 # What every report and job reads: a folder of tables, or a ledger that is already open.

@@ -3,7 +3,8 @@
 Plain Parquet cannot be updated in place, and overwriting a table that is being read destroys it.
 So each write goes to a new numbered folder, ``releases/00000007-sync/<table>``, and a marker file
 is added last. Readers ignore folders without the marker, which is all that a crash leaves behind.
-A root folder has one writer at a time. Nothing here ever deletes a release.
+A table's folder may also list files of earlier versions that are still part of it, so that a small
+change writes little. A root folder has one writer at a time. Nothing here ever deletes a release.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from ledgerloom.sources.files import Location
 from ledgerloom.sources.parallel import for_each
 
 _MARKER = "_PUBLISHED"
+_KEPT_FILES = "_KEPT_FILES"
 
 
 class ConflictError(RuntimeError):
@@ -51,6 +53,15 @@ def newest_tables(spark: SparkSession, root: str) -> dict[str, str]:
     return {name: path for release in releases for name, path in release.paths.items()}
 
 
+def kept_files(spark: SparkSession, path: str) -> list[str]:
+    """The files outside a table's folder that belong to the table."""
+    listing = Location(spark, path) / _KEPT_FILES
+    if not listing.exists():
+        return []
+    root = path.rsplit("/", 3)[0]
+    return [root + line if line[0] == "/" else line for line in listing.read_text().split("\n")]
+
+
 def publish_release(
     spark: SparkSession,
     root: str,
@@ -58,12 +69,15 @@ def publish_release(
     tables: Mapping[str, DataFrame],
     partition_by: Sequence[str] = (),
     based_on: Mapping[str, str] | None = None,
+    keeping: Mapping[str, Sequence[str]] | None = None,
 ) -> Release:
     """Write the tables as the next release; if any write fails, none of them is published.
 
     ``based_on`` holds the versions that the writer has seen. If one of its tables has a newer
-    version by now, publishing would silently undo that one, and is refused.
+    version by now, publishing would silently undo that one, and is refused. ``keeping`` holds,
+    per table, stored files that belong to it beside the rows written now.
     """
+    root = str(Location(spark, root))
     releases = Location(spark, root) / "releases"
     taken = [int(path.rsplit("/", 1)[1].partition("-")[0]) for path in releases.glob("[0-9]*-*")]
     folder = releases / f"{max(taken, default=0) + 1:08d}-{label}"
@@ -74,6 +88,10 @@ def publish_release(
             write_bucketed(tables[name], paths[name])
         else:
             tables[name].write.parquet(paths[name], partitionBy=list(partition_by))
+        if kept := (keeping or {}).get(name):
+            # Files below the root are listed relative to it, so that the root can be moved.
+            lines = (file[len(root) :] if file.startswith(f"{root}/") else file for file in kept)
+            (folder / name / _KEPT_FILES).create("\n".join(lines))
 
     for_each(spark, write, tables)
     if based_on is not None:

@@ -8,16 +8,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.dates import as_utc
-from ledgerloom.sources.files import Location
+from ledgerloom.functions.text import blank_to_null
+from ledgerloom.operators.joins import sized_lookup
+from ledgerloom.sources.files import Location, literally
+from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import is_small
 
+OTHER_ROWS = "the user's folder holds other rows; export under another run time"
+
 # Standard CSV, where Spark's defaults would escape with backslashes and trim values.
 _DIALECT = {
     "header": "true",
@@ -34,13 +38,14 @@ _LAYOUT = {
     # A file whose values may hold line breaks is read by a single task, so files are kept moderate.
     "maxRecordsPerFile": "1000000",
     # Each task moves its own folders into place. By default one process would move every user's at
-    # the end, to hide unfinished output, which the final rename here hides anyway.
+    # the end, to hide unfinished output, which the list of complete folders tells apart anyway.
     "mapreduce.fileoutputcommitter.algorithm.version": "2",
     # On a mounted disk, Hadoop would put a hidden checksum file beside every file that users get.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 _FOLDER_COLUMN = "user"
+_COMPLETE = "_complete"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -56,18 +61,52 @@ def user_folder(key: str) -> Column:
 
 
 def write_snapshot(rows: DataFrame, folder: str, key: str) -> None:
-    """Write rows that have a ``user_id`` as a snapshot, which appears only once it is complete.
+    """Like ``extend_snapshot``, but fails without writing if any user's folder holds other rows."""
+    target = Location(rows.sparkSession, folder) / key
+    rows, users, refused = _still_to_write(rows, rows.select("user_id").distinct(), target)
+    if not refused.isEmpty():
+        raise FileExistsError(f"{target}: {OTHER_ROWS}")
+    _write(rows, users, target)
+
+
+def extend_snapshot(rows: DataFrame, users: DataFrame, folder: str, key: str) -> DataFrame:
+    """Write the rows of the ``users`` into their folders, and then list those in ``_complete``.
 
-    An existing snapshot is never touched. If it already holds these rows, as after a restart,
-    there is nothing to do; otherwise the write is refused.
+    No file is ever changed or moved, and a complete folder gains none. So a folder that already has
+    its rows is skipped, and one that a stopped run left unfinished gets the rest. Returns the users
+    whose folder holds other rows; nothing is written for them.
     """
+    target = Location(rows.sparkSession, folder) / key
+    rows, users, refused = _still_to_write(rows, users.select("user_id"), target)
+    _write(rows, users, target)
+    return refused
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a snapshot, or one user's folder of it, with the schema it was written in."""
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    with _listing_in_one_wave(spark):
+        return reader.csv(path, multiLine=True, recursiveFileLookup=True)
+
+
+def _still_to_write(
+    rows: DataFrame, users: DataFrame, target: Location
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that a snapshot lacks, the users whom they complete, and the users to refuse."""
+    if not target.exists():
+        return rows, users, users.limit(0)
+    written = read_snapshot(rows.sparkSession, str(target), rows.schema).fillna({"user_id": ""})
+    written = stage(sized_lookup(written, users, ["user_id"], "left_semi").select(rows.columns))
+    missing, surplus = stage(_as_read(rows).exceptAll(written)), written.exceptAll(_as_read(rows))
+    complete = _complete_users(target, users)
+    grown = complete.intersect(missing.select("user_id").distinct())
+    refused = stage(surplus.select("user_id").union(grown).distinct())
+    allowed = sized_lookup(missing, refused, ["user_id"], "left_anti").select(rows.columns)
+    return allowed, users.subtract(refused).subtract(complete), refused
+
+
+def _write(rows: DataFrame, users: DataFrame, target: Location) -> None:
     spark = rows.sparkSession
-    target = Location(spark, folder) / key
-    if target.exists():
-        if _checksum(read_snapshot(spark, str(target), rows.schema)) != _checksum(rows):
-            raise FileExistsError(f"{target} holds other rows; export under another run time")
-        return
-    unfinished = Location(spark, folder) / f"_unfinished/{uuid4().hex}"
     named = rows.withColumn(_FOLDER_COLUMN, _folder_name())
     if is_small(rows):
         # Few bytes still mean many files, which Spark would leave to a single task.
@@ -75,15 +114,9 @@ def write_snapshot(rows: DataFrame, folder: str, key: str) -> None:
     else:
         # Rebalancing gives most users one file, and spreads a very large user over many tasks.
         spread = named.hint("rebalance", _FOLDER_COLUMN)
-    spread.write.partitionBy(_FOLDER_COLUMN).options(**_DIALECT, **_LAYOUT).csv(str(unfinished))
-    unfinished.move_to(target)
-
-
-def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a snapshot, or one user's folder of it, with the schema it was written in."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    with _listing_in_one_wave(spark):
-        return reader.csv(path, multiLine=True, recursiveFileLookup=True)
+    writer = spread.write.partitionBy(_FOLDER_COLUMN).options(**_DIALECT, **_LAYOUT)
+    writer.csv(str(target), mode="append")
+    users.write.parquet(str(target / _COMPLETE), mode="append")
 
 
 @contextmanager
@@ -103,6 +136,13 @@ def _folder_name() -> Column:
     return F.when(F.col("user_id") == "", "~").otherwise(F.translate(encoded, "%", "~"))
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns)
-    return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*texts))).first())
+def _complete_users(target: Location, users: DataFrame) -> DataFrame:
+    parts = (target / _COMPLETE).glob("*.parquet")
+    if not parts:
+        return users.limit(0)
+    return users.sparkSession.read.schema(users.schema).parquet(*map(literally, parts))
+
+
+def _as_read(rows: DataFrame) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != "user_id"]
+    return rows.withColumns({name: blank_to_null(name) for name in texts})

@@ -105,18 +105,18 @@ class Stream:
                 staged = stage(batch, self._spark)
                 self.once(f"batch-{batch_id}", lambda: process(staged, batch_id))
             if after_each:
-                self.after_new_batches(after_each)
+                after_each()
 
         writer = rows.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
         writer.option("checkpointLocation", f"{self._root}/checkpoint").start().awaitTermination()
 
-    def once(self, label: str, step: Callable[[], Mapping[str, DataFrame] | None]) -> None:
+    def once(self, label: str, step: Callable[[], Mapping[str, DataFrame]]) -> None:
         """Run a step and publish the parts it returns, all or none, unless that was done before."""
         if any(release.label == label for release in self._releases):
             return
         with temporary_staging(self._spark):
             parts = {}
-            for name, part in (step() or {}).items():
+            for name, part in step().items():
                 parts[name] = part.to(self._schema(name))
                 # Now and then the table is also written whole, so that reads stay quick.
                 if len(self._paths(name)) >= MAX_PARTS:
@@ -124,10 +124,15 @@ class Stream:
                     parts[name + _WHOLE] = whole.to(self._schema(name))
             self._releases.append(publish_release(self._spark, self._root, label, parts))
 
-    def after_new_batches(self, step: Callable[[], None]) -> None:
-        """Run a step unless it has completed since the last batch."""
-        if self._releases and self._releases[-1].label.startswith("batch-"):
-            self.once(f"after-{self._releases[-1].label}", step)
+    def drain(self, step: Callable[[], Mapping[str, DataFrame] | None]) -> None:
+        """Let a step work off some tables. What it returns, if anything, is all that stays of them.
+
+        After a stop the step sees the same rows again, so it must be safe to repeat.
+        """
+        with temporary_staging(self._spark):
+            if left := step():
+                wholes = {name + _WHOLE: rows.to(self._schema(name)) for name, rows in left.items()}
+                self._releases.append(publish_release(self._spark, self._root, "drained", wholes))
 
     def parts(self, name: str) -> DataFrame:
         """A table's parts as they are, to be filtered before they are folded."""

@@ -1,28 +1,26 @@
 """The stored transactions and accounts, kept current from streams.
 
-A batch only records its own last entry for each key, which takes no look at the stored table.
-Removals are recorded too, so a late page can never undo a later entry. The recorded entries are
-merged into the accounts after every batch, and into the far larger ledger once per run.
+A batch only adds its input to a queue. The queue is merged into the accounts after every batch,
+and into the far larger ledger once per run; input for a link that is not registered yet stays in
+it. A merge skips entries older than what any job has applied, so other jobs may run in between.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.changes import (
-    final_accounts,
-    final_changes,
-    merge_accounts,
-    merge_transactions,
-)
-from ledgerloom.operators.cursors import advance, unread_pages
-from ledgerloom.operators.joins import salted_lookup
+from ledgerloom.operators import cursors
+from ledgerloom.operators.changes import final_accounts, merge_accounts, merge_transactions
+from ledgerloom.operators.joins import salted_lookup, sized_lookup
 from ledgerloom.operators.ownership import link_owners
-from ledgerloom.sources.feed import PAGE_KEY, feed_entries, invalid, valid
-from ledgerloom.sources.ledger import Folder, Source, open_ledger
+from ledgerloom.sources.feed import PAGE_KEY, feed_entries
+from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.responses import account_entries
 from ledgerloom.streaming.stream import OWN_TABLE, Landing, Stream, Table, once_each
 
+_PAGING = (*PAGE_KEY, "error_code", "next_cursor", "has_more")
+
 
 def stream_sync_transactions(
     spark: SparkSession,
@@ -33,35 +31,36 @@ def stream_sync_transactions(
     """Apply newly landed feed pages, publish the ledger and then the cursors; returns the ledger.
 
     Pages count if they were unread when the stream first ran. So unlike the batch sync, the stream
-    also applies a page that lands after its link's cursor has moved past it.
+    also applies a page that lands after its link's cursor has moved past it. Cursors only move
+    forward, and one that was reset meanwhile stays so until a batch job has replayed its feed.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     stream = Stream(ledger, "transactions", "feed_pages", landing)
     first_cursors = stream.as_at_start("sync_state")["sync_state"]
-    pages = unread_pages(stream.arriving, link_owners(ledger), first_cursors, stream.landed)
-    paging = (*PAGE_KEY, "error_code", "next_cursor", "has_more")
+    pages = cursors.beyond(stream.arriving, first_cursors, stream.landed)
     stream.tables = {
-        "changes": Table(valid(feed_entries(pages)).schema, final_changes),
-        "pages": Table(pages.select(*paging).schema, once_each),
-        "rejected": Table(feed_entries(pages).schema, once_each),
+        "queue": Table(pages.schema, once_each),
+        # Each link's pages from its last closing one on, without their entries.
+        "trail": Table(pages.select(*_PAGING).schema, once_each),
     }
 
-    def record(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        entries = feed_entries(batch)
-        return {
-            "changes": final_changes(valid(entries)),
-            "pages": batch.select(*paging),
-            "rejected": invalid(entries),
-        }
-
-    def publish() -> None:
-        merged = merge_transactions(ledger["bank_transactions"], stream.parts("changes"))
-        rejected = stream.read("rejected")
-        ledger.publish("stream", bank_transactions=merged, rejected_feed_entries=rejected)
-        ledger.publish("cursors", sync_state=advance(ledger["sync_state"], stream.parts("pages")))
-
-    stream.run(pages, record)
-    stream.after_new_batches(publish)
+    def merge() -> dict[str, DataFrame] | None:
+        due, waiting = _split_queue(stream, ledger)
+        if due.isEmpty():
+            return None
+        ledger.publish("stream", **merge_transactions(ledger, feed_entries(due), across_links=True))
+
+        state, earlier = ledger["sync_state"], stream.parts("trail")
+        trail = earlier.unionByName(due.select(*_PAGING))
+        movable = due.select("item_id").subtract(_reset_links(state, first_cursors, earlier))
+        ahead = cursors.beyond(sized_lookup(trail, movable, ["item_id"], "left_semi"), state)
+        ledger.publish("cursors", sync_state=cursors.advance(state, ahead))
+        placed = sized_lookup(trail, cursors.last_closings(trail), ["item_id"], "left")
+        still_needed = F.col("page_seq") >= F.coalesce("closing_seq", "page_seq")
+        return {"queue": waiting, "trail": placed.where(still_needed)}
+
+    stream.run(pages, lambda batch, _: {"queue": batch})
+    stream.drain(merge)
     return ledger.reopened()["bank_transactions"].drop("id")
 
 
@@ -78,22 +77,34 @@ def stream_refresh_accounts(
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     stream = Stream(ledger, "accounts", "account_responses", landing)
-    entries = account_entries(
-        salted_lookup(stream.arriving, link_owners(ledger), ["item_id"], "left_semi", stream.landed)
-    )
-    stream.tables = {
-        "latest": Table(valid(entries).schema, final_accounts),
-        "rejected": Table(entries.schema, once_each),
-    }
+    stream.tables = {"queue": Table(stream.arriving.schema, once_each)}
 
-    def record(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        return {"latest": final_accounts(valid(batch)), "rejected": invalid(batch)}
-
-    def publish() -> None:
+    def merge() -> dict[str, DataFrame] | None:
         current = ledger.reopened()
-        merged = merge_accounts(current["bank_accounts"], stream.parts("latest"))
-        current.publish("stream", bank_accounts=merged, rejected_accounts=stream.read("rejected"))
-
-    stream.run(entries, record, after_each=publish)
-    reflected = stream.read("latest").select("account_id", "snapshot_seq")
-    return ledger.reopened()["bank_accounts"].drop("id").join(reflected, "account_id", "left")
+        due, waiting = _split_queue(stream, current)
+        if due.isEmpty():
+            return None
+        current.publish("stream", **merge_accounts(current, account_entries(due), across_links=True))
+        return {"queue": waiting}
+
+    stream.drain(merge)
+    stream.run(stream.arriving, lambda batch, _: {"queue": batch}, lambda: stream.drain(merge))
+    ledger = ledger.reopened()
+    accounts = ledger["bank_accounts"].drop("id")
+    if "applied_accounts" not in ledger:
+        return accounts.withColumn("snapshot_seq", F.lit(None).cast("long"))
+    reflected = final_accounts(ledger["applied_accounts"]).select("account_id", "snapshot_seq")
+    return accounts.join(reflected, "account_id", "left")
+
+
+def _split_queue(stream: Stream, ledger: Ledger) -> list[DataFrame]:
+    """The queued input of registered links, and that of the others."""
+    queue, links = stream.parts("queue"), link_owners(ledger)
+    return [salted_lookup(queue, links, ["item_id"], how) for how in ("left_semi", "left_anti")]
+
+
+def _reset_links(state: DataFrame, first_state: DataFrame, trail: DataFrame) -> DataFrame:
+    """The links without a position that had one at the start, or were given one by the stream."""
+    at_start = first_state.dropna(subset="last_page_seq").select("item_id")
+    placed = at_start.union(cursors.last_closings(trail).select("item_id"))
+    return state.where(F.col("last_page_seq").isNull()).select("item_id").intersect(placed)

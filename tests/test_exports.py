@@ -57,6 +57,21 @@ def test_the_manifest_points_at_each_users_own_folder(spark, tables, out):
     assert len(list(Path(out).rglob("user=*"))) == len(ids)
 
 
+def test_a_stopped_export_is_completed_but_a_complete_folder_never_grows(spark, tables, out):
+    def export(*stored):
+        manifest = exports.export_manifest(spark, tables(**households(), bank_transactions=stored), out)
+        return by_key(manifest.where("dataset = 'transactions'"), "user_id", "status")
+
+    stored = [txn("t1", merchant_name=""), txn("t2"), txn("t3"), txn("t4", account_id="a3")]
+    export(stored[0])
+    # As if the export had stopped after the first of a user's files.
+    for marker in Path(out, KEY, "_complete").iterdir():
+        marker.unlink()
+    assert export(*stored[:2]) == {"1": "ok", "2": "no_data", "3": "no_data"}
+    assert export(*stored) == {"1": "failed", "2": "ok", "3": "no_data"}
+    assert sorted(row["transaction_id"] for row in records(Path(out, KEY, "user=1"))) == ["t1", "t2"]
+
+
 def test_earlier_snapshots_are_never_touched(spark, tables, out):
     first = tables(**households(), bank_transactions=[txn("t1"), txn("t2"), txn("t3"), txn("t4")])
     changed = [txn("t1", merchant_name=""), txn("t2", 2), txn("t3", account_id="a3")]

@@ -86,19 +86,27 @@ def test_a_sync_equals_replaying_the_feed_entry_by_entry(spark, tables):
     )
 
 
-@pytest.mark.parametrize("step", ["sync", "cursors", "results"])
-def test_the_daily_job_can_stop_anywhere_and_start_again(spark, behind, out, stopping_at, step):
+def published_rows(spark, folder):
+    ledger = open_ledger(spark, folder)
+    return {name: rows(ledger[name]) for name in ledger.published}
+
+
+@pytest.mark.parametrize("step", ["sync", "cursors", "export", "results"])
+def test_the_daily_job_can_stop_anywhere_and_start_again(
+    spark, behind, out, tmp_path, stopping_at, step
+):
     with stopping_at(step):
         daily.daily_sync_job(spark, behind, out)
     stopped = open_ledger(spark, out).published
     assert "sync_state" not in stopped or "bank_transactions" in stopped
 
-    results = daily.daily_sync_job(spark, behind, out)
-    assert rows(results, "user_id", "status", "transactions_exported") == [
-        ("1", "ok", 3),
-        ("2", "ok", 1),
-        ("3", "no_items", 0),
+    assert rows(daily.daily_sync_job(spark, behind, out)) == [
+        ("1", "ok", 1, 2, 1, 0, 2, 3),
+        ("2", "ok", 1, 1, 0, 0, 1, 1),
+        ("3", "no_items", 0, 0, 0, 0, 0, 0),
     ]
+    daily.daily_sync_job(spark, behind, tmp_path / "unbroken")
+    assert published_rows(spark, out) == published_rows(spark, tmp_path / "unbroken")
     ledger = open_ledger(spark, out)
     assert rows(ledger["bank_transactions"], "id", "amount") == [(7, 5), (40, 1), (41, 4), (42, 6)]
     assert rows(ledger["sync_state"]) == [("i1", "c2", 2), ("i2", "c2", 2)]
@@ -113,17 +121,34 @@ def test_a_refresh_touches_only_the_chosen_users_and_can_be_repeated(spark, behi
     assert exported_users(out) == {"user=2"}
 
 
-def test_a_failed_export_leaves_the_sync_in_place(spark, behind, out):
+def test_different_users_can_be_refreshed_under_one_run_time(spark, behind, out):
+    for chosen in (1, 2):
+        daily.refresh_on_demand(spark, behind, out, users=[chosen])
+        assert set(rows(open_ledger(spark, out)["export_manifest"], "status")) == {("ok",)}
+    assert exported_users(out) == {"user=1", "user=2"}
+
+
+def test_a_failed_export_is_recorded_and_the_job_still_reports(spark, behind, out):
     Path(out).mkdir()
     Path(out, "transactions").write_text("a file where the export needs a folder")
-    with pytest.raises(Exception, match="transactions"):
-        daily.refresh_on_demand(spark, behind, out, users=[2])
-    assert amounts(open_ledger(spark, out)["bank_transactions"])["theirs"] == 6
+    assert rows(daily.refresh_on_demand(spark, behind, out, users=[2]), "total_posted_spend") == [(6,)]
+    manifest = open_ledger(spark, out)["export_manifest"]
+    assert rows(manifest, "dataset", "status", "rows_uploaded", manifest["error"].isNull()) == [
+        ("accounts", "ok", 1, True),
+        ("transactions", "failed", 0, False),
+    ]
+
+
+def test_rejected_entries_outlast_later_syncs_once_each(spark, behind, out):
+    for job in (sync.sync_transactions, sync.sync_transactions, sync.reset_cursors, sync.sync_transactions):
+        job(spark, behind, out)
+        assert rows(open_ledger(spark, out)["rejected_feed_entries"], "transaction_id") == [("broken",)]
 
 
 def test_a_backfill_without_reset_takes_only_unread_pages(spark, behind, out):
     ledger = backfill.backfill_transactions(spark, behind, out, users=[1], reset_cursor=False)
     assert amounts(ledger) == {"kept": 1, "changed": 5, "new": 4}
+    assert rows(open_ledger(spark, out)["backfill_counts"]) == [("1", False, 2, 1, 0)]
 
 
 def test_an_interrupted_backfill_restores_missed_rows_and_keeps_old_ones(
