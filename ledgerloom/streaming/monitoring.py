@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import sums
 from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.keyed import last_per_key
 from ledgerloom.operators.ownership import link_owners
 from ledgerloom.operators.sequence import in_sequence, previous
 from ledgerloom.sources.feed import ENTRY_COUNTS, PAGE_KEY, entry_counts, succeeded
@@ -78,20 +79,23 @@ def stream_connection_alerts(
     }
 
     def record(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        touched = batch.select("item_id").distinct()
-        earlier, events = (
-            salted_lookup(stream.parts(name), touched, ["item_id"], "left_semi")
-            for name in ("statuses", "alerts")
+        # Only responses from a link's earliest new one on are judged, after the one just before.
+        touched = batch.groupBy("item_id").agg(F.min("snapshot_seq").alias("since"))
+        known = stream.parts("statuses").unionByName(batch)
+        statuses, events = (
+            salted_lookup(rows, touched, ["item_id"]) for rows in (known, stream.parts("alerts"))
         )
+        affected = F.col("snapshot_seq") >= F.col("since")
+        just_before = last_per_key(statuses.where(~affected), ["item_id"], ["snapshot_seq"])
         history = in_sequence(
-            earlier.unionByName(batch).distinct(),
+            just_before.unionByName(statuses.where(affected).distinct()),
             ["item_id"],
             ["snapshot_seq"],
             previous_status=previous(F.col("status")),
         ).fillna({"previous_status": "ok"})
-        changed = history.where(F.col("status") != F.col("previous_status"))
-        due = lookup(changed, link_owners(ledger), ["item_id"])
-        standing = latest_events(events, RESPONSE_KEY)
+        changed = history.where(affected & (F.col("status") != F.col("previous_status")))
+        due = lookup(changed.drop("since"), link_owners(ledger), ["item_id"])
+        standing = latest_events(events.where(affected), RESPONSE_KEY)
         return {"statuses": batch, "alerts": alert_events(standing, due, RESPONSE_KEY, batch_id)}
 
     statuses = stream.arriving.select(

@@ -20,9 +20,11 @@ from ledgerloom.operators.ownership import link_owners, owned_spend, with_owner
 from ledgerloom.plans.budgets import by_category
 from ledgerloom.plans.dashboard import spend_totals
 from ledgerloom.schemas import TRANSACTION_FIELDS
+from ledgerloom.sources.buckets import by_bucket
 from ledgerloom.sources.feed import FEED_ORDER, feed_entries, valid
 from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import measured
 from ledgerloom.streaming.alerts import alert_events, latest_events
 from ledgerloom.streaming.stream import OWN_TABLE, Landing, Stream, Table
 
@@ -138,7 +140,7 @@ def _effects(
         .join(recorded, "transaction_id", "left")
         .where(known.isNull() | (F.struct(*FEED_ORDER) > F.col("known_order")))
     )
-    first_touched = changes.where(known.isNull())
+    first_touched = by_bucket(measured(changes.where(known.isNull()).select("transaction_id")))
     stored = ledger["bank_transactions"].join(first_touched, "transaction_id", "left_semi")
     replaced = stored.select(*TRANSACTION_FIELDS).unionByName(changes.select("known.*"))
     moved = (
