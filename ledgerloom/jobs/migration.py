@@ -15,9 +15,17 @@ from ledgerloom import defaults
 from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.operators.keyed import first_per_key, union_all
 from ledgerloom.operators.merge import absent, append, remove
+from ledgerloom.operators.sequence import numbered
 from ledgerloom.schemas import CORE_TABLES, TRANSACTION_FIELDS, key_of
 from ledgerloom.sources.buckets import by_bucket
-from ledgerloom.sources.dump import DUMP_ORDER, check_lines, invalid_lines, valid_rows
+from ledgerloom.sources.dump import (
+    DUMP_ORDER,
+    as_record,
+    check_lines,
+    invalid_lines,
+    rejected_lines,
+    valid_rows,
+)
 from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.parallel import for_each
 from ledgerloom.sources.scratch import stage
@@ -28,15 +36,17 @@ def migrate_database(
     source: Source,
     output_dir: Folder | None = None,
     run_time: datetime = defaults.RUN_TIME,
+    from_extracted: bool = False,
 ) -> DataFrame:
     """Copy all six core tables, publishing them together or not at all; returns counts per table.
 
     Lines are ``rejected`` if they are invalid, if a user's id belongs to someone else, if a profile
     or link carries such an id, or if a profile has no user. They are ``skipped`` if their key is
     known already; for users that is the email. Users keep their ids, and other rows get new ones.
+    With ``from_extracted``, the rows that ``extract_table`` published stand in for the dump.
     """
     before = open_ledger(spark, source).writing_to(output_dir)
-    checked = check_lines(before["legacy_rows"])
+    checked = check_lines(_extracted_lines(before) if from_extracted else before["legacy_rows"])
     users = _judged_users(checked, before["app_users"], run_time)
     new_users = users.where(F.col("reason").isNull())
     clashing_ids = users.dropna(subset="reason").select("user_id", "reason").distinct()
@@ -62,8 +72,9 @@ def migrate_database(
 
     tables = dict(zip(CORE_TABLES, for_each(spark, extended, CORE_TABLES), strict=True))
     refused = union_all(rows.select("line_id", "reason") for rows in judged.values())
-    after = before.publish("migration", **tables, rejected_lines=_rejected(checked, refused))
-    return _migration_report(checked, before, after)
+    rejected = stage(rejected_lines(checked, refused))
+    after = before.publish("migration", **tables, rejected_lines=rejected)
+    return _migration_report(checked, rejected, before, after)
 
 
 def migrate_transactions(
@@ -98,7 +109,7 @@ def migrate_users(
     ledger.publish(
         "migration",
         app_users=append(ledger["app_users"], users.where(F.col("reason").isNull()), DUMP_ORDER),
-        rejected_lines=_rejected(checked, users),
+        rejected_lines=rejected_lines(checked, users),
     )
     verdicts = users.select("line_id", F.coalesce("reason", F.lit("inserted")).alias("verdict"))
     not_judged = F.when(F.size("faults") > 0, "invalid").otherwise("email_exists")
@@ -158,14 +169,26 @@ def _judged_users(checked: DataFrame, stored: DataFrame, run_time: datetime) ->
     return stage(union_all([admitted, clashing]))
 
 
-def _rejected(checked: DataFrame, judged: DataFrame) -> DataFrame:
-    """The invalid lines, and the valid ones to which ``judged`` gives a reason."""
-    invalid = invalid_lines(checked)
-    refused = checked.join(judged.select("line_id", "reason").dropna(), "line_id")
-    return invalid.unionByName(refused.select(*invalid.columns))
+def _extracted_lines(ledger: Ledger) -> DataFrame:
+    """The extracted tables as a dump, each in the order of its old row ids or else of its key."""
+    parts = [
+        ledger[f"extracted_{table}"].select(
+            F.lit(table).alias("table_name"),
+            (F.col("id") if "id" in schema.names else F.length(key_of(table))).alias("place"),
+            as_record(table).alias("record"),
+        )
+        for table, schema in CORE_TABLES.items()
+        if f"extracted_{table}" in ledger
+    ]
+    if not parts:
+        raise FileNotFoundError(f"no table has been extracted to {ledger.output_dir}")
+    lines = numbered(union_all(parts), ["table_name", "place", "record"])
+    return lines.select(F.col("number").alias("line_id"), "table_name", "record")
 
 
-def _migration_report(checked: DataFrame, before: Ledger, after: Ledger) -> DataFrame:
+def _migration_report(
+    checked: DataFrame, rejected: DataFrame, before: Ledger, after: Ledger
+) -> DataFrame:
     def tally(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("table_name").agg(F.count("*").alias(name))
 
@@ -175,7 +198,7 @@ def _migration_report(checked: DataFrame, before: Ledger, after: Ledger) -> Data
         for table in CORE_TABLES
     )
     figures = ("source_rows", "rejected", "stored_rows", "target_rows")
-    lines = [tally(checked, "source_rows"), tally(after["rejected_lines"], "rejected")]
+    lines = [tally(checked, "source_rows"), tally(rejected, "rejected")]
     counts = (
         union_all([*lines, *sizes])
         .where(F.col("table_name").isin(list(CORE_TABLES)))
