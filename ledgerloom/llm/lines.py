@@ -47,7 +47,8 @@ def remove_repeated_lines(
         line_numbers.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
     rows = docs.select(_document().alias("document"), F.struct("*").alias("row"))
-    marked = rows.join(removed, "document", "left")
+    # Deletions grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
+    marked = rows.join(removed.hint("shuffle_hash"), "document", "left")
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(
         _without_lines(F.col("row.text"), F.col("lines"))
     )
