@@ -166,13 +166,12 @@ def identify_languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _examples(labelled: DataFrame, limit: int) -> DataFrame:
-    """Each language's examples, by ``position``. Ids are drawn first, so other texts stay put."""
+    """Each language's examples, by ``position``. Only about twice as many rows are shuffled."""
     drawn = labelled.select("lang", F.xxhash64("doc_id").alias("draw"), "text")
     drawn = drawn.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    luckiest = ranked(drawn.drop("text"), ["lang"], ["draw"], limit)
-    cutoffs = luckiest.groupBy("lang").agg(F.max("draw").alias("cutoff"))
-    chosen = salted_lookup(drawn, cutoffs, ["lang"]).where(F.col("draw") <= F.col("cutoff"))
-    return ranked(chosen, ["lang"], ["draw", "text"], limit).select("lang", "position", "text")
+    counted = salted_lookup(drawn, drawn.groupBy("lang").count(), ["lang"])
+    candidates = counted.where(F.pmod("draw", "count") < 2 * limit)
+    return ranked(candidates, ["lang"], ["draw", "text"], limit).select("lang", "position", "text")
 
 
 def _moments(
