@@ -121,7 +121,7 @@ def mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSettings())
     named = salted_lookup(sizes, streams.select("of", "stream", "source_size", "target"), ["of"])
     order = [F.xxhash64("key", F.lit(settings.seed)), "key"]
     packed = in_sequence(named, ["stream"], order, start=_sum_before("size"))
-    slots = _slots(_shard_counts(streams, settings), streams, settings)
+    slots = stage(_slots(_shard_counts(streams, settings), streams, settings))
     return Mixture(packed.withColumn("source", F.col("of.source")), slots, settings.block_words)
 
 
@@ -141,11 +141,15 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), which suits any size.
     """
 
-    def swap_or_not(place: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - place, size)
-        return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+    def shuffled(modulus: Column, secret: Column) -> Column:
+        def swap_or_not(place: Column, step: Column) -> Column:
+            partner = F.pmod(F.pmod(F.xxhash64(secret, step), modulus) - place, modulus)
+            swaps = F.xxhash64(secret, step, F.greatest(place, partner)) < 0
+            return F.when(swaps, partner).otherwise(place)
 
-    return F.aggregate(indices(F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+        return F.aggregate(indices(F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+
+    return let(size, lambda modulus: let(key, lambda secret: shuffled(modulus, secret)))
 
 
 def _streams(sizes: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
@@ -210,9 +214,12 @@ def _slots(counts: DataFrame, streams: DataFrame, settings: MixSettings) -> Data
     full_blocks = _whole(size, block)
     wanted = F.least(size, F.col("goal") - epoch * size) - turn * block
     within_shard = Window.partitionBy("shard").orderBy(*_draw_order(settings))
-    return draws.select(
+    # A stated number of tasks, since these rows are narrow but costly to permute.
+    tasks = int(draws.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = draws.repartition(tasks, "shard").withColumn("slot", F.row_number().over(within_shard))
+    return placed.select(
         "shard",
-        (F.row_number().over(within_shard) - 1).alias("slot"),
+        (F.col("slot") - 1).alias("slot"),
         "stream",
         epoch.alias("epoch"),
         F.when(turn < full_blocks, permuted(turn, full_blocks, key)).otherwise(turn).alias("block"),
