@@ -94,6 +94,10 @@ class Windows:
     def body_size(self) -> int:
         return self.size + self.longest_run - 1
 
+    def used(self, counts: np.ndarray) -> np.ndarray:
+        """Which bytes of their bodies are not padding, for runs of that many windows."""
+        return np.arange(self.body_size, dtype=np.int32) < counts.astype(np.int32)[:, None] + self.size - 1
+
     def cut(
         self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, places: np.ndarray
     ) -> Iterator[Runs]:
@@ -198,8 +202,7 @@ class Windows:
 
     def _bodies(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         padded = np.concatenate([data, np.zeros(self.body_size, np.uint8)])
-        used = np.tri(self.longest_run, self.body_size, self.size - 1, np.uint8)
-        return sliding_window_view(padded, self.body_size)[starts] * used[counts - 1]
+        return sliding_window_view(padded, self.body_size)[starts] * self.used(counts).view(np.uint8)
 
 
 def _after_first_document(members: np.ndarray, group: np.ndarray, docs: np.ndarray) -> np.ndarray:

@@ -31,8 +31,8 @@ MIN_BYTES = 50
 _BLOCK_FIELDS = "bucket long, heads binary, bodies binary"
 _BLOCK = pa.schema([("bucket", pa.int64()), ("heads", pa.binary()), ("bodies", pa.binary())])
 _RESULT_FIELDS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-# A place has the byte offset in its low half. The high half is a hash of the text, which keeps
-# different texts under one id apart.
+# A place has the byte offset in its low half. Where ids repeat, the high half is a hash of the text,
+# which keeps different texts under one id apart.
 _HALF = 32
 _LOW_HALF = (1 << _HALF) - 1
 # Hot anchors are looked for in a sample that shows each of them about this often.
@@ -65,10 +65,12 @@ def remove_repeats(
     A null text is empty. Rows with equal ids, repeated rows included, remove nothing from each
     other. A null id counts as the largest. An empty table gives an empty one.
     """
+    ids_are_unique = docs.groupBy(id_or_last()).count().where(F.col("count") > 1).isEmpty()
+    variant = F.lit(0) if ids_are_unique else F.hash("text")
     texts = docs.select(
         F.col("doc_id").cast("long"),
         id_or_last().alias("doc"),
-        F.shiftleft(F.hash("text").cast("long"), _HALF).alias("origin"),
+        F.shiftleft(variant.cast("long"), _HALF).alias("origin"),
         "text",
     )
     found = stage_and_free(_repeated_spans(texts.drop("doc_id"), min_bytes, layout))
@@ -119,7 +121,8 @@ class _Dealer:
                 numbers, firsts = np.unique(bucket[order], return_index=True)
                 for number, chosen in zip(numbers, np.split(order, firsts[1:])):
                     block = runs.take(chosen)
-                    heads, bodies = _packed(block.heads), _packed(block.bodies)
+                    used = block.bodies[self.windows.used(block.heads["count"])]
+                    heads, bodies = _packed(block.heads), _packed(used)
                     blocks.append({"bucket": number, "heads": heads, "bodies": bodies})
             yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
 
@@ -219,8 +222,10 @@ def _runs_of_texts(batches: Iterator[pa.RecordBatch], windows: Windows) -> Itera
 def _runs_of_blocks(blocks: pa.RecordBatch | pa.Table, windows: Windows) -> Iterator[Runs]:
     for heads, bodies in zip(blocks["heads"], blocks["bodies"], strict=True):
         if bodies.is_valid:
-            rows = _unpacked(bodies, np.dtype(np.uint8)).reshape(-1, windows.body_size)
-            yield Runs(_unpacked(heads, HEAD), rows)
+            described = _unpacked(heads, HEAD)
+            rows = np.zeros((len(described), windows.body_size), np.uint8)
+            rows[windows.used(described["count"])] = _unpacked(bodies, rows.dtype)
+            yield Runs(described, rows)
 
 
 def _batched(parts: Iterable[Runs], size: int) -> Iterator[Runs]:
@@ -236,7 +241,7 @@ def _batched(parts: Iterable[Runs], size: int) -> Iterator[Runs]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+    return zstandard.compress(values.tobytes())
 
 
 def _unpacked(value: pa.Scalar, kind: np.dtype) -> np.ndarray:
