@@ -43,7 +43,7 @@ def map_column(
 
 
 def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of about ``size`` bytes or items. A longer value stands alone."""
+    """Cut texts or lists into runs of about ``size`` bytes or items. A longer one stands alone."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     offsets = offsets_of(measure(values).fill_null(0).to_numpy())
     start = 0
@@ -69,7 +69,7 @@ def from_flat_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def eight_byte_view(data: np.ndarray, order: str = "<") -> np.ndarray:
-    """For each position, the unsigned number made of the next eight bytes, with zeros past the end."""
+    """For each position, the next eight bytes as an unsigned number, with zeros past the end."""
     padded = np.concatenate([data.ravel(), np.zeros(8, np.uint8)])
     return np.ndarray(data.size + 1, f"{order}u8", padded, strides=(1,))
 

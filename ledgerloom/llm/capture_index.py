@@ -75,8 +75,9 @@ def find_domains(domains: DataFrame, folder: str) -> DataFrame:
     """Once each, the captures on some ``domain`` or a host below it."""
     endings = domains.select("domain", F.explode(F.lit([")", ",", ":"])).alias("ending"))
     prefix = F.concat(_reversed_host(F.lower(or_empty("domain"))), "ending")
-    ranges = endings.select(prefix.alias("low"), F.concat(prefix, F.lit(_LAST_CHARACTER)).alias("high"))
-    return _find_ranges(ranges.distinct(), folder).distinct()
+    lows = endings.select(prefix.alias("low")).distinct()
+    ranges = lows.withColumn("high", F.concat("low", F.lit(_LAST_CHARACTER)))
+    return _find_ranges(ranges, folder).distinct()
 
 
 def _reversed_host(host: Column) -> Column:
@@ -90,8 +91,8 @@ def _find_ranges(ranges: DataFrame, folder: str) -> DataFrame:
     they are read, since one key may fill a great many.
     """
     listed = ranges.sparkSession.read.schema(_SHARD_FIELDS).parquet(f"{folder}/shards")
-    shards = sorted(map(tuple, listed.collect()))
-    probes = map_rows(ranges.orderBy("low"), partial(_probes, folder=folder, shards=shards), _PROBE_FIELDS)
+    search = partial(_probes, folder=folder, shards=sorted(map(tuple, listed.collect())))
+    probes = map_rows(ranges.orderBy("low"), search, _PROBE_FIELDS)
     by_block = probes.repartition("shard", "offset").sortWithinPartitions("shard", "offset")
     return map_rows(by_block, partial(_read_blocks, folder=folder), CAPTURE_FIELDS)
 
@@ -128,7 +129,8 @@ def _probes(ranges: Rows, folder: str, shards: Sequence[tuple]) -> Rows:
 
 def _overlapping(spans: Sequence[Sequence], low: str, high: str) -> Sequence[Sequence]:
     """Of sorted entries that begin with their first and last key, those that touch a range."""
-    return spans[bisect_left(spans, low, key=itemgetter(1)) : bisect_right(spans, high, key=itemgetter(0))]
+    first = bisect_left(spans, low, key=itemgetter(1))
+    return spans[first : bisect_right(spans, high, key=itemgetter(0))]
 
 
 def _read_blocks(probes: Rows, folder: str) -> Rows:
@@ -137,9 +139,9 @@ def _read_blocks(probes: Rows, folder: str) -> Rows:
             for (offset, length), in_block in groupby(in_shard, itemgetter("offset", "length")):
                 entries = _from_lines(gzip.decompress(file.read_at(length, offset)))
                 keys = [entry[0] for entry in entries]
-                for probe in in_block:
-                    found = slice(bisect_left(keys, probe["low"]), bisect_right(keys, probe["high"]))
-                    yield from (dict(zip(_CAPTURE_NAMES, entry)) for entry in entries[found])
+                for low, high in map(itemgetter("low", "high"), in_block):
+                    found = entries[bisect_left(keys, low) : bisect_right(keys, high)]
+                    yield from (dict(zip(_CAPTURE_NAMES, entry, strict=True)) for entry in found)
 
 
 def _as_lines(entries: Sequence[Sequence]) -> bytes:

@@ -28,7 +28,7 @@ TURNS_PER_PART = 512
 def format_chats(
     records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Each conversation's ``formatted`` text, and the ``loss_spans`` that cover its assistant texts.
+    """Each conversation's ``formatted`` text, and the ``loss_spans`` over its assistant texts.
 
     Spans have a ``start``, from 0, and a ``length`` in code points. A conversation of more than
     ``turns_per_part`` turns is spread over ``n_parts`` rows, numbered by ``part``, whose texts add
@@ -60,10 +60,11 @@ def parse_turns(formatted: Column | str) -> Column:
 
 def masked_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    texts = F.transform(
-        loss_spans, lambda span: _unescaped(F.substring(formatted, span["start"] + 1, span["length"]))
-    )
-    return F.array_join(texts, "")
+
+    def covered(span: Column) -> Column:
+        return _unescaped(F.substring(formatted, span["start"] + 1, span["length"]))
+
+    return F.array_join(F.transform(loss_spans, covered), "")
 
 
 def _turn_order() -> list[Column | str]:
@@ -78,7 +79,8 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     single = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
     if long_ones.isEmpty():
         return turns.withColumns(single)
-    placed = in_sequence(salted_lookup(keyed, long_ones, ["key"]), ["key"], _turn_order(), at=position())
+    of_long_ones = salted_lookup(keyed, long_ones, ["key"])
+    placed = in_sequence(of_long_ones, ["key"], _turn_order(), at=position())
     split = placed.withColumn("part", F.floor((F.col("at") - 1) / turns_per_part)).drop("at")
     short = salted_lookup(keyed, long_ones, ["key"], "left_anti")
     return short.withColumns(single).unionByName(split)
@@ -106,7 +108,7 @@ def _assembled(segments: Column) -> Column:
 
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
     mask = F.aggregate(segments, F.struct(F.lit(0).alias("end"), no_spans.alias("spans")), advance)
-    texts = F.transform(segments, lambda each: F.concat(each["head"], each["body"], F.lit(TURN_END)))
+    texts = F.transform(segments, lambda one: F.concat(one["head"], one["body"], F.lit(TURN_END)))
     return F.struct(F.array_join(texts, "").alias("formatted"), mask["spans"].alias("loss_spans"))
 
 

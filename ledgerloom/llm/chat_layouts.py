@@ -91,7 +91,7 @@ def json_records(rows: DataFrame, column: str) -> DataFrame:
 
 
 def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Each ``fingerprint`` with its ``paths``, its ``count`` of records and its ``layout``, if any."""
+    """Each ``fingerprint`` with its ``paths``, ``count`` of records and ``layout``, if any."""
     chosen = F.when(F.lit(False), "")
     for layout in layouts:
         missing = F.array_except(F.lit(list(layout.requires)), "paths")
@@ -149,7 +149,8 @@ def _converted(record: Column, layout: Layout) -> Column:
         first = F.try_variant_get(record, f"$.{layout.numbered_by}", "long")
 
     def with_number(turn: Column, n: Column) -> Column:
-        return F.struct((first + n).alias("turn"), turn["role"].alias("role"), turn["text"].alias("text"))
+        said = (turn[name].alias(name) for name in ("role", "text"))
+        return F.struct((first + n).alias("turn"), *said)
 
     return F.transform(F.concat(*(_turns(record, rule) for rule in layout.turns)), with_number)
 

@@ -98,7 +98,7 @@ def _grow(features: Examples, bad: np.ndarray) -> list[Condition]:
 def _best_cut(
     name: str, above: bool, values: np.ndarray, bad: np.ndarray
 ) -> tuple[float, float, Condition]:
-    """The best threshold's gain, the relative gap around it that settles ties, and its condition."""
+    """The best threshold's gain, the relative gap around it to settle ties, and its condition."""
     order = np.argsort(-values if above else values, kind="stable")
     values = values[order]
     ends = np.flatnonzero(values[:-1] != values[1:])

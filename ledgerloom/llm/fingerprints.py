@@ -26,7 +26,7 @@ _PROBES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class MinHash:
-    """Fingerprints of ``bins`` times ``bits`` bits. Only those of equal settings can be compared."""
+    """Fingerprints of ``bins`` times ``bits`` bits. Only those of equal settings compare."""
 
     bins: int = 256
     bits: int = 8

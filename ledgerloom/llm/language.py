@@ -85,7 +85,7 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> list[pa.Array]:
-        """Per text, the language of greatest regression value and its share of the positive ones."""
+        """Per text, the language of greatest regression value, and its share of positive ones."""
         if not self.languages:
             return [pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))]
         values = np.zeros((len(texts), len(self.languages)))
@@ -95,7 +95,10 @@ class LanguageModel:
         score = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
         best = pa.array(self.languages).take(values.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
-        return [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score.round(4), 0.0)]
+        return [
+            pc.if_else(has_letter, best, UNDETERMINED),
+            pc.if_else(has_letter, score.round(4), 0.0),
+        ]
 
 
 def train_language_model(
@@ -124,7 +127,7 @@ def train_language_model(
     chosen = pa.array([row[0] for row in firsts.select(passage).take(landmarks)])
     basis = np.vstack([vectors for _, vectors in kernel.passages(chosen)])
 
-    # In these coordinates the landmarks' span is orthonormal, and the fit is plain ridge regression.
+    # In orthonormal coordinates of the landmarks' span, the fit is a plain ridge regression.
     strengths, axes = np.linalg.eigh((basis @ basis.T).astype(float))
     solid = strengths > 1e-4
     whitening = axes[:, solid] / np.sqrt(strengths[solid])
@@ -146,11 +149,14 @@ def predict_languages(
     return map_column(docs, "text", model.predict, "lang_pred string, score double", keep)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows whose language is clear, with all their columns and the prediction as ``lang``."""
     scored = predict_languages(docs.select(F.struct("*").alias("row"), "text"), model, ["row"])
     clear = scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return clear.withColumn("row", F.col("row").withField("lang", F.col("lang_pred"))).select("row.*")
+    relabelled = F.col("row").withField("lang", F.col("lang_pred"))
+    return clear.select(relabelled.alias("row")).select("row.*")
 
 
 def is_held_out() -> Column:

@@ -35,9 +35,10 @@ def remove_repeated_lines(
     64-bit hash, without their outer white space. Blank lines are skipped in matching, and go with
     the line before. The column ``report_as`` is set to the deleted lines' numbers, from 0.
 
-    Every row stays with all its columns, also if its text becomes empty. A null text stays null, a null id counts as the largest, and
-    texts under one id are ordered by their hash. Rows equal in id and text are treated alike and
-    remove nothing from each other. An empty table gives an empty one.
+    Every row stays with all its columns, also if its text becomes empty. A null text stays null, a
+    null id counts as the largest, and texts under one id are ordered by their hash. Rows equal in
+    id and text are treated alike and remove nothing from each other. An empty table gives an empty
+    one.
     """
     positions = stage(_fingerprints(docs, min_lines, min_chars))
     line_numbers = _repeated_windows(positions).select(
@@ -70,7 +71,7 @@ def _document() -> Column:
 
 
 def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """One row per selected line: its hash, its neighbours' hashes, and the windows that chose it."""
+    """One row per selected line: its hash, its neighbours', and the windows that chose it."""
 
     def selected(lines: Column, windows: Column) -> Column:
         def describe(line: Column, at: Column) -> Column:
@@ -126,13 +127,15 @@ def _windows(lines: Column, min_lines: int, min_chars: int) -> Column:
     def window(start: Column, length: Column) -> Column:
         hashes = F.slice(lines, start + 1, length)["hash"]
         least = start + F.array_position(hashes, F.array_min(hashes)) - 1
-        return F.struct(start.alias("start"), (start + length - 1).alias("end"), least.alias("least"))
+        end = start + length - 1
+        return F.struct(start.alias("start"), end.alias("end"), least.alias("least"))
 
     def both(at: Column) -> Column:
         first = F.greatest(at - (min_lines - 1), F.lit(0))
-        onwards, backwards = F.slice(lines, at + 1, min_lines), F.slice(lines, first + 1, at - first + 1)
+        onwards = F.slice(lines, at + 1, min_lines)
+        backwards = F.reverse(F.slice(lines, first + 1, at - first + 1))
         starting = F.aggregate(onwards, F.lit([0, 0]), grow, if_enough)
-        ending = F.aggregate(F.reverse(backwards), F.lit([0, 0]), grow, if_enough)
+        ending = F.aggregate(backwards, F.lit([0, 0]), grow, if_enough)
         return F.array(
             let(starting, lambda length: window(at, length)),
             let(ending, lambda length: window(at - length + 1, length)),
@@ -156,10 +159,10 @@ def _repeated_windows(positions: DataFrame) -> DataFrame:
     A common line may first occur in other surroundings. The windows that its first position does
     not match are therefore matched among themselves, by their fingerprint extended to full length.
     """
-    later = _after_first(positions, "fingerprint", "before", "after").select("*", F.inline("windows"))
+    later = _after_first(positions, "fingerprint", "before", "after")
     extended = _extension("before", "after")
     windows = stage_and_free(
-        later.select(
+        later.select("*", F.inline("windows")).select(
             "position",
             "first_line",
             "last_line",
@@ -179,7 +182,8 @@ def _extension(before: str, after: str) -> Column:
 
 def _after_first(rows: DataFrame, key: str, *carried: str) -> DataFrame:
     """The rows past the first position of their key, with that one's columns in ``first``."""
-    groups = rows.groupBy(key).agg(F.min(F.struct("position", *carried)).alias("first"), F.count("*").alias("n"))
+    first = F.min(F.struct("position", *carried)).alias("first")
+    groups = rows.groupBy(key).agg(first, F.count("*").alias("n"))
     joined = salted_lookup(rows, groups.where(F.col("n") > 1).drop("n"), [key])
     return joined.where(F.col("position") > F.col("first.position"))
 

@@ -50,7 +50,7 @@ class Mixture:
     block_words: int
 
     def usage(self) -> DataFrame:
-        """Per input row, its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per row, its ``size``, its source's size and ``target``, and the words ``taken``."""
         taken = self._pieces().groupBy("stream", "start").agg(F.sum("words").alias("taken"))
         return self.packed.join(taken, ["stream", "start"], "left").select(
             "doc_id",
@@ -84,14 +84,13 @@ class Mixture:
         wanted = self._pieces().groupBy("key").agg(pieces.alias("pieces"))
 
         def filled(tokens: Column) -> Column:
-            return F.transform(
-                "pieces", lambda p: p.withField("tokens", F.slice(tokens, p["skip"] + 1, p["words"]))
-            )
+            return F.transform("pieces", lambda one: one.withField("tokens", _taken(tokens, one)))
 
         rows = _by_key(docs.select("doc_id", "source", "text")).join(wanted, "key")
         cut = rows.select("row.source", F.inline(let(words("row.text"), filled)))
         in_order = F.sort_array(F.collect_list(F.struct("start", "tokens")))
-        return cut.groupBy("shard", "slot", "source").agg(F.flatten(in_order["tokens"]).alias("tokens"))
+        blocks = cut.groupBy("shard", "slot", "source")
+        return blocks.agg(F.flatten(in_order["tokens"]).alias("tokens"))
 
     def _pieces(self) -> DataFrame:
         """One row per slot and document in it: how many ``words`` it takes after a ``skip``."""
@@ -235,9 +234,8 @@ def _numbered_draws(counts: DataFrame, streams: DataFrame, settings: MixSettings
     """
     limits = streams.select("stream", "source_size", "goal", "quota")
     owed = streams.select(F.lit(None).alias("shard"), "stream", F.lit(0).alias("count"))
-    runs = in_sequence(
-        counts.unionByName(owed), ["stream"], [F.asc_nulls_last("shard")], first=_sum_before("count")
-    )
+    by_shard = [F.asc_nulls_last("shard")]
+    runs = in_sequence(counts.unionByName(owed), ["stream"], by_shard, first=_sum_before("count"))
     end = F.when(F.col("shard").isNull(), F.col("quota")).otherwise(F.col("first") + F.col("count"))
     draws = stage(
         salted_lookup(runs, limits, ["stream"])
@@ -267,9 +265,14 @@ def _word_ranges(text: Column, ranges: Column) -> Column:
     """The words in the ranges, each with the white space that follows it."""
 
     def chosen(spaced: Column) -> Column:
-        return F.flatten(F.transform(ranges, lambda r: F.slice(spaced, r["skip"] + 1, r["words"])))
+        return F.flatten(F.transform(ranges, lambda piece: _taken(spaced, piece)))
+
+    with_spaces = F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}+{SPACE}*"), 0)
+    return F.array_join(let(with_spaces, chosen), "")
+
 
-    return F.array_join(let(F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}+{SPACE}*"), 0), chosen), "")
+def _taken(tokens: Column, piece: Column) -> Column:
+    return F.slice(tokens, piece["skip"] + 1, piece["words"])
 
 
 def _sum_before(column: str) -> Measure:

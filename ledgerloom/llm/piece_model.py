@@ -107,8 +107,8 @@ class PieceModel:
     def _period_of_spaces(self, pieces: dict[str, int]) -> int | None:
         """The length at which runs of spaces may be cut without changing their pieces, if any.
 
-        Where all pieces of several spaces tie, a run merges strictly from the left and starts afresh
-        after its longest piece. Uncut, a long run would then take one round per space.
+        Where all pieces of several spaces tie, a run merges strictly from the left and starts
+        afresh after its longest piece. Uncut, a long run would then take one round per space.
         """
         runs = [piece for piece in pieces if "  " in piece]
         if any(run.strip(" ") for run in runs) or len({self._rank[pieces[r]] for r in runs}) != 1:

@@ -66,7 +66,9 @@ def round_trip_digests() -> list[Column]:
     ]
 
 
-def tokenize_documents(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+def tokenize_documents(
+    spark: SparkSession, source: str, model_path: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and report digests by which two runs can be compared."""
     coded = round_trip(read_documents(spark, source), load_model(model_path))
     return coded.select("doc_id", *round_trip_digests())

@@ -22,7 +22,7 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 MAX_EXAMPLES = 20_000
 
-# Characters that are counted by class. None of them is among the plain ones, which make up most text.
+# Characters that are counted by class. None is among the plain ones, which make up most text.
 _CLASSES = {
     "n_symbols": r"#*$%\&|<>",
     "n_capitals": r"\p{Lu}",
@@ -86,11 +86,11 @@ def learn_quality_rules(
 
 
 def judge(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``base_failed``, whether the row is ``kept``, and the learned rule it is ``rejected_by``."""
-    rule = F.when(~_base_failed(), first_match(rules, features()))
-    return statistics.withColumns(
-        {"base_failed": _base_failed(), "kept": ~_base_failed() & rule.isNull(), "rejected_by": rule}
-    )
+    """Add ``base_failed``, whether the row is ``kept``, and the rule it is ``rejected_by``."""
+    failed = _base_failed()
+    rule = F.when(~failed, first_match(rules, features()))
+    verdict = {"base_failed": failed, "kept": ~failed & rule.isNull(), "rejected_by": rule}
+    return statistics.withColumns(verdict)
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -102,7 +102,8 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Every document's statistics and verdict, by rules learned from the folder's ``labels``."""
     statistics = stage(text_statistics(read_documents(spark, source)))
-    return judge(statistics, learn_quality_rules(statistics, read_table(spark, source, "labels"))).select(
+    rules = learn_quality_rules(statistics, read_table(spark, source, "labels"))
+    return judge(statistics, rules).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -150,20 +151,21 @@ def _statistics(nullable_text: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Hashes clear the many texts that have no repeat; the others are compared word for word."""
-    starts = indices(F.size(words) - (REPEAT_WINDOW - 1))
+    width = F.lit(REPEAT_WINDOW)
+    starts = indices(F.size(words) - width + 1)
 
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.concat_ws(" ", F.slice(words, start + 1, width))
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(entry: Column, n: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, n - 1)["words"], F.get(ordered, n + 1)["words"])
+            return entry["words"].isin([F.get(ordered, n + step)["words"] for step in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(repeats: Column) -> Column:
-        fresh = F.transform(repeats, lambda at, n: F.least(at - F.get(repeats, n - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
+        gaps = F.transform(repeats, lambda start, n: start - F.get(repeats, n - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, width))
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     entries = F.transform(starts, lambda at: F.struct(window(at).alias("words"), at.alias("start")))

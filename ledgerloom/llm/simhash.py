@@ -2,7 +2,8 @@
 
 Two fingerprints are within a radius exactly if the balls of half that radius around them meet. So
 every distinct fingerprint emits the variants in its half ball, and those that meet at a variant are
-linked. Copies are folded beforehand, so a variant never gathers more fingerprints than a ball holds.
+linked. Copies are folded beforehand, so a variant never gathers more fingerprints than a ball
+holds.
 """
 
 from __future__ import annotations
@@ -107,7 +108,7 @@ def _ball(radius: int) -> np.ndarray:
 
 
 def _majority_bits(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
-    """Votes are counted a byte at a time: a histogram of its values, times the bits of each value."""
+    """Votes are counted a byte at a time: a histogram of its values, times each value's bits."""
     values = np.arange(256, dtype=np.uint8)[:, None]
     bits_of_value = np.unpackbits(values, axis=1, bitorder="little").astype(float)
     cells = row * 256

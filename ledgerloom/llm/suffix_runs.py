@@ -2,7 +2,8 @@
 
 Only a suffix's first bytes matter: its *window*. The window's *anchor* is its substring of least
 hash. Equal windows have equal anchors, so suffixes can be dealt out by anchor and sorted apart.
-Neighbouring windows mostly share their anchor, and travel as one *run* that stores their bytes once.
+Neighbouring windows mostly share their anchor, and travel as one *run* that stores their bytes
+once.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ def equal_groups(
     """Radix-sort suffixes by a ``leading`` digit and then their first ``depth`` bytes, no further.
 
     Each pass splits the groups so far by their next most significant digit, which has as many bytes
-    as fit into 64 bits beside the group's number. A group within one document is finished and leaves.
-    Returns the indices of the remaining suffixes in sorted order, and the group of each.
+    as fit into 64 bits beside the group's number. A group within one document is finished and
+    leaves. Returns the indices of the remaining suffixes in sorted order, and the group of each.
     """
     digits = eight_byte_view(data, ">")
     members, group, done = np.arange(len(starts)), leading.astype(np.int64), 0
@@ -96,12 +97,13 @@ class Windows:
 
     def used(self, counts: np.ndarray) -> np.ndarray:
         """Which bytes of their bodies are not padding, for runs of that many windows."""
-        return np.arange(self.body_size, dtype=np.int32) < counts.astype(np.int32)[:, None] + self.size - 1
+        lengths = counts.astype(np.int32) + (self.size - 1)
+        return np.arange(self.body_size, dtype=np.int32) < lengths[:, None]
 
     def cut(
         self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, places: np.ndarray
     ) -> Iterator[Runs]:
-        """The runs of the texts between ``offsets``, a slab of bytes at a time however long they are."""
+        """The runs of the texts between ``offsets``, a slab at a time however long they are."""
         limits = np.maximum(offsets[1:] - self.size + 1, offsets[:-1])
         edges = np.union1d(offsets, limits)
         for base in range(0, len(data) - self.size + 1, _SLAB_BYTES):
@@ -141,7 +143,7 @@ class Windows:
             yield singles, scrambled(_hash_at(singles.bodies, singles.starts(), self.size))
 
     def fold(self, runs: Runs) -> tuple[Runs, np.ndarray]:
-        """Split off the heads of runs that an earlier document has too; they need no more sorting."""
+        """Split off the heads of runs that an earlier document has too; they need no sorting."""
         docs, counts = runs.heads["doc"].copy(), runs.heads["count"]
         groups = equal_groups(runs.bodies, runs.starts(), docs, self.body_size, counts)
         later = _after_first_document(*groups, docs)
@@ -202,7 +204,8 @@ class Windows:
 
     def _bodies(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         padded = np.concatenate([data, np.zeros(self.body_size, np.uint8)])
-        return sliding_window_view(padded, self.body_size)[starts] * self.used(counts).view(np.uint8)
+        rows = sliding_window_view(padded, self.body_size)[starts]
+        return rows * self.used(counts).view(np.uint8)
 
 
 def _after_first_document(members: np.ndarray, group: np.ndarray, docs: np.ndarray) -> np.ndarray:

@@ -30,9 +30,9 @@ MIN_BYTES = 50
 # A block without bodies lists runs that are already known to be repeats.
 _BLOCK_FIELDS = "bucket long, heads binary, bodies binary"
 _BLOCK = pa.schema([("bucket", pa.int64()), ("heads", pa.binary()), ("bodies", pa.binary())])
-_RESULT_FIELDS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-# A place has the byte offset in its low half. Where ids repeat, the high half is a hash of the text,
-# which keeps different texts under one id apart.
+_RESULT_FIELDS = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
+# A place has the byte offset in its low half. Where ids repeat, the high half is a hash of the
+# text, which keeps different texts under one id apart.
 _HALF = 32
 _LOW_HALF = (1 << _HALF) - 1
 # Hot anchors are looked for in a sample that shows each of them about this often.
@@ -56,7 +56,7 @@ class SortLayout:
 def remove_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, layout: SortLayout = SortLayout()
 ) -> DataFrame:
-    """Cut out every byte covered by a string of ``min_bytes`` that a document of smaller id has too.
+    """Cut out every string of ``min_bytes`` that a document of smaller id has too.
 
     Gives per row its ``doc_id``, ``n_bytes`` of UTF-8, the maximal removed ``spans`` as half-open
     byte ranges, and the ``kept`` bytes. Those are binary, as a span may end inside a character.
@@ -102,7 +102,9 @@ class _Dealer:
     batch_runs: int
     hot: np.ndarray
 
-    def from_texts(self, batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+    def from_texts(
+        self, batches: Iterator[pa.RecordBatch], stride: int
+    ) -> Iterator[pa.RecordBatch]:
         return self._deal(_runs_of_texts(batches, self.windows), stride)
 
     def onward(self, batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ def over_all_cores(stored: DataFrame, key: str) -> DataFrame:
 
 
 def stage_and_free(rows: DataFrame) -> DataFrame:
-    """Stage the rows, and have Spark drop the shuffle files behind them as soon as they are written.
+    """Stage the rows, and have Spark drop the shuffle files behind them once they are written.
 
     Otherwise those files would fill the executors' disks until some later garbage collection.
     """

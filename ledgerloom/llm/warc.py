@@ -51,8 +51,8 @@ _STRETCH_BYTES = 1 << 22
 class Archive:
     """A folder of WARC files with their index. Fetched records have the ``RECORD_FIELDS``.
 
-    A revisit has no ``payload``, but the size and digest of the one that it ``refers_to``. URLs come
-    back with spaces, control and non-ASCII characters percent-encoded. Damage fails the read.
+    A revisit has no ``payload``, but the size and digest of the one that it ``refers_to``. URLs
+    come back with spaces, control and non-ASCII characters percent-encoded. Damage fails the read.
     """
 
     folder: str
@@ -71,7 +71,8 @@ class Archive:
         responses = self.fetch(wanted).where(F.col("record_type") == "response")
         payloads = responses.groupBy("payload_digest").agg(F.first("payload").alias("original"))
         joined = lookup(records, payloads, ["payload_digest"], "left")
-        return joined.withColumn("payload", F.coalesce("payload", "original")).select(records.columns)
+        filled = joined.withColumn("payload", F.coalesce("payload", "original"))
+        return filled.select(records.columns)
 
     def _read(self, captures: DataFrame) -> DataFrame:
         # A stated number of tasks, since a capture's few bytes say nothing of the work behind it.
@@ -105,10 +106,10 @@ def write_archive(
     archive = open_archive(pages.sparkSession, folder)
     if (Location(pages.sparkSession, folder) / "index/shards").exists():
         raise FileExistsError(f"{folder} already holds an archive")
-    rows = pages.select(
-        F.struct(F.col("page_id").cast("long").alias("id"), or_empty("url").alias("url")).alias("page"),
-        or_empty("html").cast("binary").alias("payload"),
-    ).withColumn("content", F.unhex(F.sha2("payload", 256)))
+    page = F.struct(F.col("page_id").cast("long").alias("id"), or_empty("url").alias("url"))
+    rows = pages.select(page.alias("page"), or_empty("html").cast("binary").alias("payload"))
+    # Payloads are compared by SHA-256, since SHA-1, which the format asks for, can be forged.
+    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     originals = groups.agg(F.max("page").alias("original"), F.count("*").alias("copies"))
     repeated = originals.where(F.col("copies") > 1).drop("copies")
@@ -130,7 +131,8 @@ def write_archive(
 def archive_pages(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, then fetch every URL and report what the archive holds for it.
 
-    Without ``output_dir`` this is a trial run in the shared folder, kept until the application ends.
+    Without ``output_dir`` this is a trial run in the shared folder, kept until the application
+    ends.
     """
     if output_dir is None:
         trial = OwnFolder(spark, shared_folder(spark), "ledgerloom-archive")
@@ -155,8 +157,8 @@ def _write_files(rows: Rows, folder: str, date: str, limit: int) -> Rows:
         with create_file(f"{folder}/warc/{name}") as file:
             file.write(_member(about, b"software: ledgerloom\r\nformat: WARC File Format 1.1\r\n"))
             for row in chain([opening], rows):
-                offset = file.tell()
-                length = file.write(_page_record(row["page"], row["payload"], row["original"], date))
+                record = _page_record(row["page"], row["payload"], row["original"], date)
+                offset, length = file.tell(), file.write(record)
                 yield {"key": row["key"], "file": name, "offset": offset, "length": length}
                 if offset + length >= limit:
                     break

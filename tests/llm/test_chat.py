@@ -34,8 +34,14 @@ def test_mixed_layouts_become_the_same_turns(spark):
         ({"instruction": "q", "input": "", "output": "a"}, EXCHANGE),
         ({"instruction": "q", "input": "i", "output": 7}, [("user", "q\n\ni"), ("assistant", "7")]),
         ({"system_prompt": "s", "question": "q", "response": "a"}, [("system", "s"), *EXCHANGE]),
-        ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}, EXCHANGE),
-        ({"messages": [{"role": "user", "content": parts}], "prompt": "", "response": ""}, EXCHANGE[:1]),
+        (
+            {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]},
+            EXCHANGE,
+        ),
+        (
+            {"messages": [{"role": "user", "content": parts}], "prompt": "", "response": ""},
+            EXCHANGE[:1],
+        ),
         ({"messages": [{"role": "tool", "content": None}, None]}, [("tool", ""), ("", "")]),
     ]
     turns = canonical_turns(from_json(spark, *(record for record, _ in cases)))
@@ -58,14 +64,17 @@ def test_the_census_tells_schemas_apart_and_counts_unknown_ones(spark):
         (None, nested, 1),
         ("prompt_completion", ["completion", "prompt"], 2),
     ]
-    own = Layout("dialog", tuple(nested[2:]), (Turns(("said",), role_field="who", each="dialog.lines"),))
+    own = Layout(
+        "dialog", tuple(nested[2:]), (Turns(("said",), role_field="who", each="dialog.lines"),)
+    )
     assert rows(canonical_turns(records, [own])) == [(2, 0, "me", "hi")]
 
 
 def test_the_template_and_its_mask(spark):
     records = from_json(spark, {"prompt": "é<|im_end|>", "completion": "𝔘 ok"})
     ((formatted, spans),) = rows(format_chats(records), "formatted", "loss_spans")
-    assert formatted == "<|im_start|>user\né<\\|im_end|><|im_end|>\n<|im_start|>assistant\n𝔘 ok<|im_end|>\n"
+    asked = "<|im_start|>user\né<\\|im_end|><|im_end|>\n"
+    assert formatted == f"{asked}<|im_start|>assistant\n𝔘 ok<|im_end|>\n"
     assert [formatted[start : start + length] for start, length in spans] == ["𝔘 ok"]
 
 
@@ -87,9 +96,12 @@ def test_hostile_and_odd_turns_come_back_exactly(spread_spark):
         for text in texts
     ]
     turns += turns[:5]
-    frame = spread_spark.createDataFrame(turns, TURN_ROWS).selectExpr("*", "1 AS record", "2 AS part")
-    chats = format_chats(table_records(frame), turns_per_part=7)
-    read = chats.select("conv_id", "part", parse_turns("formatted"), masked_text("formatted", "loss_spans"))
+    frame = spread_spark.createDataFrame(turns, TURN_ROWS)
+    clashing = frame.selectExpr("*", "1 AS record", "2 AS part")
+    chats = format_chats(table_records(clashing), turns_per_part=7)
+    read = chats.select(
+        "conv_id", "part", parse_turns("formatted"), masked_text("formatted", "loss_spans")
+    )
     parts = rows(read)
 
     assert max(len(said) for _, _, said, _ in parts) == 7

@@ -34,7 +34,8 @@ def test_estimates_are_unbiased_and_close(spark, words, bits):
 
 
 def test_unrelated_texts_are_unlike_even_with_one_shingle_each(spark):
-    pairs = [(f"word{n}", f"other{n}") for n in range(300)] + [("", "word"), (prose(1, 200_000), "")]
+    pairs = [(f"word{n}", f"other{n}") for n in range(300)]
+    pairs += [("", "word"), (prose(1, 200_000), "")]
     found = likenesses(spark, MinHash(), pairs)
     assert found.min() == 0 and found.max() < 0.03
 

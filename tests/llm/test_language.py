@@ -23,7 +23,14 @@ def said(lang, seed, words=60):
 @pytest.fixture(scope="module")
 def labelled():
     known = [(n, said(lang, n), lang) for n, lang in enumerate([*SYLLABLES, "aa", "aa"] * 30)]
-    return [*known, known[0], (None, said("bb", 1), "bb"), (900, None, "zz"), (901, "12", "zz"), (902, "x", None)]
+    return [
+        *known,
+        known[0],
+        (None, said("bb", 1), "bb"),
+        (900, None, "zz"),
+        (901, "12", "zz"),
+        (902, "x", None),
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +41,11 @@ def model(spread_spark, labelled):
 
 def test_vectors_multiply_to_the_kernel_of_the_gram_sets():
     texts = ["Abcabc dé", "abd DÉ 𝔘", "a"]
-    grams = [{t.lower()[n : n + k] for k in (1, 2, 3) for n in range(len(t) - k + 1)} for t in texts]
-    ((_, vectors),) = language.SpectrumKernel(longest_gram=3, hash_bits=20).passages(pa.array(texts))
+    grams = [
+        {t.lower()[n : n + k] for k in (1, 2, 3) for n in range(len(t) - k + 1)} for t in texts
+    ]
+    kernel = language.SpectrumKernel(longest_gram=3, hash_bits=20)
+    ((_, vectors),) = kernel.passages(pa.array(texts))
     expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for a in grams] for b in grams]
     assert vectors @ vectors.T == pytest.approx(np.array(expected), abs=1e-6)
 
@@ -54,7 +64,9 @@ def test_labels_of_held_out_documents_change_nothing(spark, labelled, tmp_path):
     relabelled = docs.where(~language.is_held_out()).union(held_out.replace("aa", "xx", "lang"))
     for name, frame in {"true": docs, "false": relabelled}.items():
         frame.write.parquet(f"{tmp_path}/{name}/documents.parquet")
-    true, false = (rows(language.identify_languages(spark, f"{tmp_path}/{n}")) for n in ("true", "false"))
+    true, false = (
+        rows(language.identify_languages(spark, f"{tmp_path}/{n}")) for n in ("true", "false")
+    )
     assert true == false
 
 
@@ -71,7 +83,14 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, model):
 
 def test_only_rows_of_a_clear_language_are_kept(spark, model):
     babel = " ".join(said(lang, 5, 3000) for lang in SYLLABLES)
-    docs = [(1, said("aa", -1)), (1, said("aa", -1)), (2, said("cc", -2)), (3, "404"), (4, None), (5, babel)]
+    docs = [
+        (1, said("aa", -1)),
+        (1, said("aa", -1)),
+        (2, said("cc", -2)),
+        (3, "404"),
+        (4, None),
+        (5, babel),
+    ]
     kept = language.keep_identified(texts_frame(spark, docs, ["lang", "row", "score"]), model, 0.5)
     assert kept.columns == ["doc_id", "text", "lang", "row", "score"]
     assert rows(kept, "doc_id", "lang") == [(1, "aa"), (1, "aa"), (2, "cc")]
@@ -80,5 +99,6 @@ def test_only_rows_of_a_clear_language_are_kept(spark, model):
 def test_without_examples_every_text_is_undetermined(spark, model):
     empty = spark.createDataFrame([], DOCUMENTS)
     blank = language.train_language_model(empty)
-    assert rows(language.predict_languages(texts_frame(spark, [(1, "text")]), blank)) == [(1, "und", 0)]
+    found = language.predict_languages(texts_frame(spark, [(1, "text")]), blank)
+    assert rows(found) == [(1, "und", 0)]
     assert rows(language.keep_identified(empty, model)) == []

@@ -34,9 +34,13 @@ def assert_meets_targets(usage, docs):
     for _, source, text in docs:
         sizes[source] += len(split_words(text))
     targets, found = plain_targets(sizes), usage.collect()
-    assert Counter((r.doc_id, r.size) for r in found) == Counter((n, len(split_words(t))) for n, _, t in docs)
+    assert Counter((r.doc_id, r.size) for r in found) == Counter(
+        (n, len(split_words(t))) for n, _, t in docs
+    )
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         passes = round(row.target) / max(row.source_size, 1)
         assert np.floor(passes) * row.size <= row.taken <= min(np.ceil(passes), 3) * row.size
         taken[row.source] += row.taken
@@ -65,7 +69,9 @@ def mixture(frame):
 
 
 def test_permutations_of_any_size(spark):
-    cases = spark.range(1, 60).select(F.col("id").alias("size"), F.explode(F.lit([0, 1])).alias("key"))
+    cases = spark.range(1, 60).select(
+        F.col("id").alias("size"), F.explode(F.lit([0, 1])).alias("key")
+    )
     spread = cases.withColumn("index", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
     found = rows(spread.select("*", permuted(F.col("index"), F.col("size"), F.col("key"))))
     assert sorted((s, k, place) for s, k, _, place in found) == [row[:3] for row in found]

@@ -18,9 +18,13 @@ def test_every_stage_takes_effect_on_odd_documents(spark, tmp_path):
     texts |= {40: f"{prose(40, 50)}\n{passage}", 41: f"{passage}\n{prose(41, 50)}"}
     texts |= {42: texts[0].upper(), 43: "1234 5678", 44: prose(44, 30_000), None: prose(45, 50)}
     texts |= dict(enumerate(ODD_TEXTS, 50))
-    made = [(n, text, "aa" if n else None, None if n == 1 else "web", None) for n, text in texts.items()]
+    made = [
+        (n, text, "aa" if n else None, None if n == 1 else "web", None) for n, text in texts.items()
+    ]
     frame = spark.createDataFrame([*made, made[2]], DOCUMENTS)
-    clashing = (f"'unrelated' AS {name}" for name in ("row", "key", "score", "removed_lines", "ids"))
+    clashing = (
+        f"'unrelated' AS {name}" for name in ("row", "key", "score", "removed_lines", "ids")
+    )
     frame.selectExpr("*", *clashing).write.parquet(f"{tmp_path}/documents.parquet")
 
     results = [read_documents(spark, str(tmp_path))]
@@ -33,7 +37,9 @@ def test_every_stage_takes_effect_on_odd_documents(spark, tmp_path):
     assert dict(trimmed) == dict(identified) | {41: prose(41, 50)}
     assert Counter(trimmed) - Counter(distinct) == {(2, texts[2]): 1, (42, texts[42]): 1}
     assert Counter(mixed)[1, texts[1]] == 3
-    assert sum(len(split_words(t)) for _, t in mixed) == sum(len(split_words(t)) for _, t in distinct)
+    assert sum(len(split_words(t)) for _, t in mixed) == sum(
+        len(split_words(t)) for _, t in distinct
+    )
     assert all(size == len(text) for size, text in rows(results[-2], "n_chars", "text"))
     doc_ids, ids = zip(*rows(results[-1], "doc_id", "ids"))
     assert Counter(zip(doc_ids, load_model().decode(pa.array(ids)).to_pylist())) == Counter(mixed)

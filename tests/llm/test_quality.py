@@ -19,7 +19,9 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = [tuple(words[n : n + 8]) for n in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
+    repeated = len(
+        {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -30,7 +32,9 @@ def test_counts_of_odd_texts_and_at_the_base_limits(spark):
         return " ".join(map(str, range(start, stop)))
 
     twice = f"{counting(0, 9)} x {counting(0, 9)}"
-    texts = [counting(0, 19), counting(0, 20), f"{twice} {counting(9, 49)}", f"{twice} {counting(9, 50)}"]
+    texts = [
+        counting(0, 19), counting(0, 20), f"{twice} {counting(9, 49)}", f"{twice} {counting(9, 50)}"
+    ]
     texts += [*ODD_TEXTS, "#a* $%\n&|<>\n \n \n#a* $%", f"{prose(1, 100_000)} {prose(1, 50)}"]
     docs = [*enumerate(texts), (0, texts[0]), (None, "no id")]
     statistics = quality.text_statistics(texts_frame(spark, docs, ["n_words", "kept"]))
@@ -40,7 +44,9 @@ def test_counts_of_odd_texts_and_at_the_base_limits(spark):
 
 
 def test_counts_of_the_sample_need_no_python(spark, sample):
-    expected = [(n, *plain_counts(text)) for n, text in stored(sample, "documents", "doc_id", "text")]
+    expected = [
+        (n, *plain_counts(text)) for n, text in stored(sample, "documents", "doc_id", "text")
+    ]
     assert rows(quality.quality_verdicts(spark, sample), "doc_id", *BASE) == ordered(expected)
     assert not runs_python(quality.text_statistics(read_documents(spark, sample)))
 
@@ -75,7 +81,8 @@ def test_the_first_rule_that_holds_is_named(spark):
     rules = [shouting, Rule((Condition("capital_share", True, 0.1),))]
     docs = [(1, prose(1, 30)), (2, prose(2, 30).upper()), (3, prose(3, 40).upper()), (4, "SHORT")]
     frame = texts_frame(spark, docs, ["row", "kept", "n_words"])
-    assert by_key(quality.judge(quality.text_statistics(frame), rules), "doc_id", "rejected_by") == {
+    judged = quality.judge(quality.text_statistics(frame), rules)
+    assert by_key(judged, "doc_id", "rejected_by") == {
         1: None,
         2: "capital_share > 0.5 AND n_words <= 35.0",
         3: "capital_share > 0.1",

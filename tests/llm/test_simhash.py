@@ -81,7 +81,9 @@ def test_odd_rows_and_a_crowd_of_near_copies(spread_spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 80) for seed in range(3))
-    docs = [(5, first), (2, first.upper()), (2, first.upper()), (2, second), (None, third), (9, None)]
+    docs = [
+        (5, first), (2, first.upper()), (2, first.upper()), (2, second), (None, third), (9, None)
+    ]
     kept = simhash.drop_near_duplicates(texts_frame(spark, docs, ["key", "row"]))
     assert kept.columns == ["doc_id", "text", "key", "row"]
     assert rows(kept, "doc_id", "text") == ordered(docs[2:])

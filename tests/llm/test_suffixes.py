@@ -91,9 +91,13 @@ def test_a_hot_anchor_is_spread_over_buckets():
 def test_planted_passages_among_odd_rows(spread_spark, size, layout):
     draw = random.Random(size)
     passage = prose("shared", 150) + " ünïcödé"
-    borrowed = [passage[draw.randrange(200) :][: draw.choice([49, 50, 51, 400, 900])] for _ in range(90)]
+    borrowed = [
+        passage[draw.randrange(200) :][: draw.choice([49, 50, 51, 400, 900])] for _ in range(90)
+    ]
     texts = [f"{prose(n, 9)}#{part}#{prose(-n, 9)}" for n, part in enumerate(borrowed)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, prose(7, 25_000), prose(7, 13_000), passage[:30], passage[30:60]]
+    texts += [
+        *ODD_TEXTS, *ODD_TEXTS, prose(7, 25_000), prose(7, 13_000), passage[:30], passage[30:60]
+    ]
     docs = list(zip(draw.sample(range(-500, 500), len(texts)), texts, strict=True))
     docs += [docs[0], (docs[0][0], passage), (None, passage), (None, prose("alone", 90))]
     frame = texts_frame(spread_spark, docs, ["doc", "origin", "spans", "kept"])

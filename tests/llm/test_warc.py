@@ -86,18 +86,24 @@ def test_the_files_are_valid_without_the_index(archive, folder):
     files = [each for each in records if each["WARC-Type"] == "warcinfo"]
     assert len(files) == len(list(folder.glob("warc/*"))) > 3
     assert len(records) - len(files) == len(PAGES)
-    responses = {each["WARC-Record-ID"]: each for each in records if each["WARC-Type"] == "response"}
+    responses = {
+        each["WARC-Record-ID"]: each for each in records if each["WARC-Type"] == "response"
+    }
     for revisit in (each for each in records if each["WARC-Type"] == "revisit"):
         original = responses[revisit["WARC-Refers-To"]]
         assert original["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"]
 
 
 def test_lookups_by_url_and_by_domain(spark, archive):
-    urls = ["https://www.H3.example.com/10#x", "h3.example.com/10", "busy.example.org", "a.a", "z.z"]
+    urls = [
+        "https://www.H3.example.com/10#x", "h3.example.com/10", "busy.example.org", "a.a", "z.z"
+    ]
     found = archive.fetch(spark.createDataFrame([(url,) for url in urls], "url string"))
     assert rows(found, "page_id") == [(n,) for n in (10, *range(200, 260))]
     domains = spark.createDataFrame([("example.com",), ("h1.example.com",)], "domain string")
-    assert rows(archive.fetch_domains(domains), "page_id") == [(n,) for n in (*range(120), 401, 401)]
+    assert rows(archive.fetch_domains(domains), "page_id") == [
+        (n,) for n in (*range(120), 401, 401)
+    ]
 
 
 def test_an_archive_is_never_written_over(archive, pages, folder):
@@ -108,7 +114,9 @@ def test_an_archive_is_never_written_over(archive, pages, folder):
 def test_small_payloads_are_stored_again_and_damage_is_noticed(spark, tmp_path):
     pages = spark.createDataFrame([(n, "u", "abcd"[: 3 + n // 2]) for n in range(4)], FIELDS)
     archive = write_archive(pages, str(tmp_path), min_revisit_bytes=4)
-    assert rows(archive.fetch(pages), "page_id", "refers_to") == [(0, None), (1, None), (2, 3), (3, None)]
+    assert rows(archive.fetch(pages), "page_id", "refers_to") == [
+        (0, None), (1, None), (2, 3), (3, None)
+    ]
     # Deliberately spoils the checksum of each file's last record.
     for path in tmp_path.glob("warc/*"):
         path.write_bytes(path.read_bytes()[:-8] + bytes(8))
