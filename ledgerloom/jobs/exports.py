@@ -99,7 +99,8 @@ def export_both(
         try:
             rows = _LISTINGS[dataset](ledger.spark, ledger, users)
             refused = extend_snapshot(rows, owners.where(has_rows), ledger.output_dir, key)
-            outcomes = owners.join(refused.withColumn("error", F.lit(OTHER_ROWS)), "user_id", "left")
+            errors = refused.withColumn("error", F.lit(OTHER_ROWS))
+            outcomes = owners.join(errors, "user_id", "left")
         except (Py4JError, PySparkException) as failure:
             log.exception("could not export %s", key)
             cause = str(getattr(failure, "java_exception", failure)).partition("\n")[0]

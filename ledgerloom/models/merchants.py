@@ -51,7 +51,8 @@ def infer_merchant_names(
         )
     )
     new_texts = texts.select("words").dropna().distinct()
-    votes = lookup(_with_clues(new_texts, "words"), _reliable_clues(seen, min_reliability), ["clue"])
+    reliable = _reliable_clues(seen, min_reliability)
+    votes = lookup(_with_clues(new_texts, "words"), reliable, ["clue"])
     deduced = commonest(votes, ["words"], "merchant_name", F.col("weight"))
     guesses = salted_lookup(texts, deduced, ["words"], "left").select(
         "name", F.coalesce("remembered", "merchant_name").alias("guess")

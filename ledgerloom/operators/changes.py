@@ -31,7 +31,7 @@ def final_changes(entries: DataFrame) -> DataFrame:
 
 
 def merge_transactions(ledger: Ledger, entries: DataFrame, across_links: bool = False) -> Tables:
-    """What to publish after the feed entries. New rows are numbered in order of first appearance."""
+    """What to publish after the feed entries. New rows are numbered as they first appear."""
     first_upsert = F.min(F.when(~is_removal(), F.struct(*FEED_ORDER))).alias("first_upsert")
     last = last_per_key(valid(entries), ["transaction_id"], FEED_ORDER, first_upsert)
     place = ["transaction_id", *FEED_ORDER]

@@ -48,7 +48,7 @@ def budget_progress(
 ) -> DataFrame:
     """Each budget with its spend in a period, what remains, and the share of its target used.
 
-    The period is the calendar month that holds the day ``month``, unless the scope bounds the dates.
+    The period is the calendar month of the day ``month``, unless the scope bounds the dates.
     """
     if not (scope.start_date or scope.end_date):
         day = as_date(month)

@@ -151,8 +151,8 @@ def recent_transactions(
     limit = positive_or_default(limit, RECENT_TRANSACTIONS)
     newest_first = [F.desc("date"), F.desc("id"), F.asc("transaction_id")]
     per_account = ranked(transactions_for(ledger, users), ["account_id"], newest_first, limit)
-    owned = sized_lookup(per_account.drop("position"), account_owners(ledger, users), ["account_id"])
-    latest = ranked(owned, ["user_id"], newest_first, limit)
+    owned = sized_lookup(per_account, account_owners(ledger, users), ["account_id"])
+    latest = ranked(owned.drop("position"), ["user_id"], newest_first, limit)
     return latest.select("user_id", "position", "transaction_id", *TRANSACTION_FIELDS)
 
 

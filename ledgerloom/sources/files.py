@@ -37,7 +37,8 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths below this folder that match the pattern."""
-        found = self._fs.globStatus(Location(self._spark, f"{literally(str(self))}/{pattern}")._path)
+        below = Location(self._spark, f"{literally(str(self))}/{pattern}")
+        found = self._fs.globStatus(below._path)
         return sorted(status.getPath().toString() for status in found or ())
 
     def create(self, text: str = "") -> None:

@@ -172,7 +172,8 @@ class Ledger:
         if relaid or partitioned or name in self.supplied:
             rows = change.applied_to(stored)
             return _Version(by_bucket(rows) if relaid else rows, [])
-        kept = [unquote(file).replace(":///", ":/") for file in files if basename(file) not in touched]
+        untouched = (file for file in files if basename(file) not in touched)
+        kept = [unquote(file).replace(":///", ":/") for file in untouched]
         return _Version(change.applied_to(stored.where(F.col(FILE).isin(touched))), kept)
 
     def _buckets(self) -> int:

@@ -84,7 +84,8 @@ def stream_refresh_accounts(
         due, waiting = _split_queue(stream, current)
         if due.isEmpty():
             return None
-        current.publish("stream", **merge_accounts(current, account_entries(due), across_links=True))
+        tables = merge_accounts(current, account_entries(due), across_links=True)
+        current.publish("stream", **tables)
         return {"queue": waiting}
 
     stream.drain(merge)

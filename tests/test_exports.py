@@ -59,7 +59,9 @@ def test_the_manifest_points_at_each_users_own_folder(spark, tables, out):
 
 def test_a_stopped_export_is_completed_but_a_complete_folder_never_grows(spark, tables, out):
     def export(*stored):
-        manifest = exports.export_manifest(spark, tables(**households(), bank_transactions=stored), out)
+        manifest = exports.export_manifest(
+            spark, tables(**households(), bank_transactions=stored), out
+        )
         return by_key(manifest.where("dataset = 'transactions'"), "user_id", "status")
 
     stored = [txn("t1", merchant_name=""), txn("t2"), txn("t3"), txn("t4", account_id="a3")]
@@ -69,7 +71,8 @@ def test_a_stopped_export_is_completed_but_a_complete_folder_never_grows(spark,
         marker.unlink()
     assert export(*stored[:2]) == {"1": "ok", "2": "no_data", "3": "no_data"}
     assert export(*stored) == {"1": "failed", "2": "ok", "3": "no_data"}
-    assert sorted(row["transaction_id"] for row in records(Path(out, KEY, "user=1"))) == ["t1", "t2"]
+    in_files = records(Path(out, KEY, "user=1"))
+    assert sorted(row["transaction_id"] for row in in_files) == ["t1", "t2"]
 
 
 def test_earlier_snapshots_are_never_touched(spark, tables, out):

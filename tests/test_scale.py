@@ -112,7 +112,9 @@ def test_a_bloom_filter_keeps_every_wanted_row_and_hardly_any_other(spark):
 def test_how_often_a_large_ledger_is_scanned(spread_spark, tables, report, most):
     scans = spread_spark.sparkContext.accumulator(0)
     note_scan = F.udf(lambda: scans.add(1) is None, "boolean").asNondeterministic()
-    ledger = open_ledger(spread_spark, tables(**households(), bank_transactions=[txn("a"), txn("b")]))
+    ledger = open_ledger(
+        spread_spark, tables(**households(), bank_transactions=[txn("a"), txn("b")])
+    )
     watched = ledger["bank_transactions"].where(note_scan())
     report(spread_spark, ledger.using(bank_transactions=watched)).collect()
     assert scans.value == 2 * most

@@ -131,7 +131,8 @@ def test_different_users_can_be_refreshed_under_one_run_time(spark, behind, out)
 def test_a_failed_export_is_recorded_and_the_job_still_reports(spark, behind, out):
     Path(out).mkdir()
     Path(out, "transactions").write_text("a file where the export needs a folder")
-    assert rows(daily.refresh_on_demand(spark, behind, out, users=[2]), "total_posted_spend") == [(6,)]
+    found = daily.refresh_on_demand(spark, behind, out, users=[2])
+    assert rows(found, "total_posted_spend") == [(6,)]
     manifest = open_ledger(spark, out)["export_manifest"]
     assert rows(manifest, "dataset", "status", "rows_uploaded", manifest["error"].isNull()) == [
         ("accounts", "ok", 1, True),
@@ -140,9 +141,12 @@ def test_a_failed_export_is_recorded_and_the_job_still_reports(spark, behind, ou
 
 
 def test_rejected_entries_outlast_later_syncs_once_each(spark, behind, out):
-    for job in (sync.sync_transactions, sync.sync_transactions, sync.reset_cursors, sync.sync_transactions):
+    for job in (
+        sync.sync_transactions, sync.sync_transactions, sync.reset_cursors, sync.sync_transactions
+    ):
         job(spark, behind, out)
-        assert rows(open_ledger(spark, out)["rejected_feed_entries"], "transaction_id") == [("broken",)]
+        found = open_ledger(spark, out)["rejected_feed_entries"]
+        assert rows(found, "transaction_id") == [("broken",)]
 
 
 def test_a_backfill_without_reset_takes_only_unread_pages(spark, behind, out):

@@ -81,7 +81,9 @@ def test_cash_flow_rounds_each_side_and_needs_a_positive_income(spark, tables):
     paid = payments(("50.004", -1), ("-20.005", -1), (0, 0), (5, 0, "a3"))
     folder = tables(
         **households(),
-        user_profiles=[profile("1", monthly_income=money(200)), profile("2", monthly_income=money(0))],
+        user_profiles=[
+            profile("1", monthly_income=money(200)), profile("2", monthly_income=money(0))
+        ],
         bank_transactions=[*paid, txn("held", 99, 40, pending=True)],
     )
     assert rows(wealth.monthly_cash_flow(spark, folder)) == [
@@ -159,7 +161,8 @@ def test_a_bill_needs_three_quarters_of_its_amounts_and_gaps_to_fit(spark, table
     paid += payments(*((9, on) for on in (0, 27, 60, 90, 91)), name="Gaps just fit")
     paid += payments(*((9, on) for on in (0, 26, 60, 90, 120)), name="Gaps just miss")
     paid += payments((9, 0), (9, 7), (9, 14), name="Too few")
-    assert rows(trends.recurring_payments(spark, tables(**households(), bank_transactions=paid))) == [
+    found = trends.recurring_payments(spark, tables(**households(), bank_transactions=paid))
+    assert rows(found) == [
         ("1", "Amounts just fit", "weekly", 4, 10, day(0), day(21), day(28)),
         ("1", "Gaps just fit", "monthly", 5, 9, day(0), day(91), day(121)),
     ]
@@ -200,7 +203,9 @@ def test_the_operators_checks_include_both_ends_of_the_week(spark, tables):
 
 
 def test_read_pages_are_reconciled_and_unread_ones_restate_spend(spark, tables):
-    read = page(1, added=[txn("same"), txn("lost", 2), txn("off", 3), txn("moved", 9)], removed=["stale"])
+    read = page(
+        1, added=[txn("same"), txn("lost", 2), txn("off", 3), txn("moved", 9)], removed=["stale"]
+    )
     unread = page(2, modified=[txn("moved", 5, -1), txn(None)])
     folder = tables(
         **households(),
@@ -228,7 +233,9 @@ def test_a_conflict_is_an_exact_difference_in_the_first_dumped_line(spark, table
     line = {"transaction_id": "t1", "account_id": "a1", "name": "Shop", "date": "2026-05-01"}
     first = {**line, "amount": "1.00004", "pending": 1, "merchant_name": ""}
     lines = dump(*(("bank_transactions", r) for r in (first, {**line, "amount": 9, "pending": 0})))
-    found = migration.migration_conflicts(spark, tables(bank_transactions=[txn("t1")], legacy_rows=lines))
+    found = migration.migration_conflicts(
+        spark, tables(bank_transactions=[txn("t1")], legacy_rows=lines)
+    )
     assert rows(found) == [("t1", "merchant_name", 1, 1, 1), ("t1", "pending", 1, 1, 1)]
 
 
@@ -247,9 +254,13 @@ def test_each_dumped_user_gets_the_first_outcome_that_fits(spark, tables):
 
 
 def test_a_double_charge_matches_in_account_day_merchant_and_amount(spark, tables):
-    twins = [txn("late", 5, id=90), txn("first", 5), txn("named", 5, name="x", merchant_name="Shop")]
+    twins = [
+        txn("late", 5, id=90), txn("first", 5), txn("named", 5, name="x", merchant_name="Shop")
+    ]
     others = [*payments(("5.0001", 0), (5, 1), (5, 0, "a2")), txn("held", 5, pending=True)]
-    found = matching.duplicate_charges(spark, tables(**households(), bank_transactions=twins + others))
+    found = matching.duplicate_charges(
+        spark, tables(**households(), bank_transactions=twins + others)
+    )
     assert rows(found, "transaction_id", "original_transaction_id", "group_size") == [
         ("late", "first", 3),
         ("named", "first", 3),
@@ -260,7 +271,9 @@ def test_aliases_chain_through_texts_with_at_most_five_names(spark, tables):
     texts = {"five": "ABCDE", "bridge": "EF ", "six": "FGHIJK"}
     paid = [txn(f"{t}{m}", name=t, merchant_name=m) for t, names in texts.items() for m in names]
     groups = identity.merchant_alias_groups(spark, tables(bank_transactions=paid))
-    assert by_key(groups, "merchant_name", "canonical_name") == dict(zip("ABCDEFGHIJK", "EEEEEEGHIJK"))
+    assert by_key(groups, "merchant_name", "canonical_name") == dict(
+        zip("ABCDEFGHIJK", "EEEEEEGHIJK")
+    )
 
 
 def test_a_users_health_goes_by_each_links_newest_response(spark, tables):
@@ -276,7 +289,9 @@ def test_a_users_health_goes_by_each_links_newest_response(spark, tables):
 
 
 def test_arrival_delays_count_a_copied_page_once(spark, tables):
-    landed = page(1, added=[txn(None, on=-delay) for delay in range(1, 101)], modified=[txn("t", on=2)])
+    landed = page(
+        1, added=[txn(None, on=-delay) for delay in range(1, 101)], modified=[txn("t", on=2)]
+    )
     assert rows(estimates.approx_arrival_delay(spark, tables(feed_pages=[landed, landed]))) == [
         ("2026-05", "added", 100, 50, 95, 99, 100),
         ("2026-05", "modified", 1, -2, -2, -2, -2),
@@ -284,16 +299,23 @@ def test_arrival_delays_count_a_copied_page_once(spark, tables):
 
 
 def test_the_drill_rereads_one_page_and_misses_one_that_landed_late(spark, tables):
-    landings = {1: datetime(2026, 5, 22), 2: NOON, 3: datetime(2026, 5, 26), 4: datetime(2026, 5, 27)}
+    landings = {
+        1: datetime(2026, 5, 22), 2: NOON, 3: datetime(2026, 5, 26), 4: datetime(2026, 5, 27)
+    }
     pages = [page(n, added=[txn(f"t{n}", n)], landed_at=at) for n, at in landings.items()]
-    assert rows(recovery.resume_interrupted_sync(spark, tables(**households(), feed_pages=pages))) == [
+    found = recovery.resume_interrupted_sync(spark, tables(**households(), feed_pages=pages))
+    assert rows(found) == [
         ("i1", "c4", 4, 1, 1, 3, 9),
         ("i2", None, None, 0, 0, 0, 0),
     ]
 
 
 def test_each_view_applies_its_own_filters_and_limit(spread_spark, tables):
-    paid = [txn("t1", 1, 0, name="A"), txn("t2", 2, 1, name="B"), txn("t3", 4, 2, name="C", pending=True)]
+    paid = [
+        txn("t1", 1, 0, name="A"),
+        txn("t2", 2, 1, name="B"),
+        txn("t3", 4, 2, name="C", pending=True),
+    ]
     cases = [
         (None, "BA"),
         ({"include_pending": "TRUE", "max_rows": 2}, "CB"),
@@ -305,7 +327,9 @@ def test_each_view_applies_its_own_filters_and_limit(spread_spark, tables):
     ]
     asked = [request(n, "report", "1", view_args=args) for n, (args, _) in enumerate(cases)]
     folder = tables(**households(), bank_transactions=paid, user_requests=asked)
-    found = rows(views.custom_view_reports(spread_spark, folder), "request_id", "position", "merchant")
+    found = rows(
+        views.custom_view_reports(spread_spark, folder), "request_id", "position", "merchant"
+    )
     assert found == [(n, *row) for n, (_, names) in enumerate(cases) for row in enumerate(names, 1)]
 
 

@@ -16,7 +16,9 @@ from tests.support.rows import cursor, dump, households, page, txn, write_table,
 
 def written_ids(out):
     files = Path(out).glob("releases/*/bank_transactions/*.parquet")
-    return sorted(name for file in files for name in pq.read_table(file)["transaction_id"].to_pylist())
+    return sorted(
+        name for file in files for name in pq.read_table(file)["transaction_id"].to_pylist()
+    )
 
 
 @pytest.fixture
@@ -28,7 +30,9 @@ def folder(tmp_path):
         tmp_path / "the 100% ledger",
         **households(),
         feed_pages=[page(1, modified=[txn("mine")]), page(1, "i2", **changes)],
-        legacy_rows=dump(*(("bank_transactions", {**dumped, "transaction_id": n}) for n in ("mine", "old"))),
+        legacy_rows=dump(
+            *(("bank_transactions", {**dumped, "transaction_id": n}) for n in ("mine", "old"))
+        ),
     )
     table = Path(root, "bank_transactions.parquet")
     table.unlink()
@@ -80,8 +84,12 @@ def test_entries_of_read_pages_never_reach_the_join(spread_spark, tables, monkey
         spread_spark, tables(**households(), sync_state=[cursor("i1", "c", 190)], feed_pages=pages)
     )
     joined, join = [], cursors.unread_pages
-    monkeypatch.setattr(cursors, "unread_pages", lambda *args: joined.append(args[0]) or join(*args))
+    monkeypatch.setattr(
+        cursors, "unread_pages", lambda *args: joined.append(args[0]) or join(*args)
+    )
     taken = sync.take_unread(ledger, link_owners(ledger))
 
     (with_entries,) = (side for side in joined if "added" in side.columns)
-    assert rows(taken, "page_seq") == rows(with_entries, "page_seq") == [(n,) for n in range(191, 201)]
+    assert rows(taken, "page_seq") == rows(with_entries, "page_seq") == [
+        (n,) for n in range(191, 201)
+    ]
