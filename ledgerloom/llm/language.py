@@ -24,7 +24,8 @@ from ledgerloom.operators.sequence import ranked
 from ledgerloom.sources.scratch import stage
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.4
+# From this score on, the best language outweighs all the others together.
+MIN_SCORE = 0.5
 
 _LETTER = r"\p{L}"
 _MULTIPLIER = 0x9E3779B1
