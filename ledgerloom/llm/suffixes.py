@@ -24,6 +24,7 @@ from ledgerloom.llm.batches import chunks, flat_bytes, from_flat_bytes, offsets_
 from ledgerloom.llm.columns import id_or_last
 from ledgerloom.llm.suffix_runs import HEAD, Runs, Windows
 from ledgerloom.llm.tables import read_documents, stage_and_free
+from ledgerloom.operators.keyed import union_all
 
 MIN_BYTES = 50
 
@@ -73,11 +74,11 @@ def remove_repeats(
         F.shiftleft(variant.cast("long"), _HALF).alias("origin"),
         "text",
     )
-    found = stage_and_free(_repeated_spans(texts.drop("doc_id"), min_bytes, layout))
+    found = _repeated_spans(texts.drop("doc_id"), min_bytes, layout)
     per_text = found.repartition("doc", "origin").groupBy("doc", "origin")
     spans = per_text.agg(F.collect_set("span").alias("spans"))
-    marked = texts.join(spans, ["doc", "origin"], "left").select("doc_id", "text", "spans")
-    return marked.mapInArrow(_cut_spans, _RESULT_FIELDS)
+    marked = texts.join(spans.hint("shuffle_hash"), ["doc", "origin"], "left")
+    return marked.select("doc_id", "text", "spans").mapInArrow(_cut_spans, _RESULT_FIELDS)
 
 
 def dedup_substrings(spark: SparkSession, source: str) -> DataFrame:
@@ -93,25 +94,34 @@ def dedup_substrings(spark: SparkSession, source: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Dealer:
-    """Deals runs out to ``buckets``. A pass with a ``stride`` above 1 only gets each run into the
-    right range of that many buckets, and leaves the lower digits of the number to later passes.
+    """Deals the runs of one ``wave`` of anchors out to ``buckets``.
+
+    A pass with a ``stride`` above 1 only gets each run into the right range of that many buckets,
+    and leaves the lower digits of the bucket's number to later passes.
     """
 
     windows: Windows
     buckets: int
     batch_runs: int
     hot: np.ndarray
+    wave: int
+    waves: int
 
     def from_texts(
         self, batches: Iterator[pa.RecordBatch], stride: int
     ) -> Iterator[pa.RecordBatch]:
-        return self._deal(_runs_of_texts(batches, self.windows), stride)
+        parts = _runs_of_texts(batches, self.windows)
+        return self._deal(map(self._of_wave, parts) if self.waves > 1 else parts, stride)
 
     def onward(self, batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch["bodies"].is_null())
             yield from self._deal(_runs_of_blocks(batch, self.windows), stride)
 
+    def _of_wave(self, runs: Runs) -> Runs:
+        wave = (self.windows.anchor_hashes(runs) >> 48) % self.waves
+        return runs.take(np.flatnonzero(wave == self.wave))
+
     def _deal(self, parts: Iterable[Runs], stride: int) -> Iterator[pa.RecordBatch]:
         for batch in _batched(parts, self.batch_runs):
             lane = hash(batch.heads[0].item())
@@ -137,15 +147,28 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, layout: SortLayout) -> Dat
     bucket_runs = max(layout.bucket_bytes // (windows.body_size + HEAD.itemsize), 1)
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = math.ceil(2 * corpus_bytes / (windows.longest_run + 1) / bucket_runs)
-    dealer = _Dealer(windows, buckets, bucket_runs, _hot_anchors(texts, windows, bucket_runs))
+    hot = _hot_anchors(texts, windows, bucket_runs)
+
+    # Each pass shuffles all runs once more. Taking the anchors in as many waves, one after another,
+    # keeps the disk that is needed per byte of text the same for a corpus of any size.
+    waves = passes = max(math.ceil(math.log(buckets, layout.fan_out)), 1)
+    dealers = (
+        _Dealer(windows, math.ceil(buckets / waves), bucket_runs, hot, wave, waves)
+        for wave in range(waves)
+    )
+    return union_all(stage_and_free(_sort_wave(texts, dealer, passes)) for dealer in dealers)
+
 
-    passes = max(math.ceil(math.log(buckets, layout.fan_out)), 1)
-    radix = math.ceil(buckets ** (1 / passes))
+def _sort_wave(texts: DataFrame, dealer: _Dealer, passes: int) -> DataFrame:
+    """Dealing depends on the order of its input, which is fixed so that a retry deals alike."""
+    radix = math.ceil(dealer.buckets ** (1 / passes))
     first, *later = (radix**digit for digit in reversed(range(passes)))
-    blocks = texts.mapInArrow(partial(dealer.from_texts, stride=first), _BLOCK_FIELDS)
+    in_order = texts.sortWithinPartitions("doc", "origin")
+    blocks = in_order.mapInArrow(partial(dealer.from_texts, stride=first), _BLOCK_FIELDS)
     for stride in later:
-        gathered = blocks.repartition("bucket").sortWithinPartitions("bucket")
+        gathered = blocks.repartition("bucket").sortWithinPartitions(*_BLOCK.names)
         blocks = gathered.mapInArrow(partial(dealer.onward, stride=stride), _BLOCK_FIELDS)
+    windows = dealer.windows
     return blocks.groupBy("bucket").applyInArrow(
         lambda bucket: _sort_bucket(bucket, windows), "doc long, origin long, span long"
     )
