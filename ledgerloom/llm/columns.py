@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words are separated by ASCII white space only.
@@ -19,6 +19,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def with_valid_text(docs: DataFrame) -> DataFrame:
+    """The rows with a replacement character wherever their ``text`` is not valid UTF-8."""
+    return docs.withColumn("text", F.make_valid_utf8("text"))
+
+
 def id_or_last(doc_id: str = "doc_id") -> Column:
     """The id as a long by which documents take precedence; null comes after every other."""
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(_LARGEST_ID))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import chunks, flat_bytes, map_column, offsets_of, unroll
+from ledgerloom.llm.columns import with_valid_text
 from ledgerloom.llm.tables import over_all_cores, read_documents
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.sequence import ranked
@@ -115,7 +116,7 @@ def train_language_model(
     their id. Rows without a language or a letter teach nothing; without any other the model knows
     no language. The landmarks are shared evenly among the languages, which may not outnumber them.
     """
-    examples = stage(_examples(labelled, examples_per_language))
+    examples = stage(with_valid_text(_examples(labelled, examples_per_language)))
     languages = sorted(row.lang for row in examples.select("lang").distinct().take(landmarks + 1))
     if len(languages) > landmarks:
         raise ValueError(f"there are more languages than the {landmarks} landmarks")
@@ -147,7 +148,8 @@ def predict_languages(
     with score 0, as is every text if the model knows no language. A tie goes to the first language
     by code point. The two results replace kept columns of their names, and nothing is shuffled.
     """
-    return map_column(docs, "text", model.predict, "lang_pred string, score double", keep)
+    fields = "lang_pred string, score double"
+    return map_column(with_valid_text(docs), "text", model.predict, fields, keep)
 
 
 def keep_identified(

@@ -3,13 +3,13 @@
 Results equal those of the sentencepiece library, without begin or end ids and without sampling.
 Rows are handled one by one and never shuffled, so repeated rows give repeated results, null ids
 are carried along, and an empty table gives an empty one. ``keep`` names the columns to carry; a
-result column replaces a kept one of its name.
+result column replaces a kept one of its name. Invalid UTF-8 becomes replacement characters.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import map_column
+from ledgerloom.llm.columns import with_valid_text
 from ledgerloom.llm.piece_model import PieceModel
 from ledgerloom.llm.tables import read_documents
 
@@ -33,9 +34,7 @@ def load_model(path: str | None = None) -> PieceModel:
 
 def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``ids`` of each whole ``text``, however long. Null and empty texts have none."""
-    return map_column(
-        docs, "text", lambda texts: [model.encode(texts)], "ids array<int>", keep, _CHUNK_BYTES
-    )
+    return _map_texts(docs, lambda texts: [model.encode(texts)], "ids array<int>", keep)
 
 
 def decode(rows: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -54,7 +53,7 @@ def round_trip(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_i
         ids = model.encode(texts)
         return [ids, model.decode(ids)]
 
-    return map_column(docs, "text", both, "ids array<int>, decoded string", keep, _CHUNK_BYTES)
+    return _map_texts(docs, both, "ids array<int>, decoded string", keep)
 
 
 def round_trip_digests() -> list[Column]:
@@ -72,3 +71,7 @@ def tokenize_documents(
     """Encode and decode every document, and report digests by which two runs can be compared."""
     coded = round_trip(read_documents(spark, source), load_model(model_path))
     return coded.select("doc_id", *round_trip_digests())
+
+
+def _map_texts(docs: DataFrame, compute: Callable, fields: str, keep: Sequence[str]) -> DataFrame:
+    return map_column(with_valid_text(docs), "text", compute, fields, keep, _CHUNK_BYTES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -39,7 +40,7 @@ def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], fields: str) -> Data
         held, size = [], 0
         for result in work(row for part in parts for row in part.to_pylist()):
             held.append(result)
-            size += sum(value.__sizeof__() for value in result.values())
+            size += sum(map(getsizeof, result.values()))
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held, schema)
                 held, size = [], 0

@@ -61,6 +61,12 @@ def test_odd_rows_encode_and_decode(spark, library, model):
     assert rows(decoded) == ordered((n, library.encode(t or ""), t or "") for n, t in docs)
 
 
+def test_invalid_bytes_become_replacement_characters(spark, model):
+    # Corrupted on purpose: 0xFF is no UTF-8.
+    broken = spark.range(1).selectExpr("id AS doc_id", "string(unhex('61FF62')) AS text")
+    assert rows(pieces.round_trip(broken, model), "decoded") == [("a\ufffdb",)]
+
+
 def test_null_lists_and_null_ids_decode_as_nothing(spark, model):
     ids = spark.createDataFrame([(1, None), (2, [None, 264])], "doc_id long, ids array<long>")
     assert rows(pieces.decode(ids, model)) == [(1, ""), (2, "a")]
