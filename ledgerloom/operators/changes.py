@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend
+from ledgerloom.operators.joins import probably_among
 from ledgerloom.operators.keyed import last_per_key
 from ledgerloom.operators.merge import merge_numbered
 from ledgerloom.sources.feed import FEED_ORDER, invalid, is_removal, valid
@@ -83,7 +84,7 @@ def _not_outdated(
         return changes
     key, link, *_ = place
     rivals, position = [key] if across_links else [key, link], F.struct(*place[1:])
-    applied = ledger[log].join(changes, rivals, "left_semi")
+    applied = probably_among(ledger[log], changes, rivals)
     latest = applied.groupBy(rivals).agg(F.max(position).alias("_applied"))
     current = F.col("_applied").isNull() | (position >= F.col("_applied"))
     return stage(changes.join(latest, rivals, "left").where(current).drop("_applied"))

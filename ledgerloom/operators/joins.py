@@ -77,9 +77,12 @@ def salted_lookup(
 def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key is ``wanted`` and very few others, without shuffling any of them.
 
-    The keys go into a Bloom filter of at most 16 MB. Beyond some ten million keys it lets more and
-    more other rows through, so an exact join must follow.
+    Few keys are broadcast. More go into a Bloom filter of at most 16 MB, which beyond some ten
+    million keys lets more and more other rows through. So an exact join must follow.
     """
+    if is_small(wanted):
+        hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+        return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
     size = min(2 * wanted.count() + 1, _FILTER_WORDS)
     word = F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int").alias("id")
     choice = F.xxhash64(F.xxhash64(*keys))

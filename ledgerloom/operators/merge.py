@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import probably_among
 from ledgerloom.operators.keyed import first_per_key
 from ledgerloom.operators.sequence import numbered
 from ledgerloom.sources.buckets import by_bucket
 from ledgerloom.sources.ledger import FILE, Edit
 from ledgerloom.sources.scratch import stage
-from ledgerloom.sources.sizes import is_small, measured
+from ledgerloom.sources.sizes import measured
 
 
 def remove(stored: DataFrame, doomed: DataFrame, key: str) -> DataFrame:
@@ -48,7 +49,7 @@ def merge_numbered(
     keeps its id. New keys continue after the greatest stored id, without gaps, in ``arrival``
     order. Changes that would leave their row as it is are dropped, so a replay writes nothing.
     """
-    columns = _own_columns(stored)
+    columns, changes = _own_columns(stored), measured(changes)
     if changes.isEmpty():
         return Edit(stored.select(columns).limit(0))
     # A hash skips nulls, so where they are is hashed too.
@@ -56,9 +57,8 @@ def merge_numbered(
     content = F.xxhash64(*values, *map(F.isnull, values))
     stays = F.lit(True) if deletes is None else ~deletes
     differs = F.when(stays, ~content.eqNullSafe(F.col("_content"))).otherwise(F.isnotnull("id"))
-    outlines = stored.select(key, "id", FILE, content.alias("_content"))
-    if is_small(changes):
-        outlines = outlines.join(F.broadcast(changes.select(key)), key, "left_semi")
+    named = probably_among(stored, changes, [key])
+    outlines = named.select(key, "id", FILE, content.alias("_content"))
 
     # Numbering reads its input twice, and must not repeat a join with a large stored table.
     known = stage(by_bucket(changes).join(outlines, key, "left").where(differs))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.joins import probably_among
 from ledgerloom.schemas import TABLES
 from ledgerloom.sources.buckets import (
     BUCKETED_TABLE,
@@ -26,6 +27,7 @@ from ledgerloom.sources.files import Location, OwnFolder, literally
 from ledgerloom.sources.parallel import for_each
 from ledgerloom.sources.releases import kept_files, newest_tables, publish_release
 from ledgerloom.sources.scratch import shared_folder, stage
+from ledgerloom.sources.sizes import measured
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +160,9 @@ class Ledger:
     def _next_version(self, name: str, change: DataFrame | Edit) -> _Version | None:
         """What to write for a table and which of its files to keep; none if nothing changes."""
         if isinstance(change, DataFrame) and name.startswith(LOG_PREFIXES) and name in self:
-            change = Edit(stage(change.select(self[name].columns).subtract(self[name])))
+            offered = measured(change.select(self[name].columns))
+            known = probably_among(self[name], offered, offered.columns)
+            change = Edit(stage(offered.subtract(known)))
         relaid = name == BUCKETED_TABLE and self._buckets() != wanted_buckets(self.spark)
         if isinstance(change, DataFrame):
             return _Version(by_bucket(change) if relaid else change, [])

@@ -25,9 +25,10 @@ def is_small(table: DataFrame) -> bool:
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """The table in a form whose size is known: staged, unless its sources already prove it small.
+    """The table in a form whose size is known: staged, unless it is stored or provably small.
 
     A filter or aggregate may leave little of a large source. Adaptive execution would find that out
     too, but only after it has begun to shuffle the other side of the join.
     """
-    return table if is_small(table) else stage(table)
+    is_stored = table._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    return table if is_stored or is_small(table) else stage(table)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ _LAYOUT = {
 _FOLDER_COLUMN = "user"
 _COMPLETE = "_complete"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = Lock()
 
 
 def snapshot_key(prefix: str, dataset: str, run_time: datetime) -> str:
@@ -85,7 +87,7 @@ def extend_snapshot(rows: DataFrame, users: DataFrame, folder: str, key: str) ->
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a snapshot, or one user's folder of it, with the schema it was written in."""
     reader = spark.read.schema(schema).options(**_DIALECT)
-    with _listing_in_one_wave(spark):
+    with _listing_lock, _listing_in_one_wave(spark):
         return reader.csv(path, multiLine=True, recursiveFileLookup=True)
 
 

@@ -94,8 +94,8 @@ def test_a_table_that_explodes_its_rows_is_not_small(spark):
     assert not is_small(spark.range(9).select(F.explode(F.sequence("id", F.lit(10**9)))))
 
 
-def test_a_bloom_filter_keeps_every_wanted_row_and_hardly_any_other(spark):
-    passed = probably_among(spark.range(50_000), spark.range(0, 50_000, 50), ["id"])
+def test_a_bloom_filter_keeps_every_wanted_row_and_hardly_any_other(spread_spark):
+    passed = probably_among(spread_spark.range(50_000), spread_spark.range(0, 50_000, 50), ["id"])
     assert passed.where("id % 50 = 0").count() == 1000 > passed.count() - 10
 
 
