@@ -254,7 +254,8 @@ def _draw_order(settings: MixSettings) -> list[Column | str]:
 
 
 def _key() -> Column:
-    return F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text").alias("hash"))
+    """One plain value that is never null, so that grouping and joining on it share a shuffle."""
+    return F.concat_ws(" ", "doc_id", F.hex(F.xxhash64(F.isnull("source"), "source", "text")))
 
 
 def _by_key(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import map_column
 from ledgerloom.llm.columns import hex64, id_or_last
 from ledgerloom.llm.shingles import shingle_hashes
-from ledgerloom.llm.tables import read_documents, stage_and_free
+from ledgerloom.llm.tables import read_documents
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.joins import lookup, salted_lookup
 from ledgerloom.sources.scratch import stage
@@ -70,7 +70,7 @@ def near_duplicate_groups(
     """
     hashed = stage(simhashes(docs, shingle_words))
     classes = stage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = stage_and_free(near_links(classes, max_distance))
+    links = near_links(classes, max_distance)
     nodes = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = stage(nodes.join(classes, "fingerprint"))
     least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
@@ -90,9 +90,11 @@ def drop_near_duplicates(
     chosen = firsts.groupBy("fingerprint").agg(
         F.min(F.struct(id_or_last().alias("id"), "text_hash")).alias("key")
     )
-    key = F.struct(id_or_last().alias("id"), F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(chosen, "key", "left_semi").select("row.*")
+    key = ["id", "text_hash"]
+    rows = docs.select(id_or_last(), F.xxhash64("text"), F.struct("*")).toDF(*key, "row")
+    # Both steps go by the same key, so the texts are shuffled once.
+    staying = rows.dropDuplicates(key).join(chosen.select("key.*"), key, "left_semi")
+    return staying.select("row.*")
 
 
 def simhash_components(spark: SparkSession, source: str) -> DataFrame:
