@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.sizes import is_small, measured
@@ -77,22 +77,29 @@ def salted_lookup(
 def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key is ``wanted`` and very few others, without shuffling any of them.
 
-    Few keys are broadcast. More go into a Bloom filter of at most 16 MB, which beyond some ten
-    million keys lets more and more other rows through. So an exact join must follow.
+    Few keys are broadcast, and more go through ``may_be_among``. So an exact join must follow.
     """
     if is_small(wanted):
         hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
         return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return rows.where(may_be_among(wanted, keys))
+
+
+def may_be_among(wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """A Bloom filter: true for every ``wanted`` key, and for very few others.
+
+    It takes at most 16 MB, so beyond some ten million keys it holds for more and more others.
+    """
     size = min(2 * wanted.count() + 1, _FILTER_WORDS)
     word = F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int").alias("id")
     choice = F.xxhash64(F.xxhash64(*keys))
     places = (F.shiftright(choice, 6 * n).bitwiseAND(63).cast("int") for n in range(_FILTER_BITS))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
-    blank = rows.sparkSession.range(size).select("id", F.lit(0).alias("bits"))
+    blank = wanted.sparkSession.range(size).select("id", F.lit(0).alias("bits"))
     words = blank.union(wanted.select(word, mask)).groupBy("id").agg(F.bit_or("bits").alias("bits"))
     in_order = words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
-    return rows.where(in_order[word].bitwiseAND(mask) == mask)
+    return in_order[word].bitwiseAND(mask) == mask
 
 
 def _measured_side(table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
