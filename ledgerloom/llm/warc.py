@@ -27,9 +27,10 @@ from ledgerloom.llm import capture_index
 from ledgerloom.llm.columns import or_empty
 from ledgerloom.llm.tables import over_all_cores, read_table
 from ledgerloom.llm.task_files import Rows, create_file, map_rows, open_file
-from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.joins import lookup, may_be_among, salted_lookup
 from ledgerloom.sources.files import Location, OwnFolder
 from ledgerloom.sources.scratch import shared_folder, stage
+from ledgerloom.sources.sizes import is_small
 
 FILE_BYTES = 1 << 30
 
@@ -108,12 +109,7 @@ def write_archive(
         raise FileExistsError(f"{folder} already holds an archive")
     page = F.struct(F.col("page_id").cast("long").alias("id"), or_empty("url").alias("url"))
     rows = pages.select(page.alias("page"), or_empty("html").cast("binary").alias("payload"))
-    # Payloads are compared by SHA-256, since SHA-1, which the format asks for, can be forged.
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = groups.agg(F.max("page").alias("original"), F.count("*").alias("copies"))
-    repeated = originals.where(F.col("copies") > 1).drop("copies")
-    marked = salted_lookup(rows, repeated, ["content"], "left").select(
+    marked = _with_originals(rows, min_revisit_bytes).select(
         capture_index.url_key("page.url").alias("key"),
         "page",
         "payload",
@@ -143,6 +139,20 @@ def archive_pages(spark: SparkSession, source: str, output_dir: str | None = Non
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """Add the ``original`` page of each repeated payload. Pages with other payloads stay put."""
+    # Payloads are compared by SHA-256, since SHA-1, which the format asks for, can be forged.
+    rows = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    groups = rows.where(F.length("payload") >= min_bytes).groupBy("content")
+    originals = groups.agg(F.max("page").alias("original"), F.count("*").alias("copies"))
+    repeated = stage(originals.where(F.col("copies") > 1).drop("copies"))
+    if is_small(repeated):
+        return rows.join(F.broadcast(repeated), "content", "left")
+    suspect = may_be_among(repeated, ["content"])
+    looked_up = salted_lookup(rows.where(suspect), repeated, ["content"], "left")
+    return looked_up.unionByName(rows.where(~suspect), allowMissingColumns=True)
+
+
 def _write_files(rows: Rows, folder: str, date: str, limit: int) -> Rows:
     for opening in rows:
         identity = uuid4()
