@@ -84,7 +84,7 @@ def test_a_hot_anchor_is_spread_over_buckets():
     ("size", "layout"),
     [
         (50, SortLayout()),
-        (50, SortLayout(anchor_bytes=5, bucket_bytes=10_000, fan_out=8)),
+        (50, SortLayout(anchor_bytes=5, bucket_bytes=10_000, fan_out=32)),
         (300, SortLayout(bucket_bytes=50_000)),
     ],
 )
