@@ -75,22 +75,23 @@ def update_links(ledger: Ledger, links: DataFrame, pages: DataFrame, run: str) -
     """Publish the links' fresh accounts with the transactions after these pages, then cursors.
 
     What the pages brought is logged with the rows, under the name of the ``run``. A restart finds
-    its pages already read, and still reports the same ``received_per_user``.
+    its pages already read, and still reports the same ``received_per_user``. It does see the pages
+    of open runs again, which must not undo what other links' pages did after them the first time.
     """
+    received = distinct_pages(pages, F.lit(run).alias("run"), "user_id", *entry_counts())
+    is_restart = "received_pages" in ledger and received.subtract(_received(ledger, run)).isEmpty()
     merges = (
         partial(_after_responses, ledger, links),
-        partial(merge_transactions, ledger, feed_entries(pages)),
+        partial(merge_transactions, ledger, feed_entries(pages), across_links=is_restart),
     )
     accounts, transactions = for_each(ledger.spark, operator.call, merges)
-    received = distinct_pages(pages, F.lit(run).alias("run"), "user_id", *entry_counts())
     synced = ledger.publish("sync", **accounts, **transactions, received_pages=received)
     return save_cursors(synced, pages)
 
 
 def received_per_user(ledger: Ledger, run: str) -> DataFrame:
     """The added, modified and removed entries, valid or not, that a run received for each user."""
-    pages = ledger["received_pages"].where(F.col("run") == run)
-    return pages.groupBy("user_id").agg(*sums(*ENTRY_COUNTS))
+    return _received(ledger, run).groupBy("user_id").agg(*sums(*ENTRY_COUNTS))
 
 
 def sync_transactions(
@@ -141,6 +142,10 @@ def refresh_accounts(
     return ledger.publish("accounts", **tables)["bank_accounts"]
 
 
+def _received(ledger: Ledger, run: str) -> DataFrame:
+    return ledger["received_pages"].where(F.col("run") == run)
+
+
 def _after_responses(ledger: Ledger, links: DataFrame) -> Tables:
     responses = salted_lookup(ledger["account_responses"], links, ["item_id"], "left_semi")
     return merge_accounts(ledger, account_entries(responses))

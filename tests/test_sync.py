@@ -9,7 +9,7 @@ from ledgerloom.jobs import backfill, daily, sync
 from ledgerloom.schemas import TRANSACTION_FIELDS
 from tests.support.awkward import awkward_tables
 from tests.support.compare import by_key, ordered, rows
-from tests.support.rows import cursor, households, link, page, response, txn
+from tests.support.rows import cursor, households, link, page, response, txn, write_tables
 
 
 def amounts(transactions):
@@ -20,10 +20,11 @@ def exported_users(folder):
     return {path.name for path in Path(folder).glob("*/*.csv/user=*")}
 
 
-@pytest.fixture
-def behind(tables):
+@pytest.fixture(scope="module")
+def behind(tmp_path_factory):
     """Both links have a page that was read, which i1's rows missed, and one that is unread."""
-    return tables(
+    return write_tables(
+        tmp_path_factory.mktemp("behind"),
         **households(),
         bank_transactions=[txn("kept", 1, id=40), txn("changed", 2, id=7)],
         sync_state=[cursor("i1", "c1", 1), cursor("i2", "c1", 1)],
@@ -91,9 +92,17 @@ def published_rows(spark, folder):
     return {name: rows(ledger[name]) for name in ledger.published}
 
 
+@pytest.fixture(scope="module")
+def unbroken(spark, behind, tmp_path_factory):
+    """Every table that the daily job publishes when nothing stops it."""
+    folder = tmp_path_factory.mktemp("unbroken")
+    daily.daily_sync_job(spark, behind, folder)
+    return published_rows(spark, folder)
+
+
 @pytest.mark.parametrize("step", ["sync", "cursors", "export", "results"])
 def test_the_daily_job_can_stop_anywhere_and_start_again(
-    spark, behind, out, tmp_path, stopping_at, step
+    spark, behind, out, unbroken, stopping_at, step
 ):
     with stopping_at(step):
         daily.daily_sync_job(spark, behind, out)
@@ -105,8 +114,7 @@ def test_the_daily_job_can_stop_anywhere_and_start_again(
         ("2", "ok", 1, 1, 0, 0, 1, 1),
         ("3", "no_items", 0, 0, 0, 0, 0, 0),
     ]
-    daily.daily_sync_job(spark, behind, tmp_path / "unbroken")
-    assert published_rows(spark, out) == published_rows(spark, tmp_path / "unbroken")
+    assert published_rows(spark, out) == unbroken
     ledger = open_ledger(spark, out)
     assert rows(ledger["bank_transactions"], "id", "amount") == [(7, 5), (40, 1), (41, 4), (42, 6)]
     assert rows(ledger["sync_state"]) == [("i1", "c2", 2), ("i2", "c2", 2)]
@@ -114,6 +122,13 @@ def test_the_daily_job_can_stop_anywhere_and_start_again(
     assert exported_users(out) == {"user=1", "user=2"}
 
 
+def test_a_restart_does_not_revive_what_another_link_removed(spark, tables, out):
+    pages = [page(1, added=[txn("x")], has_more=True), page(1, "i2", removed=["x"])]
+    folder = tables(**households(), feed_pages=pages)
+    first, second = (rows(daily.daily_sync_job(spark, folder, out)) for _ in range(2))
+    assert first == second and first[0] == ("1", "ok", 0, 1, 0, 0, 2, 0)
+
+
 def test_a_refresh_touches_only_the_chosen_users_and_can_be_repeated(spark, behind, out):
     first, second = (rows(daily.refresh_on_demand(spark, behind, out, users=[2])) for _ in range(2))
     assert first == second and [row[:4] for row in first] == [("2", 1, 1, 6)]
