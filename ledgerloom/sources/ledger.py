@@ -99,12 +99,14 @@ class Ledger:
     def writing_to(self, output_dir: Folder | None) -> Ledger:
         """The ledger that a job works on: this one, plus whatever was published to the folder.
 
-        Without any folder the job is a trial run, and writes to a new one in the shared folder.
+        Without any folder the job is a trial run, and writes to a new one in the shared folder
+        that lasts until the application ends.
         """
         folder = output_dir or self.output_dir
         if folder is None:
             folder = OwnFolder(self.spark, shared_folder(self.spark), "ledgerloom-output")
-            log.info("no output folder given; writing to %s", folder)
+            folder.remove_at_exit()
+            log.info("no output folder given; this is a trial run in %s", folder)
         return replace(self, output_dir=str(folder)).at(newest_tables(self.spark, str(folder)))
 
     def reopened(self) -> Ledger:
