@@ -14,6 +14,7 @@ WITH emails AS (
     SELECT user_id FROM app_users UNION SELECT user_id FROM user_profiles
     UNION SELECT user_id FROM bank_links UNION SELECT user_id FROM category_rules
     UNION SELECT user_id FROM budgets
+    UNION SELECT user_id FROM user_requests WHERE kind = 'delete'
 )
 SELECT request_id, email, outcome,
        if(outcome = 'created',

@@ -19,7 +19,8 @@ from ledgerloom.sources.requests import REQUEST_ORDER, requesting_users, request
 
 # Deleting a user leaves these tables alone. Reusing an id from one would hand over their data.
 _TABLES_WITH_USERS = ("app_users", "user_profiles", "bank_links", "category_rules", "budgets")
-_USER_NUMBER = "decimal(38,0)"
+# A decimal holds 38 digits, one of which is kept free for a carry.
+_COUNTED_DIGITS = 37
 
 
 def register_users(
@@ -28,7 +29,8 @@ def register_users(
     """Create a user for the first sign-up with each new email; returns every request's outcome.
 
     Emails are stripped and lower-cased. The ``outcome`` is ``created``, with the new ``user_id``,
-    ``missing_email`` or ``already_registered``.
+    ``missing_email`` or ``already_registered``. New ids lie above every id, however long, that a
+    table still holds or whose deletion was requested.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     email = normalize_email("email").alias("email")
@@ -38,7 +40,7 @@ def register_users(
     )
     created = numbered(first_comers, REQUEST_ORDER).withColumns(
         {
-            "user_id": (_greatest_user_number(ledger) + F.col("number")).cast("string"),
+            "user_id": _id_above(_greatest_user_id(ledger), F.col("number")),
             "created_at": F.col("requested_at"),
         }
     )
@@ -141,11 +143,18 @@ def _cleaned_form() -> list[Column]:
     ]
 
 
-def _greatest_user_number(ledger: Ledger) -> Column:
-    used = union_all(
-        ledger[name].select("user_id") for name in _TABLES_WITH_USERS if name in ledger
-    )
-    numbers = used.where(F.col("user_id").rlike(r"\A[0-9]+\z"))
-    too_long = F.raise_error("a stored user id has over 38 digits, so none can be issued above it")
-    number = F.coalesce(F.col("user_id").try_cast(_USER_NUMBER), too_long)
-    return numbers.agg(F.zeroifnull(F.max(number))).scalar()
+def _greatest_user_id(ledger: Ledger) -> str:
+    """The greatest id of digits that is spoken for, without leading zeros; empty for none."""
+    stored = [ledger[name].select("user_id") for name in _TABLES_WITH_USERS if name in ledger]
+    # A request for deletion outlives its user, and would also hit the next holder of the id.
+    used = union_all([*stored, requesting_users(ledger, "delete")])
+    digits = F.regexp_extract("user_id", r"\A0*+([0-9]*+)\z", 1)
+    return used.agg(F.max_by(digits, F.struct(F.length(digits), digits))).first()[0] or ""
+
+
+def _id_above(greatest: str, step: Column) -> Column:
+    """Count on from an id of any length. A carry out of its last digits makes it one longer."""
+    head, tail = greatest[:-_COUNTED_DIGITS], greatest[-_COUNTED_DIGITS:]
+    counted = (F.lit(tail or "0").cast("decimal(38,0)") + step).cast("string")
+    width = F.greatest(F.length(counted), F.lit(len(tail)))
+    return F.concat(F.lit(head), F.lpad(counted, width, "0"))

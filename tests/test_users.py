@@ -30,14 +30,24 @@ def test_sign_ups_never_reuse_a_deleted_users_id_and_happen_once(spark, tables,
     assert open_ledger(spark, out)["app_users"].count() == 3
 
 
-def test_very_long_user_ids_are_never_ignored(spark, tables):
-    def sign_up(stored_id):
-        asked = [request(1, "register", email="new@mail.example")]
-        return users.register_users(spark, tables(app_users=[user(stored_id)], user_requests=asked))
-
-    assert rows(sign_up(str(10**37)), "user_id") == [(str(10**37 + 1),)]
-    with pytest.raises(Exception, match="over 38 digits"):
-        sign_up(str(10**38))
+@pytest.mark.parametrize(
+    ("stored", "issued"),
+    [
+        (["000", "12x"], [1, 2]),
+        (["9", "0" * 50 + "10"], [11, 12]),
+        ([10**37], [10**37 + 1, 10**37 + 2]),
+        ([10**38, 99], [10**38 + 1, 10**38 + 2]),
+        (["9" * 5000 + "8"], ["9" * 5001, "9" * 4964 + str(10**37)]),
+    ],
+    ids=["zero", "padded", "38 digits", "39 digits", "carry"],
+)
+def test_new_ids_lie_above_stored_ids_of_any_length(spark, tables, stored, issued):
+    folder = tables(
+        app_users=[user(str(user_id)) for user_id in stored],
+        user_requests=[request(n, "register", email=f"new{n}@mail.example") for n in range(2)],
+    )
+    created = by_key(users.register_users(spark, folder), "request_id", "user_id")
+    assert created == dict(enumerate(map(str, issued)))
 
 
 def test_a_form_replaces_the_profile_but_keeps_the_photo(spark, tables, out):
