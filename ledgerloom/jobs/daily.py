@@ -1,7 +1,8 @@
 """The scheduled job, and the same steps on demand: accounts, transactions, cursors, exports.
 
 A link that fails stops nothing. Whatever it did deliver is applied, and its cursor waits. Exports
-come last, so one that fails leaves the sync in place; ``export_manifest`` tells how each went.
+come last, so one that fails leaves the sync in place; ``export_manifest`` tells how each went, and
+``exports.retry_failed_exports`` repeats what failed.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import defaults
-from ledgerloom.functions.dates import as_utc
+from ledgerloom.functions.dates import as_utc, time_literal
 from ledgerloom.functions.spend import zero_filled
-from ledgerloom.jobs.exports import export_both
+from ledgerloom.jobs.exports import export_both, per_dataset
 from ledgerloom.jobs.sync import received_per_user, take_unread, update_links
 from ledgerloom.operators.ownership import link_owners
-from ledgerloom.plans.connections import link_health
+from ledgerloom.plans.connections import last_fetches
 from ledgerloom.plans.dashboard import summarize
 from ledgerloom.scope import Users, only_users, user_table
 from ledgerloom.sources.feed import ENTRY_COUNTS
@@ -27,11 +28,12 @@ from ledgerloom.sources.requests import requesting_users
 
 
 class Update(NamedTuple):
-    """The ledger after a run, the ``pages`` applied just now, and all it ``received`` per user."""
+    """The ledger after a run, the ``pages`` applied just now, and the run's results per user."""
 
     ledger: Ledger
     pages: DataFrame
     received: DataFrame
+    exports: DataFrame
 
 
 def daily_sync_job(
@@ -49,17 +51,13 @@ def daily_sync_job(
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     roster = only_users(ledger["app_users"], users).select("user_id")
-    ledger, _, received = update_and_export(ledger, "daily", roster, run_time)
+    ledger, _, received, exports = update_and_export(ledger, "daily", roster, run_time)
 
-    exported = (
-        ledger["export_manifest"]
-        .groupBy("user_id")
-        .pivot("dataset", ["accounts", "transactions"])
-        .sum("rows_owned")
-    )
-    status = F.when(F.col("failing"), "error").when(~F.col("failing"), "ok").otherwise("no_items")
+    failing = F.col("accounts_failed") | (F.col("feed_status") != "ok")
+    status = F.when(failing, "error").when(~failing, "ok").otherwise("no_items")
     results = (
-        exported.join(_link_outcomes(ledger, users), "user_id", "left")
+        per_dataset(exports, "rows_owned")
+        .join(last_fetches(ledger, users), "user_id", "left")
         .join(received, "user_id", "left")
         .select(
             "user_id",
@@ -72,6 +70,28 @@ def daily_sync_job(
     return ledger.publish("results", daily_results=results)["daily_results"]
 
 
+def daily_export_report(
+    spark: SparkSession, source: Source, started_at: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """Every export attempt of one daily job, retries included, beside what its sync received.
+
+    The source is the folder that the job published to, and ``started_at`` was its run time.
+    """
+    ledger = open_ledger(spark, source)
+    attempts = ledger["export_manifest"].where(F.col("run_time") == time_literal(started_at))
+    received = received_per_user(ledger, _run_name("daily", started_at))
+    return attempts.join(received, "user_id", "left").select(
+        "user_id",
+        "dataset",
+        "attempt",
+        "status",
+        "rows_uploaded",
+        "export_key",
+        "message",
+        *zero_filled(*ENTRY_COUNTS),
+    )
+
+
 def refresh_on_demand(
     spark: SparkSession,
     source: Source,
@@ -96,23 +116,11 @@ def update_and_export(
     Calls with the same ``job`` and ``run_time`` are attempts of one run.
     """
     links = link_owners(ledger, users) if links is None else links
-    run = f"{job} {as_utc(run_time):%Y-%m-%d %H:%M:%S}"
+    run = _run_name(job, run_time)
     pages = take_unread(ledger, links)
-    ledger = export_both(update_links(ledger, links, pages, run), users, run_time)
-    return Update(ledger, pages, received_per_user(ledger, run))
+    ledger, exports = export_both(update_links(ledger, links, pages, run), users, run_time)
+    return Update(ledger, pages, received_per_user(ledger, run), exports)
 
 
-def _link_outcomes(ledger: Ledger, users: Users) -> DataFrame:
-    """Per user with a link: whether any is ``failing``, and the accounts last fetched."""
-    last_pages = (
-        ledger["feed_pages"]
-        .groupBy("item_id")
-        .agg(F.max_by(F.col("error_code").isNotNull(), "page_seq").alias("page_failed"))
-    )
-    failed = F.col("error_code").isNotNull() | F.coalesce("page_failed", F.lit(False))
-    return (
-        link_health(ledger.spark, ledger, users)
-        .join(last_pages, "item_id", "left")
-        .groupBy("user_id")
-        .agg(F.bool_or(failed).alias("failing"), F.sum("account_count").alias("accounts_fetched"))
-    )
+def _run_name(job: str, run_time: datetime) -> str:
+    return f"{job} {as_utc(run_time):%Y-%m-%d %H:%M:%S}"

@@ -1,10 +1,16 @@
-"""Each user's accounts and transactions as timestamped CSV snapshots."""
+"""Each user's accounts and transactions as timestamped CSV snapshots.
+
+The table ``export_manifest`` keeps every ``attempt`` that a run made for a user and dataset. Its
+``status`` is ``ok`` with the ``location`` of the complete files, ``no_data`` if there are no rows
+and so no folder, or ``error`` with a ``message``.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -13,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerloom import defaults
+from ledgerloom.functions.dates import time_literal
 from ledgerloom.functions.spend import zero_filled
-from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.keyed import last_per_key, union_all
 from ledgerloom.operators.ownership import account_owners
 from ledgerloom.plans.listings import list_accounts, list_transactions
 from ledgerloom.schemas import BANK_TRANSACTIONS, TEXT, TRANSACTION_FIELDS
 from ledgerloom.scope import Users, only_users
-from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
+from ledgerloom.sources.ledger import Edit, Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.parallel import for_each
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.snapshots import (
@@ -36,6 +43,14 @@ log = logging.getLogger(__name__)
 TRANSACTIONS_SNAPSHOT = StructType([StructField("user_id", TEXT), *BANK_TRANSACTIONS])
 
 _LISTINGS = {"accounts": list_accounts, "transactions": list_transactions}
+_EXPORT = ["user_id", "dataset"]
+
+
+class Export(NamedTuple):
+    """The ledger with its extended manifest, and the ``outcomes`` of the exports just made."""
+
+    ledger: Ledger
+    outcomes: DataFrame
 
 
 def export_transactions_csv(
@@ -74,51 +89,75 @@ def export_manifest(
 ) -> DataFrame:
     """Write both snapshots for the registered users, and report where each user's rows went.
 
-    The report is that of ``export_both``, without the errors' texts. ``prefixes`` may name another
-    folder for ``accounts`` or ``transactions``.
+    ``prefixes`` may name another folder for ``accounts`` or ``transactions``. The reasons for any
+    errors are in the published manifest.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    ledger = export_both(ledger, only_users(ledger["app_users"], users), run_time, prefixes)
-    return ledger["export_manifest"].drop("rows_owned", "error")
+    export = export_both(ledger, only_users(ledger["app_users"], users), run_time, prefixes)
+    return export.outcomes.select(*_EXPORT, "status", "rows_uploaded", "export_key", "location")
+
+
+def retry_failed_exports(
+    spark: SparkSession,
+    source: Source,
+    output_dir: Folder | None = None,
+    run_time: datetime = defaults.RUN_TIME,
+    prefixes: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Repeat the exports that the manifest last recorded as failed; returns the new attempts.
+
+    Nothing is synced: the tables are exported as they stand, into snapshots named after this run
+    time. A failure that a later run has made up for is not repeated, and if none is left nothing is
+    written.
+    """
+    ledger = open_ledger(spark, source).writing_to(output_dir)
+    if "export_manifest" not in ledger:
+        raise FileNotFoundError(f"no export has been recorded in {ledger.output_dir}")
+    manifest, has_failed = ledger["export_manifest"], F.col("status") == "error"
+    troubled = only_users(manifest, manifest.where(has_failed).select("user_id").distinct())
+    failed = stage(last_per_key(troubled, _EXPORT, ["run_time", "attempt"]).where(has_failed))
+    waiting = {dataset: failed.where(F.col("dataset") == dataset) for dataset in _LISTINGS}
+    waiting = {dataset: users for dataset, users in waiting.items() if not users.isEmpty()}
+    if not waiting:
+        return manifest.limit(0)
+
+    def repeat(dataset: str) -> DataFrame:
+        users = waiting[dataset]
+        counts = stage(_rows_owned(ledger, users).select("user_id", dataset))
+        return _attempt(ledger, dataset, users, counts, run_time, prefixes)
+
+    following = failed.select(*_EXPORT, "run_time", (F.col("attempt") + 1).alias("attempt"))
+    outcomes = union_all(for_each(spark, repeat, waiting)).join(following, _EXPORT)
+    ledger.publish("export", export_manifest=Edit(outcomes))
+    return outcomes
 
 
 def export_both(
     ledger: Ledger, users: DataFrame, run_time: datetime, prefixes: Mapping[str, str] | None = None
-) -> Ledger:
-    """Write the users' two snapshots, and then publish how that went as ``export_manifest``.
+) -> Export:
+    """Write the users' two snapshots, and then add how that went to the manifest.
 
-    Per user and dataset, ``status`` is ``ok`` with the ``location`` of the files, ``no_data`` if
-    there are no rows and so no folder, or ``failed`` with the ``error``. A failure is not raised.
+    A failure is recorded, not raised. A restart that finds its work done adds no attempt.
     """
     counts = stage(_rows_owned(ledger, users))
 
     def export(dataset: str) -> DataFrame:
-        key = snapshot_key((prefixes or {}).get(dataset, dataset), dataset, run_time)
-        owners = counts.select("user_id", F.col(dataset).alias("rows_owned"))
-        has_rows = F.col("rows_owned") > 0
-        try:
-            rows = _LISTINGS[dataset](ledger.spark, ledger, users)
-            refused = extend_snapshot(rows, owners.where(has_rows), ledger.output_dir, key)
-            errors = refused.withColumn("error", F.lit(OTHER_ROWS))
-            outcomes = owners.join(errors, "user_id", "left")
-        except (Py4JError, PySparkException) as failure:
-            log.exception("could not export %s", key)
-            cause = str(getattr(failure, "java_exception", failure)).partition("\n")[0]
-            outcomes = owners.withColumn("error", F.when(has_rows, cause))
-        done = has_rows & F.col("error").isNull()
-        return outcomes.select(
-            "user_id",
-            F.lit(dataset).alias("dataset"),
-            F.when(done, "ok").when(has_rows, "failed").otherwise("no_data").alias("status"),
-            "rows_owned",
-            F.when(done, F.col("rows_owned")).otherwise(0).alias("rows_uploaded"),
-            F.when(done, key).alias("export_key"),
-            F.when(done, user_folder(key)).alias("location"),
-            "error",
-        )
+        return _attempt(ledger, dataset, users, counts, run_time, prefixes)
 
-    manifest = union_all(for_each(ledger.spark, export, _LISTINGS))
-    return ledger.publish("export", export_manifest=manifest)
+    run = time_literal(run_time)
+    outcomes = union_all(for_each(ledger.spark, export, _LISTINGS)).withColumn("run_time", run)
+    if "export_manifest" in ledger:
+        earlier = ledger["export_manifest"].where(F.col("run_time") == run)
+        attempts = Edit(stage(_further_attempts(outcomes, earlier)))
+    else:
+        attempts = outcomes.withColumn("attempt", F.lit(1))
+    return Export(ledger.publish("export", export_manifest=attempts), outcomes)
+
+
+def per_dataset(outcomes: DataFrame, column: str) -> DataFrame:
+    """One column of an export's outcomes per user, as ``accounts`` and ``transactions``."""
+    values = (F.max(F.when(F.col("dataset") == n, F.col(column))).alias(n) for n in _LISTINGS)
+    return outcomes.groupBy("user_id").agg(*values)
 
 
 def diff_snapshots(
@@ -152,6 +191,51 @@ def diff_snapshots(
     )
 
 
+def _attempt(
+    ledger: Ledger,
+    dataset: str,
+    users: DataFrame,
+    counts: DataFrame,
+    moment: datetime,
+    prefixes: Mapping[str, str] | None,
+) -> DataFrame:
+    """Write one snapshot for the users, whose ``_rows_owned`` are given; returns how each fared."""
+    key = snapshot_key((prefixes or {}).get(dataset, dataset), dataset, moment)
+    owners = counts.select("user_id", F.col(dataset).alias("rows_owned"))
+    has_rows = F.col("rows_owned") > 0
+    try:
+        rows = _LISTINGS[dataset](ledger.spark, ledger, users)
+        refused = extend_snapshot(rows, owners.where(has_rows), ledger.output_dir, key)
+        outcomes = owners.join(refused.withColumn("message", F.lit(OTHER_ROWS)), "user_id", "left")
+    except (Py4JError, PySparkException) as failure:
+        log.exception("could not export %s", key)
+        cause = str(getattr(failure, "java_exception", failure)).strip().partition("\n")[0]
+        outcomes = owners.withColumn("message", F.when(has_rows, cause or type(failure).__name__))
+    done = has_rows & F.col("message").isNull()
+    return outcomes.select(
+        "user_id",
+        F.lit(dataset).alias("dataset"),
+        F.when(done, "ok").when(has_rows, "error").otherwise("no_data").alias("status"),
+        "rows_owned",
+        F.when(done, F.col("rows_owned")).otherwise(0).alias("rows_uploaded"),
+        F.when(done, key).alias("export_key"),
+        F.when(done, user_folder(key)).alias("location"),
+        "message",
+        time_literal(moment).alias("attempted_at"),
+    )
+
+
+def _further_attempts(outcomes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The outcomes that are news to their run, numbered on from its earlier attempts."""
+    result = F.struct("status", "export_key")
+    last = earlier.groupBy(*_EXPORT).agg(
+        F.max("attempt").alias("attempts"), F.max_by(result, "attempt").alias("last_result")
+    )
+    is_news = (F.col("status") == "error") | ~result.eqNullSafe(F.col("last_result"))
+    news = outcomes.join(last, _EXPORT, "left").where(is_news)
+    return news.select(*outcomes.columns, (F.zeroifnull("attempts") + 1).alias("attempt"))
+
+
 def _rows_owned(ledger: Ledger, users: DataFrame) -> DataFrame:
     """Each user's number of ``accounts`` and ``transactions``, from one column of the ledger."""
     per_account = ledger["bank_transactions"].groupBy("account_id").count()

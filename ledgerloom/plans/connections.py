@@ -12,7 +12,7 @@ from ledgerloom.operators.ownership import link_owners
 from ledgerloom.operators.sequence import following, in_sequence
 from ledgerloom.scope import Users, only_users
 from ledgerloom.sources.feed import ENTRY_COUNTS, distinct_pages, entry_counts, list_size, succeeded
-from ledgerloom.sources.ledger import Source, open_ledger
+from ledgerloom.sources.ledger import Ledger, Source, open_ledger
 from ledgerloom.sources.responses import link_status
 
 
@@ -56,6 +56,28 @@ def link_health(spark: SparkSession, source: Source, users: Users = None) -> Dat
     )
 
 
+def last_fetches(ledger: Ledger, users: Users = None) -> DataFrame:
+    """Per user with a link, what their links' newest feed pages and account responses say.
+
+    ``feed_status`` is ``needs_reauth`` if any page asks for a login, else ``error`` if any failed,
+    else ``ok``. ``accounts_failed`` and ``accounts_fetched`` are about the responses.
+    """
+    newest = F.max_by(link_status(), "page_seq").alias("page_status")
+    last_pages = ledger["feed_pages"].groupBy("item_id").agg(newest)
+    feed_status = (
+        F.when(F.bool_or(F.col("page_status") == "needs_reauth"), "needs_reauth")
+        .when(F.bool_or(F.col("page_status") == "error"), "error")
+        .otherwise("ok")
+    )
+    links = link_health(ledger.spark, ledger, users).join(last_pages, "item_id", "left")
+    return links.groupBy("user_id").agg(
+        F.count("*").alias("link_count"),
+        feed_status.alias("feed_status"),
+        F.bool_or(~succeeded()).alias("accounts_failed"),
+        F.sum("account_count").alias("accounts_fetched"),
+    )
+
+
 def health_per_user(links: DataFrame) -> DataFrame:
     """Count the rows of ``link_health`` per user: all, those that work, those needing a login."""
     return links.groupBy("user_id").agg(

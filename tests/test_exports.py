@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom import open_ledger
 from ledgerloom.jobs import exports
 from tests.support.compare import by_key, rows
 from tests.support.rows import account, day, households, link, money, txn, user
@@ -70,7 +71,7 @@ def test_a_stopped_export_is_completed_but_a_complete_folder_never_grows(spark,
     for marker in Path(out, KEY, "_complete").iterdir():
         marker.unlink()
     assert export(*stored[:2]) == {"1": "ok", "2": "no_data", "3": "no_data"}
-    assert export(*stored) == {"1": "failed", "2": "ok", "3": "no_data"}
+    assert export(*stored) == {"1": "error", "2": "ok", "3": "no_data"}
     in_files = records(Path(out, KEY, "user=1"))
     assert sorted(row["transaction_id"] for row in in_files) == ["t1", "t2"]
 
@@ -94,3 +95,56 @@ def test_earlier_snapshots_are_never_touched(spark, tables, out):
         ("1", "t4", "removed", 1, None, day(0), None),
         ("2", "t3", "added", None, 1, None, day(0)),
     ]
+
+
+@pytest.fixture
+def obstacle(out):
+    """A file where the accounts export needs a folder."""
+    Path(out).mkdir()
+    Path(out, "accounts").write_text("in the way")
+    return Path(out, "accounts")
+
+
+def contents(folder):
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def test_only_failed_exports_are_repeated_and_every_attempt_is_kept(spark, tables, out, obstacle):
+    def retry(hour):
+        repeated = exports.retry_failed_exports(spark, folder, out, datetime(2026, 6, 1, hour))
+        return rows(repeated, "user_id", "dataset", "attempt", "status", "rows_uploaded")
+
+    folder = tables(**households(), bank_transactions=[txn("t1")])
+    exports.export_manifest(spark, folder, out)
+    completed = contents(Path(out, "transactions"))
+    assert retry(14) == [("1", "accounts", 2, "error", 0), ("2", "accounts", 2, "error", 0)]
+    obstacle.unlink()
+    assert retry(15) == [("1", "accounts", 3, "ok", 2), ("2", "accounts", 3, "ok", 1)]
+    assert contents(Path(out, "transactions")) == completed
+
+    everything = contents(out)
+    assert retry(16) == [] and contents(out) == everything
+
+    manifest = open_ledger(spark, out)["export_manifest"].where("user_id = '2'")
+    place = "accounts/accounts_20260601T150000Z.csv/user=2"
+    assert rows(manifest, "dataset", "attempt", "status", "location", manifest.message != "") == [
+        ("accounts", 1, "error", None, True),
+        ("accounts", 2, "error", None, True),
+        ("accounts", 3, "ok", place, None),
+        ("transactions", 1, "no_data", None, None),
+    ]
+    assert [row["account_id"] for row in records(Path(out, place))] == ["a3"]
+
+
+def test_a_later_run_makes_up_for_its_own_users_failures_only(spark, tables, out, obstacle):
+    folder = tables(**households())
+    exports.export_manifest(spark, folder, out)
+    obstacle.unlink()
+    exports.export_manifest(spark, folder, out, datetime(2026, 6, 2), users=[1])
+    repeated = exports.retry_failed_exports(spark, folder, out, datetime(2026, 6, 3))
+    assert rows(repeated, "user_id", "dataset", "status") == [("2", "accounts", "ok")]
+
+
+def test_a_retry_needs_a_manifest(spark, tables, out):
+    with pytest.raises(FileNotFoundError, match="no export has been recorded"):
+        exports.retry_failed_exports(spark, tables(), out)

@@ -149,9 +149,9 @@ def test_a_failed_export_is_recorded_and_the_job_still_reports(spark, behind, ou
     found = daily.refresh_on_demand(spark, behind, out, users=[2])
     assert rows(found, "total_posted_spend") == [(6,)]
     manifest = open_ledger(spark, out)["export_manifest"]
-    assert rows(manifest, "dataset", "status", "rows_uploaded", manifest["error"].isNull()) == [
+    assert rows(manifest, "dataset", "status", "rows_uploaded", manifest["message"].isNull()) == [
         ("accounts", "ok", 1, True),
-        ("transactions", "failed", 0, False),
+        ("transactions", "error", 0, False),
     ]
 
 
