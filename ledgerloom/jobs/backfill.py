@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom import defaults
 from ledgerloom.functions.spend import zero_filled
-from ledgerloom.jobs.daily import update_and_export
+from ledgerloom.jobs.daily import Update, update_and_export
+from ledgerloom.jobs.exports import per_dataset
 from ledgerloom.jobs.sync import clear_cursors
-from ledgerloom.operators.keyed import last_per_key
+from ledgerloom.operators.joins import probably_among, salted_lookup
+from ledgerloom.operators.keyed import last_per_key, union_all
 from ledgerloom.operators.merge import remove
-from ledgerloom.operators.ownership import link_owners
-from ledgerloom.plans.connections import health_per_user, link_health
-from ledgerloom.scope import Users, user_table
+from ledgerloom.operators.ownership import account_owners, link_owners, with_account
+from ledgerloom.plans.connections import health_per_user, last_fetches, link_health
+from ledgerloom.schemas import TRANSACTION_FIELDS
+from ledgerloom.scope import Users, only_users, user_table
 from ledgerloom.sources.feed import ENTRY_COUNTS, FEED_ORDER, feed_entries, is_removal, valid
-from ledgerloom.sources.ledger import Folder, Source, open_ledger
+from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.requests import REQUEST_ORDER, requesting_users, requests_of
 from ledgerloom.sources.scratch import stage
 
@@ -42,21 +45,59 @@ def backfill_transactions(
     ``backfill_counts``.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    if users is None:
-        asked = requests_of(ledger, "backfill", "user_id", "reset_cursor").dropna(subset="user_id")
-        latest = last_per_key(asked, ["user_id"], REQUEST_ORDER)
-        chosen = latest.fillna({"reset_cursor": reset_cursor})
-    else:
-        chosen = user_table(spark, users).withColumn("reset_cursor", F.lit(reset_cursor))
-    chosen = stage(chosen)
-    ledger = clear_cursors(ledger, link_owners(ledger, chosen.where("reset_cursor")))
-    ledger, _, received = update_and_export(ledger, "backfill", chosen, run_time)
+    chosen = _chosen_users(ledger, users, reset_cursor)
+    ledger, _, received, _ = _replay(ledger, chosen, run_time)
     counts = chosen.join(received, "user_id", "left").select(
         "user_id", "reset_cursor", *zero_filled(*ENTRY_COUNTS)
     )
     return ledger.publish("results", backfill_counts=counts)["bank_transactions"]
 
 
+def backfill_report(
+    spark: SparkSession,
+    source: Source,
+    output_dir: Folder | None = None,
+    run_time: datetime = defaults.RUN_TIME,
+    users: Users = None,
+    reset_cursor: bool = True,
+) -> DataFrame:
+    """Backfill as ``backfill_transactions`` does, and publish what that did for each user.
+
+    ``status`` is ``no_items`` without a link, and otherwise ``needs_reauth``, ``error`` or ``ok``
+    by the links' newest pages. Beside the cursors reset and what was received, the report counts
+    the transactions that the user gained, lost, or kept with other values. It also names their two
+    snapshots, unless one is empty or failed.
+
+    What the users own is first noted in ``backfill_baseline``, and stays there until their report
+    is published. So a restart still counts the changes that the stopped run made.
+    """
+    ledger = open_ledger(spark, source).writing_to(output_dir)
+    chosen = _chosen_users(ledger, users, reset_cursor)
+    ledger, _, received, exports = _replay(_note_baseline(ledger, chosen), chosen, run_time)
+
+    baseline = ledger["backfill_baseline"]
+    differences = _differences(only_users(baseline, chosen), _owned_digests(ledger, chosen))
+    cursors_reset = F.when(F.col("reset_cursor"), F.col("link_count"))
+    report = (
+        chosen.join(last_fetches(ledger, chosen), "user_id", "left")
+        .join(received, "user_id", "left")
+        .join(differences, "user_id", "left")
+        .join(per_dataset(exports, "export_key"), "user_id", "left")
+        .select(
+            "user_id",
+            F.coalesce("feed_status", F.lit("no_items")).alias("status"),
+            F.zeroifnull(cursors_reset).alias("cursors_reset"),
+            *zero_filled(*ENTRY_COUNTS, "accounts_fetched"),
+            *zero_filled("rows_gained", "rows_lost", "rows_changed"),
+            F.col("accounts").alias("accounts_key"),
+            F.col("transactions").alias("transactions_key"),
+        )
+    )
+    unreported = salted_lookup(baseline, chosen, ["user_id"], "left_anti")
+    ledger = ledger.publish("results", backfill_report=report, backfill_baseline=unreported)
+    return ledger["backfill_report"]
+
+
 def reauth_and_backfill(
     spark: SparkSession,
     source: Source,
@@ -80,7 +121,7 @@ def reauth_and_backfill(
     locked_out = health.where(F.col("status") == "needs_reauth")
     ledger = before.publish("logins", links_needing_login=locked_out)
     ledger = clear_cursors(ledger, link_owners(ledger, going_ahead))
-    ledger, pages, received = update_and_export(ledger, "reauth", going_ahead, run_time, working)
+    ledger, pages, received, _ = update_and_export(ledger, "reauth", going_ahead, run_time, working)
 
     synced = F.col("working_count")
     status = F.when(synced == F.col("link_count"), "complete").when(synced > 0, "partial")
@@ -99,6 +140,52 @@ def reauth_and_backfill(
     return ledger.publish("results", backfill_results=results)["backfill_results"]
 
 
+def _chosen_users(ledger: Ledger, users: Users, reset_cursor: bool) -> DataFrame:
+    """Each ``user_id`` to backfill, with their own ``reset_cursor``."""
+    if users is not None:
+        named = user_table(ledger.spark, users)
+        return stage(named.withColumn("reset_cursor", F.lit(reset_cursor)))
+    asked = requests_of(ledger, "backfill", "user_id", "reset_cursor").dropna(subset="user_id")
+    latest = last_per_key(asked, ["user_id"], REQUEST_ORDER)
+    return stage(latest.fillna({"reset_cursor": reset_cursor}))
+
+
+def _replay(ledger: Ledger, chosen: DataFrame, run_time: datetime) -> Update:
+    ledger = clear_cursors(ledger, link_owners(ledger, chosen.where("reset_cursor")))
+    return update_and_export(ledger, "backfill", chosen, run_time)
+
+
+def _note_baseline(ledger: Ledger, chosen: DataFrame) -> Ledger:
+    """Publish what the users own, unless a stopped run has. A bare ``user_id`` marks each user."""
+    noted, users = [], chosen.select("user_id")
+    if "backfill_baseline" in ledger:
+        earlier = ledger["backfill_baseline"]
+        marked = earlier.where(F.col("transaction_id").isNull())
+        noted, users = [earlier], stage(remove(users, marked, "user_id"))
+    baseline = union_all([_owned_digests(ledger, users), users, *noted])
+    return ledger.publish("baseline", backfill_baseline=baseline)
+
+
+def _owned_digests(ledger: Ledger, users: DataFrame) -> DataFrame:
+    """The users' transactions, each with a SHA-256 ``digest`` in place of its values."""
+    owners = stage(account_owners(ledger, users))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*TRANSACTION_FIELDS)), 256))
+    near = probably_among(ledger["bank_transactions"], owners, ["account_id"])
+    owned = with_account(near.withColumn("digest", digest), ledger, owners)
+    return owned.select("user_id", "transaction_id", "digest")
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per user, how many transactions two lists of digests do not have in common."""
+    old = before.dropna(subset="transaction_id").withColumnRenamed("digest", "old")
+    both = old.join(after, ["user_id", "transaction_id"], "full")
+    return both.groupBy("user_id").agg(
+        F.count_if(F.col("old").isNull()).alias("rows_gained"),
+        F.count_if(F.col("digest").isNull()).alias("rows_lost"),
+        F.count_if(F.col("old") != F.col("digest")).alias("rows_changed"),
+    )
+
+
 def _restored_per_user(transactions: DataFrame, pages: DataFrame) -> DataFrame:
     """How many transactions each user's pages leave standing that the ledger did not have."""
     entries = valid(feed_entries(pages, "user_id"))
