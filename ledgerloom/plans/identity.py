@@ -25,8 +25,7 @@ def relinked_account_groups(spark: SparkSession, source: Source, min_shared: int
     is repeated if an account of the group that was stored earlier has the same payment.
     """
     payments = stage(_shared_payments(open_ledger(spark, source)))
-    holdings = payments.select("account_id", "item_id", "token").toDF("member", "family", "token")
-    groups = overlap_groups(holdings, min_shared).toDF("account_id", "group_id")
+    groups = _twin_groups(payments, min_shared)
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
 
     grouped = salted_lookup(payments, groups, ["account_id"])
@@ -50,6 +49,11 @@ def relinked_account_groups(spark: SparkSession, source: Source, min_shared: int
     )
 
 
+def account_groups(ledger: Ledger, min_shared: int) -> DataFrame:
+    """Just ``account_id`` and ``group_id`` of ``relinked_account_groups``."""
+    return _twin_groups(stage(_shared_payments(ledger)), min_shared)
+
+
 def merchant_alias_groups(spark: SparkSession, source: Source, max_names: int = 5) -> DataFrame:
     """Group the merchant names that occur with the same statement text, under the commonest.
 
@@ -93,6 +97,11 @@ def similar_merchant_names(
     return similar_pairs(names.withColumn("tokens", trigrams(F.lower("name"))), threshold)
 
 
+def _twin_groups(payments: DataFrame, min_shared: int) -> DataFrame:
+    holdings = payments.select("account_id", "item_id", "token").toDF("member", "family", "token")
+    return overlap_groups(holdings, min_shared).toDF("account_id", "group_id")
+
+
 def _shared_payments(ledger: Ledger) -> DataFrame:
     """Per account with a mask, its posted payments that occur more than once in the ledger.
 

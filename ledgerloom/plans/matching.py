@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.spend import is_spend, merchant_label
 from ledgerloom.operators.joins import lookup, salted_lookup, sized_lookup
 from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.merge import remove
 from ledgerloom.operators.ownership import transactions_for, with_account, with_owner
 from ledgerloom.operators.pairing import pair_legs
 from ledgerloom.operators.sequence import following, greatest_before, in_sequence, previous
@@ -21,6 +22,7 @@ from ledgerloom.sources.scratch import stage
 
 _PAYEE = ["account_id", "merchant"]
 _CHARGE = [*_PAYEE, "date", "amount"]
+_LABELLED = ["transaction_id", "id", *_CHARGE]
 
 
 def duplicate_charges(spark: SparkSession, source: Source, users: Users = None) -> DataFrame:
@@ -62,19 +64,8 @@ def refund_matches(
     """
     ledger = open_ledger(spark, source)
     posted = _labelled(ledger, users, ~F.col("pending"))
-    refunds = posted.where(F.col("amount") < 0).withColumn("amount", -F.col("amount"))
-    purchases = posted.where(F.col("amount") > 0)
-    offers = (
-        salted_lookup(purchases, refunds.select(*_PAYEE).distinct(), _PAYEE, "left_semi")
-        .groupBy(*_CHARGE)
-        .agg(F.max(F.struct("date", "id", "transaction_id", "amount")).alias("offer"))
-    )
-    events = stage(union_all([offers, refunds.select(*_CHARGE).distinct()]))
-    found = (
-        union_all([_same_size(events, max_days), _latest_large_enough(events, max_days)])
-        .groupBy(*_CHARGE)
-        .agg(F.max_by("purchase", F.col("purchase.amount") == F.col("amount")).alias("purchase"))
-    )
+    refunds = _refunds(posted)
+    found = _reversed_purchases(refunds, _purchases_near(posted, refunds), max_days)
     return salted_lookup(refunds, with_owner(found, ledger, users), _CHARGE).select(
         F.col("transaction_id").alias("refund_id"),
         F.col("purchase.transaction_id").alias("purchase_id"),
@@ -87,6 +78,22 @@ def refund_matches(
     )
 
 
+def refund_pairs(posted: DataFrame, taken: DataFrame, max_days: int) -> DataFrame:
+    """``refund_id``, ``purchase_id`` and ``refund_amount`` by the rules of ``refund_matches``.
+
+    Only those of the posted transactions take part whose ``transaction_id`` is not ``taken``.
+    """
+    labelled = posted.withColumn("merchant", merchant_label()).select(*_LABELLED)
+    refunds = stage(remove(_refunds(labelled), taken, "transaction_id"))
+    purchases = remove(_purchases_near(labelled, refunds), taken, "transaction_id")
+    found = _reversed_purchases(refunds, purchases, max_days)
+    return salted_lookup(refunds, found, _CHARGE).select(
+        F.col("transaction_id").alias("refund_id"),
+        F.col("purchase.transaction_id").alias("purchase_id"),
+        F.col("amount").alias("refund_amount"),
+    )
+
+
 def stale_pending_transactions(
     spark: SparkSession,
     source: Source,
@@ -131,8 +138,13 @@ def match_internal_transfers(
     row is paired twice.
     """
     ledger = open_ledger(spark, source)
-    moved = ledger["bank_transactions"].where(~F.col("pending") & (F.col("amount") != 0))
-    legs = with_owner(moved, ledger, users).select(
+    posted = ledger["bank_transactions"].where(~F.col("pending"))
+    return transfer_pairs(with_owner(posted, ledger, users), max_days)
+
+
+def transfer_pairs(posted: DataFrame, max_days: int) -> DataFrame:
+    """What ``match_internal_transfers`` finds among posted transactions that have a ``user_id``."""
+    legs = posted.where(F.col("amount") != 0).select(
         F.struct("user_id", F.abs("amount").alias("amount")).alias("match_key"),
         F.col("transaction_id").alias("leg"),
         "id",
@@ -151,7 +163,30 @@ def match_internal_transfers(
 
 def _labelled(ledger: Ledger, users: Users, condition: Column) -> DataFrame:
     labelled = transactions_for(ledger, users, condition).withColumn("merchant", merchant_label())
-    return labelled.select("transaction_id", "id", "pending", *_CHARGE)
+    return labelled.select(*_LABELLED, "pending")
+
+
+def _refunds(posted: DataFrame) -> DataFrame:
+    """Money in, with its size as a positive ``amount``."""
+    return posted.where(F.col("amount") < 0).withColumn("amount", -F.col("amount"))
+
+
+def _purchases_near(posted: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Money out, at those merchants of each account that have a refund."""
+    payees = refunds.select(*_PAYEE).distinct()
+    return salted_lookup(posted.where(F.col("amount") > 0), payees, _PAYEE, "left_semi")
+
+
+def _reversed_purchases(refunds: DataFrame, purchases: DataFrame, max_days: int) -> DataFrame:
+    """The best ``purchase`` per account, merchant, day and size of refund, where there is one."""
+    offer = F.max(F.struct("date", "id", "transaction_id", "amount")).alias("offer")
+    offers = purchases.groupBy(*_CHARGE).agg(offer)
+    events = stage(union_all([offers, refunds.select(*_CHARGE).distinct()]))
+    return (
+        union_all([_same_size(events, max_days), _latest_large_enough(events, max_days)])
+        .groupBy(*_CHARGE)
+        .agg(F.max_by("purchase", F.col("purchase.amount") == F.col("amount")).alias("purchase"))
+    )
 
 
 def _same_size(events: DataFrame, max_days: int) -> DataFrame:
