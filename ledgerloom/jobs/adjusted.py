@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, sized_lookup
+from ledgerloom.operators.joins import lookup, probably_among, sized_lookup
 from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.merge import remove
 from ledgerloom.operators.ownership import owned_accounts, with_account
 from ledgerloom.plans.identity import account_groups
 from ledgerloom.plans.matching import refund_pairs, transfer_pairs
@@ -76,15 +77,16 @@ def _with_repeats(ledger: Ledger, min_shared: int) -> DataFrame:
     """
     posted = ledger["bank_transactions"].where(~F.col("pending")).select(_NEEDED)
     owners = owned_accounts(ledger).select("account_id", "user_id", F.col("id").alias("seniority"))
-    accounts = stage(owners.join(account_groups(ledger, min_shared), "account_id", "left"))
-    owned = with_account(posted, ledger, accounts)
+    groups = account_groups(ledger, min_shared)
+    twins = stage(owners.join(groups, "account_id"))
 
-    relinked = owned.where(F.col("group_id").isNotNull())
+    relinked = with_account(probably_among(posted, twins, ["account_id"]), ledger, twins)
     firsts = relinked.groupBy(_SAME_PAYMENT).agg(F.min("seniority").alias("first"))
     is_repeat = F.col("seniority") > F.col("first")
     compared = lookup(relinked, firsts, _SAME_PAYMENT).withColumn("is_repeat", is_repeat)
-    alone = owned.where(F.col("group_id").isNull()).withColumn("is_repeat", F.lit(False))
-    return union_all([alone, compared]).select(*_NEEDED, "user_id", "is_repeat")
+    others = with_account(posted, ledger, remove(owners, twins, "account_id"))
+    everything = union_all([others.withColumn("is_repeat", F.lit(False)), compared])
+    return everything.select(*_NEEDED, "user_id", "is_repeat")
 
 
 def _transfer_sides(pairs: DataFrame) -> DataFrame:
