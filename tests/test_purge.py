@@ -7,7 +7,17 @@ from ledgerloom.jobs.purge import purge_user_data
 from ledgerloom.jobs.users import register_users
 from ledgerloom.sources.releases import list_releases
 from tests.support.compare import rows
-from tests.support.rows import account, cursor, link, money, profile, request, txn, user
+from tests.support.rows import (
+    account,
+    cursor,
+    link,
+    money,
+    profile,
+    request,
+    txn,
+    user,
+    write_table,
+)
 
 REMAINING = [
     ("app_users", "1", "", "1"),
@@ -63,6 +73,17 @@ def test_a_stopped_purge_shows_nothing_and_a_second_one_removes_nothing(
     assert all(set(rows(after[table])) < set(rows(before[table])) for table in release.paths)
 
 
+def test_files_without_a_deleted_users_row_are_not_rewritten(spark, folder, tmp_path, out):
+    files = {"clean": [txn("t1", id=1)], "mixed": [txn("t2", 1, 0, "a2", id=2), txn("t3", id=3)]}
+    for name, stored in files.items():
+        write_table(tmp_path / "ledger" / f"{name}.parquet", "bank_transactions", stored)
+    source = open_ledger(spark, folder).at({"bank_transactions": str(tmp_path / "ledger")})
+    purge_user_data(spark, source, out)
+    after = open_ledger(spark, out)
+    assert rows(after["bank_transactions"], "transaction_id") == [("t1",), ("t3",)]
+    assert rows(spark.read.parquet(after.path("bank_transactions")), "transaction_id") == [("t3",)]
+
+
 def test_named_users_stand_in_for_the_requests(spark, folder):
     assert set(rows(purge_user_data(spark, folder, users=[1]), "user_id")) == {("2",), (None,)}
 
