@@ -4,6 +4,9 @@ A *window* is the shortest run from or up to some line that is long enough to co
 Each window selects its line of least hash as a *fingerprint*, so two copies of a long enough run
 are sure to share one. Positions are joined to the first position of their fingerprint, and the
 match is extended backwards and forwards. Matched windows overlap into the whole repeated run.
+
+Boilerplate is often one short line in ever different surroundings, which no such window matches.
+So each line's documents are counted, and a line that documents share is a window of its own.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from ledgerloom.sources.scratch import stage
 
 MIN_LINES = 3
 MIN_CHARS = 100
+MIN_DOCS = 2
 
 _MARGINS = " \t\v\f\r"
 
@@ -27,21 +31,26 @@ def remove_repeated_lines(
     min_lines: int = MIN_LINES,
     min_chars: int = MIN_CHARS,
     report_as: str | None = "removed_lines",
+    min_docs: int | None = MIN_DOCS,
 ) -> DataFrame:
     """Delete from each ``text``, however long, the runs of lines that already occurred.
 
-    A run counts from ``min_lines`` lines or ``min_chars`` characters on. It already occurred if it
+    A run counts from ``min_lines`` lines or ``min_chars`` characters on. So does a single line of
+    any length that ``min_docs`` or more documents hold, unless that is None. It occurred if it
     starts earlier in the same text, or is in a document of smaller id. Lines are compared by a
     64-bit hash, without their outer white space. Blank lines are skipped in matching, and go with
     the line before. The column ``report_as`` is set to the deleted lines' numbers, from 0.
 
     Every row stays with all its columns, also if its text becomes empty. A null text stays null, a
     null id counts as the largest, and texts under one id are ordered by their hash. Rows equal in
-    id and text are treated alike and remove nothing from each other. An empty table gives an empty
-    one.
+    id and text count as one document and remove nothing from each other. An empty table gives an
+    empty one.
     """
     positions = stage(_fingerprints(docs, min_lines, min_chars))
-    line_numbers = _repeated_windows(positions).select(
+    windows = _repeated_windows(positions.where(F.size("windows") > 0))
+    if min_docs is not None:
+        windows = windows.drop("unmatched").unionByName(_shared_lines(positions, min_docs))
+    line_numbers = windows.select(
         "position.document", F.explode(F.sequence("first_line", "last_line")).alias("line")
     )
     removed = stage_and_free(
@@ -71,9 +80,9 @@ def _document() -> Column:
 
 
 def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """One row per selected line: its hash, its neighbours', and the windows that chose it."""
+    """One row per non-blank line: its hash, its neighbours', and any windows that chose it."""
 
-    def selected(lines: Column, windows: Column) -> Column:
+    def described(lines: Column, windows: Column) -> Column:
         def describe(line: Column, at: Column) -> Column:
             first = F.greatest(at - (min_lines - 1), F.lit(0))
             nearby = F.flatten(F.slice(windows, first + 1, 2 * min_lines - 1))
@@ -81,15 +90,17 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
             return F.struct(
                 line["hash"].alias("fingerprint"),
                 at.alias("at"),
+                line["number"].alias("number"),
+                line["through"].alias("through"),
                 F.reverse(F.slice(lines, first + 1, at - first)["hash"]).alias("before"),
                 F.slice(lines, at + 2, min_lines - 1)["hash"].alias("after"),
                 F.transform(choosing, lambda window: _reach(lines, window, at)).alias("windows"),
             )
 
-        return F.filter(F.transform(lines, describe), lambda line: F.size(line["windows"]) > 0)
+        return F.transform(lines, describe)
 
     def winnowed(lines: Column) -> Column:
-        return let(_windows(lines, min_lines, min_chars), lambda windows: selected(lines, windows))
+        return let(_windows(lines, min_lines, min_chars), lambda windows: described(lines, windows))
 
     found = let(let(F.split(or_empty("text"), "\n"), _hashed_lines), winnowed)
     keyed = docs.select(_document().alias("document"), "text").select("document", F.inline(found))
@@ -173,6 +184,20 @@ def _repeated_windows(positions: DataFrame) -> DataFrame:
     return windows.where(F.col("unmatched").isNull()).unionByName(rest.drop("first"))
 
 
+def _shared_lines(positions: DataFrame, min_docs: int) -> DataFrame:
+    """A window for each later copy of a line that at least ``min_docs`` documents hold."""
+    holders = positions.groupBy("fingerprint", "position.document").agg(
+        F.min("position.at").alias("at")
+    )
+    first = F.min(F.struct("document", "at")).alias("first")
+    groups = holders.groupBy("fingerprint").agg(first, F.count("*").alias("n"))
+    shared = stage_and_free(groups.where(F.col("n") >= min_docs).drop("n"))
+    joined = salted_lookup(positions, shared, ["fingerprint"])
+    return joined.where(F.col("position") > F.col("first")).select(
+        "position", F.col("number").alias("first_line"), F.col("through").alias("last_line")
+    )
+
+
 def _extension(before: str, after: str) -> Column:
     """A hash of a fingerprint with the neighbours that lie within a window's reach."""
     return F.xxhash64(

@@ -1,16 +1,21 @@
 """Line removal agrees with remembering every run of lines."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from ledgerloom.llm.lines import MIN_CHARS, MIN_LINES, dedup_lines, remove_repeated_lines
+from ledgerloom.llm.lines import MIN_CHARS, MIN_DOCS, MIN_LINES, dedup_lines, remove_repeated_lines
 from tests.llm.support import ODD_TEXTS, prose, runs_python, stored, texts_frame
 from tests.support.compare import by_key, ordered, rows
 
 
-def plain_removal(docs, min_lines=MIN_LINES, min_chars=MIN_CHARS):
+def plain_removal(docs, min_lines=MIN_LINES, min_chars=MIN_CHARS, min_docs=MIN_DOCS):
     """Per id, the text that is left and the numbers of the deleted lines."""
+    held = Counter()
+    for _, text in docs:
+        held.update({line.strip(" \t\v\f\r") for line in (text or "").split("\n")})
+    shared = {(line,) for line, n in held.items() if min_docs and n >= min_docs}
     seen = set()
     for doc_id, text in sorted(docs):
         lines = (text or "").split("\n")
@@ -20,14 +25,18 @@ def plain_removal(docs, min_lines=MIN_LINES, min_chars=MIN_CHARS):
         for start in range(len(bare)):
             for end in range(start + 1, min(start + 2 * min_lines, len(bare)) + 1):
                 run = tuple(line for _, line in bare[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                long_enough = len(run) >= min_lines or sum(map(len, run)) >= min_chars
+                if run in seen and (long_enough or run in shared):
                     gone.update(range(numbers[start], numbers[end]))
                 seen.add(run)
         left = "\n".join(line for n, line in enumerate(lines) if n not in gone)
         yield doc_id, text and left, sorted(gone)
 
 
-def test_later_runs_go_and_short_repeats_stay(spark):
+@pytest.mark.parametrize(
+    ("min_docs", "third"), [(None, "a\nb\nother"), (3, "a\nother"), (MIN_DOCS, "other")]
+)
+def test_later_runs_go_and_short_repeats_stay_unless_shared(spark, min_docs, third):
     passage = prose(1, 60)
     docs = [
         (1, f"a\nb\nc\nd\n{passage}\nend"),
@@ -35,24 +44,36 @@ def test_later_runs_go_and_short_repeats_stay(spark):
         (3, "a\nb\nother"),
         (4, f"first\n{passage}\nend\nlast"),
         (5, "x\ny\nz\nx\ny\nz"),
+        (6, "refrain\nverse\nrefrain"),
     ]
-    assert by_key(remove_repeated_lines(texts_frame(spark, docs)), "doc_id", "text") == {
+    cleaned = remove_repeated_lines(texts_frame(spark, docs), min_docs=min_docs)
+    assert by_key(cleaned, "doc_id", "text") == {
         **dict(docs),
         2: "own\nmore",
+        3: third,
         4: "first\nlast",
         5: "x\ny\nz",
     }
 
 
+def test_a_short_line_of_many_documents_stays_only_in_the_first(spread_spark):
+    # The pages and their footer are made up for the test.
+    docs = [(n, f"above {n}\nShare this page\nbelow {n}") for n in range(60)]
+    cleaned = remove_repeated_lines(texts_frame(spread_spark, docs))
+    later = [(n, f"above {n}\nbelow {n}", [1]) for n in range(1, 60)]
+    assert rows(cleaned) == ordered([(*docs[0], []), *later])
+
+
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 100), (3, 100), (5, 12)])
-def test_common_lines_in_ever_different_surroundings(spread_spark, min_lines, min_chars):
+@pytest.mark.parametrize("min_docs", [None, MIN_DOCS, 50])
+def test_common_lines_in_ever_different_surroundings(spread_spark, min_lines, min_chars, min_docs):
     draw = random.Random(min_lines)
     pool = ["", " ", "a", "a ", "b", "c", "d", "eeeee", "ffffffff", "g" * 60, "h" * 100]
     texts = ["\n".join(draw.choices(pool, k=draw.randrange(14))) for _ in range(120)]
     docs = list(enumerate([*texts, *ODD_TEXTS, "\n".join(map(str, [*range(20_000), *range(9)]))]))
     frame = texts_frame(spread_spark, docs)
-    cleaned = remove_repeated_lines(frame, min_lines, min_chars)
-    assert rows(cleaned) == ordered(plain_removal(docs, min_lines, min_chars))
+    cleaned = remove_repeated_lines(frame, min_lines, min_chars, min_docs=min_docs)
+    assert rows(cleaned) == ordered(plain_removal(docs, min_lines, min_chars, min_docs))
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
