@@ -11,9 +11,10 @@ from ledgerloom.operators.merge import remove
 from ledgerloom.operators.ownership import account_owners, link_owners, with_account
 from ledgerloom.schemas import CORE_TABLES, TABLES
 from ledgerloom.scope import Users, user_table
-from ledgerloom.sources.ledger import FILE, Edit, Folder, Ledger, Source, open_ledger
+from ledgerloom.sources.ledger import Edit, Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.requests import requesting_users
 from ledgerloom.sources.sizes import measured
+from ledgerloom.sources.stored import FILE
 
 # The columns that identify a row in each table that holds users' data.
 _KEYS = {

@@ -7,6 +7,7 @@ applied, and applying a page again changes nothing.
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import time_literal
 from ledgerloom.functions.spend import sums
 from ledgerloom.operators import cursors
-from ledgerloom.operators.changes import Tables, merge_accounts, merge_transactions
+from ledgerloom.operators.changes import Tables, merge_accounts, merge_transactions, unapplied
 from ledgerloom.operators.joins import probably_among, salted_lookup
+from ledgerloom.operators.merge import delete_where
 from ledgerloom.operators.ownership import link_owners
-from ledgerloom.scope import Users
+from ledgerloom.scope import Users, only_users
 from ledgerloom.sources.feed import (
     ENTRY_COUNTS,
     PAGE_KEY,
@@ -27,28 +29,31 @@ from ledgerloom.sources.feed import (
     entry_counts,
     feed_entries,
 )
-from ledgerloom.sources.ledger import FILE, Folder, Ledger, Source, files_of, open_ledger
+from ledgerloom.sources.ledger import Edit, Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.parallel import for_each
-from ledgerloom.sources.responses import account_entries
+from ledgerloom.sources.responses import RESPONSE_KEY
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import is_small, measured
+from ledgerloom.sources.stored import FILE, files_of, in_files
 
 
 def take_unread(
     ledger: Ledger, links: DataFrame, landed_before: datetime | None = None
 ) -> DataFrame:
-    """The links' unread pages, set aside once so that later steps skip the rest of the feed.
-
-    If the cursors are too many to broadcast, only the pages' keys are joined to them. Entries are
-    then read just from files that hold unread pages, and those of read pages stay where they are.
-    """
+    """The links' unread pages, set aside once so that later steps skip the rest of the feed."""
     pages, state = ledger.located("feed_pages"), ledger["sync_state"]
     if landed_before is not None:
         pages = pages.where(F.col("landed_at") < time_literal(landed_before))
-    if not is_small(measured(cursors.with_cursors(links, state))):
-        unread = stage(cursors.unread_pages(pages.select(*PAGE_KEY, FILE), links, state))
-        pages = probably_among(pages.where(F.col(FILE).isin(files_of(unread))), unread, PAGE_KEY)
-    return stage(cursors.unread_pages(pages.drop(FILE), links, state))
+    return stage(_keys_first(pages, PAGE_KEY, lambda it: cursors.unread_pages(it, links, state)))
+
+
+def take_unapplied(ledger: Ledger, links: DataFrame) -> DataFrame:
+    """The links' account responses that have not been applied, set aside unless they are few."""
+
+    def choose(responses: DataFrame) -> DataFrame:
+        return unapplied(salted_lookup(responses, links, ["item_id"], "left_semi"), ledger)
+
+    return measured(_keys_first(ledger.located("account_responses"), RESPONSE_KEY, choose))
 
 
 def apply_pages(ledger: Ledger, pages: DataFrame) -> Ledger:
@@ -58,7 +63,8 @@ def apply_pages(ledger: Ledger, pages: DataFrame) -> Ledger:
 
 def save_cursors(ledger: Ledger, pages: DataFrame) -> Ledger:
     """Publish the cursors after these pages. Call it only once their rows are published."""
-    return ledger.publish("cursors", sync_state=cursors.advance(ledger["sync_state"], pages))
+    moved = cursors.advance(ledger.located("sync_state"), pages)
+    return ledger.publish("cursors", sync_state=moved)
 
 
 def sync_pages(ledger: Ledger, pages: DataFrame) -> Ledger:
@@ -68,7 +74,7 @@ def sync_pages(ledger: Ledger, pages: DataFrame) -> Ledger:
 
 def clear_cursors(ledger: Ledger, links: DataFrame) -> Ledger:
     """Publish cursors by which the links' next sync starts from the beginning."""
-    return ledger.publish("reset", sync_state=cursors.clear(ledger["sync_state"], links))
+    return ledger.publish("reset", sync_state=cursors.clear(ledger.located("sync_state"), links))
 
 
 def update_links(ledger: Ledger, links: DataFrame, pages: DataFrame, run: str) -> Ledger:
@@ -79,13 +85,16 @@ def update_links(ledger: Ledger, links: DataFrame, pages: DataFrame, run: str) -
     of open runs again, which must not undo what other links' pages did after them the first time.
     """
     received = distinct_pages(pages, F.lit(run).alias("run"), "user_id", *entry_counts())
-    is_restart = "received_pages" in ledger and received.subtract(_received(ledger, run)).isEmpty()
+    is_restart = False
+    if "received_pages" in ledger:
+        received = stage(received.subtract(_received(ledger, run)))
+        is_restart = received.isEmpty()
     merges = (
         partial(_after_responses, ledger, links),
         partial(merge_transactions, ledger, feed_entries(pages), across_links=is_restart),
     )
     accounts, transactions = for_each(ledger.spark, operator.call, merges)
-    synced = ledger.publish("sync", **accounts, **transactions, received_pages=received)
+    synced = ledger.publish("sync", **accounts, **transactions, received_pages=Edit(received))
     return save_cursors(synced, pages)
 
 
@@ -94,6 +103,15 @@ def received_per_user(ledger: Ledger, run: str) -> DataFrame:
     return _received(ledger, run).groupBy("user_id").agg(*sums(*ENTRY_COUNTS))
 
 
+def closed_runs(ledger: Ledger, job: str, users: DataFrame) -> Edit:
+    """The edit of ``received_pages`` that ends a job's runs for the users.
+
+    Published with a run's results, it makes the next call a new run that counts from zero.
+    """
+    of_job = ledger.located("received_pages").where(F.col("run").startswith(f"{job} "))
+    return delete_where(only_users(of_job, users), ["run", "user_id"])
+
+
 def sync_transactions(
     spark: SparkSession, source: Source, output_dir: Folder | None = None, users: Users = None
 ) -> DataFrame:
@@ -147,5 +165,18 @@ def _received(ledger: Ledger, run: str) -> DataFrame:
 
 
 def _after_responses(ledger: Ledger, links: DataFrame) -> Tables:
-    responses = salted_lookup(ledger["account_responses"], links, ["item_id"], "left_semi")
-    return merge_accounts(ledger, account_entries(responses))
+    return merge_accounts(ledger, take_unapplied(ledger, links), links)
+
+
+def _keys_first(
+    landed: DataFrame, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The landed rows that ``choose`` picks by their keys.
+
+    Of a large input it first sees only the keys. Lists of entries are then read just from the files
+    that hold a chosen row, and those of other rows reach no join.
+    """
+    if not is_small(landed):
+        chosen = stage(choose(landed.select(*keys, FILE)))
+        landed = probably_among(in_files(landed, files_of(chosen)), chosen, keys)
+    return choose(landed.drop(FILE))

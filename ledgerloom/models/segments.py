@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ownership import transactions_for, with_owner
+from ledgerloom.operators.ownership import spend_in, with_owner
 from ledgerloom.scope import ALL_SPEND, Scope
 from ledgerloom.sources.ledger import Source, open_ledger
 from ledgerloom.sources.scratch import stage
@@ -31,7 +31,7 @@ def user_spend_segments(
     ledger = open_ledger(spark, source)
     bands = zip_longest(SHARES, BAND_STARTS, BAND_STARTS[1:])
     per_account = (
-        transactions_for(ledger, scope.users, scope.spend_condition())
+        spend_in(ledger, scope)
         .groupBy("account_id")
         .agg(
             F.count("*").alias("payments"),

@@ -3,28 +3,32 @@
 Replaying entries one by one ends in the same table as applying only the last entry for each key.
 That last entry is found by aggregation, so copies, repeats and arrival order make no difference.
 
-Every merge also logs the place of each entry that it applied. No later run of any job applies an
-entry that comes before a logged one of the same link, or of any link if ``across_links`` is set.
+Merges also log the last entry that they applied, in one row per key and link. So a log grows with
+its table and not with the feed, and no later run of any job applies an older entry of that link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend
-from ledgerloom.operators.joins import probably_among
+from ledgerloom.operators.joins import lookup, probably_among, salted_lookup
 from ledgerloom.operators.keyed import last_per_key
 from ledgerloom.operators.merge import merge_numbered
+from ledgerloom.sources.buckets import by_bucket
 from ledgerloom.sources.feed import FEED_ORDER, invalid, is_removal, valid
 from ledgerloom.sources.ledger import Edit, Ledger
-from ledgerloom.sources.responses import RESPONSE_ORDER
+from ledgerloom.sources.responses import RESPONSE_KEY, RESPONSE_ORDER, account_entries
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.stored import FILE
 
 Tables = dict[str, DataFrame | Edit]
 
+_FEED_LOG = "applied_feed_entries"
+_ACCOUNT_LOG = "applied_account_entries"
+_LISTED_BY = ["account_id", "requested_item_id"]
+
 
 def final_changes(entries: DataFrame) -> DataFrame:
     """The last feed entry for each transaction."""
@@ -32,21 +36,43 @@ def final_changes(entries: DataFrame) -> DataFrame:
 
 
 def merge_transactions(ledger: Ledger, entries: DataFrame, across_links: bool = False) -> Tables:
-    """What to publish after the feed entries. New rows are numbered as they first appear."""
+    """What to publish after the feed entries. New rows are numbered as they first appear.
+
+    With ``across_links``, an entry also yields to a logged one of a link that comes after its own.
+    """
     first_upsert = F.min(F.when(~is_removal(), F.struct(*FEED_ORDER))).alias("first_upsert")
-    last = last_per_key(valid(entries), ["transaction_id"], FEED_ORDER, first_upsert)
-    place = ["transaction_id", *FEED_ORDER]
-    changes = _not_outdated(last, ledger, "applied_feed_entries", place, across_links)
+    changes = stage(last_per_key(valid(entries), ["transaction_id"], FEED_ORDER, first_upsert))
+    logged = Edit(changes.select("transaction_id", *FEED_ORDER))
+    if _FEED_LOG in ledger:
+        changes, logged = _not_outdated(changes, ledger.located(_FEED_LOG), across_links)
     stored = ledger.located("bank_transactions")
     return {
         "bank_transactions": merge_numbered(
             stored, changes, "transaction_id", ["first_upsert"], is_removal()
         ),
-        "applied_feed_entries": changes.select(place),
+        _FEED_LOG: logged,
         "rejected_feed_entries": invalid(entries),
     }
 
 
+def with_logged_places(changes: DataFrame, located_log: DataFrame) -> DataFrame:
+    """Add to one change per transaction where its logged entries lie in the feed, if it has any.
+
+    ``own_place`` is that of the change's link, which is logged in ``FILE``, and ``last_place`` the
+    last of any link. Both joins go by the transaction alone, so a bucketed log is not shuffled.
+    """
+    key, place = "transaction_id", F.struct(*FEED_ORDER)
+    links = by_bucket(changes.select(key, F.col("item_id").alias("link")))
+    own = F.when(F.col("item_id") == F.col("link"), F.struct(place.alias("own_place"), FILE))
+    places = (
+        probably_among(located_log, changes, [key])
+        .join(links, key)
+        .groupBy(key)
+        .agg(F.max(own).alias("own"), F.max(place).alias("last_place"))
+    )
+    return by_bucket(changes).join(places.select(key, "own.*", "last_place"), key, "left")
+
+
 def spend_adjustments(replaced: DataFrame, changes: DataFrame) -> DataFrame:
     """What changes do to spend: ``sign`` is -1 for the rows they replace and 1 for their own."""
     columns = ["account_id", "name", "merchant_name", "amount", "date"]
@@ -60,31 +86,58 @@ def final_accounts(entries: DataFrame) -> DataFrame:
     return last_per_key(entries, ["account_id"], RESPONSE_ORDER)
 
 
-def merge_accounts(ledger: Ledger, entries: DataFrame, across_links: bool = False) -> Tables:
-    """What to publish after the listed entries. An account that is no longer listed stays."""
-    last, place = final_accounts(valid(entries)), ["account_id", *RESPONSE_ORDER]
-    changes = _not_outdated(last, ledger, "applied_accounts", place, across_links)
-    stored = ledger.located("bank_accounts")
+def unapplied(responses: DataFrame, ledger: Ledger) -> DataFrame:
+    """The responses that no job has applied yet, however late they landed."""
+    if "applied_responses" not in ledger:
+        return responses
+    left = lookup(responses, ledger["applied_responses"], RESPONSE_KEY, "left_anti")
+    return left.select(responses.columns)
+
+
+def merge_accounts(ledger: Ledger, responses: DataFrame, links: DataFrame | None = None) -> Tables:
+    """What to publish after some ``unapplied`` responses. An account that is not listed stays.
+
+    The log holds whole entries, and stands in for the responses that were applied before. So with
+    ``links``, the result is that of applying all their responses. Without, only the accounts that
+    the given responses have news of are refreshed, each to its last entry of any link.
+    """
+    entries = account_entries(responses)
+    logged = Edit(stage(last_per_key(valid(entries), _LISTED_BY, RESPONSE_ORDER)))
+    known = logged.added
+    if _ACCOUNT_LOG in ledger:
+        logged = _newer_entries(logged.added, ledger.located(_ACCOUNT_LOG))
+        if links is None:
+            wanted = logged.added.select("account_id")
+        else:
+            wanted = links.select(F.col("item_id").alias("requested_item_id"))
+        earlier = salted_lookup(ledger[_ACCOUNT_LOG], wanted, wanted.columns, "left_semi")
+        known = logged.added.unionByName(earlier)
+    stored, changes = ledger.located("bank_accounts"), stage(final_accounts(known))
     return {
         "bank_accounts": merge_numbered(stored, changes, "account_id", RESPONSE_ORDER),
-        "applied_accounts": changes.select(place),
+        _ACCOUNT_LOG: logged,
+        "applied_responses": Edit(responses.select(*RESPONSE_KEY).distinct()),
         "rejected_accounts": invalid(entries),
     }
 
 
 def _not_outdated(
-    changes: DataFrame, ledger: Ledger, log: str, place: Sequence[str], across_links: bool
-) -> DataFrame:
-    """The changes, staged, but for those whose key has had a later entry applied.
-
-    ``place`` names the key and then the order of entries, which starts with their link.
-    """
-    changes = stage(changes)
-    if log not in ledger:
-        return changes
-    key, link, *_ = place
-    rivals, position = [key] if across_links else [key, link], F.struct(*place[1:])
-    applied = probably_among(ledger[log], changes, rivals)
-    latest = applied.groupBy(rivals).agg(F.max(position).alias("_applied"))
-    current = F.col("_applied").isNull() | (position >= F.col("_applied"))
-    return stage(changes.join(latest, rivals, "left").where(current).drop("_applied"))
+    changes: DataFrame, located_log: DataFrame, across_links: bool
+) -> tuple[DataFrame, Edit]:
+    """The changes that no logged entry comes after, and what they change in the log."""
+    place, rival = F.struct(*FEED_ORDER), F.col("last_place" if across_links else "own_place")
+    placed = with_logged_places(changes, located_log)
+    current = stage(placed.where(rival.isNull() | (place >= rival)))
+    news = current.where(~place.eqNullSafe(F.col("own_place")))
+    added = by_bucket(news.select("transaction_id", *FEED_ORDER))
+    superseded = news.select("transaction_id", "item_id", FILE).dropna()
+    return current.select(changes.columns), Edit(added, superseded)
+
+
+def _newer_entries(entries: DataFrame, located_log: DataFrame) -> Edit:
+    """The edit that logs each account entry, unless its link has one logged that is as new."""
+    place = F.struct(*RESPONSE_ORDER)
+    logged = probably_among(located_log, entries, _LISTED_BY)
+    placed = entries.join(logged.select(*_LISTED_BY, place.alias("own"), FILE), _LISTED_BY, "left")
+    news = stage(placed.where(F.col("own").isNull() | (place > F.col("own"))))
+    return Edit(news.select(entries.columns), news.select(*_LISTED_BY, FILE).dropna())

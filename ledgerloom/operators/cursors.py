@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import is_blank
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.sources.feed import succeeded
+from ledgerloom.sources.ledger import Edit
+from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.stored import FILE
+
+_POSITION = ("transactions_cursor", "last_page_seq")
 
 
 def with_cursors(links: DataFrame, sync_state: DataFrame) -> DataFrame:
@@ -43,8 +48,8 @@ def last_closings(pages: DataFrame) -> DataFrame:
     return closing.groupBy("item_id").agg(F.max("page_seq").alias("closing_seq"))
 
 
-def advance(sync_state: DataFrame, pages: DataFrame) -> DataFrame:
-    """The cursor table once ``pages`` have been applied.
+def advance(located_state: DataFrame, pages: DataFrame) -> Edit:
+    """The change to the cursor table once the unread ``pages`` have been applied.
 
     The provider's cursor is only safe to resume from at the end of a run, so a link moves up to
     its last closing page, a successful one that promises no more. It takes the last cursor issued
@@ -60,21 +65,27 @@ def advance(sync_state: DataFrame, pages: DataFrame) -> DataFrame:
             F.max("page_seq").alias("closing_seq"), F.max_by("next_cursor", issued_at).alias("new")
         )
     )
-    return sync_state.join(moved, "item_id", "full").select(
-        "item_id",
-        F.coalesce("new", "transactions_cursor").alias("transactions_cursor"),
-        F.coalesce("closing_seq", "last_page_seq").alias("last_page_seq"),
+    return _replacing(
+        moved.join(located_state, "item_id", "left").select(
+            "item_id",
+            F.coalesce("new", "transactions_cursor").alias("transactions_cursor"),
+            F.col("closing_seq").alias("last_page_seq"),
+            FILE,
+        )
     )
 
 
-def clear(sync_state: DataFrame, links: DataFrame) -> DataFrame:
-    """The cursor table with these links set back to the start of their feed."""
-    chosen = links.select("item_id", F.lit(True).alias("chosen"))
-    kept = (
-        F.when(F.col("chosen").isNull(), F.col(name)).alias(name)
-        for name in ("transactions_cursor", "last_page_seq")
-    )
-    return sync_state.join(chosen, "item_id", "left").select("item_id", *kept)
+def clear(located_state: DataFrame, links: DataFrame) -> Edit:
+    """The change to the cursor table that sets these links back to the start of their feed."""
+    placed = located_state.dropna("all", subset=list(_POSITION))
+    chosen = placed.join(links.select("item_id"), "item_id", "left_semi")
+    return _replacing(chosen.withColumns({name: F.nullif(name, name) for name in _POSITION}))
+
+
+def _replacing(cursors: DataFrame) -> Edit:
+    """The edit that stores these cursors, each in place of its link's row in ``FILE``, if any."""
+    cursors = stage(cursors)
+    return Edit(cursors.drop(FILE), cursors.select("item_id", FILE).dropna())
 
 
 def _from_start() -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,11 @@ _SAMPLE_FRACTION = 0.01
 # A Bloom filter has at most this many 64-bit words, and a key sets this many bits in one of them.
 _FILTER_WORDS = 1 << 21
 _FILTER_BITS = 6
+# With more keys than this per word, it would hold for over a quarter of all others.
+_FILTER_LOAD = 16
+# Up to this many keys are handed to a scan. Parquet skips by each key only in short lists.
+_FEW_KEYS = 200
+_KEYS_PER_LIST = 10
 
 _sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
@@ -88,9 +94,13 @@ def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 def may_be_among(wanted: DataFrame, keys: Sequence[str]) -> Column:
     """A Bloom filter: true for every ``wanted`` key, and for very few others.
 
-    It takes at most 16 MB, so beyond some ten million keys it holds for more and more others.
+    It takes at most 16 MB, so beyond some ten million keys it holds for more and more others. Once
+    it could spare little, none is built, and it holds for all.
     """
-    size = min(2 * wanted.count() + 1, _FILTER_WORDS)
+    count = wanted.count()
+    if count > _FILTER_LOAD * _FILTER_WORDS:
+        return F.lit(True)
+    size = min(2 * count + 1, _FILTER_WORDS)
     word = F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int").alias("id")
     choice = F.xxhash64(F.xxhash64(*keys))
     places = (F.shiftright(choice, 6 * n).bitwiseAND(63).cast("int") for n in range(_FILTER_BITS))
@@ -102,6 +112,18 @@ def may_be_among(wanted: DataFrame, keys: Sequence[str]) -> Column:
     return in_order[word].bitwiseAND(mask) == mask
 
 
+def scan_filter(wanted: DataFrame, key: str) -> Column:
+    """True for just the ``wanted`` keys if they are few, and otherwise for all.
+
+    Unlike a join, this reaches the Parquet reader, which skips what cannot hold one of the keys.
+    """
+    keys = [row[key] for row in wanted.select(key).take(_FEW_KEYS + 1)]
+    if len(keys) > _FEW_KEYS:
+        return F.lit(True)
+    lists = (keys[n : n + _KEYS_PER_LIST] for n in range(0, len(keys), _KEYS_PER_LIST))
+    return reduce(or_, map(F.col(key).isin, lists), F.lit(False))
+
+
 def _measured_side(table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return measured(table.select(*keys) if how in ("left_semi", "left_anti") else table)
 

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import probably_among
 from ledgerloom.operators.keyed import first_per_key
 from ledgerloom.operators.sequence import numbered
 from ledgerloom.sources.buckets import by_bucket
-from ledgerloom.sources.ledger import FILE, Edit
+from ledgerloom.sources.ledger import Edit
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import measured
+from ledgerloom.sources.stored import FILE, near_keys
 
 
 def remove(stored: DataFrame, doomed: DataFrame, key: str) -> DataFrame:
@@ -36,6 +36,11 @@ def delete(stored: DataFrame, doomed: DataFrame, key: str) -> Edit:
     return Edit(stored.drop(FILE).limit(0), measured(found))
 
 
+def delete_where(stored: DataFrame, keys: Sequence[str]) -> Edit:
+    """Delete the given rows, and others of their files with the same keys, however many those are."""
+    return Edit(stored.drop(FILE).limit(0), stage(stored.select(*keys, FILE).distinct()))
+
+
 def merge_numbered(
     stored: DataFrame,
     changes: DataFrame,
@@ -57,8 +62,7 @@ def merge_numbered(
     content = F.xxhash64(*values, *map(F.isnull, values))
     stays = F.lit(True) if deletes is None else ~deletes
     differs = F.when(stays, ~content.eqNullSafe(F.col("_content"))).otherwise(F.isnotnull("id"))
-    named = probably_among(stored, changes, [key])
-    outlines = named.select(key, "id", FILE, content.alias("_content"))
+    outlines = near_keys(stored, changes, [key]).select(key, "id", FILE, content.alias("_content"))
 
     # Numbering reads its input twice, and must not repeat a join with a large stored table.
     known = stage(by_bucket(changes).join(outlines, key, "left").where(differs))

@@ -1,21 +1,27 @@
 """Who owns what. Transactions carry no user: the owner is found through account and link.
 
 Rows whose account or link is missing have no owner and drop out. Accounts and links grow with the
-users, so they are broadcast only while their stored size allows it.
+users, so they are broadcast only while their stored size allows it. The ids of a few users' accounts
+are also handed to the scan, which then skips most of a ledger that is sorted by account.
 """
 
 from __future__ import annotations
 
+from collections.abc import Hashable
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend, sums
-from ledgerloom.operators.joins import salted_lookup, sized_lookup
+from ledgerloom.operators.joins import salted_lookup, scan_filter, sized_lookup
 from ledgerloom.scope import ALL_SPEND, Scope, Users, only_users
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import is_small
 
+_account_filters: WeakKeyDictionary[Ledger, dict[Hashable, Column]] = WeakKeyDictionary()
+
 
 def link_owners(ledger: Ledger, users: Users = None) -> DataFrame:
     """``item_id`` and ``user_id`` of the users' bank links."""
@@ -33,6 +39,17 @@ def account_owners(ledger: Ledger, users: Users = None) -> DataFrame:
     return owned_accounts(ledger, users).select("account_id", "user_id")
 
 
+def may_belong_to(ledger: Ledger, users: Users) -> Column:
+    """A filter on ``account_id`` that keeps all the users' rows, and no others if users are few."""
+    if users is None:
+        return F.lit(True)
+    known = _account_filters.setdefault(ledger, {})
+    chosen = users if isinstance(users, DataFrame) else tuple(users)
+    if chosen not in known:
+        known[chosen] = scan_filter(owned_accounts(ledger, users), "account_id")
+    return known[chosen]
+
+
 def with_account(
     rows: DataFrame, ledger: Ledger, accounts: DataFrame, how: str = "inner"
 ) -> DataFrame:
@@ -49,16 +66,27 @@ def with_account(
 
 def with_owner(rows: DataFrame, ledger: Ledger, users: Users = None) -> DataFrame:
     """Add ``user_id`` to rows that have an ``account_id``, keeping only those users' rows."""
-    return with_account(rows, ledger, account_owners(ledger, users))
+    near = rows.where(may_belong_to(ledger, users))
+    return with_account(near, ledger, account_owners(ledger, users))
 
 
-def transactions_for(ledger: Ledger, users: Users, condition: Column | None = None) -> DataFrame:
-    """The transactions that meet a condition, narrowed to the users' accounts if any are named."""
-    transactions = ledger["bank_transactions"]
-    rows = transactions if condition is None else transactions.where(condition)
+def of_users(rows: DataFrame, ledger: Ledger, users: Users) -> DataFrame:
+    """Transactions narrowed to the users' accounts, if any users are named."""
     if users is None:
         return rows
-    return with_account(rows, ledger, owned_accounts(ledger, users), "left_semi")
+    near, accounts = rows.where(may_belong_to(ledger, users)), owned_accounts(ledger, users)
+    return with_account(near, ledger, accounts, "left_semi").select(rows.columns)
+
+
+def transactions_for(ledger: Ledger, users: Users, condition: Column | None = None) -> DataFrame:
+    """The transactions that meet a condition, narrowed to the users' accounts if any are named."""
+    rows = ledger["bank_transactions"]
+    return of_users(rows if condition is None else rows.where(condition), ledger, users)
+
+
+def spend_in(ledger: Ledger, scope: Scope) -> DataFrame:
+    """The transactions that count as spend in a scope, whoever owns them."""
+    return ledger.transactions(scope.start_date, scope.end_date).where(scope.spend_condition())
 
 
 def owned_spend(ledger: Ledger, scope: Scope = ALL_SPEND, **by: Column) -> DataFrame:
@@ -69,8 +97,7 @@ def owned_spend(ledger: Ledger, scope: Scope = ALL_SPEND, **by: Column) -> DataF
     rows, or when they are told apart by date and more.
     """
     rows = (
-        ledger["bank_transactions"]
-        .where(scope.spend_condition())
+        spend_in(ledger, scope)
         .withColumns({**by, "spend": F.col("amount"), "transaction_count": F.lit(1).cast("long")})
         .select("id", "account_id", *by, "spend", "transaction_count")
     )

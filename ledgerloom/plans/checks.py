@@ -16,7 +16,7 @@ from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.ownership import activity_per_account, activity_per_day
 from ledgerloom.plans.dashboard import spend_by_day, spend_from_days, top_merchants
 from ledgerloom.scope import Scope, Users
-from ledgerloom.sources.ledger import Ledger, Source, open_ledger
+from ledgerloom.sources.ledger import Source, open_ledger
 
 RECENT_DAYS = 20
 LAST_SPEND_DAYS = 10
@@ -26,7 +26,7 @@ CENSUS_TABLES = ("app_users", "bank_links", "bank_transactions")
 
 def ledger_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """One row with the ledger's ``earliest`` and ``latest`` date and its size."""
-    return _rows_per_date(open_ledger(spark, source)).agg(
+    return daily_counts(spark, source, None, None).agg(
         F.min("date").alias("earliest"), F.max("date").alias("latest"), _total_rows()
     )
 
@@ -38,7 +38,8 @@ def daily_counts(
     end_date: DateLike | None = defaults.CHECK_WEEK_END,
 ) -> DataFrame:
     """The number of rows on each date of an inclusive range that has any."""
-    return _rows_per_date(open_ledger(spark, source)).where(date_between(start_date, end_date))
+    transactions = open_ledger(spark, source).transactions(start_date, end_date)
+    return transactions.groupBy("date").agg(F.count("*").alias("transaction_count"))
 
 
 def recent_daily_counts(
@@ -215,9 +216,5 @@ def _added_up(days: DataFrame) -> DataFrame:
     )
 
 
-def _rows_per_date(ledger: Ledger) -> DataFrame:
-    return ledger["bank_transactions"].groupBy("date").agg(F.count("*").alias("transaction_count"))
-
-
 def _total_rows() -> Column:
     return F.zeroifnull(F.sum("transaction_count")).alias("transaction_count")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_key, month_start
 from ledgerloom.functions.money import UNITS, in_units
 from ledgerloom.functions.spend import is_spend, merchant_label
-from ledgerloom.operators.ownership import with_owner
+from ledgerloom.operators.ownership import spend_in, with_owner
 from ledgerloom.schemas import MONEY
 from ledgerloom.scope import ALL_SPEND, Scope
 from ledgerloom.sources.feed import distinct_pages, succeeded
@@ -35,8 +35,7 @@ def approx_spend_quantiles(
     ledger = open_ledger(spark, source)
     size = F.lit(_QUANTILE_SKETCH_SIZE)
     per_account = (
-        ledger["bank_transactions"]
-        .where(scope.spend_condition())
+        spend_in(ledger, scope)
         .groupBy("account_id")
         .agg(F.kll_sketch_agg_bigint(in_units(F.col("amount")), size).alias("sketch"))
     )

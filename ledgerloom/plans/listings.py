@@ -7,7 +7,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ownership import owned_accounts, with_owner
+from ledgerloom.functions.dates import DateLike
+from ledgerloom.operators.ownership import of_users, owned_accounts, with_owner
 from ledgerloom.schemas import (
     APP_USERS,
     BANK_ACCOUNTS,
@@ -39,6 +40,22 @@ LARGE_PAYMENTS_BY_ACCOUNT_TYPE = """
 LARGE_PAYMENT = 100
 
 
+def read_transactions(
+    spark: SparkSession,
+    source: Source,
+    users: Users = None,
+    start_date: DateLike | None = None,
+    end_date: DateLike | None = None,
+) -> DataFrame:
+    """The ledger's rows as stored, for optional users and inclusive date bounds.
+
+    Without users, rows that have no owner are included. From a ledger that is stored by month and
+    account, only the dates' months are read, and of those little more than a few users' accounts.
+    """
+    ledger = open_ledger(spark, source)
+    return of_users(ledger.transactions(start_date, end_date), ledger, users)
+
+
 def list_transactions(spark: SparkSession, source: Source, users: Users = None) -> DataFrame:
     """Every transaction that has an owner, with its ``user_id``."""
     ledger = open_ledger(spark, source)

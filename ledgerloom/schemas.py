@@ -192,6 +192,24 @@ TABLES = {
     "legacy_rows": LEGACY_ROWS,
 }
 
+# What syncs note about their own work, so that no job repeats or undoes another's.
+LOGS = {
+    "applied_feed_entries": _record(
+        _required("transaction_id"),
+        _required("item_id"),
+        _required("page_seq", LONG),
+        _required("entry_seq", IntegerType()),
+    ),
+    "applied_responses": _record(_required("item_id"), _required("snapshot_seq", LONG)),
+    "applied_account_entries": _record(
+        _required("account_id"),
+        _required("requested_item_id"),
+        _required("snapshot_seq", LONG),
+        _required("position", IntegerType()),
+        *(BANK_ACCOUNTS[name] for name in ACCOUNT_FIELDS),
+    ),
+}
+
 
 def key_of(table: str) -> str:
     """The column that identifies a row of a core table."""

@@ -1,4 +1,4 @@
-"""Keeping a large ledger bucketed by transaction id, so that merges never shuffle it.
+"""Keeping a large ledger and its log bucketed by transaction id, so that merges shuffle neither.
 
 A day's changes to a large ledger are too many to broadcast, and joining them would move every
 stored row across the network. Bucketed, the stored rows stay put and only the changes move. Set
@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from posixpath import basename, commonprefix, dirname
+from posixpath import commonprefix, dirname
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerloom.schemas import BANK_TRANSACTIONS
-from ledgerloom.sources.files import Location, literally
+from ledgerloom.sources.files import SEVERAL_ROOTS, Location, literally
 
 SETTING = "spark.ledgerloom.buckets"
-BUCKETED_TABLE = "bank_transactions"
+BUCKETED_TABLES = ("bank_transactions", "applied_feed_entries")
 
 _KEY = "transaction_id"
 _MARKER = "_BUCKETS"
@@ -32,7 +32,7 @@ def wanted_buckets(spark: SparkSession) -> int:
 
 
 def stored_buckets(spark: SparkSession, path: str) -> int:
-    """The number of buckets in which a ledger was written; 0 for none."""
+    """The number of buckets in which a table was written; 0 for none."""
     marker = Location(spark, path) / _MARKER
     return int(marker.read_text()) if marker.exists() else 0
 
@@ -47,39 +47,58 @@ def by_bucket(rows: DataFrame) -> DataFrame:
     return rows.repartition(buckets, _KEY) if buckets and _KEY in rows.columns else rows
 
 
-def write_bucketed(transactions: DataFrame, path: str) -> None:
-    """Write the ledger in buckets, each sorted by date so that date filters still skip data."""
-    spark = transactions.sparkSession
-    buckets = wanted_buckets(spark)
+def same_keys(keys: Sequence[str], others: Sequence[str]) -> list[Column]:
+    """The condition that each key equals its other, in a form that leaves buckets in place.
+
+    Spark would shuffle a bucketed table for a join on its key and more. So further keys are
+    compared as ranges of one value, which it checks after matching the first.
+    """
+    pairs = [(F.col(key), F.col(other)) for key, other in zip(keys, others, strict=True)]
+    matched = 1 if keys[0] == _KEY else len(pairs)
+    return [a == b for a, b in pairs[:matched]] + [a.between(b, b) for a, b in pairs[matched:]]
+
+
+def write_bucketed(
+    rows: DataFrame, path: str, buckets: int, folders: Sequence[str], order: Sequence[str]
+) -> None:
+    """Write a table in buckets within its partition folders, each file in the given order."""
+    spark = rows.sparkSession
+    writer = rows.write.bucketBy(buckets, _KEY).sortBy(*(order or [_KEY]))
     with _catalog_name(spark) as name:
-        writer = transactions.write.bucketBy(buckets, _KEY).sortBy("date")
-        writer.saveAsTable(name, format="parquet", path=path)
+        writer.saveAsTable(name, format="parquet", partitionBy=list(folders), path=path)
     (Location(spark, path) / _MARKER).create(str(buckets))
 
 
-def read_bucketed(spark: SparkSession, path: str, kept: Sequence[str] = ()) -> DataFrame:
-    """Read a ledger that ``write_bucketed`` wrote, such that Spark knows its layout.
+def read_bucketed(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    buckets: int,
+    folders: Sequence[str],
+) -> DataFrame:
+    """Read what ``write_bucketed`` wrote to the paths as one table whose layout Spark knows.
 
-    A catalog table has one location, so ``kept`` files are picked from a pattern of their folders.
+    A catalog table has one location, so that is a pattern which matches all of them.
     """
-    files = [*Location(spark, path).glob("*.parquet"), *kept]
-    folders = sorted({path, *(dirname(file) for file in kept)})
-    shared = dirname(commonprefix(folders))
-    choices = ",".join(literally(folder[len(shared) + 1 :]) for folder in folders)
-    pattern = f"{literally(shared)}/{{{choices}}}" if kept else path
-    quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    shared = dirname(commonprefix(paths))
+    choices = ",".join(literally(path[len(shared) + 1 :]) for path in paths)
+    pattern = f"{literally(shared)}/{{{choices}}}".replace("\\", "\\\\").replace("'", "\\'")
+    partitioning = f"PARTITIONED BY ({', '.join(folders)})" if folders else ""
+    # A table made under this setting finds its partitions by listing, as a plain read does.
+    maker = spark.newSession()
+    maker.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
     with _catalog_name(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({BANK_TRANSACTIONS.toNullable().toDDL()}) USING parquet"
-            f" CLUSTERED BY ({_KEY}) INTO {stored_buckets(spark, path)} BUCKETS LOCATION '{quoted}'"
+        maker.sql(
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
+            f" OPTIONS ({SEVERAL_ROOTS} 'true') {partitioning}"
+            f" CLUSTERED BY ({_KEY}) INTO {buckets} BUCKETS LOCATION '{pattern}'"
         )
-        rows = spark.table(name)
-    return rows.where(F.col("_metadata.file_name").isin(*map(basename, files))) if kept else rows
+        return spark.table(name)
 
 
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
-    name = f"ledgerloom_{uuid4().hex}"
+    name = f"`{spark.catalog.currentDatabase()}`.ledgerloom_{uuid4().hex}"
     try:
         yield name
     finally:

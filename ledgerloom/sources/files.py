@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The reader option by which Spark accepts partition folders below more than one path.
+SEVERAL_ROOTS = "ignoreInvalidPartitionPaths"
+
 
 def literally(path: str) -> str:
     """The pattern that matches just this path."""
@@ -19,7 +22,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 

@@ -3,38 +3,32 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from os import PathLike
-from posixpath import basename, dirname
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.dates import DateLike, date_between
 from ledgerloom.operators.joins import probably_among
-from ledgerloom.schemas import TABLES
-from ledgerloom.sources.buckets import (
-    BUCKETED_TABLE,
-    by_bucket,
-    read_bucketed,
-    stored_buckets,
-    wanted_buckets,
-)
-from ledgerloom.sources.files import Location, OwnFolder, literally
+from ledgerloom.schemas import LOGS, TABLES
+from ledgerloom.sources.buckets import by_bucket, same_keys
+from ledgerloom.sources.files import Location, OwnFolder
+from ledgerloom.sources.layout import layout_for
 from ledgerloom.sources.parallel import for_each
-from ledgerloom.sources.releases import kept_files, newest_tables, publish_release
+from ledgerloom.sources.releases import Version, newest_tables, publish_release
 from ledgerloom.sources.scratch import shared_folder, stage
 from ledgerloom.sources.sizes import measured
+from ledgerloom.sources.stored import FILE, StoredTable, files_of, in_files
 
 log = logging.getLogger(__name__)
 
 Folder = str | PathLike
 
-FILE = "_file"
-LOG_PREFIXES = ("rejected_", "applied_", "received_")
+QUARANTINE_PREFIX = "rejected_"
 
 
 class Edit(NamedTuple):
@@ -49,22 +43,13 @@ class Edit(NamedTuple):
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """The stored rows after this edit."""
         if self.removed is not None:
-            gone = self.removed.drop(FILE)
-            stored = stored.join(gone, gone.columns, "left_anti")
+            keys = self.removed.drop(FILE).columns
+            gone = self.removed.select(*(F.col(key).alias(f"_gone_{key}") for key in keys))
+            stored = stored.join(gone, same_keys(keys, gone.columns), "left_anti")
         return stored.select(self.added.columns).unionByName(self.added)
 
 
-class _Version(NamedTuple):
-    rows: DataFrame
-    kept_files: list[str]
-
-
-def files_of(located: DataFrame) -> list[str]:
-    """The names of the files that hold the rows. There are no more than Spark lists for a scan."""
-    return [row[FILE] for row in located.select(FILE).distinct().collect()]
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Ledger:
     """Tables by name: ``ledger["bank_transactions"]``.
 
@@ -77,24 +62,52 @@ class Ledger:
     data_dir: str
     output_dir: str | None = None
     published: Mapping[str, str] = field(default_factory=dict)
-    frames: dict[str, DataFrame] = field(default_factory=dict)
-    supplied: Set[str] = frozenset()
+    supplied: Mapping[str, DataFrame] = field(default_factory=dict)
+    _schemas: Mapping[str, StructType] = field(default_factory=lambda: {**TABLES, **LOGS})
+    _opened: dict[str, StoredTable] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self.frames:
-            self.frames.setdefault(name, self._read(name))
-        return self.frames[name]
+        return self.supplied[name] if name in self.supplied else self.stored(name).rows
 
     def __contains__(self, name: str) -> bool:
-        return name in self.frames or Location(self.spark, self.path(name)).exists()
+        return name in self.supplied or self._is_stored(name)
 
     def path(self, name: str) -> str:
         """Where this version of a table is stored."""
         return self.published.get(name, f"{self.data_dir}/{name}.parquet")
 
+    def stored(self, name: str) -> StoredTable:
+        """This version of a table as it lies in storage. Its files are listed once."""
+        if name not in self._opened:
+            table = StoredTable(self.spark, self.path(name), self._schemas.get(name))
+            self._opened.setdefault(name, table)
+        return self._opened[name]
+
+    def located(self, name: str) -> DataFrame:
+        """A table with the address of each row's ``FILE``, which is empty for a caller's rows."""
+        if name in self.supplied:
+            return self[name].withColumn(FILE, F.lit(""))
+        return self.stored(name).located()
+
+    def transactions(self, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+        """The transactions dated within optional, inclusive bounds, read from only their months."""
+        if "bank_transactions" in self.supplied:
+            return self["bank_transactions"].where(date_between(start, end))
+        return self.stored("bank_transactions").between(start, end)
+
     def using(self, **frames: DataFrame) -> Ledger:
         """The same ledger with some tables taken from the caller's own DataFrames."""
-        return replace(self, frames={**self.frames, **frames}, supplied={*self.supplied, *frames})
+        return replace(self, supplied={**self.supplied, **frames})
+
+    def at(self, paths: Mapping[str, str]) -> Ledger:
+        """The same ledger with some tables read from the given versions."""
+        moved = {name for name, path in paths.items() if path != self.path(name)}
+        return replace(
+            self,
+            published={**self.published, **paths},
+            supplied={name: self.supplied[name] for name in self.supplied.keys() - moved},
+            _opened={name: self._opened[name] for name in self._opened.keys() - moved},
+        )
 
     def writing_to(self, output_dir: Folder | None) -> Ledger:
         """The ledger that a job works on: this one, plus whatever was published to the folder.
@@ -113,85 +126,74 @@ class Ledger:
         """This ledger with whatever has been published to its output folder since."""
         return self.writing_to(self.output_dir)
 
-    def located(self, name: str) -> DataFrame:
-        """A table with the name of each row's file in ``FILE``; empty for a caller's DataFrame."""
-        file = F.lit("") if name in self.supplied else F.col("_metadata.file_name")
-        return self[name].withColumn(FILE, file)
-
     def publish(
-        self, label: str, partition_by: Sequence[str] = (), **tables: DataFrame | Edit
+        self, label: str, partition_by: Sequence[str] | None = None, **tables: DataFrame | Edit
     ) -> Ledger:
         """Write new versions of the tables, all or none, and return the ledger that has them.
 
-        A DataFrame replaces its table, and an ``Edit`` changes it. A table whose name starts with
-        one of ``LOG_PREFIXES`` only grows: it gains those of the given rows that it lacks.
+        A DataFrame replaces its table, and an ``Edit`` changes or starts it. A quarantine only
+        grows: it gains those of the given rows that it lacks. Unless ``partition_by`` says
+        otherwise, an edited table and each of the ledger's own keep their partition folders.
         """
+
+        def plan(name: str) -> Version | None:
+            return self._next_version(name, tables[name], partition_by)
+
+        planned = zip(tables, for_each(self.spark, plan, tables), strict=True)
+        return self._release(label, {name: version for name, version in planned if version})
+
+    def compact(self, *names: str) -> Ledger:
+        """Publish whole copies of tables, after which they need no file of an earlier release."""
+        copies = {name: self._whole(name, self[name], self._folders(name)) for name in names}
+        return self._release("compaction", copies)
+
+    def _release(self, label: str, versions: Mapping[str, Version]) -> Ledger:
         if self.output_dir is None:
             raise ValueError("this ledger is read-only; call writing_to() first")
-        planned = for_each(self.spark, lambda name: self._next_version(name, tables[name]), tables)
-        versions = {name: plan for name, plan in zip(tables, planned, strict=True) if plan}
         if not versions:
             return self
-        written = {name: version.rows for name, version in versions.items()}
-        keeping = {name: version.kept_files for name, version in versions.items()}
-        release = publish_release(
-            self.spark, self.output_dir, label, written, partition_by, self.published, keeping
-        )
+        release = publish_release(self.spark, self.output_dir, label, versions, self.published)
         log.info("published %s", ", ".join(release.paths.values()))
-        after = self.at(release.paths)
-        for name in written.keys() - TABLES.keys():
-            after.frames[name] = after._read(name, written[name].schema)[written[name].columns]
-        return after
+        written = {name: version.rows.schema for name, version in versions.items()}
+        schemas = {**self._schemas, **written, **TABLES, **LOGS}
+        return replace(self, _schemas=schemas).at(release.paths)
 
-    def compact(self, *names: str) -> Ledger:
-        """Publish whole copies of tables, after which they need no file of an earlier release."""
-        return self.using(**{name: self[name] for name in names}).publish(
-            "compaction", **{name: Edit(self[name].limit(0)) for name in names}
-        )
-
-    def at(self, paths: Mapping[str, str]) -> Ledger:
-        """The same ledger with some tables read from the given versions."""
-        frames = {
-            name: rows
-            for name, rows in self.frames.items()
-            if name not in paths or paths[name] == self.path(name)
-        }
-        published, supplied = {**self.published, **paths}, self.supplied & frames.keys()
-        return replace(self, published=published, frames=frames, supplied=supplied)
-
-    def _next_version(self, name: str, change: DataFrame | Edit) -> _Version | None:
+    def _next_version(
+        self, name: str, change: DataFrame | Edit, folders: Sequence[str] | None
+    ) -> Version | None:
         """What to write for a table and which of its files to keep; none if nothing changes."""
-        if isinstance(change, DataFrame) and name.startswith(LOG_PREFIXES) and name in self:
+        if isinstance(change, DataFrame) and name.startswith(QUARANTINE_PREFIX) and name in self:
             offered = measured(change.select(self[name].columns))
             known = probably_among(self[name], offered, offered.columns)
             change = Edit(stage(offered.subtract(known)))
-        relaid = name == BUCKETED_TABLE and self._buckets() != wanted_buckets(self.spark)
+        if folders is None:
+            folders = self._folders(name) if name in TABLES or isinstance(change, Edit) else ()
         if isinstance(change, DataFrame):
-            return _Version(by_bucket(change) if relaid else change, [])
-
-        touched = set() if change.removed is None else set(files_of(change.removed))
-        if not touched and name not in self.supplied and change.added.isEmpty():
+            return self._whole(name, change, folders)
+        if name not in self:
+            return self._whole(name, change.added, folders)
+        if name in self.supplied:
+            return self._whole(name, change.applied_to(self[name]), folders)
+
+        touched = [] if change.removed is None else files_of(change.removed)
+        if not touched and change.added.isEmpty():
             return None
-        stored, files = self.located(name), self[name].inputFiles()
-        # The files of a partitioned table lack the columns that their folders' names hold.
-        partitioned = any("=" in basename(dirname(file)) for file in files)
-        if relaid or partitioned or name in self.supplied:
-            rows = change.applied_to(stored)
-            return _Version(by_bucket(rows) if relaid else rows, [])
-        untouched = (file for file in files if basename(file) not in touched)
-        kept = [unquote(file).replace(":///", ":/") for file in untouched]
-        return _Version(change.applied_to(stored.where(F.col(FILE).isin(touched))), kept)
-
-    def _buckets(self) -> int:
-        return stored_buckets(self.spark, self.path(BUCKETED_TABLE))
-
-    def _read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        path, schema = self.path(name), schema or TABLES.get(name)
-        kept = kept_files(self.spark, path) if name in self.published else []
-        if name == BUCKETED_TABLE and self._buckets():
-            return read_bucketed(self.spark, path, kept)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(path, *map(literally, kept))
+        table, layout = self.stored(name), layout_for(self.spark, name, folders)
+        if (table.folders, table.buckets) != (layout.folders, layout.buckets):
+            return self._whole(name, change.applied_to(table.rows), folders)
+        rewritten = change.applied_to(in_files(table.located(), touched))
+        return Version(rewritten, layout, table.without(touched))
+
+    def _whole(self, name: str, rows: DataFrame, folders: Sequence[str]) -> Version:
+        layout = layout_for(self.spark, name, folders)
+        return Version(by_bucket(rows) if layout.buckets else rows, layout)
+
+    def _folders(self, name: str) -> tuple[str, ...]:
+        return self.stored(name).known_folders if self._is_stored(name) else ()
+
+    def _is_stored(self, name: str) -> bool:
+        known = name in self.published or name in self._opened
+        return known or Location(self.spark, self.path(name)).exists()
 
 
 # What every report and job reads: a folder of tables, or a ledger that is already open.

@@ -3,30 +3,43 @@
 Plain Parquet cannot be updated in place, and overwriting a table that is being read destroys it.
 So each write goes to a new numbered folder, ``releases/00000007-sync/<table>``, and a marker file
 is added last. Readers ignore folders without the marker, which is all that a crash leaves behind.
-A table's folder may also list files of earlier versions that are still part of it, so that a small
-change writes little. A root folder has one writer at a time. Nothing here ever deletes a release.
+So that a small change writes little, a table's folder may also list the folders of earlier versions
+that are still part of it, each with the names of its files that are not. A root folder has one
+writer at a time. Nothing here ever deletes a release.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.buckets import BUCKETED_TABLE, wanted_buckets, write_bucketed
 from ledgerloom.sources.files import Location
+from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.parallel import for_each
 
 _MARKER = "_PUBLISHED"
 _KEPT_FILES = "_KEPT_FILES"
+_REPLACED = "- "
+
+# Paths of earlier versions, each with the names below it of the files that have been replaced.
+Kept = Mapping[str, list[str]]
 
 
 class ConflictError(RuntimeError):
     """Another job published a table between this job's reading and publishing it."""
 
 
+class Version(NamedTuple):
+    """A table's next version: the rows to write, how to write them, and the stored files to keep."""
+
+    rows: DataFrame
+    layout: Layout = Layout()
+    kept: Kept | None = None
+
+
 class Release(NamedTuple):
     """What wrote a release, and the path of each table in it."""
 
@@ -53,29 +66,29 @@ def newest_tables(spark: SparkSession, root: str) -> dict[str, str]:
     return {name: path for release in releases for name, path in release.paths.items()}
 
 
-def kept_files(spark: SparkSession, path: str) -> list[str]:
-    """The files outside a table's folder that belong to the table."""
+def kept_files(spark: SparkSession, path: str) -> Kept:
+    """What belongs to a table outside its own folder."""
     listing = Location(spark, path) / _KEPT_FILES
-    if not listing.exists():
-        return []
-    root = path.rsplit("/", 3)[0]
-    return [root + line if line[0] == "/" else line for line in listing.read_text().split("\n")]
+    root, kept, replaced = path.rsplit("/", 3)[0], {}, []
+    for line in listing.read_text().split("\n") if listing.exists() else ():
+        if line.startswith(_REPLACED):
+            replaced.append(line.removeprefix(_REPLACED))
+        else:
+            replaced = kept[root + line if line[0] == "/" else line] = []
+    return kept
 
 
 def publish_release(
     spark: SparkSession,
     root: str,
     label: str,
-    tables: Mapping[str, DataFrame],
-    partition_by: Sequence[str] = (),
+    tables: Mapping[str, DataFrame | Version],
     based_on: Mapping[str, str] | None = None,
-    keeping: Mapping[str, Sequence[str]] | None = None,
 ) -> Release:
     """Write the tables as the next release; if any write fails, none of them is published.
 
     ``based_on`` holds the versions that the writer has seen. If one of its tables has a newer
-    version by now, publishing would silently undo that one, and is refused. ``keeping`` holds,
-    per table, stored files that belong to it beside the rows written now.
+    version by now, publishing would silently undo that one, and is refused.
     """
     root = str(Location(spark, root))
     releases = Location(spark, root) / "releases"
@@ -84,14 +97,11 @@ def publish_release(
     paths = {name: str(folder / name) for name in tables}
 
     def write(name: str) -> None:
-        if name == BUCKETED_TABLE and wanted_buckets(spark):
-            write_bucketed(tables[name], paths[name])
-        else:
-            tables[name].write.parquet(paths[name], partitionBy=list(partition_by))
-        if kept := (keeping or {}).get(name):
-            # Files below the root are listed relative to it, so that the root can be moved.
-            lines = (file[len(root) :] if file.startswith(f"{root}/") else file for file in kept)
-            (folder / name / _KEPT_FILES).create("\n".join(lines))
+        given = tables[name]
+        rows, layout, kept = Version(given) if isinstance(given, DataFrame) else given
+        layout.write(rows, paths[name])
+        if kept:
+            (folder / name / _KEPT_FILES).create(_listing(kept, root))
 
     for_each(spark, write, tables)
     if based_on is not None:
@@ -101,3 +111,12 @@ def publish_release(
             raise ConflictError(f"another job has published {overtaken}; run this one again")
     (folder / _MARKER).create()
     return Release(label, paths)
+
+
+def _listing(kept: Kept, root: str) -> str:
+    """Paths below the root are listed relative to it, so that the root can be moved."""
+    lines = []
+    for path, replaced in kept.items():
+        lines.append(path.removeprefix(root) if path.startswith(f"{root}/") else path)
+        lines += (_REPLACED + name for name in replaced)
+    return "\n".join(lines)

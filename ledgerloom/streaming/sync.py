@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import cursors
-from ledgerloom.operators.changes import final_accounts, merge_accounts, merge_transactions
+from ledgerloom.operators.changes import (
+    final_accounts,
+    merge_accounts,
+    merge_transactions,
+    unapplied,
+)
 from ledgerloom.operators.joins import salted_lookup, sized_lookup
 from ledgerloom.operators.ownership import link_owners
 from ledgerloom.sources.feed import PAGE_KEY, feed_entries
 from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
-from ledgerloom.sources.responses import account_entries
+from ledgerloom.sources.sizes import measured
 from ledgerloom.streaming.stream import OWN_TABLE, Landing, Stream, Table, once_each
 
 _PAGING = (*PAGE_KEY, "error_code", "next_cursor", "has_more")
@@ -54,7 +59,7 @@ def stream_sync_transactions(
         trail = earlier.unionByName(due.select(*_PAGING))
         movable = due.select("item_id").subtract(_reset_links(state, first_cursors, earlier))
         ahead = cursors.beyond(sized_lookup(trail, movable, ["item_id"], "left_semi"), state)
-        ledger.publish("cursors", sync_state=cursors.advance(state, ahead))
+        ledger.publish("cursors", sync_state=cursors.advance(ledger.located("sync_state"), ahead))
         placed = sized_lookup(trail, cursors.last_closings(trail), ["item_id"], "left")
         still_needed = F.col("page_seq") >= F.coalesce("closing_seq", "page_seq")
         return {"queue": waiting, "trail": placed.where(still_needed)}
@@ -84,18 +89,17 @@ def stream_refresh_accounts(
         due, waiting = _split_queue(stream, current)
         if due.isEmpty():
             return None
-        tables = merge_accounts(current, account_entries(due), across_links=True)
-        current.publish("stream", **tables)
+        current.publish("stream", **merge_accounts(current, measured(unapplied(due, current))))
         return {"queue": waiting}
 
     stream.drain(merge)
     stream.run(stream.arriving, lambda batch, _: {"queue": batch}, lambda: stream.drain(merge))
     ledger = ledger.reopened()
     accounts = ledger["bank_accounts"].drop("id")
-    if "applied_accounts" not in ledger:
+    if "applied_account_entries" not in ledger:
         return accounts.withColumn("snapshot_seq", F.lit(None).cast("long"))
-    reflected = final_accounts(ledger["applied_accounts"]).select("account_id", "snapshot_seq")
-    return accounts.join(reflected, "account_id", "left")
+    reflected = final_accounts(ledger["applied_account_entries"])
+    return accounts.join(reflected.select("account_id", "snapshot_seq"), "account_id", "left")
 
 
 def _split_queue(stream: Stream, ledger: Ledger) -> list[DataFrame]:
