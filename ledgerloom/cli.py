@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import warnings
 from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import UTC, datetime
@@ -15,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from ledgerloom.catalog import commands
 from ledgerloom.functions.dates import as_date
+from ledgerloom.jobs.exports import ExportFailed
 from ledgerloom.scope import Scope
 from ledgerloom.session import build_session
 from ledgerloom.sources.database import Database
@@ -69,7 +71,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, and save its result as Parquet or show its first rows."""
+    """Run one command, and save its result as Parquet or show its first rows.
+
+    If an export failed, the command still runs to its end, and then exits with status 1.
+    """
     given = vars(build_parser().parse_args(arguments))
     function = commands()[given["command"]]
     options = {}
@@ -81,11 +86,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    result = function(spark or build_session(given["command"]), **options)
+    with warnings.catch_warnings(record=True, action="always", category=ExportFailed) as caught:
+        result = function(spark or build_session(given["command"]), **options)
     if given["save"]:
         result.write.parquet(given["save"])
     else:
         result.show(_SHOWN_ROWS, truncate=False)
+    for warning in caught:
+        warnings.showwarning(warning.message, warning.category, warning.filename, warning.lineno)
+    if any(warning.category is ExportFailed for warning in caught):
+        raise SystemExit(1)
 
 
 def _defaults(function) -> dict[str, object]:

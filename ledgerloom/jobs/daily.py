@@ -1,8 +1,8 @@
 """The scheduled job, and the same steps on demand: accounts, transactions, cursors, exports.
 
 A link that fails stops nothing. Whatever it did deliver is applied, and its cursor waits. Exports
-come last, so one that fails leaves the sync in place; ``export_manifest`` tells how each went, and
-``exports.retry_failed_exports`` repeats what failed.
+come last, so one that fails leaves the sync in place. The job then warns with ``ExportFailed``;
+``export_manifest`` tells how each export went, and ``retry_failed_exports`` repeats what failed.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from ledgerloom.scope import Users, only_users, user_table
 from ledgerloom.sources.feed import ENTRY_COUNTS
 from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.requests import requesting_users
+from ledgerloom.sources.scratch import stage
 
 
 class Update(NamedTuple):
@@ -105,6 +106,7 @@ def refresh_on_demand(
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     chosen = requesting_users(ledger, "refresh") if users is None else user_table(spark, users)
+    chosen = stage(chosen)
     return summarize(update_and_export(ledger, "refresh", chosen, run_time).ledger, chosen, chosen)
 
 

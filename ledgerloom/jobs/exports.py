@@ -2,12 +2,14 @@
 
 The table ``export_manifest`` keeps every ``attempt`` that a run made for a user and dataset. Its
 ``status`` is ``ok`` with the ``location`` of the complete files, ``no_data`` if there are no rows
-and so no folder, or ``error`` with a ``message``.
+and so no folder, or ``error`` with a ``message``. A job goes on after an error, and tells its caller
+by the warning ``ExportFailed``.
 """
 
 from __future__ import annotations
 
 import logging
+import warnings
 from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
@@ -22,9 +24,9 @@ from ledgerloom import defaults
 from ledgerloom.functions.dates import time_literal
 from ledgerloom.functions.spend import zero_filled
 from ledgerloom.operators.keyed import last_per_key, union_all
-from ledgerloom.operators.ownership import account_owners
+from ledgerloom.operators.ownership import account_owners, may_belong_to
 from ledgerloom.plans.listings import list_accounts, list_transactions
-from ledgerloom.schemas import BANK_TRANSACTIONS, TEXT, TRANSACTION_FIELDS
+from ledgerloom.schemas import BANK_ACCOUNTS, BANK_TRANSACTIONS, TEXT, TRANSACTION_FIELDS
 from ledgerloom.scope import Users, only_users
 from ledgerloom.sources.ledger import Edit, Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.parallel import for_each
@@ -40,12 +42,17 @@ from ledgerloom.sources.snapshots import (
 
 log = logging.getLogger(__name__)
 
+ACCOUNTS_SNAPSHOT = StructType([StructField("user_id", TEXT), *BANK_ACCOUNTS])
 TRANSACTIONS_SNAPSHOT = StructType([StructField("user_id", TEXT), *BANK_TRANSACTIONS])
 
 _LISTINGS = {"accounts": list_accounts, "transactions": list_transactions}
 _EXPORT = ["user_id", "dataset"]
 
 
+class ExportFailed(UserWarning):
+    """Some users' snapshots were not written. The manifest says whose, and the job went on."""
+
+
 class Export(NamedTuple):
     """The ledger with its extended manifest, and the ``outcomes`` of the exports just made."""
 
@@ -129,6 +136,7 @@ def retry_failed_exports(
     following = failed.select(*_EXPORT, "run_time", (F.col("attempt") + 1).alias("attempt"))
     outcomes = union_all(for_each(spark, repeat, waiting)).join(following, _EXPORT)
     ledger.publish("export", export_manifest=Edit(outcomes))
+    _tell_of_failures(outcomes)
     return outcomes
 
 
@@ -137,7 +145,7 @@ def export_both(
 ) -> Export:
     """Write the users' two snapshots, and then add how that went to the manifest.
 
-    A failure is recorded, not raised. A restart that finds its work done adds no attempt.
+    A failure is recorded and warned of. A restart that finds its work done adds no attempt.
     """
     counts = stage(_rows_owned(ledger, users))
 
@@ -151,7 +159,9 @@ def export_both(
         attempts = Edit(stage(_further_attempts(outcomes, earlier)))
     else:
         attempts = outcomes.withColumn("attempt", F.lit(1))
-    return Export(ledger.publish("export", export_manifest=attempts), outcomes)
+    recorded = ledger.publish("export", export_manifest=attempts)
+    _tell_of_failures(outcomes)
+    return Export(recorded, outcomes)
 
 
 def per_dataset(outcomes: DataFrame, column: str) -> DataFrame:
@@ -225,6 +235,14 @@ def _attempt(
     )
 
 
+def _tell_of_failures(outcomes: DataFrame) -> None:
+    failed = outcomes.where(F.col("message").isNotNull()).groupBy("dataset")
+    for dataset, users, cause in sorted(failed.agg(F.count("*"), F.min("message")).collect()):
+        message = f"the {dataset} export failed for {users} user(s): {cause}"
+        log.warning(message)
+        warnings.warn(message, ExportFailed, stacklevel=2)
+
+
 def _further_attempts(outcomes: DataFrame, earlier: DataFrame) -> DataFrame:
     """The outcomes that are news to their run, numbered on from its earlier attempts."""
     result = F.struct("status", "export_key")
@@ -238,7 +256,8 @@ def _further_attempts(outcomes: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _rows_owned(ledger: Ledger, users: DataFrame) -> DataFrame:
     """Each user's number of ``accounts`` and ``transactions``, from one column of the ledger."""
-    per_account = ledger["bank_transactions"].groupBy("account_id").count()
+    transactions = ledger["bank_transactions"].where(may_belong_to(ledger, users))
+    per_account = transactions.groupBy("account_id").count()
     owned = account_owners(ledger, users).join(per_account, "account_id", "left")
     counts = owned.groupBy("user_id").agg(
         F.count("*").alias("accounts"), F.sum("count").alias("transactions")
@@ -251,5 +270,5 @@ def _export_and_read(
 ) -> DataFrame:
     rows = _LISTINGS[dataset](ledger.spark, ledger, users)
     key = snapshot_key(prefix, dataset, run_time)
-    write_snapshot(rows, ledger.output_dir, key)
-    return read_snapshot(ledger.spark, f"{ledger.output_dir}/{key}", rows.schema)
+    owners = write_snapshot(rows, ledger.output_dir, key)
+    return read_snapshot(ledger.spark, f"{ledger.output_dir}/{key}", rows.schema, owners)

@@ -5,10 +5,12 @@ CSV cannot tell empty text from null, so both read back as null. Everything else
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import is_small
 
 OTHER_ROWS = "the user's folder holds other rows; export under another run time"
+# Up to this many users are read by their folders, and more by filtering the whole snapshot.
+FEW_USERS = 500
 
 # Standard CSV, where Spark's defaults would escape with backslashes and trim values.
 _DIALECT = {
@@ -47,28 +51,67 @@ _LAYOUT = {
 }
 _FOLDER_COLUMN = "user"
 _COMPLETE = "_complete"
+_STAMP = "%Y%m%dT%H%M%SZ"
+_NAME = re.compile(r"(?P<dataset>.+)_(?P<stamp>[0-9]{8}T[0-9]{6}Z)\.csv")
+# Tables, which may lie beside the snapshots and hold very many files.
+_TABLE_FOLDER = re.compile(r"releases|streams|.*\.parquet")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = Lock()
 
 
+class Snapshot(NamedTuple):
+    """A snapshot's place below some folder, and what its name says."""
+
+    export_key: str
+    dataset: str
+    exported_at: datetime
+
+
 def snapshot_key(prefix: str, dataset: str, run_time: datetime) -> str:
     """A snapshot's place below the output folder: ``prefix/dataset_20260601T130000Z.csv``."""
-    name = f"{dataset}_{as_utc(run_time):%Y%m%dT%H%M%SZ}.csv"
+    name = f"{dataset}_{as_utc(run_time):{_STAMP}}.csv"
     return "/".join(part for part in (prefix.strip("/"), name) if part)
 
 
-def user_folder(key: str) -> Column:
+def find_snapshots(folder: Location, datasets: Collection[str]) -> Iterator[Snapshot]:
+    """The snapshots of these datasets below a folder, under whatever prefixes."""
+    for path in folder.glob("*"):
+        name = path.rpartition("/")[2]
+        if named := _NAME.fullmatch(name):
+            if named["dataset"] in datasets:
+                yield Snapshot(name, named["dataset"], datetime.strptime(named["stamp"], _STAMP))
+        elif not _TABLE_FOLDER.fullmatch(name) and not (folder / name).is_file():
+            for found in find_snapshots(folder / name, datasets):
+                yield found._replace(export_key=f"{name}/{found.export_key}")
+
+
+def receipts(snapshot: Location) -> list[str]:
+    """The Parquet files below a snapshot that list the ``user_id`` of its complete folders."""
+    found = snapshot.glob(f"{_COMPLETE}/*.parquet")
+    return [path.removeprefix(f"{snapshot}/") for path in found]
+
+
+def user_folder(key: Column | str) -> Column:
     """The folder that holds the files of a row's ``user_id`` in the snapshot ``key``."""
-    return F.concat(F.lit(f"{key}/{_FOLDER_COLUMN}="), _folder_name())
+    return F.concat(F.lit(key), F.lit(f"/{_FOLDER_COLUMN}="), _folder_name())
 
 
-def write_snapshot(rows: DataFrame, folder: str, key: str) -> None:
-    """Like ``extend_snapshot``, but fails without writing if any user's folder holds other rows."""
+def write_snapshot(rows: DataFrame, folder: str, key: str) -> DataFrame | None:
+    """Like ``extend_snapshot``, but fails without writing if any user's folder holds other rows.
+
+    Returns the users of the rows if the snapshot was there before, and so may also hold others.
+    """
     target = Location(rows.sparkSession, folder) / key
-    rows, users, refused = _still_to_write(rows, rows.select("user_id").distinct(), target)
+    owners = rows.select("user_id").distinct()
+    if not target.exists():
+        _write(rows, owners, target)
+        return None
+    owners = stage(owners)
+    rows, users, refused = _still_to_write(rows, owners, target)
     if not refused.isEmpty():
         raise FileExistsError(f"{target}: {OTHER_ROWS}")
     _write(rows, users, target)
+    return owners
 
 
 def extend_snapshot(rows: DataFrame, users: DataFrame, folder: str, key: str) -> DataFrame:
@@ -79,26 +122,45 @@ def extend_snapshot(rows: DataFrame, users: DataFrame, folder: str, key: str) ->
     whose folder holds other rows; nothing is written for them.
     """
     target = Location(rows.sparkSession, folder) / key
-    rows, users, refused = _still_to_write(rows, users.select("user_id"), target)
+    users = users.select("user_id")
+    refused = users.limit(0)
+    if target.exists():
+        rows, users, refused = _still_to_write(rows, users, target)
     _write(rows, users, target)
     return refused
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a snapshot, or one user's folder of it, with the schema it was written in."""
+def read_snapshot(
+    spark: SparkSession, path: str, schema: StructType, users: DataFrame | None = None
+) -> DataFrame:
+    """Read a snapshot, or the rows of some distinct ``users``, with the schema it was written in.
+
+    For a few users, no other user's folder is even listed.
+    """
+    if users is None:
+        return read_folders(spark, [path], schema)
+    folders = [row[0] for row in users.select(user_folder(path)).take(FEW_USERS + 1)]
+    if len(folders) <= FEW_USERS:
+        return read_folders(spark, [it for it in folders if Location(spark, it).exists()], schema)
+    owner = {"_owner": F.coalesce("user_id", F.lit(""))}
+    rows = read_folders(spark, [path], schema).withColumns(owner)
+    chosen = sized_lookup(rows, users.withColumns(owner), list(owner), "left_semi")
+    return chosen.select(schema.names)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Read any number of snapshots of one dataset, or users' folders of them, as one table."""
     reader = spark.read.schema(schema).options(**_DIALECT)
     with _listing_lock, _listing_in_one_wave(spark):
-        return reader.csv(path, multiLine=True, recursiveFileLookup=True)
+        return reader.csv(list(map(literally, paths)), multiLine=True, recursiveFileLookup=True)
 
 
 def _still_to_write(
     rows: DataFrame, users: DataFrame, target: Location
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rows that a snapshot lacks, the users whom they complete, and the users to refuse."""
-    if not target.exists():
-        return rows, users, users.limit(0)
-    written = read_snapshot(rows.sparkSession, str(target), rows.schema).fillna({"user_id": ""})
-    written = stage(sized_lookup(written, users, ["user_id"], "left_semi").select(rows.columns))
+    written = read_snapshot(rows.sparkSession, str(target), rows.schema, users)
+    written = stage(written.fillna({"user_id": ""}))
     missing, surplus = stage(_as_read(rows).exceptAll(written)), written.exceptAll(_as_read(rows))
     complete = _complete_users(target, users)
     grown = complete.intersect(missing.select("user_id").distinct())
@@ -139,7 +201,7 @@ def _folder_name() -> Column:
 
 
 def _complete_users(target: Location, users: DataFrame) -> DataFrame:
-    parts = (target / _COMPLETE).glob("*.parquet")
+    parts = [f"{target}/{name}" for name in receipts(target)]
     if not parts:
         return users.limit(0)
     return users.sparkSession.read.schema(users.schema).parquet(*map(literally, parts))

@@ -30,6 +30,19 @@ def test_a_job_writes_under_its_run_time_and_shows_its_result(spark, tables, out
     assert "a3" in capsys.readouterr().out
 
 
+def test_a_refused_export_is_logged_and_fails_the_command(spark, tables, out, capsys, caplog):
+    def export(*stored):
+        source = tables(**households(), bank_transactions=stored)
+        options = ["--output-dir", out, "--run-time", "2026-07-01", "--users", "1"]
+        main(["export_manifest", "--source", source, *options], spark)
+
+    export(txn("t1"))
+    with pytest.raises(SystemExit, match="1"):
+        export(txn("t2"))
+    assert "error" in capsys.readouterr().out
+    assert "the transactions export failed for 1 user(s): the user's folder holds" in caplog.text
+
+
 def test_every_command_explains_itself(capsys):
     parser = build_parser()
     for name in commands():

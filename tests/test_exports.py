@@ -9,6 +9,7 @@ import pytest
 
 from ledgerloom import open_ledger
 from ledgerloom.jobs import exports
+from ledgerloom.sources import snapshots
 from tests.support.compare import by_key, rows
 from tests.support.rows import account, day, households, link, money, txn, user
 
@@ -148,3 +149,23 @@ def test_a_later_run_makes_up_for_its_own_users_failures_only(spark, tables, out
 def test_a_retry_needs_a_manifest(spark, tables, out):
     with pytest.raises(FileNotFoundError, match="no export has been recorded"):
         exports.retry_failed_exports(spark, tables(), out)
+
+
+@pytest.mark.parametrize("few_users", [0, snapshots.FEW_USERS])
+def test_a_second_call_returns_only_its_own_users(spark, tables, out, monkeypatch, few_users):
+    monkeypatch.setattr(snapshots, "FEW_USERS", few_users)
+    folder = tables(**households(), bank_transactions=[txn("t1"), txn("t2", account_id="a3")])
+    for export in (exports.export_transactions_csv, exports.export_accounts_csv):
+        first, second = (export(spark, folder, out, users=[chosen]) for chosen in (1, 2))
+        assert set(rows(first, "user_id")) == {("1",)} and rows(second, "user_id") == [("2",)]
+    assert rows(exports.export_accounts_csv(spark, folder, out, users=[3])) == []
+
+
+def test_a_call_for_one_user_opens_no_other_users_folder(spark, tables, out, monkeypatch):
+    folder = tables(**households(), bank_transactions=[txn("t1"), txn("t2", account_id="a3")])
+    exports.export_transactions_csv(spark, folder, out)
+    opened, read = set(), snapshots.read_folders
+    monkeypatch.setattr(snapshots, "read_folders", lambda *it: opened.update(it[1]) or read(*it))
+    again = exports.export_transactions_csv(spark, folder, out, users=[2])
+    assert rows(again, "transaction_id") == [("t2",)]
+    assert {Path(path).name for path in opened} == {"user=2"}

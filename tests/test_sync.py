@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom import open_ledger
 from ledgerloom.jobs import backfill, daily, sync
+from ledgerloom.jobs.exports import ExportFailed
 from ledgerloom.schemas import TRANSACTION_FIELDS
 from tests.support.awkward import awkward_tables
 from tests.support.compare import by_key, ordered, rows
@@ -54,14 +55,16 @@ def test_the_last_entry_wins_and_only_a_closed_run_moves_the_cursor(
         ),
         page(3, next_cursor=None, error_code=error),
     ]
-    ledger = sync.sync_transactions(spark, tables(**households(), feed_pages=pages[::-1]), out)
+    folder = tables(**households(), feed_pages=pages[::-1])
+    ledger = sync.sync_transactions(spark, folder, out)
     assert rows(ledger, "id", "transaction_id", "amount") == [
         (1, "t1", 8),
         (2, "t2", 9),
         (3, "t4", 1),
     ]
-    published = open_ledger(spark, out)
+    published = open_ledger(spark, folder).writing_to(out)
     assert rows(published["sync_state"]) == saved
+    assert ("sync_state" in published.published) == bool(saved)
     assert rows(published["rejected_feed_entries"], "op", "position", "problem") == [
         ("removed", 3, "transaction_id")
     ]
@@ -146,7 +149,8 @@ def test_different_users_can_be_refreshed_under_one_run_time(spark, behind, out)
 def test_a_failed_export_is_recorded_and_the_job_still_reports(spark, behind, out):
     Path(out).mkdir()
     Path(out, "transactions").write_text("a file where the export needs a folder")
-    found = daily.refresh_on_demand(spark, behind, out, users=[2])
+    with pytest.warns(ExportFailed, match="the transactions export failed for 1 user"):
+        found = daily.refresh_on_demand(spark, behind, out, users=[2])
     assert rows(found, "total_posted_spend") == [(6,)]
     manifest = open_ledger(spark, out)["export_manifest"]
     assert rows(manifest, "dataset", "status", "rows_uploaded", manifest["message"].isNull()) == [
