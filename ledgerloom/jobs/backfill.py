@@ -1,7 +1,8 @@
 """Repairing users' ledgers by replaying their feed over the stored rows.
 
 Nothing is truncated first, so rows older than the landed feed stay, and a backfill that stops can
-simply be started again.
+simply be started again. Its counts then include what the stopped run received. A run ends when its
+results are published, and a later one counts only its own pages, also under the same run time.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from ledgerloom import defaults
 from ledgerloom.functions.spend import zero_filled
 from ledgerloom.jobs.daily import Update, update_and_export
 from ledgerloom.jobs.exports import per_dataset
-from ledgerloom.jobs.sync import clear_cursors
+from ledgerloom.jobs.sync import clear_cursors, closed_runs
 from ledgerloom.operators.joins import probably_among, salted_lookup
 from ledgerloom.operators.keyed import last_per_key, union_all
 from ledgerloom.operators.merge import remove
-from ledgerloom.operators.ownership import account_owners, link_owners, with_account
+from ledgerloom.operators.ownership import account_owners, link_owners, may_belong_to, with_account
 from ledgerloom.plans.connections import health_per_user, last_fetches, link_health
 from ledgerloom.schemas import TRANSACTION_FIELDS
 from ledgerloom.scope import Users, only_users, user_table
@@ -50,7 +51,7 @@ def backfill_transactions(
     counts = chosen.join(received, "user_id", "left").select(
         "user_id", "reset_cursor", *zero_filled(*ENTRY_COUNTS)
     )
-    return ledger.publish("results", backfill_counts=counts)["bank_transactions"]
+    return _finish(ledger, "backfill", chosen, backfill_counts=counts)["bank_transactions"]
 
 
 def backfill_report(
@@ -94,8 +95,8 @@ def backfill_report(
         )
     )
     unreported = salted_lookup(baseline, chosen, ["user_id"], "left_anti")
-    ledger = ledger.publish("results", backfill_report=report, backfill_baseline=unreported)
-    return ledger["backfill_report"]
+    results = {"backfill_report": report, "backfill_baseline": unreported}
+    return _finish(ledger, "backfill", chosen, **results)["backfill_report"]
 
 
 def reauth_and_backfill(
@@ -137,7 +138,7 @@ def reauth_and_backfill(
             *zero_filled(*ENTRY_COUNTS, "restored_count"),
         )
     )
-    return ledger.publish("results", backfill_results=results)["backfill_results"]
+    return _finish(ledger, "reauth", chosen, backfill_results=results)["backfill_results"]
 
 
 def _chosen_users(ledger: Ledger, users: Users, reset_cursor: bool) -> DataFrame:
@@ -155,6 +156,10 @@ def _replay(ledger: Ledger, chosen: DataFrame, run_time: datetime) -> Update:
     return update_and_export(ledger, "backfill", chosen, run_time)
 
 
+def _finish(ledger: Ledger, job: str, chosen: DataFrame, **results: DataFrame) -> Ledger:
+    return ledger.publish("results", **results, received_pages=closed_runs(ledger, job, chosen))
+
+
 def _note_baseline(ledger: Ledger, chosen: DataFrame) -> Ledger:
     """Publish what the users own, unless a stopped run has. A bare ``user_id`` marks each user."""
     noted, users = [], chosen.select("user_id")
@@ -170,7 +175,8 @@ def _owned_digests(ledger: Ledger, users: DataFrame) -> DataFrame:
     """The users' transactions, each with a SHA-256 ``digest`` in place of its values."""
     owners = stage(account_owners(ledger, users))
     digest = F.unhex(F.sha2(F.to_json(F.struct(*TRANSACTION_FIELDS)), 256))
-    near = probably_among(ledger["bank_transactions"], owners, ["account_id"])
+    read = ledger["bank_transactions"].where(may_belong_to(ledger, users))
+    near = probably_among(read, owners, ["account_id"])
     owned = with_account(near.withColumn("digest", digest), ledger, owners)
     return owned.select("user_id", "transaction_id", "digest")
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import open_ledger
-from ledgerloom.jobs.backfill import backfill_report
+from ledgerloom.jobs.backfill import backfill_report, backfill_transactions
 from tests.support.compare import rows
 from tests.support.rows import account, cursor, link, page, request, response, txn
 
@@ -65,3 +65,12 @@ def test_a_failed_export_leaves_the_backfill_in_place(spark, folder, out):
     ]
     kept = rows(ledger["bank_transactions"], "transaction_id")
     assert kept == [("blank",), ("moved",), ("same",)]
+
+
+def test_a_second_backfill_counts_only_the_pages_that_it_replays(spark, folder, out):
+    backfill_transactions(spark, folder, out, users=[1])
+    finished = open_ledger(spark, out)
+    assert rows(finished["backfill_counts"]) == [("1", True, 3, 1, 2)]
+    assert rows(finished["received_pages"]) == []
+    report = backfill_report(spark, folder, out, users=[1], reset_cursor=False)
+    assert rows(report, "added_count", "modified_count", "removed_count") == [(0, 0, 0)]
