@@ -44,10 +44,7 @@ class StoredTable:
 
         self._listed = self._list(list(self._parts), schema)
         self._columns = schema.names if schema else self._listed.columns
-        self._scan = self._listed
-        if replaced := list(chain.from_iterable(self._parts.values())):
-            name = F.substring_index("_metadata.file_path", "/", -1 - len(self.folders))
-            self._scan = self._listed.where(~_is_among(name, replaced))
+        self._scan = self._but_for(self._listed, list(chain.from_iterable(self._parts.values())))
         has_others = self._scan.columns != self._columns
         self.rows = self._scan.select(self._columns) if has_others else self._scan
 
@@ -92,7 +89,7 @@ class StoredTable:
         return {
             part: sorted(names)
             for part, names in replaced.items()
-            if names == self._parts[part] or len(names) < self._file_count(part)
+            if names == self._parts[part] or self._has_rows(part, names)
         }
 
     @cached_property
@@ -104,11 +101,16 @@ class StoredTable:
         below = str(Location(self._spark, unquote(files[0]))).removeprefix(self._path)
         return dict(folder.split("=", 1) for folder in below.split("/")[:-1] if "=" in folder)
 
-    def _file_count(self, part: str) -> int:
-        if len(self._parts) == 1:
-            return len(self._listed._jdf.inputFiles())
+    def _has_rows(self, part: str, replaced: Collection[str]) -> bool:
         alone = self._spark.read.schema(self._listed.schema).parquet(literally(part))
-        return len(alone._jdf.inputFiles())
+        return not self._but_for(alone, replaced).isEmpty()
+
+    def _but_for(self, listed: DataFrame, replaced: Collection[str]) -> DataFrame:
+        """A file is known by its name within its partition folders, wherever those are moved."""
+        if not replaced:
+            return listed
+        name = F.substring_index("_metadata.file_path", "/", -1 - len(self.folders))
+        return listed.where(~_is_among(name, replaced))
 
     def _list(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
         if schema and MONTH in self._written_folders and MONTH not in schema.names:

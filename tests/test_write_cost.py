@@ -1,6 +1,7 @@
 """A merge writes what it changes, and leaves every other file of a table where it is."""
 
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ from ledgerloom import open_ledger
 from ledgerloom.jobs import daily, migration, sync
 from ledgerloom.operators import cursors
 from ledgerloom.operators.ownership import link_owners
+from ledgerloom.sources.releases import kept_files
+from ledgerloom.sources.stored import files_of, in_files
 from tests.support.compare import by_key, rows
 from tests.support.rows import cursor, dump, households, page, txn, write_table, write_tables
 
@@ -93,3 +96,21 @@ def test_entries_of_read_pages_never_reach_the_join(spread_spark, tables, monkey
     assert rows(taken, "page_seq") == rows(with_entries, "page_seq") == [
         (n,) for n in range(191, 201)
     ]
+
+
+def test_a_version_names_the_folders_that_it_keeps_and_only_their_replaced_files(
+    spark, folder, out
+):
+    sync.sync_transactions(spark, folder, out)
+    kept = kept_files(spark, open_ledger(spark, out).path("bank_transactions"))
+    assert kept == {f"file:{folder}/bank_transactions.parquet": ["user%20%5B2%5D.parquet"]}
+
+
+def test_choosing_twenty_thousand_files_is_planned_quickly(spark, folder):
+    located = open_ledger(spark, folder).located("bank_transactions")
+    (mine,) = files_of(located.where("id = 1"))
+    names = [mine, *(f"{mine}.{n}" for n in range(20_000))]
+    started = time.process_time()
+    chosen = in_files(located, names)
+    assert rows(chosen, "id") == [(1,)]
+    assert time.process_time() - started < 1
