@@ -11,6 +11,7 @@ from ledgerloom.plans import (
     estimates,
     feed_audits,
     identity,
+    listings,
     matching,
     trends,
     wealth,
@@ -30,6 +31,7 @@ from tests.support.rows import (
     request,
     response,
     txn,
+    user,
 )
 
 
@@ -345,3 +347,43 @@ def test_the_feed_alone_gives_versions_and_a_past_ledger(spark, tables):
     ]
     past = history.rebuild_ledger_as_of(spark, folder)
     assert rows(past, "page_seq", "amount", "date") == [(1, 7, date(2026, 4, 30))]
+
+
+def test_rosters_match_ids_and_emails_exactly_and_count_strays(spark, tables):
+    folder = tables(
+        app_users=[user("1", "Ann@mail.example"), user("01"), user("3")],
+        bank_links=[link("i1", "1"), link("i2", "1"), link("i3", "01"), link("stray", "9")],
+        bank_transactions=[txn("ownerless", account_id="unknown")],
+    )
+    assert rows(listings.list_items(spark, folder, [1, 9])) == [
+        ("1", "i1", 1),
+        ("1", "i2", 2),
+        ("9", "stray", 4),
+    ]
+    assert rows(listings.list_users(spark, folder, [1, 9])) == [("1", "Ann@mail.example", NOON)]
+    by_email = listings.list_users(spark, folder, emails=["ann@mail.example", "3@mail.example"])
+    assert rows(by_email, "user_id") == [("3",)]
+    assert rows(connections.user_link_status(spark, folder)) == [
+        ("01", "linked", 1),
+        ("1", "linked", 2),
+        ("3", "no_items", 0),
+    ]
+    census = by_key(checks.table_census(spark, folder), "table_name", "row_count")
+    assert census == {"app_users": 3, "bank_links": 4, "bank_transactions": 1}
+
+
+def test_the_next_sync_counts_invalid_entries_but_no_copied_read_or_failed_page(spark, tables):
+    unread = page(2, added=[txn("a"), txn("a"), None], removed=[None])
+    folder = tables(
+        **households(),
+        sync_state=[cursor("i1", "c1", 1), cursor("i2", "", 5)],
+        feed_pages=[
+            page(1, added=[txn("read")]),
+            unread,
+            unread,
+            page(3, modified=[txn("failed")], error_code="RATE_LIMIT"),
+            page(1, "i2", modified=[txn("after a reset")]),
+            page(1, "unknown", added=[txn("unlinked")]),
+        ],
+    )
+    assert rows(connections.sync_counts(spark, folder)) == [("1", 3, 0, 1), ("2", 0, 1, 0)]
