@@ -29,6 +29,11 @@ def id_or_last(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(_LARGEST_ID))
 
 
+def id_or_null(name: str) -> Column:
+    """The id that an ``id_or_last`` stands for."""
+    return F.nullif(F.col(name), F.lit(_LARGEST_ID))
+
+
 def split_at_spaces(text: Column) -> Column:
     """The stretches between single white-space characters, empty ones included.
 

@@ -41,6 +41,14 @@ def texts_frame(spark, rows, clashing=()):
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
+def turns_frame(spark, rows, clashing=()):
+    """Likewise for ``(conv_id, turn, role, text)`` rows."""
+    kinds = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    schema = pa.schema(kinds | dict.fromkeys(clashing, pa.string()))
+    records = [dict(zip(kinds, row)) | dict.fromkeys(clashing, "unrelated") for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).repartition(3)
+
+
 def stored(folder, table, *columns):
     """Columns of a stored table as tuples."""
     found = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
