@@ -35,7 +35,8 @@ def format_chats(
     up to the whole. Texts are never cut.
 
     Turns are ordered by number, null last, and ties by role and text. Repeated turns all stay. Null
-    roles and texts are empty, and null ids form one conversation. No records give no rows.
+    roles and texts are empty, and null ids form one conversation. No records give no rows. Records
+    that are empty or fit no layout are treated as in ``canonical_turns``.
     """
     turns = _in_parts(canonical_turns(records, layouts), turns_per_part)
     ordered = F.sort_array(F.collect_list(F.struct(*_turn_order())))

@@ -12,13 +12,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerloom.llm.columns import or_empty
+from ledgerloom.llm.columns import NOT_SPACE, let, or_empty
 from ledgerloom.operators.joins import salted_lookup
 
-# Paths name this many levels of objects, as ``messages[].content[].text`` does.
-_PATH_DEPTH = 3
-
 
 @dataclass(frozen=True)
 class Turns:
@@ -82,12 +80,14 @@ LAYOUTS = (
 
 def table_records(rows: DataFrame) -> DataFrame:
     """The rows of a table with a ``conv_id`` as records. A column holding null still is a field."""
-    return rows.select("conv_id", F.to_variant_object(F.struct("*")).alias("record"))
+    fields = F.struct("*").cast(_storable(rows.schema))
+    return rows.select("conv_id", F.to_variant_object(fields).alias("record"))
 
 
 def json_records(rows: DataFrame, column: str) -> DataFrame:
-    """A column of JSON texts as records. Null and unreadable texts have no fields."""
-    return rows.select("conv_id", F.try_parse_json(column).alias("record"))
+    """A column of JSON texts as records. A blank text is null, and an unreadable one stays text."""
+    unread = F.when(F.col(column).rlike(NOT_SPACE), F.col(column).cast("variant"))
+    return rows.select("conv_id", F.coalesce(F.try_parse_json(column), unread).alias("record"))
 
 
 def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -96,47 +96,86 @@ def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     for layout in layouts:
         missing = F.array_except(F.lit(list(layout.requires)), "paths")
         chosen = chosen.when(F.size(missing) == 0, layout.name)
-    schemas = records.select(_field_paths().alias("paths")).groupBy("paths").count()
+    schemas = records.select(_field_paths(layouts).alias("paths")).groupBy("paths").count()
     return schemas.select(F.xxhash64("paths").alias("fingerprint"), "*", chosen.alias("layout"))
 
 
 def with_layout(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The records with their ``fingerprint`` and ``layout``, which is null where none fits."""
-    marked = records.select("conv_id", "record", F.xxhash64(_field_paths()).alias("fingerprint"))
+    fingerprint = F.xxhash64(_field_paths(layouts)).alias("fingerprint")
+    marked = records.select("conv_id", "record", fingerprint)
     mappings = schema_census(records, layouts).select("fingerprint", "layout")
     return salted_lookup(marked, mappings, ["fingerprint"], "left")
 
 
+def split_by_fit(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS
+) -> tuple[DataFrame, DataFrame]:
+    """The records that fit a layout, and those that fit none, to be set aside."""
+    marked = with_layout(records, layouts)
+    return marked.where(F.col("layout").isNotNull()), marked.where(F.col("layout").isNull())
+
+
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """One row of ``conv_id``, ``turn``, ``role`` and ``text`` per turn of the records.
 
     Null roles and texts become empty, and a number that is null stays so. Repeated records give
-    repeated turns. A record that fits no layout gives none; ``schema_census`` counts such records.
+    repeated turns. A null record has none, nor has one whose list of messages is null or empty.
+    Any other that fits no layout fails the job rather than vanish; see ``split_by_fit``.
     """
-    turns = F.when(F.lit(False), F.array())
+    record, turns = F.col("record"), F.when(F.lit(False), F.array())
     for layout in layouts:
-        turns = turns.when(F.col("layout") == layout.name, _converted(F.col("record"), layout))
+        turns = turns.when(F.col("layout") == layout.name, _converted(record, layout))
+    lists = sorted({f"$.{rule.each}" for layout in layouts for rule in layout.turns if rule.each})
+    spelled = (F.to_json(F.try_variant_get(record, path, "variant")) for path in ["$", *lists])
+    is_empty = record.isNull() | F.arrays_overlap(F.array(*spelled), F.lit(["null", "[]"]))
+    refusal = F.format_string("a record of conversation %s fits no layout", "conv_id")
+    turns = turns.when(is_empty, F.array()).otherwise(F.raise_error(refusal))
     return with_layout(records, layouts).select("conv_id", F.inline(turns))
 
 
-def _field_paths() -> Column:
-    return F.sort_array(F.array_distinct(_paths_below(F.col("record"), F.lit(""), _PATH_DEPTH)))
+def _storable(kind: T.DataType) -> T.DataType:
+    """A type that a variant can hold: map keys, and values of other than plain types, are text."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(it.name, _storable(it.dataType)) for it in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_storable(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(T.StringType(), _storable(kind.valueType))
+    is_plain = isinstance(kind, (T.NumericType, T.BooleanType, T.BinaryType, T.VariantType))
+    return kind if is_plain else T.StringType()
+
+
+def _field_paths(layouts: Sequence[Layout]) -> Column:
+    """A record's paths, level by level, to one level below the deepest that a layout requires."""
+    levels = 2 + max((path.count(".") for layout in layouts for path in layout.requires), default=0)
+
+    def named(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
 
+    def fields_of(holder: Column) -> Column:
+        entries = F.map_entries(F.try_variant_get(holder["value"], "$", "map<string, variant>"))
+        found = F.transform(entries, lambda it: named(F.concat(holder["path"], it.key), it.value))
+        return F.coalesce(found, F.array())
 
-def _paths_below(value: Column, prefix: Column, depth: int) -> Column:
-    def of_field(entry: Column) -> Column:
-        path = F.concat(prefix, entry["key"])
-        if depth == 1:
-            return F.array(path)
-        in_entries = F.transform(
-            _entries(entry["value"], "$"),
-            lambda item: _paths_below(item, F.concat(path, F.lit("[].")), depth - 1),
-        )
-        in_object = _paths_below(entry["value"], F.concat(path, F.lit(".")), depth - 1)
-        return F.concat(F.array(path), in_object, F.flatten(in_entries))
+    def holders_in(field: Column) -> Column:
+        in_list, in_object = (F.concat(field["path"], F.lit(mark)) for mark in ("[].", "."))
+        items = F.transform(_entries(field["value"], "$"), lambda item: named(in_list, item))
+        return F.concat(items, F.array(named(in_object, field["value"])))
 
-    fields = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
-    return F.coalesce(F.flatten(F.transform(fields, of_field)), F.array())
+    def descend(state: Column, _: Column) -> Column:
+        def after(fields: Column) -> Column:
+            paths = F.concat(state["paths"], fields["path"]).alias("paths")
+            return F.struct(paths, F.flatten(F.transform(fields, holders_in)).alias("holders"))
+
+        return let(F.flatten(F.transform(state["holders"], fields_of)), after)
+
+    start = F.struct(
+        F.array().cast("array<string>").alias("paths"),
+        F.array(named(F.lit(""), F.col("record"))).alias("holders"),
+    )
+    found = F.aggregate(F.array_repeat(F.lit(0), levels), start, descend)
+    return F.sort_array(F.array_distinct(found["paths"]))
 
 
 def _entries(value: Column, path: str) -> Column:
@@ -170,9 +209,11 @@ def _turns(record: Column, rule: Turns) -> Column:
 
 
 def _text(holder: Column, path: str) -> Column:
-    """A field's text. In a list of content parts, that is the parts' ``text`` fields together."""
-    parts = F.transform(
-        F.try_variant_get(holder, path, "array<variant>"),
-        lambda part: F.try_variant_get(part, "$.text", "string"),
-    )
+    """A field's text. In a list of parts, that is its strings and ``text`` fields together."""
+
+    def of_part(part: Column) -> Column:
+        is_string = F.schema_of_variant(part) == "STRING"
+        return F.try_variant_get(part, F.when(is_string, "$").otherwise("$.text"), "string")
+
+    parts = F.transform(F.try_variant_get(holder, path, "array<variant>"), of_part)
     return F.coalesce(F.array_join(parts, ""), F.try_variant_get(holder, path, "string"))

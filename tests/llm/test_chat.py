@@ -5,14 +5,19 @@ All conversations here are made up for the tests.
 
 import json
 import random
+from hashlib import sha256
+
+import pytest
 
 from ledgerloom.llm.chat import format_chats, masked_text, parse_turns
+from ledgerloom.llm.chat_digests import read_back
 from ledgerloom.llm.chat_layouts import (
     Layout,
     Turns,
     canonical_turns,
     json_records,
     schema_census,
+    split_by_fit,
     table_records,
 )
 from tests.llm.support import ODD_TEXTS, prose
@@ -43,6 +48,8 @@ def test_mixed_layouts_become_the_same_turns(spark):
             EXCHANGE[:1],
         ),
         ({"messages": [{"role": "tool", "content": None}, None]}, [("tool", ""), ("", "")]),
+        ({"messages": [{"role": "gpt", "content": ["p ", *parts, "!"]}]}, [("assistant", "p q!")]),
+        *((empty, []) for empty in ({"messages": [], "id": "x"}, {"messages": None}, " ", None)),
     ]
     turns = canonical_turns(from_json(spark, *(record for record, _ in cases)))
     expected = [(n, k, *turn) for n, (_, said) in enumerate(cases) for k, turn in enumerate(said)]
@@ -67,7 +74,18 @@ def test_the_census_tells_schemas_apart_and_counts_unknown_ones(spark):
     own = Layout(
         "dialog", tuple(nested[2:]), (Turns(("said",), role_field="who", each="dialog.lines"),)
     )
-    assert rows(canonical_turns(records, [own])) == [(2, 0, "me", "hi")]
+    fitting, others = split_by_fit(records, [own])
+    assert rows(canonical_turns(fitting, [own])) == [(2, 0, "me", "hi")]
+    assert rows(others, "conv_id", others.record.cast("string"))[2:] == [(3, "{cut off"), (4, None)]
+
+
+def test_a_layout_may_be_of_any_depth_and_a_record_without_one_is_refused(spark):
+    records = from_json(spark, {"a": {"data": {"dialog": {"lines": [{"said": "hi"}]}}}})
+    lines = Turns(("said",), "user", each="a.data.dialog.lines")
+    deep = Layout("deep", ("a.data.dialog.lines[].said",), (lines,))
+    assert rows(canonical_turns(records, [deep])) == [(0, 0, "user", "hi")]
+    with pytest.raises(Exception, match="conversation 0 fits no layout"):
+        format_chats(records).collect()
 
 
 def test_the_template_and_its_mask(spark):
@@ -97,19 +115,23 @@ def test_hostile_and_odd_turns_come_back_exactly(spread_spark):
     ]
     turns += turns[:5]
     frame = spread_spark.createDataFrame(turns, TURN_ROWS)
-    clashing = frame.selectExpr("*", "1 AS record", "2 AS part")
+    clashing = frame.selectExpr("*", "map(1, 'x') AS record", "array(INTERVAL 2 DAY) AS part")
     chats = format_chats(table_records(clashing), turns_per_part=7)
     read = chats.select(
         "conv_id", "part", parse_turns("formatted"), masked_text("formatted", "loss_spans")
     )
-    parts = rows(read)
+    parts, digests = rows(read), {row[0]: row[1:5] for row in rows(read_back(chats))}
 
     assert max(len(said) for _, _, said, _ in parts) == 7
     for conv_id in {turn[0] for turn in turns}:
         own = sorted((n is None, n or 0, r or "", t or "") for c, n, r, t in turns if c == conv_id)
         got = [row for row in parts if row[0] == conv_id]
         assert [turn for _, _, said, _ in got for turn in said] == [turn[2:] for turn in own]
-        assert "".join(row[3] for row in got) == "".join(t for *_, r, t in own if r == "assistant")
+        trained = "".join(t for *_, r, t in own if r == "assistant")
+        assert "".join(row[3] for row in got) == trained
+        spelled = "".join(f"{r}\n{t}\n" for *_, r, t in own)
+        of_turns, of_trained = (sha256(text.encode()).hexdigest() for text in (spelled, trained))
+        assert digests[conv_id] == (len(own), of_turns, len(trained), of_trained)
 
 
 def test_no_records_give_no_rows(spark):
