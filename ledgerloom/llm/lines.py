@@ -6,7 +6,7 @@ are sure to share one. Positions are joined to the first position of their finge
 match is extended backwards and forwards. Matched windows overlap into the whole repeated run.
 
 Boilerplate is often one short line in ever different surroundings, which no such window matches.
-So each line's documents are counted, and a line that documents share is a window of its own.
+So a line that many documents hold is also a window of its own, and goes through the same join.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.columns import id_or_last, indices, let, or_empty
 from ledgerloom.llm.tables import read_documents, stage_and_free
 from ledgerloom.operators.joins import salted_lookup
+from ledgerloom.operators.keyed import union_all
 from ledgerloom.sources.scratch import stage
 
 MIN_LINES = 3
 MIN_CHARS = 100
-MIN_DOCS = 2
+# Fewer documents may well share a short line by chance, such as a heading or a closing brace.
+MIN_DOCS = 50
 
 _MARGINS = " \t\v\f\r"
 
@@ -47,10 +49,7 @@ def remove_repeated_lines(
     empty one.
     """
     positions = stage(_fingerprints(docs, min_lines, min_chars))
-    windows = _repeated_windows(positions.where(F.size("windows") > 0))
-    if min_docs is not None:
-        windows = windows.drop("unmatched").unionByName(_shared_lines(positions, min_docs))
-    line_numbers = windows.select(
+    line_numbers = _repeated_windows(positions, min_docs).select(
         "position.document", F.explode(F.sequence("first_line", "last_line")).alias("line")
     )
     removed = stage_and_free(
@@ -164,38 +163,43 @@ def _reach(lines: Column, window: Column, at: Column) -> Column:
     )
 
 
-def _repeated_windows(positions: DataFrame) -> DataFrame:
+def _repeated_windows(positions: DataFrame, min_docs: int | None) -> DataFrame:
     """The windows that occurred before. No position is ever paired with more than one other.
 
     A common line may first occur in other surroundings. The windows that its first position does
     not match are therefore matched among themselves, by their fingerprint extended to full length.
     """
     later = _after_first(positions, "fingerprint", "before", "after")
+    line_alone = F.struct(
+        F.lit(0).alias("back"),
+        F.lit(0).alias("ahead"),
+        F.col("number").alias("first_line"),
+        F.col("through").alias("last_line"),
+    )
+    extra = F.when(F.col("n") >= min_docs, F.array(line_alone)).otherwise(F.array())
+    each = later.select("*", F.posexplode(F.concat("windows", extra)).alias("index", "window"))
     extended = _extension("before", "after")
     windows = stage_and_free(
-        later.select("*", F.inline("windows")).select(
+        each.select("*", "window.*").select(
             "position",
             "first_line",
             "last_line",
             F.nullif(extended, _extension("first.before", "first.after")).alias("unmatched"),
+            F.when(F.col("index") == F.size("windows"), F.col("fingerprint")).alias("lone_line"),
+            (F.col("position.document") != F.col("first.position.document")).alias("elsewhere"),
         )
     )
-    rest = _after_first(windows.where(F.col("unmatched").isNotNull()), "unmatched")
-    return windows.where(F.col("unmatched").isNull()).unionByName(rest.drop("first"))
+    matched = windows.where(F.col("unmatched").isNull() & F.col("lone_line").isNull())
+    rest = _after_first(windows.dropna(subset="unmatched"), "unmatched")
+    return union_all([matched, rest, _boilerplate(windows.dropna(subset="lone_line"), min_docs)])
 
 
-def _shared_lines(positions: DataFrame, min_docs: int) -> DataFrame:
-    """A window for each later copy of a line that at least ``min_docs`` documents hold."""
-    holders = positions.groupBy("fingerprint", "position.document").agg(
-        F.min("position.at").alias("at")
-    )
-    first = F.min(F.struct("document", "at")).alias("first")
-    groups = holders.groupBy("fingerprint").agg(first, F.count("*").alias("n"))
-    shared = stage_and_free(groups.where(F.col("n") >= min_docs).drop("n"))
-    joined = salted_lookup(positions, shared, ["fingerprint"])
-    return joined.where(F.col("position") > F.col("first")).select(
-        "position", F.col("number").alias("first_line"), F.col("through").alias("last_line")
-    )
+def _boilerplate(lone_lines: DataFrame, min_docs: int | None) -> DataFrame:
+    """Of the later copies of frequent lines, those whose line is in enough different documents."""
+    others = F.count_distinct(F.when(F.col("elsewhere"), F.col("position.document")))
+    counted = lone_lines.groupBy("lone_line").agg((others + 1).alias("documents"))
+    shared = counted.where(F.col("documents") >= min_docs)
+    return salted_lookup(lone_lines, shared, ["lone_line"], "left_semi")
 
 
 def _extension(before: str, after: str) -> Column:
@@ -206,10 +210,10 @@ def _extension(before: str, after: str) -> Column:
 
 
 def _after_first(rows: DataFrame, key: str, *carried: str) -> DataFrame:
-    """The rows past the first position of their key, with that one's columns in ``first``."""
+    """The rows past the first of their key's ``n`` positions, with its columns in ``first``."""
     first = F.min(F.struct("position", *carried)).alias("first")
     groups = rows.groupBy(key).agg(first, F.count("*").alias("n"))
-    joined = salted_lookup(rows, groups.where(F.col("n") > 1).drop("n"), [key])
+    joined = salted_lookup(rows, groups.where(F.col("n") > 1), [key])
     return joined.where(F.col("position") > F.col("first.position"))
 
 

@@ -34,7 +34,8 @@ def plain_removal(docs, min_lines=MIN_LINES, min_chars=MIN_CHARS, min_docs=MIN_D
 
 
 @pytest.mark.parametrize(
-    ("min_docs", "third"), [(None, "a\nb\nother"), (3, "a\nother"), (MIN_DOCS, "other")]
+    ("min_docs", "third"),
+    [(None, "a\nb\nother"), (MIN_DOCS, "a\nb\nother"), (3, "a\nother"), (2, "other")],
 )
 def test_later_runs_go_and_short_repeats_stay_unless_shared(spark, min_docs, third):
     passage = prose(1, 60)
@@ -56,16 +57,28 @@ def test_later_runs_go_and_short_repeats_stay_unless_shared(spark, min_docs, thi
     }
 
 
+def test_only_winnowing_tells_a_shared_run_from_the_same_lines_in_another_order(spark):
+    # The code is made up for the test. No line is in enough documents to count as boilerplate.
+    docs = [
+        (1, "int f() {\nif (a) {\ng();\n}\n}"),
+        (2, "int h() {\ng();\nif (a) {\n}\n}"),
+        (3, "int k() {\nif (a) {\ng();\n}\nreturn 0;\n}"),
+        *((n, f"footer\nbody {n}\nfooter") for n in range(4, 3 + MIN_DOCS)),
+    ]
+    cleaned = remove_repeated_lines(texts_frame(spark, docs))
+    assert by_key(cleaned, "doc_id", "text") == dict(docs) | {3: "int k() {\nreturn 0;\n}"}
+
+
 def test_a_short_line_of_many_documents_stays_only_in_the_first(spread_spark):
     # The pages and their footer are made up for the test.
-    docs = [(n, f"above {n}\nShare this page\nbelow {n}") for n in range(60)]
+    docs = [(n, f"above {n}\nShare this page\nbelow {n}") for n in range(MIN_DOCS)]
     cleaned = remove_repeated_lines(texts_frame(spread_spark, docs))
-    later = [(n, f"above {n}\nbelow {n}", [1]) for n in range(1, 60)]
+    later = [(n, f"above {n}\nbelow {n}", [1]) for n in range(1, MIN_DOCS)]
     assert rows(cleaned) == ordered([(*docs[0], []), *later])
 
 
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 100), (3, 100), (5, 12)])
-@pytest.mark.parametrize("min_docs", [None, MIN_DOCS, 50])
+@pytest.mark.parametrize("min_docs", [None, 2, MIN_DOCS])
 def test_common_lines_in_ever_different_surroundings(spread_spark, min_lines, min_chars, min_docs):
     draw = random.Random(min_lines)
     pool = ["", " ", "a", "a ", "b", "c", "d", "eeeee", "ffffffff", "g" * 60, "h" * 100]
