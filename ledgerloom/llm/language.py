@@ -8,6 +8,7 @@ A long text is scored passage by passage, so that a stray foreign line does not
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,10 +28,17 @@ from ledgerloom.sources.scratch import stage
 UNDETERMINED = "und"
 # From this score on, the best language outweighs all the others together.
 MIN_SCORE = 0.5
+# The regression value is near 1 for a typical text of a language, and near 0 for a foreign script.
+MIN_FIT = 0.25
 
 _LETTER = r"\p{L}"
 _MULTIPLIER = 0x9E3779B1
 _BATCH_PASSAGES = 64
+_LEAST_LANDMARKS_EACH = 2
+
+
+class NothingLearned(UserWarning):
+    """Texts were to be filtered by a model that knows no language."""
 
 
 @dataclass(frozen=True)
@@ -87,20 +95,20 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> list[pa.Array]:
-        """Per text, the language of greatest regression value, and its share of positive ones."""
+        """Per text, the language of greatest regression value, with its score and its fit."""
         if not self.languages:
-            return [pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))]
-        values = np.zeros((len(texts), len(self.languages)))
+            return [pa.repeat(value, len(texts)) for value in (UNDETERMINED, 0.0, 0.0)]
+        values, passages = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for row, vectors in self.kernel.passages(texts):
             np.add.at(values, row, vectors @ self.weights)
+            np.add.at(passages, row, 1)
         positive = np.maximum(values, 0)
         score = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
+        fit = positive.max(axis=1) / np.maximum(passages, 1)
         best = pa.array(self.languages).take(values.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
-        return [
-            pc.if_else(has_letter, best, UNDETERMINED),
-            pc.if_else(has_letter, score.round(4), 0.0),
-        ]
+        figures = (pc.if_else(has_letter, figure.round(4), 0.0) for figure in (score, fit))
+        return [pc.if_else(has_letter, best, UNDETERMINED), *figures]
 
 
 def train_language_model(
@@ -114,12 +122,12 @@ def train_language_model(
 
     It sees at most ``examples_per_language`` whole texts of each language, chosen by a hash of
     their id. Rows without a language or a letter teach nothing; without any other the model knows
-    no language. The landmarks are shared evenly among the languages, which may not outnumber them.
+    no language. A repeated row counts as often as it is drawn. The ``landmarks`` are shared evenly
+    among the languages, and there are more if that is needed to give each language two.
     """
     examples = stage(with_valid_text(_examples(labelled, examples_per_language)))
-    languages = sorted(row.lang for row in examples.select("lang").distinct().take(landmarks + 1))
-    if len(languages) > landmarks:
-        raise ValueError(f"there are more languages than the {landmarks} landmarks")
+    languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
+    landmarks = max(landmarks, _LEAST_LANDMARKS_EACH * len(languages))
     if not languages:
         return LanguageModel(kernel, (), np.zeros((1 << kernel.hash_bits, 0), np.float32))
 
@@ -142,22 +150,36 @@ def train_language_model(
 def predict_languages(
     docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The ``keep`` columns of every row, with ``lang_pred`` and a ``score`` from 0 to 1.
+    """The ``keep`` columns of every row, with ``lang_pred``, its ``score`` and its ``fit``.
+
+    The score, from 0 to 1, compares that language with the other known ones. The fit is its mean
+    regression value over the passages, which is low if the text is in none of them.
 
     Only the whole ``text`` is looked at, however long. One that is null or has no letter is ``und``
-    with score 0, as is every text if the model knows no language. A tie goes to the first language
-    by code point. The two results replace kept columns of their names, and nothing is shuffled.
+    with both figures 0, as is every text if the model knows no language. A tie goes to the first
+    language by code point. Repeated rows give repeated results, and an empty table an empty one.
+    The three results replace kept columns of their names, and nothing is shuffled.
     """
-    fields = "lang_pred string, score double"
+    fields = "lang_pred string, score double, fit double"
     return map_column(with_valid_text(docs), "text", model.predict, fields, keep)
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, min_fit: float = MIN_FIT
 ) -> DataFrame:
-    """The rows whose language is clear, with all their columns and the prediction as ``lang``."""
+    """The rows that are clearly in a known language, with all their columns and that as ``lang``.
+
+    A model that knows no language has no ground to reject a text. Every row with a letter then
+    stays, as ``und``, and the caller is warned by ``NothingLearned``.
+    """
+    if not model.languages:
+        lettered = docs.where(F.col("text").rlike(_LETTER))
+        if not lettered.isEmpty():
+            warnings.warn("no text had a language to learn from", NothingLearned, stacklevel=2)
+        return lettered.withColumn("lang", F.lit(UNDETERMINED))
     scored = predict_languages(docs.select(F.struct("*").alias("row"), "text"), model, ["row"])
-    clear = scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    is_clear = (F.col("score") >= min_score) & (F.col("fit") >= min_fit)
+    clear = scored.where((F.col("lang_pred") != UNDETERMINED) & is_clear)
     relabelled = F.col("row").withField("lang", F.col("lang_pred"))
     return clear.select(relabelled.alias("row")).select("row.*")
 
@@ -171,7 +193,7 @@ def identify_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language, with a model learned from those that are not held out."""
     docs = read_documents(spark, source).withColumn("held_out", is_held_out())
     model = train_language_model(docs.where(~F.col("held_out")))
-    return predict_languages(docs, model, ["doc_id", "held_out"])
+    return predict_languages(docs, model, ["doc_id", "held_out"]).drop("fit")
 
 
 def _examples(labelled: DataFrame, limit: int) -> DataFrame:

@@ -50,6 +50,41 @@ def test_vectors_multiply_to_the_kernel_of_the_gram_sets():
     assert vectors @ vectors.T == pytest.approx(np.array(expected), abs=1e-6)
 
 
+def test_with_every_example_a_landmark_predictions_are_those_of_a_dense_solve(spark):
+    known = [(n, said(lang, n, 20), lang) for n, lang in enumerate([*SYLLABLES] * 8)]
+    asked = [said(lang, -n, n) for lang in SYLLABLES for n in (2, 30)]
+    frame = spark.createDataFrame(known, "doc_id long, text string, lang string")
+    fitted = language.train_language_model(frame, language.SpectrumKernel(3, 19), ridge=0.1)
+
+    def kernel(texts):
+        one, other = (
+            [{t[n : n + k] for k in (1, 2, 3) for n in range(len(t) - k + 1)} for t in side]
+            for side in (texts, [text for _, text, _ in known])
+        )
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in other] for a in one])
+
+    targets = [[lang == name for name in SYLLABLES] for *_, lang in known]
+    gram = kernel([text for _, text, _ in known]) + 0.1 * np.eye(len(known))
+    values = np.maximum(kernel(asked) @ np.linalg.solve(gram, targets), 0)
+    best, score, fit = (found.to_pylist() for found in fitted.predict(pa.array(asked)))
+    assert best == [[*SYLLABLES][n] for n in values.argmax(axis=1)]
+    assert fit == pytest.approx(values.max(axis=1), abs=1e-3)
+    assert score == pytest.approx(values.max(axis=1) / values.sum(axis=1), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language():
+    even = language.LanguageModel(language.SpectrumKernel(1, 4), ("aa", "bb"), np.ones((16, 2)))
+    assert [found[0].as_py() for found in even.predict(pa.array(["x"]))] == ["aa", 0.5, 1]
+
+
+def test_languages_may_outnumber_the_landmarks_asked_for(spark):
+    scripts = {f"l{n:03d}": [chr(0x4E00 + 4 * n + k) for k in range(4)] for n in range(300)}
+    known = [(n, prose(n, 30, letters), name) for n, (name, letters) in enumerate(scripts.items())]
+    frame = spark.createDataFrame(known, "doc_id long, text string, lang string")
+    asked = pa.array([prose("asked", 30, letters) for letters in scripts.values()])
+    assert language.train_language_model(frame).predict(asked)[0].to_pylist() == list(scripts)
+
+
 def test_accuracy_on_held_out_documents(spark, sample):
     truth = dict(stored(sample, "documents", "doc_id", "lang"))
     found = rows(language.identify_languages(spark, sample))
@@ -75,7 +110,7 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, model):
     docs = [*enumerate(ODD_TEXTS), (20, "12 + 34 ..."), (21, long_text), (None, said("bb", -1, 6))]
     frame = texts_frame(spark, docs, ["score", "lang_pred"])
     predicted = language.predict_languages(frame, model, keep=["doc_id", "score"])
-    found = {n: (lang, score) for n, lang, score in rows(predicted)}
+    found = {n: (lang, score) for n, lang, score, _ in rows(predicted)}
     assert model.languages == tuple(SYLLABLES)
     assert {n for n, result in found.items() if result == ("und", 0)} == {0, 1, 2, 20}
     assert (found[21][0], found[None][0]) == ("cc", "bb") and found[3][0] in SYLLABLES
@@ -90,6 +125,8 @@ def test_only_rows_of_a_clear_language_are_kept(spark, model):
         (3, "404"),
         (4, None),
         (5, babel),
+        (6, prose(6, 60, "山川天地人口")),
+        (7, prose(7, 60, ("سل", "ام", "كت", "اب"))),
     ]
     kept = language.keep_identified(texts_frame(spark, docs, ["lang", "row", "score"]), model, 0.5)
     assert kept.columns == ["doc_id", "text", "lang", "row", "score"]
@@ -100,5 +137,5 @@ def test_without_examples_every_text_is_undetermined(spark, model):
     empty = spark.createDataFrame([], DOCUMENTS)
     blank = language.train_language_model(empty)
     found = language.predict_languages(texts_frame(spark, [(1, "text")]), blank)
-    assert rows(found) == [(1, "und", 0)]
+    assert rows(found) == [(1, "und", 0, 0)]
     assert rows(language.keep_identified(empty, model)) == []
