@@ -22,7 +22,15 @@ from ledgerloom.llm.shingles import scrambled
 HEAD = np.dtype(
     [("doc", "<i8"), ("place", "<i8"), ("count", "u1"), ("anchor", "<u2"), ("recurs", "?")]
 )
-
+# Windows that their own text has at ``source`` too, and that share the verdict on those.
+ECHO = np.dtype([("doc", "<i8"), ("place", "<i8"), ("count", "u1"), ("source", "<i8")])
+# A place has the byte offset in its low half. Where ids repeat, the high half is a hash of the
+# text, which keeps different texts under one id apart.
+HALF = 32
+
+# A run that its text has less often than this is sorted each time.
+_LEAST_ECHOES = 4
+_WINDOWS_AT_ONCE = 1 << 19
 _SLAB_BYTES = 1 << 16
 _POSITION_BITS = 20
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -149,18 +157,51 @@ class Windows:
         later = _after_first_document(*groups, docs)
         return runs.take(np.flatnonzero(~later)), runs.heads[later]
 
+    def condense(self, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``fold``, but a run that one text has many times also stays only once.
+
+        Returns the indices of the runs that stay, the heads split off, and an ``ECHO`` for each of
+        the others. So periodic text of any length leaves a few runs.
+        """
+        heads, everyone = runs.heads, np.arange(len(runs))
+        groups = equal_groups(runs.bodies, runs.starts(), everyone, self.body_size, heads["count"])
+        later = _after_first_document(*groups, heads["doc"])
+        own, group = (values[~later[groups[0]]] for values in groups)
+        own = own[np.lexsort((heads["place"][own], group))]
+        places = heads["place"][own]
+        opens = (np.diff(group, prepend=-1) != 0) | (np.diff(places >> HALF, prepend=0) != 0)
+        sizes = np.diff(np.flatnonzero(opens), append=len(own))
+        is_echo = ~opens & np.repeat(sizes >= _LEAST_ECHOES, sizes)
+
+        echoes = np.empty(is_echo.sum(), ECHO)
+        echoes[["doc", "place", "count"]] = heads[["doc", "place", "count"]][own[is_echo]]
+        echoes["source"] = np.repeat(places[opens], sizes)[is_echo]
+        stays = ~later
+        stays[own[is_echo]] = False
+        return everyone[stays], heads[later], echoes
+
     def repeats(self, runs: Runs) -> np.ndarray:
-        """Heads for exactly those windows that an earlier document has among these runs."""
+        """Heads for exactly those windows that an earlier document has among these runs.
+
+        Equal windows have equal anchors, so the windows of a few anchors are sorted at a time.
+        """
         runs, copies = self.fold(runs)
         runs = runs.take(self._may_repeat(runs))
+        slices = int(runs.heads["count"].sum()) // _WINDOWS_AT_ONCE + 1
+        part = scrambled(self.anchor_hashes(runs)) % slices
+        found = (self._sorted_out(runs.take(np.flatnonzero(part == n))) for n in range(slices))
+        return np.concatenate([copies, *found])
+
+    def _sorted_out(self, runs: Runs) -> np.ndarray:
         run, step = unroll(runs.heads["count"])
         docs, starts = runs.heads["doc"][run], runs.starts()[run] + step
         groups = equal_groups(runs.bodies, starts, docs, self.size, np.zeros_like(run))
-        later = _after_first_document(*groups, docs)
-        heads = runs.heads.take(run[later])
-        heads["place"] += step[later]
-        heads["count"] = 1
-        return np.concatenate([copies, heads])
+        later = np.flatnonzero(_after_first_document(*groups, docs))
+        firsts = np.flatnonzero((np.diff(later, prepend=-2) > 1) | (step[later] == 0))
+        heads = runs.heads.take(run[later[firsts]])
+        heads["place"] += step[later[firsts]]
+        heads["count"] = np.diff(firsts, append=len(later))
+        return heads
 
     def _may_repeat(self, runs: Runs) -> np.ndarray:
         """The runs left after a shallower sort of two suffixes each, which loses no repeat.

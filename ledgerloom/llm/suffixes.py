@@ -4,6 +4,9 @@ Suffixes are dealt into buckets that each fit a task, in compressed runs, by as
 leading digits of their bucket number as the corpus needs. Each bucket is then radix-sorted through
 the first ``min_bytes`` bytes, where the groups that are still equal are exactly the repeated
 windows. Hashes only decide where a suffix goes; equality is always decided on its bytes.
+
+Copies of a run are folded before they are dealt, so that none can crowd a bucket. Those in a later
+document are repeats at once. Those in the same text take over the verdict on the first in the end.
 """
 
 from __future__ import annotations
@@ -19,23 +22,24 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.llm.batches import chunks, flat_bytes, from_flat_bytes, offsets_of
+from ledgerloom.llm.batches import chunks, flat_bytes, from_flat_bytes, offsets_of, unroll
 from ledgerloom.llm.columns import id_or_last
-from ledgerloom.llm.suffix_runs import HEAD, Runs, Windows
+from ledgerloom.llm.suffix_runs import ECHO, HALF, HEAD, Runs, Windows
 from ledgerloom.llm.tables import read_documents, stage_and_free
 from ledgerloom.operators.keyed import union_all
 
 MIN_BYTES = 50
 
-# A block without bodies lists runs that are already known to be repeats.
-_BLOCK_FIELDS = "bucket long, heads binary, bodies binary"
-_BLOCK = pa.schema([("bucket", pa.int64()), ("heads", pa.binary()), ("bodies", pa.binary())])
+# A block without bodies lists runs that are already known to be repeats, or one text's echoes.
+_ECHOES = {"doc": pa.int64(), "origin": pa.int64(), "echoes": pa.binary()}
+_BLOCK = pa.schema({"bucket": pa.int32(), "heads": pa.binary(), "bodies": pa.binary(), **_ECHOES})
+_FOUND = pa.schema({**_ECHOES, "span": pa.int64()})
 _RESULT_FIELDS = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
-# A place has the byte offset in its low half. Where ids repeat, the high half is a hash of the
-# text, which keeps different texts under one id apart.
-_HALF = 32
-_LOW_HALF = (1 << _HALF) - 1
+_LISTS = ("spans", "packs")
+_LOW_HALF = (1 << HALF) - 1
+_BUCKETS_PER_TASK = 4
 # Hot anchors are looked for in a sample that shows each of them about this often.
 _HOT_SIGHTINGS = 1000
 _MOST_HOT_ANCHORS = 1_000_000
@@ -71,14 +75,16 @@ def remove_repeats(
     texts = docs.select(
         F.col("doc_id").cast("long"),
         id_or_last().alias("doc"),
-        F.shiftleft(variant.cast("long"), _HALF).alias("origin"),
+        F.shiftleft(variant.cast("long"), HALF).alias("origin"),
         "text",
     )
     found = _repeated_spans(texts.drop("doc_id"), min_bytes, layout)
     per_text = found.repartition("doc", "origin").groupBy("doc", "origin")
-    spans = per_text.agg(F.collect_set("span").alias("spans"))
+    packs = F.collect_list("echoes").alias("packs")
+    spans = per_text.agg(F.collect_set("span").alias("spans"), packs)
     marked = texts.join(spans.hint("shuffle_hash"), ["doc", "origin"], "left")
-    return marked.select("doc_id", "text", "spans").mapInArrow(_cut_spans, _RESULT_FIELDS)
+    cut = partial(_cut_spans, size=min_bytes)
+    return marked.select("doc_id", "text", *_LISTS).mapInArrow(cut, _RESULT_FIELDS)
 
 
 def dedup_substrings(spark: SparkSession, source: str) -> DataFrame:
@@ -125,22 +131,40 @@ class _Dealer:
     def _deal(self, parts: Iterable[Runs], stride: int) -> Iterator[pa.RecordBatch]:
         for batch in _batched(parts, self.batch_runs):
             lane = hash(batch.heads[0].item())
-            batch, copies = self.windows.fold(batch)
-            blocks = [{"bucket": lane % self.buckets, "heads": _packed(copies)}]
-            for runs, hashes in self.windows.routed(batch, self.hot):
+            staying, blocks = self._condensed(batch)
+            routed = self.windows.routed(batch.take(staying), self.hot)
+            for part, (runs, hashes) in enumerate(routed):
+                if part:
+                    # These are the single windows of hot anchors, which different runs may share.
+                    staying, blocks = self._condensed(runs)
+                    runs, hashes = runs.take(staying), hashes[staying]
                 bucket = (hashes % self.buckets).astype(np.int64) // stride * stride + lane % stride
-                order = np.argsort(bucket, kind="stable")
-                numbers, firsts = np.unique(bucket[order], return_index=True)
-                for number, chosen in zip(numbers, np.split(order, firsts[1:])):
-                    block = runs.take(chosen)
-                    used = block.bodies[self.windows.used(block.heads["count"])]
-                    heads, bodies = _packed(block.heads), _packed(used)
-                    blocks.append({"bucket": number, "heads": heads, "bodies": bodies})
-            yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
+                yield pa.RecordBatch.from_pylist([*blocks, *self._blocks(runs, bucket)], _BLOCK)
+
+    def _condensed(self, runs: Runs) -> tuple[np.ndarray, list[dict]]:
+        """The indices of the runs to sort, and blocks about the others for any bucket."""
+        staying, copies, echoes = self.windows.condense(runs)
+        bucket = hash(runs.heads[0].item()) % self.buckets
+        blocks = [{"bucket": bucket, "heads": _packed(copies)}]
+        echoes = echoes.take(np.lexsort((echoes["place"], echoes["doc"])))
+        docs, origins = echoes["doc"], echoes["place"] & ~_LOW_HALF
+        others = np.flatnonzero((docs[1:] != docs[:-1]) | (origins[1:] != origins[:-1])) + 1
+        for own in filter(len, np.split(echoes, others)):
+            text = {"doc": own["doc"][0], "origin": own["place"][0] & ~_LOW_HALF}
+            blocks.append({"bucket": bucket, **text, "echoes": _packed(own)})
+        return staying, blocks
+
+    def _blocks(self, runs: Runs, bucket: np.ndarray) -> Iterator[dict]:
+        order = np.argsort(bucket, kind="stable")
+        numbers, firsts = np.unique(bucket[order], return_index=True)
+        for number, chosen in zip(numbers, np.split(order, firsts[1:])):
+            block = runs.take(chosen)
+            used = block.bodies[self.windows.used(block.heads["count"])]
+            yield {"bucket": number, "heads": _packed(block.heads), "bodies": _packed(used)}
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, layout: SortLayout) -> DataFrame:
-    """Rows of ``doc``, ``origin`` and a ``span``, which has its start above its end in one long."""
+    """Rows of ``doc``, ``origin``, and ``echoes`` or a ``span``: its start above its end."""
     if not 0 < min_bytes <= np.iinfo(HEAD["anchor"]).max:
         raise ValueError("min_bytes must lie between 1 and 65535")
     windows = Windows(min_bytes, min(layout.anchor_bytes, (min_bytes + 1) // 2))
@@ -163,15 +187,16 @@ def _sort_wave(texts: DataFrame, dealer: _Dealer, passes: int) -> DataFrame:
     """Dealing depends on the order of its input, which is fixed so that a retry deals alike."""
     radix = math.ceil(dealer.buckets ** (1 / passes))
     first, *later = (radix**digit for digit in reversed(range(passes)))
-    in_order = texts.sortWithinPartitions("doc", "origin")
-    blocks = in_order.mapInArrow(partial(dealer.from_texts, stride=first), _BLOCK_FIELDS)
+    usual_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, math.ceil(dealer.buckets / _BUCKETS_PER_TASK))
+    in_order, fields = texts.sortWithinPartitions("doc", "origin"), from_arrow_schema(_BLOCK)
+    blocks = in_order.mapInArrow(partial(dealer.from_texts, stride=first), fields)
     for stride in later:
-        gathered = blocks.repartition("bucket").sortWithinPartitions(*_BLOCK.names)
-        blocks = gathered.mapInArrow(partial(dealer.onward, stride=stride), _BLOCK_FIELDS)
+        gathered = blocks.repartitionById(tasks, "bucket").sortWithinPartitions(*_BLOCK.names)
+        blocks = gathered.mapInArrow(partial(dealer.onward, stride=stride), fields)
     windows = dealer.windows
-    return blocks.groupBy("bucket").applyInArrow(
-        lambda bucket: _sort_bucket(bucket, windows), "doc long, origin long, span long"
-    )
+    buckets = blocks.repartitionById(tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(lambda it: _sort_bucket(it, windows), from_arrow_schema(_FOUND))
 
 
 def _hot_anchors(texts: DataFrame, windows: Windows, bucket_runs: int) -> np.ndarray:
@@ -192,9 +217,9 @@ def _hot_anchors(texts: DataFrame, windows: Windows, bucket_runs: int) -> np.nda
 
 
 def _sort_bucket(blocks: pa.Table, windows: Windows) -> pa.Table:
-    settled = blocks["heads"].filter(blocks["bodies"].is_null())
+    settled = blocks["heads"].filter(blocks["bodies"].is_null()).drop_null()
     found = [_unpacked(heads, HEAD) for heads in settled]
-    if len(settled) < len(blocks):
+    if blocks["bodies"].null_count < len(blocks):
         found.append(windows.repeats(Runs.joined(list(_runs_of_blocks(blocks, windows)))))
     heads = np.concatenate(found)
     heads = heads.take(np.lexsort((heads["place"], heads["doc"])))
@@ -205,14 +230,16 @@ def _sort_bucket(blocks: pa.Table, windows: Windows) -> pa.Table:
     opens = np.ones(len(heads), bool)
     opens[1:] = (docs[1:] != docs[:-1]) | (starts[1:] != stops[:-1])
     starts, ends = starts[opens], stops[np.roll(opens, -1)] + windows.size - 1
-    spans = (starts & _LOW_HALF) << _HALF | ends & _LOW_HALF
-    return pa.table({"doc": docs[opens], "origin": starts & ~_LOW_HALF, "span": spans})
+    spans = (starts & _LOW_HALF) << HALF | ends & _LOW_HALF
+    repeats = pa.table({"doc": docs[opens], "origin": starts & ~_LOW_HALF, "span": spans})
+    echoes = blocks.select(["doc", "origin", "echoes"]).drop_null()
+    return pa.concat_tables([repeats, echoes], promote_options="default").select(_FOUND.names)
 
 
-def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_spans(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
         data, offsets = flat_bytes(chunk["text"])
-        row, starts, ends = _maximal_spans(chunk["spans"], offsets)
+        row, starts, ends = _maximal_spans(*_all_spans(chunk, size), offsets)
         stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         first_spans = np.searchsorted(row, np.arange(len(offsets))).astype(np.int32)
@@ -226,13 +253,43 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _maximal_spans(spans: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _all_spans(chunk: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each span of a chunk and that span, those of echoes included."""
+    counts, packs = (pc.list_value_length(chunk[it]).fill_null(0).to_numpy() for it in _LISTS)
+    rows, spans = [unroll(counts)[0]], [chunk["spans"].flatten().to_numpy()]
+    for row in np.flatnonzero((counts > 0) & (packs > 0)):
+        own, echoes = (chunk[name][row].values for name in _LISTS)
+        spans.append(_echoed(own.to_numpy(), echoes, chunk["text"][row].as_buffer().size, size))
+        rows.append(np.full(len(spans[-1]), row))
+    return np.concatenate(rows), np.concatenate(spans)
+
+
+def _echoed(spans: np.ndarray, packs: pa.Array, length: int, size: int) -> np.ndarray:
+    """One text's spans once its echoes have their sources' verdicts, a pack of them at a time.
+
+    A source may have become an echo itself in a later pass, so this goes on until nothing changes.
+    """
+    repeated, known = np.zeros(length + 1, bool), 0
+    for start, end in zip(spans >> HALF, spans & _LOW_HALF, strict=True):
+        repeated[start : end - size + 1] = True
+    while known < np.count_nonzero(repeated):
+        known = np.count_nonzero(repeated)
+        for echoes in (_unpacked(pack, ECHO) for pack in packs):
+            places, sources = echoes["place"] & _LOW_HALF, echoes["source"] & _LOW_HALF
+            for step in range(echoes["count"].max()):
+                is_repeat = repeated.take(sources + step, mode="clip") & (echoes["count"] > step)
+                repeated[places[is_repeat] + step] = True
+    starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+    return starts << HALF | stops + size - 1
+
+
+def _maximal_spans(
+    row: np.ndarray, packed: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The row, start and end in the chunk's bytes of each stretch that the spans cover."""
-    packed = spans.flatten().to_numpy()
-    row = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0).to_numpy())
-    starts, ends = offsets[row] + (packed >> _HALF), offsets[row] + (packed & _LOW_HALF)
+    starts, ends = offsets[row] + (packed >> HALF), offsets[row] + (packed & _LOW_HALF)
     order = np.argsort(starts)
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    row, starts, ends = row[order], starts[order], np.maximum.accumulate(ends[order])
     opens = np.ones(len(row), bool)
     opens[1:] = (row[1:] != row[:-1]) | (starts[1:] > ends[:-1])
     return row[opens], starts[opens], ends[np.roll(opens, -1)]

@@ -2,14 +2,17 @@
 
 import random
 import re
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom.llm import suffixes
 from ledgerloom.llm.batches import flat_bytes
 from ledgerloom.llm.suffix_runs import Runs, Windows, equal_groups
 from ledgerloom.llm.suffixes import SortLayout, dedup_substrings, remove_repeats
@@ -80,6 +83,49 @@ def test_a_hot_anchor_is_spread_over_buckets():
     assert np.unique(hashes, return_counts=True)[1].max() <= 10
 
 
+def through_tasks(texts, windows, hot, batch_runs):
+    """Run the tasks of a sort in two passes; returns the most runs in a bucket, and the spans."""
+    dealer = suffixes._Dealer(windows, 4, batch_runs, hot, 0, 1)
+    ids = np.arange(len(texts))
+    given = (pa.record_batch({"doc": [n], "origin": [0], "text": [texts[n]]}) for n in ids)
+    dealt = dealer.onward(dealer.from_texts(given, stride=2), stride=1)
+    blocks = pa.Table.from_batches(dealt, suffixes._BLOCK)
+    buckets = [blocks.filter(pc.field("bucket") == n) for n in blocks["bucket"].unique()]
+    found = pa.concat_tables(suffixes._sort_bucket(bucket, windows) for bucket in buckets)
+    spans = []
+    for n in ids:
+        own = found.filter(pc.field("doc") == n)
+        lists = (own[name].drop_null().combine_chunks() for name in ("span", "echoes"))
+        row = [[n], [texts[n]], *(pa.ListArray.from_arrays([0, len(it)], it) for it in lists)]
+        marked = pa.record_batch(row, names=["doc_id", "text", "spans", "packs"])
+        (cut,) = suffixes._cut_spans([marked], windows.size)
+        spans.append([tuple(span.values()) for span in cut["spans"][0].as_py()])
+    return max(sum(map(len, suffixes._runs_of_blocks(it, windows))) for it in buckets), spans
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.data())
+def test_texts_that_repeat_themselves_get_exact_spans(data):
+    stretch = st.builds(str.__mul__, st.text("abé", min_size=1, max_size=5), st.integers(1, 60))
+    texts = [*data.draw(st.lists(st.lists(stretch, max_size=6).map("".join), max_size=4)), "a" * 20]
+    size = data.draw(st.integers(1, 16))
+    windows = Windows(size, (size + 1) // 2)
+    hot = windows.anchor_hashes(runs_of(texts, windows))[:: data.draw(st.integers(1, 200))]
+    _, spans = through_tasks(texts, windows, hot, data.draw(st.sampled_from([20, 10_000])))
+    assert spans == [row[2] for row in plain_removal(list(enumerate(texts)), size)]
+
+
+@pytest.mark.parametrize("sizes", [[6_000_000] * 4, [60, 20_000_000], [20_000_000, 60]])
+def test_long_periodic_texts_fill_no_bucket_and_little_memory(sizes):
+    texts, bucket_bytes = ["=" * size for size in sizes], SortLayout().bucket_bytes
+    tracemalloc.start()
+    most_runs, spans = through_tasks(texts, Windows(50, 16), np.zeros(0, np.uint64), 160_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert spans == [[], *([(0, size)] for size in sizes[1:])]
+    assert most_runs < 100 and peak < 8 * bucket_bytes
+
+
 @pytest.mark.parametrize(
     ("size", "layout"),
     [
