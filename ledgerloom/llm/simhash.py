@@ -12,15 +12,16 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import map_column
-from ledgerloom.llm.columns import hex64, id_or_last
+from ledgerloom.llm.columns import hex64, id_or_last, or_empty
 from ledgerloom.llm.shingles import shingle_hashes
 from ledgerloom.llm.tables import read_documents
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.keyed import first_per_key
 from ledgerloom.sources.scratch import stage
 
 SHINGLE_WORDS = 3
@@ -29,7 +30,7 @@ MAX_DISTANCE = 2
 _BITS = 64
 
 
-def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *also: Column) -> DataFrame:
     """Each row's ``doc_id``, the ``text_hash`` of its exact text, and its 64-bit ``fingerprint``.
 
     A bit is set if it is set in over half of the text's shingle hashes, so a tie gives 0.
@@ -38,8 +39,8 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(_majority_bits(*shingle_hashes(texts, shingle_words), len(texts)))]
 
-    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return map_column(hashed, "text", compute, "fingerprint long", ["doc_id", "text_hash"])
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), *also)
+    return map_column(hashed, "text", compute, "fingerprint long", hashed.drop("text").columns)
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -68,33 +69,33 @@ def near_duplicate_groups(
     link like any other. Every input row gives one row, also if it repeats or has a null id; a
     component of null ids alone has a null id. An empty table gives an empty one.
     """
-    hashed = stage(simhashes(docs, shingle_words))
-    classes = stage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = near_links(classes, max_distance)
-    nodes = connected_components(links).withColumnRenamed("node", "fingerprint")
-    linked = stage(nodes.join(classes, "fingerprint"))
-    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    relabelled = lookup(linked, least, ["component"]).select("fingerprint", "least_id")
-    labels = classes.join(relabelled, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
-    )
-    return salted_lookup(hashed, labels, ["fingerprint"]).select(*hashed.columns, "component_id")
+    return _with_components(stage(simhashes(docs, shingle_words)), max_distance)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """One row, with all its columns, of each of the ``near_duplicate_groups``: that of least id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = firsts.groupBy("fingerprint").agg(
-        F.min(F.struct(id_or_last().alias("id"), "text_hash")).alias("key")
-    )
-    key = ["id", "text_hash"]
+    """One row, with all its columns, of each of the ``near_duplicate_groups``: that of least id.
+
+    Deleting repeated lines cuts a near copy down to its edits, which resemble nothing. So the
+    ``originals`` of such documents may be given too. A row then also has the fingerprint of the
+    original with its id, provided that this has all its lines, and stays only if it comes first in
+    the groups of both. Originals without such a row play no part.
+    """
+    if originals is None:
+        groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    else:
+        groups = _with_components(_both_versions(docs, originals, shingle_words), max_distance)
+    key, is_first = ["id", "text_hash"], F.col("doc_id").eqNullSafe(F.col("component_id"))
+    groups = groups.withColumn("id", id_or_last())
+    firsts = groups.where(is_first).groupBy("fingerprint").agg(F.min(F.struct(*key)).alias("key"))
+    chosen = firsts.select("key.*").join(groups.where(~is_first), key, "left_anti")
     rows = docs.select(id_or_last(), F.xxhash64("text"), F.struct("*")).toDF(*key, "row")
     # Both steps go by the same key, so the texts are shuffled once.
-    staying = rows.dropDuplicates(key).join(chosen.select("key.*"), key, "left_semi")
-    return staying.select("row.*")
+    return rows.dropDuplicates(key).join(chosen, key, "left_semi").select("row.*")
 
 
 def simhash_components(spark: SparkSession, source: str) -> DataFrame:
@@ -103,6 +104,32 @@ def simhash_components(spark: SparkSession, source: str) -> DataFrame:
     return groups.select("doc_id", hex64("fingerprint").alias("fingerprint"), "component_id")
 
 
+def _both_versions(docs: DataFrame, originals: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows' ``simhashes``, and a second one for each row whose original has another."""
+    lines = F.array_remove(F.split(or_empty("text"), "\n"), "")
+    outline = F.transform(lines, lambda line: F.hash(line)).alias("lines")
+    hashed = stage(simhashes(docs, shingle_words, outline))
+    before = first_per_key(simhashes(originals, shingle_words, outline), ["doc_id"], ["text_hash"])
+    paired = lookup(hashed, before.select("doc_id", F.struct("*").alias("was")), ["doc_id"])
+    is_cut_from_it = F.size(F.array_except("lines", "was.lines")) == 0
+    differing = paired.where(is_cut_from_it & (F.col("fingerprint") != F.col("was.fingerprint")))
+    earlier = stage(differing.select("doc_id", "text_hash", "was.fingerprint"))
+    return hashed.drop("lines").unionByName(earlier)
+
+
+def _with_components(hashed: DataFrame, max_distance: int) -> DataFrame:
+    classes = stage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    links = near_links(classes, max_distance)
+    nodes = connected_components(links).withColumnRenamed("node", "fingerprint")
+    linked = stage(nodes.join(classes, "fingerprint"))
+    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
+    relabelled = lookup(linked, least, ["component"]).select("fingerprint", "least_id")
+    labels = classes.join(relabelled, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
+    )
+    return salted_lookup(hashed, labels, ["fingerprint"]).select(*hashed.columns, "component_id")
+
+
 def _ball(radius: int) -> np.ndarray:
     """Every 64-bit mask with at most ``radius`` bits set."""
     flipped = (bits for n in range(radius + 1) for bits in combinations(range(_BITS), n))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.scratch import stage
@@ -31,14 +34,20 @@ def over_all_cores(stored: DataFrame, key: str) -> DataFrame:
 
 
 def stage_and_free(rows: DataFrame) -> DataFrame:
-    """Stage the rows, and have Spark drop the shuffle files behind them once they are written.
+    """Stage the rows, and drop the shuffle files behind them."""
+    with freeing_shuffles(rows.sparkSession):
+        return stage(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block once it is done.
 
     Otherwise those files would fill the executors' disks until some later garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
