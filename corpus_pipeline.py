@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import language, lines, mixing, pieces, simhash
-from ledgerloom.llm.tables import over_all_cores, read_documents, stage_and_free
+from ledgerloom.llm.tables import freeing_shuffles, read_documents
+from ledgerloom.sources.files import OwnFolder
+from ledgerloom.sources.scratch import shared_folder, temporary_staging
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +31,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with close SimHash fingerprints."""
-    return simhash.drop_near_duplicates(docs)
+    """Keep the first document of each group with close SimHash fingerprints.
+
+    By now a near copy has lost the lines that made it one. So each document is compared both as it
+    is and as the folder has it.
+    """
+    return simhash.drop_near_duplicates(docs, originals=read_documents(spark, sf_dir))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +61,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, with Parquet in the shared folder between."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES[:-1]:
-        docs = over_all_cores(stage_and_free(apply(spark, docs, sf_dir)), "doc_id")
+    """Apply the stages to the folder's ``documents``, with Parquet in the shared folder between.
+
+    Each stage's copy of the corpus is removed once the next has been written.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, apply in STAGES[:-1]:
+        folder = OwnFolder(spark, shared_folder(spark), f"corpus-{name}")
+        folder.remove_at_exit()
+        with temporary_staging(spark):
+            kept = apply(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                kept.write.parquet(f"{folder}/documents.parquet")
+        if previous:
+            previous.remove()
+        docs, previous = read_documents(spark, str(folder)), folder
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
