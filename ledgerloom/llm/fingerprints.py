@@ -108,3 +108,26 @@ class MinHash:
 def as_hex(fingerprint: Column | str) -> Column:
     """A packed fingerprint as lower-case hex digits."""
     return F.array_join(F.transform(fingerprint, lambda word: hex64(word)), "")
+
+
+def compare_versions(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """How alike each ``text`` is to its ``edited`` version, and to a ``next_text`` as a control.
+
+    Gives per row its ``doc_id``, its length, a digest of the edited text, the two versions'
+    fingerprints in hex, and the likenesses ``near_edited`` and ``near_next``.
+    """
+    printed = docs.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        *(minhash.fingerprint(name).alias(name) for name in ("text", "edited", "next_text")),
+    )
+    return printed.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_hex("text").alias("fingerprint"),
+        as_hex("edited").alias("edited_fingerprint"),
+        minhash.likeness("text", "edited").alias("near_edited"),
+        minhash.likeness("text", "next_text").alias("near_next"),
+    )

@@ -2,8 +2,8 @@
 
 The rows of each group, such as a language, form a tree, and the groups' roots form one above them.
 Trees are cut into aligned *blocks* of a few levels, which tasks build side by side and store in van
-Emde Boas order. The roots of one *tier* of blocks are the bottom nodes of the next. Proofs are handed
-down the tiers in the same way, so no task holds more than one block, however large a group is.
+Emde Boas order. The roots of one *tier* of blocks are the bottom nodes of the next. Proofs are
+handed down the tiers in the same way, so a task holds one block at a time, whatever a group's size.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ class Manifest:
 
 
 def leaf_digest(values: Sequence[Column | str] = DOCUMENT_FIELDS) -> Column:
-    """The hex SHA-256 of the values: each ``-`` if null, else its UTF-8 size, ``:`` and its text."""
+    """The hex SHA-256 of the values: each ``-`` if null, else its UTF-8 size, ``:`` and text."""
     texts = ((F.col(value) if isinstance(value, str) else value).cast("string") for value in values)
     sized = (F.concat(F.octet_length(text), F.lit(":"), text) for text in texts)
     return F.sha2(F.concat(*(F.coalesce(text, F.lit("-")) for text in sized)), 256)
@@ -158,7 +158,7 @@ def build_manifest(
 
 
 def folded_root(leaf: Column | str, proof: Column | str = "proof") -> Column:
-    """The root that a leaf digest and a proof lead to. It is the true one only for the true leaf."""
+    """The root that a leaf digest and a proof lead to. Only the true leaf gives the true one."""
 
     def parent(node: Column, step: Column) -> Column:
         return F.sha2(F.concat(step["left"], node, step["right"]), 256)

@@ -99,7 +99,7 @@ def build_trie(
     shard_rows: int = SHARD_ROWS,
     band_depth: int = BAND_DEPTH,
 ) -> Trie:
-    """The trie of some ``turn_steps``, with a root of depth 0 that has every conversation as member.
+    """The trie of some ``turn_steps``, whose root, of depth 0, has all conversations as members.
 
     ``conversations`` may name further ids, which have no turn and end at the root. A null id counts
     as the largest. Without any conversation there is no node. Should two different beginnings ever

@@ -51,7 +51,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log-odds are the ``bias`` plus the ``weights`` of the sorted ``cues`` that it has."""
+    """A text's log-odds are the ``bias`` plus the ``weights`` of its ``cues``, kept sorted."""
 
     cues: np.ndarray
     weights: np.ndarray

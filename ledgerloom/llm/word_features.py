@@ -39,7 +39,7 @@ def word_features(texts: pa.Array, slab: int = 2 * CHUNK_BYTES) -> tuple[np.ndar
 
 
 def _slab_keys(text: str, row_starts: np.ndarray) -> np.ndarray:
-    """A hash is the sum of its letters, each mixed with its place, so one running total gives all."""
+    """A hash is a sum of letters, each mixed with its place, so one running total gives all."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     in_word = np.strings.isalnum(points.view("<U1"))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T

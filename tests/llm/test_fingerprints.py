@@ -1,11 +1,16 @@
 """Likeness of fingerprints estimates the Jaccard similarity of the texts' shingles."""
 
+from hashlib import sha256
+from itertools import count
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.fingerprints import MinHash, as_hex
-from tests.llm.support import ODD_TEXTS, prose, texts_frame
+from ledgerloom.llm.fingerprints import MinHash, as_hex, compare_versions
+from ledgerloom.llm.shingles import SEED, scrambled
+from tests.llm.support import ODD_TEXTS, prose, split_words, texts_frame
 from tests.support.compare import rows
 
 
@@ -14,6 +19,49 @@ def jaccard(one, other):
     return len(left & right) / len(left | right)
 
 
+def plain_bins(text, bins=256):
+    """The stored byte of each bin, worked out one shingle and one bin at a time."""
+
+    def mixed(value):
+        return int(scrambled(np.array([value % 2**64], np.uint64))[0])
+
+    def bin_of(value):
+        return (value >> 32) * bins >> 32
+
+    words, least = split_words((text or "").encode().lower().decode()), {}
+    for start in range(max(len(words) - 4, bool(words))):
+        value = xxhash.xxh64_intdigest(" ".join(words[start : start + 5]).encode(), SEED)
+        least[bin_of(value)] = min(value, least.get(bin_of(value), value))
+
+    def densified(own):
+        probes = (bin_of(mixed(own + 1 << 32 | attempt)) for attempt in count())
+        return least[own if own in least else next(it for it in probes if it in least)]
+
+    return bytes(mixed(densified(n) + n) % 256 if least else 0 for n in range(bins))
+
+
+def test_fingerprints_and_likeness_equal_those_built_plainly(spark):
+    def spelled(stored):
+        return "".join(stored[n : n + 8][::-1].hex() for n in range(0, len(stored), 8))
+
+    def alike(one, other):
+        agreeing = np.mean([a == b for a, b in zip(plain_bins(one), plain_bins(other))])
+        return pytest.approx(max((agreeing - 1 / 256) / (1 - 1 / 256), 0))
+
+    texts = [None, "Two  WORDS", prose(1, 20), prose(2, 300), prose(3, 5000)]
+    docs = [(n, text, f"{text} {prose(9, 40)}", prose(2, 200)) for n, text in enumerate(texts)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, edited string, next_text string")
+    assert rows(compare_versions(frame).drop("n_chars")) == [
+        (
+            n,
+            sha256(edited.encode()).hexdigest(),
+            *(spelled(plain_bins(version)) for version in (text, edited)),
+            *(alike(text, other) for other in (edited, control)),
+        )
+        for n, text, edited, control in docs
+    ]
+
+
 def likenesses(spark, minhash, pairs):
     frame = spark.createDataFrame(pairs, "one string, other string")
     printed = frame.select(*(minhash.fingerprint(name).alias(name) for name in frame.columns))

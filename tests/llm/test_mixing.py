@@ -5,11 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.mixing import MixSettings, cycling_weights, mix, mix_sources, permuted
 from tests.llm.support import runs_python, split_words, stored
-from tests.support.compare import rows
+from tests.support.compare import ordered, rows
 
 FIELDS = "doc_id long, source string, text string"
 SMALL = MixSettings(block_words=8, shard_blocks=40)
@@ -29,6 +30,44 @@ def plain_targets(sizes):
         fixed |= over
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of texts and numpy integers, with nulls skipped."""
+    state = 42
+    for value in (it for it in values if it is not None):
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value, state)
+    return np.uint64(state).view(np.int64)
+
+
+def plain_permuted(place, size, key):
+    for step in np.arange(32, dtype=np.int32):
+        partner = (spark_hash(key, step) % size - place) % size
+        place = partner if spark_hash(key, step, np.int64(max(place, partner))) < 0 else place
+    return place
+
+
+def plain_taken(docs, block):
+    """Each document's id and words taken, by marking them one block at a time in its source."""
+
+    def packing_order(doc):
+        content = spark_hash(np.int32(doc[1] is None), *doc[1:]).view(np.uint64)
+        key = f"{doc[0]} {content:X}".removeprefix("None ")
+        return spark_hash(key, np.int32(0)), key
+
+    owners = {}
+    for row, doc in sorted(enumerate(docs), key=lambda it: packing_order(it[1])):
+        owners.setdefault(doc[1], []).extend([row] * len(split_words(doc[2])))
+    targets, taken = plain_targets({name: len(it) for name, it in owners.items()}), Counter()
+    for stream, source in enumerate(sorted(owners, key=lambda name: (name is None, name))):
+        words = owners[source]
+        passes, rest = divmod(int(targets[source] + 0.5), max(len(words), 1))
+        key, full = spark_hash(np.int64(stream), np.int64(passes), np.int32(0)), len(words) // block
+        taken.update(words * passes)
+        for turn in range(-(-rest // block)):
+            start = block * (plain_permuted(turn, full, key) if turn < full else turn)
+            taken.update(words[start : start + min(block, rest - turn * block)])
+    return [(doc[0], taken[row]) for row, doc in enumerate(docs)]
+
+
 def assert_meets_targets(usage, docs):
     sizes, taken = Counter(), Counter()
     for _, source, text in docs:
@@ -81,11 +120,14 @@ def test_permutations_of_any_size(spark):
 
 def test_targets_with_limits_and_odd_rows(mixture, docs):
     assert_meets_targets(mixture.usage(), docs)
+    assert rows(mixture.usage(), "doc_id", "taken") == ordered(plain_taken(docs, SMALL.block_words))
 
 
 def test_targets_of_the_sample_need_no_python(spark, sample):
     usage = mix_sources(spark, sample)
-    assert_meets_targets(usage, stored(sample, "documents", "doc_id", "source", "text"))
+    docs = stored(sample, "documents", "doc_id", "source", "text")
+    assert_meets_targets(usage, docs)
+    assert rows(usage, "doc_id", "taken") == ordered(plain_taken(docs, MixSettings().block_words))
     assert not runs_python(usage)
 
 

@@ -3,13 +3,17 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
+from ledgerloom.llm.language import NothingLearned
 from ledgerloom.llm.pieces import load_model
+from ledgerloom.llm.simhash import near_duplicate_groups
 from ledgerloom.llm.tables import read_documents
-from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.files import Location
+from ledgerloom.sources.scratch import shared_folder, stage
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, split_words
-from tests.support.compare import rows
+from tests.support.compare import by_key, rows
 
 
 def test_every_stage_takes_effect_on_odd_documents(spark, tmp_path):
@@ -33,7 +37,7 @@ def test_every_stage_takes_effect_on_odd_documents(spark, tmp_path):
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     identified, trimmed, distinct, mixed = (rows(each, "doc_id", "text") for each in results[1:-1])
 
-    assert set(texts) - set(dict(identified)) == {43, 50, 51, 52}
+    assert set(texts) - set(dict(identified)) == {43, 50, 51, 52, 57}
     assert dict(trimmed) == dict(identified) | {41: prose(41, 50)}
     assert Counter(trimmed) - Counter(distinct) == {(2, texts[2]): 1, (42, texts[42]): 1}
     assert Counter(mixed)[1, texts[1]] == 3
@@ -45,6 +49,48 @@ def test_every_stage_takes_effect_on_odd_documents(spark, tmp_path):
     assert Counter(zip(doc_ids, load_model().decode(pa.array(ids)).to_pylist())) == Counter(mixed)
 
 
+def store(spark, folder, texts, lang="aa"):
+    docs = spark.createDataFrame([(*doc, lang, "web", 0) for doc in texts.items()], DOCUMENTS)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    return docs
+
+
+def test_a_copy_with_one_edited_line_goes_and_two_copies_of_the_corpus_are_enough(
+    spark, tmp_path, monkeypatch
+):
+    lines = [prose(n, 20) for n in range(300)]
+    edited = [*lines[:150], f"{lines[150]} kalo", *lines[151:]]
+    docs = store(spark, tmp_path, {1: "\n".join(lines), 2: "\n".join(edited), 3: prose(-3.5, 50)})
+    assert by_key(near_duplicate_groups(docs), "doc_id", "component_id") == {1: 1, 2: 1, 3: 3}
+
+    def copies():
+        return set(Location(spark, shared_folder(spark)).glob("corpus-*"))
+
+    def count_and_read(*args):
+        counts.append(len(copies() - of_other_runs))
+        return read_documents(*args)
+
+    counts, of_other_runs = [], copies()
+    monkeypatch.setattr(corpus_pipeline, "read_documents", count_and_read)
+    assert set(rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == {(1,), (3,)}
+    assert max(counts) == 2
+
+
+def test_the_folders_texts_count_only_for_rows_that_were_cut_from_them(spark, tmp_path):
+    same = f"{prose(1, 40)}\n{prose(2, 40)}"
+    store(spark, tmp_path / "all", dict.fromkeys([1, 2, 3, 4], same))
+    given = store(spark, tmp_path / "kept", {2: prose(1, 40), 3: prose(2, 40), 4: prose(3, 40)})
+    kept = corpus_pipeline.drop_near_duplicates(spark, given, str(tmp_path / "all"))
+    assert rows(kept, "doc_id") == [(2,), (4,)]
+
+
+def test_without_any_label_the_language_stage_warns_and_drops_no_text(spark, tmp_path):
+    docs = store(spark, tmp_path, {1: prose(1, 40), 2: "12 34", 3: None}, lang=None)
+    with pytest.warns(NothingLearned):
+        kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert rows(kept, "doc_id", "lang") == [(1, "und")]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []

@@ -93,7 +93,7 @@ def test_odd_hot_and_long_conversations_over_many_shards_and_bands(spread_spark)
         for at in range(draw.randrange(9))
     ]
     turns += [(n * 1013 + 1, at, "u", "x") for n in range(100) for at in range(3)]
-    turns += [(n, at, "u", "x") for n, length in ((2, 90), (3, 61), (None, 7)) for at in range(length)]
+    turns += [(n, at, "u", "x") for n, end in ((2, 90), (3, 61), (None, 7)) for at in range(end)]
     turns += [(n, 0, None, text) for n in (5, 6) for text in [*ODD_TEXTS, prose(1, 100_000)]]
     turns += [(7, 0, "ab", "c"), (8, 0, "a", "bc"), (9, 0, None, ""), (10, 0, "", None), *turns[:9]]
     frame = turns_frame(spread_spark, turns, ["depth", "tokens", "tie", "count", "member"])

@@ -1,6 +1,7 @@
 """Statistics agree with plain counting, and learned rules hold on rows that they never saw."""
 
 from collections import Counter
+from unicodedata import category
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -51,6 +52,35 @@ def test_counts_of_the_sample_need_no_python(spark, sample):
     assert not runs_python(quality.text_statistics(read_documents(spark, sample)))
 
 
+def plain_features(text):
+    words, chars, symbols, copied_lines, repeated, _ = plain_counts(text)
+    lines = sum(bool(split_words(line)) for line in text.split("\n"))
+    kinds = [category(character) for character in text]
+    shares = {
+        "symbol_share": (symbols, chars),
+        "capital_share": (kinds.count("Lu"), chars),
+        "digit_share": (kinds.count("Nd"), chars),
+        "punctuation_share": (sum(kind[0] == "P" for kind in kinds), chars),
+        "duplicate_line_share": (copied_lines, lines),
+        "repeated_word_share": (repeated, words),
+        "distinct_word_share": (len(set(split_words(text))), words),
+        "mean_word_length": (chars, words),
+        "words_per_line": (words, lines),
+        "n_words": (words, 1),
+    }
+    return {name: part / max(whole, 1) for name, (part, whole) in shares.items()}
+
+
+def test_verdicts_on_the_sample_are_those_of_its_rules_applied_plainly(spark, sample):
+    statistics = quality.text_statistics(read_documents(spark, sample))
+    rules = quality.learn_quality_rules(statistics, read_table(spark, sample, "labels"))
+    expected = {
+        n: not plain_counts(text)[-1] and not any(it.holds(plain_features(text)) for it in rules)
+        for n, text in stored(sample, "documents", "doc_id", "text")
+    }
+    assert rules and by_key(quality.quality_verdicts(spark, sample), "doc_id", "kept") == expected
+
+
 def test_rules_hold_on_labels_that_they_never_saw(spark, sample):
     statistics = quality.text_statistics(read_documents(spark, sample))
     labels, held_out = read_table(spark, sample, "labels"), F.col("doc_id") % 3 == 0
