@@ -2,8 +2,8 @@
 
 The table ``export_manifest`` keeps every ``attempt`` that a run made for a user and dataset. Its
 ``status`` is ``ok`` with the ``location`` of the complete files, ``no_data`` if there are no rows
-and so no folder, or ``error`` with a ``message``. A job goes on after an error, and tells its caller
-by the warning ``ExportFailed``.
+and so no folder, or ``error`` with a ``message``. A job goes on after an error, and tells its
+caller by the warning ``ExportFailed``.
 """
 
 from __future__ import annotations

@@ -53,7 +53,8 @@ def maintain_monthly_ledger(
     ``rewritten`` if the sync added, replaced or dropped one of its files.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
-    steps = partial(store_by_month, ledger, gather), partial(take_unread, ledger, link_owners(ledger))
+    links = link_owners(ledger)
+    steps = partial(store_by_month, ledger, gather), partial(take_unread, ledger, links)
     before, pages = for_each(spark, operator.call, steps)
     after = sync_pages(before, pages)
 

@@ -8,7 +8,8 @@ WITH versions AS (
     SELECT month, count(o.side) AS rows_before,
            count(*) FILTER (o.side IS NULL) AS rows_gained,
            count(*) FILTER (n.side IS NULL) AS rows_lost,
-           count(*) FILTER (o.side <> n.side AND o.fields IS DISTINCT FROM n.fields) AS rows_changed,
+           count(*) FILTER (o.side <> n.side AND o.fields IS DISTINCT FROM n.fields)
+               AS rows_changed,
            count(n.side) AS rows_after
     FROM (SELECT * FROM versions WHERE side = 'old') o
     FULL JOIN (SELECT * FROM versions WHERE side = 'new') n USING (month, transaction_id)

@@ -37,7 +37,7 @@ def delete(stored: DataFrame, doomed: DataFrame, key: str) -> Edit:
 
 
 def delete_where(stored: DataFrame, keys: Sequence[str]) -> Edit:
-    """Delete the given rows, and others of their files with the same keys, however many those are."""
+    """Delete the given rows of a table, and any others in their files with the same keys."""
     return Edit(stored.drop(FILE).limit(0), stage(stored.select(*keys, FILE).distinct()))
 
 

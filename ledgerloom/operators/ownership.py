@@ -1,8 +1,8 @@
 """Who owns what. Transactions carry no user: the owner is found through account and link.
 
 Rows whose account or link is missing have no owner and drop out. Accounts and links grow with the
-users, so they are broadcast only while their stored size allows it. The ids of a few users' accounts
-are also handed to the scan, which then skips most of a ledger that is sorted by account.
+users, so they are broadcast only while their stored size allows it. The ids of a few users'
+accounts are also handed to the scan, which then skips most of a ledger that is sorted by account.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ class ConflictError(RuntimeError):
 
 
 class Version(NamedTuple):
-    """A table's next version: the rows to write, how to write them, and the stored files to keep."""
+    """A table's next version: the rows to write, how to write them, and the files to keep."""
 
     rows: DataFrame
     layout: Layout = Layout()

@@ -195,7 +195,8 @@ def large_ledger(spark, folder):
         "make_date(2026, 3 + id % 3, 1 + id % 28) AS date",
         "false AS pending",
     )
-    own = open_ledger(session, folder).using(bank_transactions=made.to(BANK_TRANSACTIONS.toNullable()))
+    typed = made.to(BANK_TRANSACTIONS.toNullable())
+    own = open_ledger(session, folder).using(bank_transactions=typed)
     monthly.store_by_month(own.writing_to(folder))
     return folder
 
