@@ -63,7 +63,8 @@ class Ledger:
     output_dir: str | None = None
     published: Mapping[str, str] = field(default_factory=dict)
     supplied: Mapping[str, DataFrame] = field(default_factory=dict)
-    _schemas: Mapping[str, StructType] = field(default_factory=lambda: {**TABLES, **LOGS})
+    # The schemas of the versions published from here, by path; an empty one may have no file.
+    _written: Mapping[str, StructType] = field(default_factory=dict)
     _opened: dict[str, StoredTable] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -79,8 +80,9 @@ class Ledger:
     def stored(self, name: str) -> StoredTable:
         """This version of a table as it lies in storage. Its files are listed once."""
         if name not in self._opened:
-            table = StoredTable(self.spark, self.path(name), self._schemas.get(name))
-            self._opened.setdefault(name, table)
+            path = self.path(name)
+            schema = TABLES.get(name) or LOGS.get(name) or self._written.get(path)
+            self._opened.setdefault(name, StoredTable(self.spark, path, schema))
         return self._opened[name]
 
     def located(self, name: str) -> DataFrame:
@@ -154,9 +156,8 @@ class Ledger:
             return self
         release = publish_release(self.spark, self.output_dir, label, versions, self.published)
         log.info("published %s", ", ".join(release.paths.values()))
-        written = {name: version.rows.schema for name, version in versions.items()}
-        schemas = {**self._schemas, **written, **TABLES, **LOGS}
-        return replace(self, _schemas=schemas).at(release.paths)
+        written = {release.paths[name]: version.rows.schema for name, version in versions.items()}
+        return replace(self, _written={**self._written, **written}).at(release.paths)
 
     def _next_version(
         self, name: str, change: DataFrame | Edit, folders: Sequence[str] | None
