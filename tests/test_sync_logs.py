@@ -34,9 +34,8 @@ def test_ten_syncs_of_the_same_keys_leave_the_log_its_size(spark, tables, out):
         ledger = sync.apply_pages(ledger, ledger["feed_pages"].where(f"page_seq = {n}"))
     log = ledger["applied_feed_entries"]
     assert rows(log) == [("x", "i1", 10, 0), ("y", "i1", 10, 1), ("y", "i2", 0, 0)]
-    assert {file.rpartition("/")[0] for file in log.inputFiles()} == {
-        ledger.path("applied_feed_entries").replace("file:", "file://")
-    }
+    # The first release still has the one row of link i2.
+    assert {file.split("/")[-3] for file in log.inputFiles()} == {"00000001-sync", "00000011-sync"}
     assert rows(ledger["bank_transactions"], "id", "amount") == [(1, 10)]
 
 
