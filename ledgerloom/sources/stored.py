@@ -92,18 +92,29 @@ class StoredTable:
             if names == self._parts[part] or self._has_rows(part, names)
         }
 
+    @cached_property
+    def _listed_files(self) -> Sequence[str]:
+        """Spark's own list, which stays with it: only its length and first entry are looked at."""
+        return self._listed._jdf.inputFiles()
+
     @cached_property
     def _first_folders(self) -> dict[str, str]:
         """The names and values of the folders around one file of a table written elsewhere."""
-        files = self._listed._jdf.inputFiles() if len(self._parts) == 1 else []
+        files = self._listed_files if len(self._parts) == 1 else []
         if not len(files):
             return {}
         below = str(Location(self._spark, unquote(files[0]))).removeprefix(self._path)
         return dict(folder.split("=", 1) for folder in below.split("/")[:-1] if "=" in folder)
 
     def _has_rows(self, part: str, replaced: Collection[str]) -> bool:
-        alone = self._spark.read.schema(self._listed.schema).parquet(literally(part))
-        return not self._but_for(alone, replaced).isEmpty()
+        """A write may leave one empty file, so only a last remaining file has to be opened."""
+        if len(self._parts) == 1:
+            alone, files = self._listed, self._listed_files
+        else:
+            alone = self._spark.read.schema(self._listed.schema).parquet(literally(part))
+            files = alone._jdf.inputFiles()
+        left = len(files) - len(replaced)
+        return left > 1 or (left == 1 and not self._but_for(alone, replaced).isEmpty())
 
     def _but_for(self, listed: DataFrame, replaced: Collection[str]) -> DataFrame:
         """A file is known by its name within its partition folders, wherever those are moved."""
