@@ -37,13 +37,18 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast(TIME)
 
 
+def date_literal(day: DateLike) -> Column:
+    """A date constant. It goes as text, since PySpark cannot pass on a year before 1000."""
+    return F.lit(as_date(day).isoformat()).cast("date")
+
+
 def date_between(start: DateLike | None, end: DateLike | None) -> Column:
     """True where ``date`` lies within the inclusive bounds, each of which is optional."""
     condition = F.lit(True)
     if start:
-        condition &= F.col("date") >= as_date(start)
+        condition &= F.col("date") >= date_literal(start)
     if end:
-        condition &= F.col("date") <= as_date(end)
+        condition &= F.col("date") <= date_literal(end)
     return condition
 
 
