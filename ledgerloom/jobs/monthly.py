@@ -26,12 +26,13 @@ from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.stored import FILE, files_of, in_files
 
 _TABLE = "bank_transactions"
+_RELEASE_OF_FILE = f"^(.*/releases/[^/]+)/{_TABLE}/[^/]+/[^/]+$"
 
 
 def store_by_month(ledger: Ledger, again: bool = False) -> Ledger:
     """Publish all transactions unchanged, by month and account, unless a job already has.
 
-    Each sync adds files to the months that it changes. Doing this ``again`` gathers them.
+    Doing this ``again`` rewrites every month; ``gather_months`` rewrites only those that need it.
     """
     is_published = _TABLE in ledger.published and _TABLE not in ledger.supplied
     if is_published and ledger.stored(_TABLE).known_folders == (MONTH,) and not again:
@@ -39,13 +40,31 @@ def store_by_month(ledger: Ledger, again: bool = False) -> Ledger:
     return ledger.publish("months", partition_by=[MONTH], bank_transactions=ledger[_TABLE])
 
 
+def gather_months(ledger: Ledger) -> Ledger:
+    """Sort anew the months whose accounts are scattered, and leave all others' files alone.
+
+    Each sync adds files to the months that it changes, and those cover the same accounts as the
+    files beside them, so one user's read skips less and less. A month is in order only if all its
+    files come from one release; another program's files may be in any order. If every month is,
+    nothing is published. A ledger without month folders is stored by month.
+    """
+    if _TABLE in ledger.supplied or ledger.stored(_TABLE).known_folders != (MONTH,):
+        return store_by_month(ledger)
+    month = F.element_at(F.split(FILE, "/"), -2).alias("month")
+    release = F.regexp_extract(FILE, _RELEASE_OF_FILE, 1).alias("release")
+    files = stage(ledger.located(_TABLE).select(FILE).distinct().select(FILE, month, release))
+    in_order = (F.min("release") == F.max("release")) & (F.min("release") != "")
+    scattered = files.groupBy("month").agg(in_order.alias("in_order")).where(~F.col("in_order"))
+    return ledger.rewrite(_TABLE, files_of(files.join(scattered, "month", "left_semi")))
+
+
 def maintain_monthly_ledger(
     spark: SparkSession, source: Source, output_dir: Folder | None = None, gather: bool = False
 ) -> DataFrame:
     """Store the ledger by month and account, sync it, and report on each month.
 
-    The ledger is reorganised on the first call, and later only if asked to ``gather`` the files
-    that syncs have added. The sync moves a redated row to its new month, and publishes all changed
+    The ledger is reorganised on the first call. A later one may ``gather`` the months to which
+    syncs have added files. The sync moves a redated row to its new month, and publishes all changed
     months together before the cursors.
 
     Each month that has or had rows gets its size before and after, the transactions that it gained,
@@ -54,7 +73,8 @@ def maintain_monthly_ledger(
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     links = link_owners(ledger)
-    steps = partial(store_by_month, ledger, gather), partial(take_unread, ledger, links)
+    arrange = gather_months if gather else store_by_month
+    steps = partial(arrange, ledger), partial(take_unread, ledger, links)
     before, pages = for_each(spark, operator.call, steps)
     after = sync_pages(before, pages)
 

@@ -30,7 +30,8 @@ def custom_view_reports(
 
     A request may bound the dates, add pending rows, name merchants and limit the rows. One with an
     unreadable date is published in ``rejected_view_requests``. Requests for the same view are
-    answered once, however often a user reloads it.
+    answered once, however often a user reloads it. Of a ledger stored by month, only the months
+    from the earliest to the latest requested date are read.
     """
     ledger = open_ledger(spark, source).writing_to(output_dir)
     requests = stage(_parsed_requests(ledger))
@@ -85,7 +86,8 @@ def _view_totals(ledger: Ledger, views: DataFrame) -> DataFrame:
     tasks = int(ledger.spark.conf.get("spark.sql.shuffle.partitions"))
     count = F.least(F.ceil(F.count("*") / _VIEWS_PER_LANE), F.lit(tasks)).cast("int")
     lanes = views.groupBy("user_id").agg(count.alias("lanes"))
-    histories = stage(sized_lookup(_merchant_histories(ledger, lanes), lanes, ["user_id"]))
+    scope = _covering_scope(views, lanes)
+    histories = stage(sized_lookup(_merchant_histories(ledger, scope), lanes, ["user_id"]))
     offered = F.array(in_lane(F.pmod(F.hash("merchant"), "lanes")), named(F.col("merchant")))
     listed = F.transform(F.array_distinct(F.array_compact("merchants")), named)
     all_lanes = F.transform(F.sequence(F.lit(0), F.col("lanes") - 1), in_lane)
@@ -111,14 +113,20 @@ def _view_totals(ledger: Ledger, views: DataFrame) -> DataFrame:
     )
 
 
-def _merchant_histories(ledger: Ledger, users: DataFrame) -> DataFrame:
+def _covering_scope(views: DataFrame, users: DataFrame) -> Scope:
+    """The narrowest scope that holds every view, so that no other month of the ledger is read."""
+    needs = views.agg(
+        F.bool_or("with_pending").eqNullSafe(True).alias("include_pending"),
+        F.when(F.every(F.isnotnull("start_date")), F.min("start_date")).alias("start_date"),
+        F.when(F.every(F.isnotnull("end_date")), F.max("end_date")).alias("end_date"),
+    )
+    return Scope(users, **needs.first().asDict())
+
+
+def _merchant_histories(ledger: Ledger, scope: Scope) -> DataFrame:
     """Per user and merchant, its ``days``: at most a posted and a pending total for each date."""
     daily = spend_per_user(
-        ledger,
-        Scope(users, include_pending=True),
-        merchant=merchant_label(),
-        date=F.col("date"),
-        pending=F.col("pending"),
+        ledger, scope, merchant=merchant_label(), date=F.col("date"), pending=F.col("pending")
     )
     day = F.struct("date", "pending", "spend", "transaction_count")
     return daily.groupBy("user_id", "merchant").agg(F.collect_list(day).alias("days"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from os import PathLike
 from typing import NamedTuple
@@ -149,6 +149,19 @@ class Ledger:
         copies = {name: self._whole(name, self[name], self._folders(name)) for name in names}
         return self._release("compaction", copies)
 
+    def rewrite(self, name: str, files: Collection[str]) -> Ledger:
+        """Publish a table with some of its files written anew, together. No other is opened.
+
+        All are rewritten only if this session would store the table in another layout.
+        """
+        if not files:
+            return self
+        table, layout = self.stored(name), layout_for(self.spark, name, self._folders(name))
+        if (table.folders, table.buckets) != (layout.folders, layout.buckets):
+            return self.compact(name)
+        part = self._whole(name, in_files(table.located(), files).drop(FILE), layout.folders)
+        return self._release("compaction", {name: part._replace(kept=table.without(files))})
+
     def _release(self, label: str, versions: Mapping[str, Version]) -> Ledger:
         if self.output_dir is None:
             raise ValueError("this ledger is read-only; call writing_to() first")

@@ -1,13 +1,14 @@
 """A ledger with a folder per month stays so through every merge, and is read only in part."""
 
 from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import Scope, open_ledger
-from ledgerloom.jobs import daily, exports, migration, monthly, purge, sync
+from ledgerloom.jobs import daily, exports, migration, monthly, purge, sync, views
 from ledgerloom.plans import budgets, checks, dashboard, estimates, listings
 from ledgerloom.schemas import BANK_TRANSACTIONS
 from ledgerloom.sources.buckets import SETTING
@@ -163,6 +164,54 @@ def test_gathering_leaves_a_month_with_one_run_of_files(spark, by_month, out):
     assert ids_by_folder(gathered) == ids_by_folder(scattered)
 
 
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_only_scattered_months_are_gathered(spark, flat, out, buckets):
+    session = spark.newSession()
+    session.conf.set(SETTING, buckets)
+    monthly.store_by_month(open_ledger(session, flat).writing_to(out))
+    migration.migrate_transactions(session, flat, out)
+    scattered = open_ledger(session, flat).writing_to(out)
+
+    gathered = monthly.gather_months(scattered)
+    before, after = table_files(scattered), table_files(gathered)
+    assert before & after == {file for file in before if file.parent.name != "month=2026-04"}
+    assert len({file.parent for file in after - before}) == 1
+    assert all(accounts_in(file) == sorted(accounts_in(file)) for file in after)
+    assert rows(gathered["bank_transactions"]) == rows(scattered["bank_transactions"])
+    assert monthly.gather_months(gathered) is gathered
+
+    monthly.maintain_monthly_ledger(session, flat, out, gather=True)
+    assert ids_by_folder(open_ledger(session, out)) == SYNCED | {"2026-04": {"theirs", "old"}}
+
+
+def test_gathering_sorts_the_months_that_another_program_wrote(spark, by_month, out):
+    gathered = monthly.gather_months(open_ledger(spark, by_month).writing_to(out))
+    assert ids_by_folder(gathered) == BEFORE
+    assert all(accounts_in(file) == sorted(accounts_in(file)) for file in table_files(gathered))
+
+
+def ask_for_views(folder, *periods):
+    asked = {"requested_at": datetime(2026, 6, 1), "kind": "report", "user_id": "1"}
+    requests = [
+        {**asked, "request_id": n, "view_args": {"start_date": start, "end_date": end}}
+        for n, (start, end) in enumerate(periods)
+    ]
+    write_table(Path(folder, "user_requests.parquet"), "user_requests", requests)
+
+
+@pytest.mark.parametrize(
+    ("start", "unread", "spend"),
+    [("2026-03-01", ["02", "05"], 2), (None, ["05"], 3), ("0001-01-01", ["05"], 3)],
+)
+def test_custom_views_read_only_the_requested_months(spark, by_month, start, unread, spend):
+    ask_for_views(by_month, (start, "2026-03-31"), ("2026-04-01", "2026-04-30"))
+    for month in unread:
+        # Corrupted on purpose: opening such a file at all would fail.
+        Path(by_month, f"bank_transactions.parquet/month=2026-{month}/data.parquet").write_text("x")
+    answers = views.custom_view_reports(spark, by_month)
+    assert by_key(answers, "request_id", "total_spend") == {0: spend, 1: 5}
+
+
 ROWS = 60_000
 
 
