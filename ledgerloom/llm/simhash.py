@@ -26,6 +26,7 @@ from ledgerloom.sources.scratch import stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+SHARD_LINKS = 500_000
 
 _BITS = 64
 
@@ -60,6 +61,18 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     return met.where(distance.between(1, max_distance)).distinct()
 
 
+def contracted(links: DataFrame, shard_links: int = SHARD_LINKS) -> DataFrame:
+    """Links that connect the same fingerprints as the ``near_links``, over shorter paths.
+
+    Links are dealt to shards of about ``shard_links`` by their hub, which has no more of them than
+    a ball holds. Within a shard, whatever is connected becomes one star. That spares a large group
+    of near copies most of the passes over the cluster that connecting it would take.
+    """
+    links = stage(links)
+    shard = F.pmod(F.xxhash64("hub"), F.lit(links.count() // shard_links + 1))
+    return links.groupBy(shard).applyInArrow(_stars, "fingerprint long, hub long")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -119,7 +132,7 @@ def _both_versions(docs: DataFrame, originals: DataFrame, shingle_words: int) ->
 
 def _with_components(hashed: DataFrame, max_distance: int) -> DataFrame:
     classes = stage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = near_links(classes, max_distance)
+    links = contracted(near_links(classes, max_distance))
     nodes = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = stage(nodes.join(classes, "fingerprint"))
     least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
@@ -130,6 +143,20 @@ def _with_components(hashed: DataFrame, max_distance: int) -> DataFrame:
     return salted_lookup(hashed, labels, ["fingerprint"]).select(*hashed.columns, "component_id")
 
 
+def _stars(links: pa.Table) -> pa.Table:
+    """Each linked fingerprint, with the least one that these links connect it to as its hub."""
+    both = np.concatenate([links[name].to_numpy() for name in ("fingerprint", "hub")])
+    nodes, ends = np.unique(both, return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.table({"fingerprint": nodes, "hub": nodes[root]})
+
+
 def _ball(radius: int) -> np.ndarray:
     """Every 64-bit mask with at most ``radius`` bits set."""
     flipped = (bits for n in range(radius + 1) for bits in combinations(range(_BITS), n))

@@ -91,3 +91,17 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_an_empty_table_gives_an_empty_one(spark):
     assert rows(simhash.drop_near_duplicates(texts_frame(spark, []))) == []
+
+
+@pytest.mark.parametrize("shard_links", [60, simhash.SHARD_LINKS])
+def test_contracted_links_connect_the_same_fingerprints(spark, shard_links):
+    nodes = [n * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for n in range(200)]
+    chains = nodes[:170], nodes[170:198], nodes[198:]
+    pairs = [pair for chain in chains for pair in zip(chain, chain[1:], strict=False)]
+    links = spark.createDataFrame(pairs, "fingerprint long, hub long")
+    expected = {node: min(chain) for chain in chains for node in chain}
+
+    shorter = simhash.contracted(links, shard_links)
+    assert dict(rows(connected_components(shorter))) == expected
+    assert (set(rows(shorter)) == set(expected.items())) == (shard_links > len(pairs))
+    assert rows(simhash.contracted(links.limit(0), shard_links)) == []
