@@ -3,6 +3,7 @@
 A stream starts from the stored ledger's totals. Each batch then adds its new versions of
 transactions and takes back the versions they replace. To take back exactly what was once added,
 owners, rules and budgets stay as they were at the start; start in a new folder to renew them.
+Of a large ledger a batch reads the keys, and whole rows only from the files that it touches.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ledgerloom.sources.feed import FEED_ORDER, feed_entries, valid
 from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import measured
+from ledgerloom.sources.stored import near_keys
 from ledgerloom.streaming.alerts import alert_events, latest_events
 from ledgerloom.streaming.stream import OWN_TABLE, Landing, Stream, Table
 
@@ -140,8 +142,9 @@ def _effects(
         .join(recorded, "transaction_id", "left")
         .where(known.isNull() | (F.struct(*FEED_ORDER) > F.col("known_order")))
     )
-    first_touched = by_bucket(measured(changes.where(known.isNull()).select("transaction_id")))
-    stored = ledger["bank_transactions"].join(first_touched, "transaction_id", "left_semi")
+    first_touched = measured(changes.where(known.isNull()).select("transaction_id"))
+    near = near_keys(ledger.located("bank_transactions"), first_touched, ["transaction_id"])
+    stored = near.join(by_bucket(first_touched), "transaction_id", "left_semi")
     replaced = stored.select(*TRANSACTION_FIELDS).unionByName(changes.select("known.*"))
     moved = (
         spend_adjustments(replaced, changes)
