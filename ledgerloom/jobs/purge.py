@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import probably_among, salted_lookup
 from ledgerloom.operators.keyed import union_all
-from ledgerloom.operators.merge import remove
+from ledgerloom.operators.merge import delete_where, remove
 from ledgerloom.operators.ownership import account_owners, link_owners, with_account
-from ledgerloom.schemas import CORE_TABLES, TABLES
+from ledgerloom.schemas import CORE_TABLES, LOGS, TABLES
 from ledgerloom.scope import Users, user_table
 from ledgerloom.sources.ledger import Edit, Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.requests import requesting_users
@@ -22,6 +22,12 @@ _KEYS = {
     "category_rules": ["user_id", "merchant"],
     "budgets": ["user_id", "category"],
 }
+# In each of the syncs' logs, the column that names the link whose input a row records.
+_LOGGED_LINK = {
+    "applied_feed_entries": "item_id",
+    "applied_responses": "item_id",
+    "applied_account_entries": "requested_item_id",
+}
 
 
 def purge_user_data(
@@ -31,8 +37,9 @@ def purge_user_data(
 
     Unless ``users`` are given, they are those who asked to be deleted. Everyone who is then missing
     from ``app_users`` loses their profile, rules, budgets and links, with the links' cursors,
-    accounts and transactions. The tables are published together or not at all. Rows without an
-    owner stay, and so do landed input, exports and earlier releases.
+    accounts and transactions, and the entries that syncs have logged of those links. The tables are
+    published together or not at all. Rows without an owner stay, and so do landed and quarantined
+    input, other jobs' results, exports and earlier releases.
 
     Returns what remains, row by row: ``table_name``, ``row_key``, a rule's merchant or a budget's
     category as ``sub_key``, and the owner's ``user_id`` if there is one.
@@ -40,11 +47,9 @@ def purge_user_data(
     ledger = open_ledger(spark, source).writing_to(output_dir)
     leaving = requesting_users(ledger, "delete") if users is None else user_table(spark, users)
     staying = measured(remove(ledger["app_users"].select("user_id"), leaving, "user_id"))
-    edits = {
-        table: Edit(ledger[table].limit(0), doomed)
-        for table, doomed in _left_behind(ledger, staying).items()
-    }
-    purged = ledger.publish("purge", **edits)
+    doomed = _left_behind(ledger, staying)
+    edits = {table: Edit(ledger[table].limit(0), rows) for table, rows in doomed.items()}
+    purged = ledger.publish("purge", **edits, **_without_entries_of(ledger, doomed["bank_links"]))
     return union_all(_inventory(purged, table) for table in _KEYS)
 
 
@@ -59,9 +64,7 @@ def _left_behind(ledger: Ledger, staying: DataFrame) -> dict[str, DataFrame]:
         return places(table, salted_lookup(rows, staying, ["user_id"], "left_anti"))
 
     def below(table: str, parent: str) -> DataFrame:
-        # Few users leave, so nearly all rows are ruled out where they are read.
-        near = probably_among(ledger.located(table), doomed[parent], _KEYS[parent])
-        return places(table, salted_lookup(near, doomed[parent], _KEYS[parent], "left_semi"))
+        return places(table, _children(ledger.located(table), doomed[parent], _KEYS[parent]))
 
     doomed = {table: of_others(table) for table in _KEYS if "user_id" in TABLES[table].names}
     doomed["sync_state"] = below("sync_state", "bank_links")
@@ -70,6 +73,26 @@ def _left_behind(ledger: Ledger, staying: DataFrame) -> dict[str, DataFrame]:
     return doomed
 
 
+def _without_entries_of(ledger: Ledger, links: DataFrame) -> dict[str, Edit]:
+    """The edits that drop the links from the logs.
+
+    A logged entry holds an account's details, and would outrank those of a link that stays.
+    """
+
+    def edit(log: str, link: str) -> Edit:
+        gone = links.select(F.col("item_id").alias(link))
+        # The log's own first column leads, so that a bucketed log is not shuffled.
+        keys = list(dict.fromkeys([LOGS[log].names[0], link]))
+        return delete_where(_children(ledger.located(log), gone, [link]), keys)
+
+    return {log: edit(log, link) for log, link in _LOGGED_LINK.items() if log in ledger}
+
+
+def _children(rows: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
+    """Few users leave, so nearly all rows are ruled out where they are read."""
+    return salted_lookup(probably_among(rows, parents, keys), parents, keys, "left_semi")
+
+
 def _inventory(ledger: Ledger, table: str) -> DataFrame:
     rows = ledger[table]
     if table == "bank_transactions":

@@ -11,6 +11,7 @@ from ledgerloom.sources.buckets import SETTING
 from ledgerloom.sources.feed import feed_entries
 from ledgerloom.sources.releases import list_releases
 from ledgerloom.sources.scratch import stage
+from ledgerloom.streaming.sync import stream_refresh_accounts
 from tests.support.compare import by_key, rows
 from tests.support.rows import cursor, households, page, response, txn, write_table
 from tests.support.scans import spoil, table_files
@@ -106,6 +107,41 @@ def test_skipping_responses_gives_what_applying_them_again_would(spark, tables,
     assert refreshed() == 3
 
 
+@pytest.mark.parametrize("buckets", ["0", "3"])
+def test_a_purge_erases_what_the_logs_hold_of_a_users_links(spark, tables, out, buckets):
+    spark = spark.newSession()
+    spark.conf.set(SETTING, buckets)
+    folder = tables(
+        **households(),
+        feed_pages=[page(1, added=[txn("x")]), page(1, "i2", removed=["x", "y"])],
+        account_responses=[response(1, balances={"a1": 1}), response(1, "i2", {"a3": 2})],
+    )
+    for user in (1, 2):
+        sync.sync_transactions(spark, folder, out, users=[user])
+    sync.refresh_accounts(spark, folder, out)
+    logged = rows(open_ledger(spark, out)["applied_feed_entries"], "transaction_id", "item_id")
+    assert logged == [("x", "i1"), ("x", "i2"), ("y", "i2")]
+    for _ in range(2):
+        purge.purge_user_data(spark, folder, out, users=[2])
+
+    ledger = open_ledger(spark, out)
+    assert rows(ledger["applied_feed_entries"], "transaction_id", "item_id") == [("x", "i1")]
+    assert rows(ledger["applied_responses"]) == [("i1", 1)]
+    assert balances(ledger["applied_account_entries"]) == {"a1": 1}
+    assert [release.label for release in list_releases(spark, out)].count("purge") == 1
+
+
+def test_a_stream_does_not_revive_a_purged_users_entry(spark, tables, out):
+    folder = tables(**households())
+    as_folder(folder, "account_responses", first=[response(1, "i2", {"a9": 2})])
+    sync.refresh_accounts(spark, folder, out)
+    purge.purge_user_data(spark, folder, out, users=[2])
+
+    as_folder(folder, "account_responses", second=[response(1, balances={"a9": 3})])
+    shared = stream_refresh_accounts(spark, folder, out).where("account_id = 'a9'")
+    assert rows(shared, "item_id", "current_balance") == [("i1", 3)]
+
+
 def test_only_files_with_a_moved_cursor_are_rewritten(spark, tables, out):
     folder = tables(**households(), feed_pages=[page(2), page(2, "i2", has_more=True)])
     state = as_folder(folder, "sync_state", a=[cursor("i1", "c1", 1)], b=[cursor("i2", "c1", 1)])
