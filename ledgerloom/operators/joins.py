@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.sizes import is_small, measured
+from ledgerloom.sources.sizes import is_small, measured, shuffled_unless_small
 
 # Keys with this share of a sample are salted; there can be at most a hundred of them.
 _HOT_SHARE = 0.01
@@ -39,8 +39,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"{list(keys)} must have the same types on both sides, to hash alike")
     hashed = {"_key_hash": F.xxhash64(*keys)}
-    joined = rows.withColumns(hashed).join(table.withColumns(hashed), [*hashed, *keys], how)
-    return joined.drop(*hashed)
+    other = shuffled_unless_small(table.withColumns(hashed))
+    return rows.withColumns(hashed).join(other, [*hashed, *keys], how).drop(*hashed)
 
 
 def sized_lookup(

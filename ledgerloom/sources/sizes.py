@@ -32,3 +32,12 @@ def measured(table: DataFrame) -> DataFrame:
     """
     is_stored = table._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
     return table if is_stored or is_small(table) else stage(table)
+
+
+def shuffled_unless_small(table: DataFrame) -> DataFrame:
+    """The table as one side of a join in which, unless it ``is_small``, nothing is broadcast.
+
+    Spark guesses a side's size from its compressed files and its share of their columns, and
+    overlooks exploded rows. What it takes for a few megabytes may fill gigabytes of memory.
+    """
+    return table if is_small(table) else table.hint("merge")
