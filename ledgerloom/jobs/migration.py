@@ -27,6 +27,7 @@ from ledgerloom.sources.dump import (
 from ledgerloom.sources.ledger import Folder, Ledger, Source, open_ledger
 from ledgerloom.sources.parallel import for_each
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import shuffled_unless_small
 
 
 def migrate_database(
@@ -58,7 +59,7 @@ def migrate_database(
         "bank_links": lookup(unstored("bank_links"), clashing_ids, ["user_id"], "left"),
         "user_profiles": unstored("user_profiles")
         .join(clashing_ids, "user_id", "left")
-        .join(known_ids, "user_id", "left")
+        .join(shuffled_unless_small(known_ids), "user_id", "left")
         .withColumn("reason", F.coalesce("reason", no_user)),
     }
 

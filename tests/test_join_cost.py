@@ -27,3 +27,23 @@ def test_rows_that_explode_from_a_small_table_are_not_broadcast(session, capsys)
     found = joins.lookup(exploded, session.range(10_000), ["id"])
     assert "Broadcast" not in plan_of(found, capsys)
     assert found.count() == 19_999
+
+
+def test_a_dump_is_never_broadcast_to_find_its_refused_lines(session, capsys):
+    # Made-up lines, which compress far better than they fit into memory.
+    record = F.to_json(F.struct(F.lit("i" * 500).alias("item_id"))).alias("record")
+    columns = F.col("id").alias("line_id"), F.lit("sync_state").alias("table_name"), record
+    checked = check_lines(session.range(500, numPartitions=1).select(*columns))
+    judged = session.range(10**5).selectExpr("id AS line_id", "IF(id = 7, 'clash', NULL) AS reason")
+    rejected = rejected_lines(checked, judged)
+    assert "BuildLeft" not in plan_of(rejected, capsys)
+    assert rows(rejected, "line_id", "reason") == [(7, "clash")]
+
+
+def test_the_keys_of_a_large_stored_table_are_not_broadcast(session, capsys):
+    others = {f"text_{n}": F.lit("same") for n in range(9)}
+    stored = stage(session.range(20_000, numPartitions=1).withColumns(others))
+    offered = session.range(19_999, 20_001).withColumn("line_id", F.col("id"))
+    new = absent(stored, offered, "id", ["line_id"])
+    assert "Broadcast" not in plan_of(new, capsys)
+    assert rows(new, "id") == [(20_000,)]
