@@ -23,6 +23,7 @@ from ledgerloom.sources.parallel import for_each
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.snapshots import (
     FEW_USERS,
+    file_location,
     find_snapshots,
     read_folders,
     receipts,
@@ -99,7 +100,8 @@ def _newer_snapshots(tables: Ledger, archive: Location, unread: DataFrame) -> Da
     paths = [f"{archive}/{row.export_key}/{row.receipt}" for row in unread.collect()]
     users = tables.spark.read.schema("user_id string").parquet(*map(literally, paths))
     snapshots = unread.drop("receipt").distinct()
-    listed = salted_lookup(users.withColumn("export_key", _key(archive)), snapshots, ["export_key"])
+    keyed = users.withColumn("export_key", _key(archive, file_location()))
+    listed = salted_lookup(keyed, snapshots, ["export_key"])
     newest = last_per_key(listed, _EXPORT, _AGE)
     if "current_snapshots" not in tables:
         return stage(newest.withColumn(FILE, F.lit(None).cast("string")))
@@ -119,7 +121,8 @@ def _replacement(tables: Ledger, archive: Location, dataset: str, newer: DataFra
     place = F.when(F.col("count") <= FEW_USERS, user_folder(whole)).otherwise(whole)
     folders = [f"{archive}/{row[0]}" for row in counted.select(place).distinct().collect()]
     schema, name = _SCHEMAS[dataset], f"current_{dataset}"
-    records = read_folders(tables.spark, folders, schema).withColumn("export_key", _key(archive))
+    records = read_folders(tables.spark, folders, schema, FILE)
+    records = records.withColumn("export_key", _key(archive, F.col(FILE)))
     chosen = newer.select("user_id", *_AGE)
     current = sized_lookup(records.fillna({"user_id": ""}), chosen, ["user_id", "export_key"])
     added = current.select("user_id", "exported_at", *schema.names[1:])
@@ -129,11 +132,10 @@ def _replacement(tables: Ledger, archive: Location, dataset: str, newer: DataFra
     return Edit(added, stage(holders.join(newer.select("user_id"), "user_id", "left_semi")))
 
 
-def _key(archive: Location) -> Column:
+def _key(archive: Location, file: Column) -> Column:
     """The key of the snapshot that a row was read from, which lies two levels above its file."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    below = F.substr(path, F.lit(len(str(archive).rstrip("/")) + 2))
-    return F.regexp_replace(below, "(/[^/]*){2}$", "")
+    below = F.substr(file, F.lit(len(str(archive).rstrip("/")) + 2))
+    return F.left(below, F.length(below) - F.length(F.substring_index(below, "/", -2)) - 1)
 
 
 def _with_accounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -38,6 +38,11 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def mounted_path(self) -> str | None:
+        """The path as the operating system knows it, if it is on a mounted disk."""
+        text = str(self)
+        return text.removeprefix("file:") if text.startswith("file:") else None
+
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths below this folder that match the pattern."""
         below = Location(self._spark, f"{literally(str(self))}/{pattern}")
@@ -49,6 +54,10 @@ class Location:
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def make_folder(self) -> None:
+        """Create this folder and those above it, unless they exist."""
+        self._fs.mkdirs(self._path)
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

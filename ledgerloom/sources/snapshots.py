@@ -9,6 +9,7 @@ import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from threading import Lock
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.dates import as_utc
 from ledgerloom.functions.text import blank_to_null
 from ledgerloom.operators.joins import sized_lookup
+from ledgerloom.sources import mounted
 from ledgerloom.sources.files import Location, literally
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import is_small
@@ -26,6 +28,8 @@ from ledgerloom.sources.sizes import is_small
 OTHER_ROWS = "the user's folder holds other rows; export under another run time"
 # Up to this many users are read by their folders, and more by filtering the whole snapshot.
 FEW_USERS = 500
+# On a mounted disk, more folders or files than this are listed and read by the tasks alone.
+_FEW_ENTRIES = 500
 
 # Standard CSV, where Spark's defaults would escape with backslashes and trim values.
 _DIALECT = {
@@ -50,6 +54,9 @@ _LAYOUT = {
     "fs.file.impl.disable.cache": "true",
 }
 _FOLDER_COLUMN = "user"
+# What Spark calls the folder of a null.
+_NO_USER = "__HIVE_DEFAULT_PARTITION__"
+_PATH = "_path"
 _COMPLETE = "_complete"
 _STAMP = "%Y%m%dT%H%M%SZ"
 _NAME = re.compile(r"(?P<dataset>.+)_(?P<stamp>[0-9]{8}T[0-9]{6}Z)\.csv")
@@ -148,11 +155,38 @@ def read_snapshot(
     return chosen.select(schema.names)
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read any number of snapshots of one dataset, or users' folders of them, as one table."""
+def read_folders(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, file_column: str | None = None
+) -> DataFrame:
+    """Read any number of snapshots of one dataset, or users' folders of them, as one table.
+
+    A ``file_column`` is added with the ``file_location`` of each row.
+    """
+    files = _many_mounted_files(spark, paths)
+    if files is not None:
+        rows = mounted.read_files(files, schema, _PATH)
+        location = F.concat(F.lit("file:"), _PATH)
+        return (rows.withColumn(file_column, location) if file_column else rows).drop(_PATH)
     reader = spark.read.schema(schema).options(**_DIALECT)
     with _listing_lock, _listing_in_one_wave(spark):
-        return reader.csv(list(map(literally, paths)), multiLine=True, recursiveFileLookup=True)
+        rows = reader.csv(list(map(literally, paths)), multiLine=True, recursiveFileLookup=True)
+    return rows.withColumn(file_column, file_location()) if file_column else rows
+
+
+def file_location() -> Column:
+    """The file that Spark read a row from, spelled as its ``Location`` is."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def _many_mounted_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
+    """The files below the paths, if those are many, on a mounted disk and all uncompressed."""
+    folders = [Location(spark, path).mounted_path() for path in paths]
+    if not all(folder and Path(folder).is_dir() for folder in folders):
+        return None
+    if not mounted.hold_more_than(folders, _FEW_ENTRIES):
+        return None
+    files = mounted.list_files(spark, folders)
+    return files if files.where(~F.col("path").endswith(".csv")).isEmpty() else None
 
 
 def _still_to_write(
@@ -178,11 +212,26 @@ def _write(rows: DataFrame, users: DataFrame, target: Location) -> None:
     else:
         # Rebalancing gives most users one file, and spreads a very large user over many tasks.
         spread = named.hint("rebalance", _FOLDER_COLUMN)
-    writer = spread.write.partitionBy(_FOLDER_COLUMN).options(**_DIALECT, **_LAYOUT)
-    writer.csv(str(target), mode="append")
+    if root := target.mounted_path():
+        target.make_folder()
+        _write_mounted(spread, rows.columns, root)
+    else:
+        writer = spread.write.partitionBy(_FOLDER_COLUMN).options(**_DIALECT, **_LAYOUT)
+        writer.csv(str(target), mode="append")
     users.write.parquet(str(target / _COMPLETE), mode="append")
 
 
+def _write_mounted(rows: DataFrame, columns: Sequence[str], root: str) -> None:
+    """Leave the same folders and bytes as Spark's writer would."""
+    folder = F.concat(F.lit(f"{_FOLDER_COLUMN}="), F.coalesce(_FOLDER_COLUMN, F.lit(_NO_USER)))
+    line = F.to_csv(F.struct(*columns), _DIALECT)
+    names = F.to_csv(F.struct(*map(F.lit, columns)), _DIALECT)
+    header = rows.sparkSession.sql("VALUES (0)").select(names).first()[0]
+    lines = rows.select(folder.alias("folder"), line.alias("line"))
+    mounted.write_lines(lines, root, header, int(_LAYOUT["maxRecordsPerFile"]))
+    Path(root, "_SUCCESS").touch()
+
+
 @contextmanager
 def _listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
     """List folders with one task per core, where Spark would start one for each user."""
