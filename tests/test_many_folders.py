@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.jobs import archive, exports
+from ledgerloom.jobs import archive, daily, exports
 from ledgerloom.sources import mounted, snapshots
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.sizes import is_small
 from tests.support.compare import rows
-from tests.support.rows import households, txn
+from tests.support.rows import households, response, txn
 
 # Made up to trip CSV code: all short runs of special characters, and a few known traps.
 SPECIALS = ['"', ",", "\\", "\n", "\r", " ", "\t", "a", "\0", "'"]
@@ -77,3 +77,20 @@ def test_a_long_run_of_lines_is_cut_into_files_with_a_header_each(spark, out):
     mounted.write_lines(lines, out, "n", lines_per_file=2)
     files = sorted(Path(out, "all").iterdir())
     assert [file.read_text() for file in files] == ["n\n0\n1\n", "n\n2\n3\n", "n\n4\n"]
+
+
+@pytest.fixture
+def exported(spark, out, monkeypatch):
+    """Takes Spark's CSV writer away, and lists the datasets and users that get files anyway."""
+    monkeypatch.delattr(type(spark.range(0).write), "csv")
+    return lambda: sorted((it.parts[-4], it.parts[-2]) for it in Path(out).glob("*/*/user=*/*"))
+
+
+@pytest.fixture
+def one_payment(tables):
+    return tables(**households(), bank_transactions=[txn("t1")], account_responses=[response(1)])
+
+
+def test_the_daily_job_writes_its_folders_in_tasks(spark, one_payment, out, exported):
+    daily.daily_sync_job(spark, one_payment, out, users=[1])
+    assert exported() == [("accounts", "user=1"), ("transactions", "user=1")]
