@@ -79,6 +79,18 @@ def test_a_long_run_of_lines_is_cut_into_files_with_a_header_each(spark, out):
     assert [file.read_text() for file in files] == ["n\n0\n1\n", "n\n2\n3\n", "n\n4\n"]
 
 
+def test_an_archive_of_many_folders_is_read_by_the_tasks(spark, tables, out, monkeypatch):
+    first = tables(**households(), bank_transactions=[txn("t1"), txn("t2", account_id="a3")])
+    second = tables(**households(), bank_transactions=[txn("t3")])
+    times = datetime(2026, 6, 1), datetime(2026, 6, 2)
+    for folder, time in zip((first, second), times, strict=True):
+        exports.export_transactions_csv(spark, folder, out, "a b/c+%", time)
+    monkeypatch.setattr(snapshots, "_FEW_ENTRIES", 0)
+    loaded = archive.load_export_archive(spark, out)
+    expected = [("1", "t3", times[1]), ("2", "t2", times[0])]
+    assert rows(loaded, "user_id", "transaction_id", "exported_at") == expected
+
+
 @pytest.fixture
 def exported(spark, out, monkeypatch):
     """Takes Spark's CSV writer away, and lists the datasets and users that get files anyway."""
