@@ -106,3 +106,8 @@ def one_payment(tables):
 def test_the_daily_job_writes_its_folders_in_tasks(spark, one_payment, out, exported):
     daily.daily_sync_job(spark, one_payment, out, users=[1])
     assert exported() == [("accounts", "user=1"), ("transactions", "user=1")]
+
+
+def test_the_transactions_export_writes_its_folders_in_tasks(spark, one_payment, out, exported):
+    exports.export_transactions_csv(spark, one_payment, out)
+    assert exported() == [("transactions", "user=1")]
