@@ -111,3 +111,8 @@ def test_the_daily_job_writes_its_folders_in_tasks(spark, one_payment, out, expo
 def test_the_transactions_export_writes_its_folders_in_tasks(spark, one_payment, out, exported):
     exports.export_transactions_csv(spark, one_payment, out)
     assert exported() == [("transactions", "user=1")]
+
+
+def test_the_accounts_export_writes_its_folders_in_tasks(spark, one_payment, out, exported):
+    exports.export_accounts_csv(spark, one_payment, out)
+    assert exported() == [("accounts", "user=1"), ("accounts", "user=2")]
