@@ -116,3 +116,8 @@ def test_the_transactions_export_writes_its_folders_in_tasks(spark, one_payment,
 def test_the_accounts_export_writes_its_folders_in_tasks(spark, one_payment, out, exported):
     exports.export_accounts_csv(spark, one_payment, out)
     assert exported() == [("accounts", "user=1"), ("accounts", "user=2")]
+
+
+def test_the_manifest_job_writes_its_folders_in_tasks(spark, one_payment, out, exported):
+    exports.export_manifest(spark, one_payment, out, users=[1])
+    assert exported() == [("accounts", "user=1"), ("transactions", "user=1")]
