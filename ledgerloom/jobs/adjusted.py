@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, probably_among, sized_lookup
+from ledgerloom.operators.joins import lookup, probably_among, sparse_lookup
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.merge import remove
 from ledgerloom.operators.ownership import owned_accounts, with_account
@@ -58,7 +58,7 @@ def publish_adjusted_ledger(
         .otherwise("other")
     )
     left_over = F.greatest(F.col("amount") - F.zeroifnull("refunded"), F.lit(0))
-    adjusted = sized_lookup(posted, matches, ["transaction_id"], "left").select(
+    adjusted = sparse_lookup(posted, matches, ["transaction_id"]).select(
         "transaction_id",
         "user_id",
         "date",

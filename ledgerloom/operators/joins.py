@@ -80,6 +80,19 @@ def salted_lookup(
     return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``sized_lookup`` for stored rows of which most have no match.
+
+    They are read twice, so that those which a Bloom filter rules out are never shuffled.
+    """
+    table = measured(table)
+    if is_small(table):
+        return sized_lookup(rows, table, keys, "left")
+    may_match = may_be_among(table, keys)
+    near = lookup(rows.where(may_match), table, keys, "left")
+    return near.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
 def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key is ``wanted`` and very few others, without shuffling any of them.
 
@@ -91,6 +104,11 @@ def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return rows.where(may_be_among(wanted, keys))
 
 
+def thinned_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows without most of those that a join with a large table would shuffle and then drop."""
+    return rows if is_small(table) else rows.where(may_be_among(table, keys))
+
+
 def may_be_among(wanted: DataFrame, keys: Sequence[str]) -> Column:
     """A Bloom filter: true for every ``wanted`` key, and for very few others.
 
@@ -125,7 +143,8 @@ def scan_filter(wanted: DataFrame, key: str) -> Column:
 
 
 def _measured_side(table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return measured(table.select(*keys) if how in ("left_semi", "left_anti") else table)
+    has_spare_columns = how in ("left_semi", "left_anti") and table.columns != list(keys)
+    return measured(table.select(*keys) if has_spare_columns else table)
 
 
 def _frequent_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.joins import lookup, salted_lookup, thinned_for
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.queues import pair_queues
 from ledgerloom.sources.scratch import stage
@@ -34,7 +34,8 @@ def pair_legs(legs: DataFrame, max_gap: int, block_legs: int = _BLOCK_LEGS) -> D
     first, last = _block_of(F.col("day") - max_gap), _block_of(F.col("day"))
     placed = legs.withColumn("block", F.explode(F.sequence(first, last)))
     receiving = measured(placed.where(~F.col("outgoing")).select(*_BLOCK).distinct())
-    in_play = stage(lookup(placed, receiving, _BLOCK, "left_semi"))
+    near = thinned_for(placed, receiving, _BLOCK)
+    in_play = stage(lookup(near, receiving, _BLOCK, "left_semi"))
 
     oversized = in_play.groupBy(*_BLOCK).count().where(F.col("count") > block_legs)
     if oversized.isEmpty():

@@ -9,12 +9,13 @@ from ledgerloom.functions.money import cents
 from ledgerloom.functions.spend import sums, zero_filled
 from ledgerloom.functions.text import trigrams
 from ledgerloom.operators.graph import connected_components
-from ledgerloom.operators.joins import lookup, salted_lookup
+from ledgerloom.operators.joins import lookup, salted_lookup, thinned_for
 from ledgerloom.operators.overlap import overlap_groups
 from ledgerloom.operators.ownership import with_account
 from ledgerloom.operators.similarity import similar_pairs
 from ledgerloom.sources.ledger import Ledger, Source, open_ledger
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import measured
 
 
 def relinked_account_groups(spark: SparkSession, source: Source, min_shared: int = 3) -> DataFrame:
@@ -111,9 +112,10 @@ def _shared_payments(ledger: Ledger) -> DataFrame:
     posted = ledger["bank_transactions"].where(~F.col("pending"))
     payment = F.concat_ws("|", "date", "amount", "name")
     hashed = posted.withColumn("hash", F.xxhash64("date", "amount", "name"))
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    repeated = measured(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    near = thinned_for(hashed, repeated, ["hash"])
     per_account = (
-        salted_lookup(hashed, repeated, ["hash"], "left_semi")
+        salted_lookup(near, repeated, ["hash"], "left_semi", keys_like=hashed)
         .groupBy("account_id", payment.alias("payment"))
         .agg(F.count("*").alias("rows"), F.sum(F.greatest("amount", F.lit(0))).alias("spend"))
     )

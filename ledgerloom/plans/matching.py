@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend, merchant_label
-from ledgerloom.operators.joins import lookup, salted_lookup, sized_lookup
+from ledgerloom.operators.joins import lookup, salted_lookup, sized_lookup, thinned_for
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.merge import remove
 from ledgerloom.operators.ownership import transactions_for, with_account, with_owner
@@ -19,6 +19,7 @@ from ledgerloom.operators.sequence import following, greatest_before, in_sequenc
 from ledgerloom.scope import Users
 from ledgerloom.sources.ledger import Ledger, Source, open_ledger
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import measured
 
 _PAYEE = ["account_id", "merchant"]
 _CHARGE = [*_PAYEE, "date", "amount"]
@@ -173,8 +174,10 @@ def _refunds(posted: DataFrame) -> DataFrame:
 
 def _purchases_near(posted: DataFrame, refunds: DataFrame) -> DataFrame:
     """Money out, at those merchants of each account that have a refund."""
-    payees = refunds.select(*_PAYEE).distinct()
-    return salted_lookup(posted.where(F.col("amount") > 0), payees, _PAYEE, "left_semi")
+    payees = measured(refunds.select(*_PAYEE).distinct())
+    purchases = posted.where(F.col("amount") > 0)
+    near = thinned_for(purchases, payees, _PAYEE)
+    return salted_lookup(near, payees, _PAYEE, "left_semi", keys_like=purchases)
 
 
 def _reversed_purchases(refunds: DataFrame, purchases: DataFrame, max_days: int) -> DataFrame:

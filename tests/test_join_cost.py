@@ -47,3 +47,13 @@ def test_the_keys_of_a_large_stored_table_are_not_broadcast(session, capsys):
     new = absent(stored, offered, "id", ["line_id"])
     assert "Broadcast" not in plan_of(new, capsys)
     assert rows(new, "id") == [(20_000,)]
+
+
+def test_rows_that_cannot_match_stay_out_of_a_sparse_lookup(session, monkeypatch):
+    shuffled, lookup = [], joins.lookup
+    monkeypatch.setattr(joins, "lookup", lambda *it: shuffled.append(it[0].count()) or lookup(*it))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    many = session.range(5000).selectExpr("nullif(id % 2500, 7) AS key", "id")
+    few = session.range(0, 5000, 100).selectExpr("nullif(id % 2500, 100) AS key", "id AS value")
+    assert rows(joins.sparse_lookup(many, few, ["key"])) == rows(many.join(few, "key", "left"))
+    assert 48 <= sum(shuffled) < 60
