@@ -121,3 +121,14 @@ def test_the_accounts_export_writes_its_folders_in_tasks(spark, one_payment, out
 def test_the_manifest_job_writes_its_folders_in_tasks(spark, one_payment, out, exported):
     exports.export_manifest(spark, one_payment, out, users=[1])
     assert exported() == [("accounts", "user=1"), ("transactions", "user=1")]
+
+
+def test_a_retry_writes_only_the_failed_folders_in_tasks(spark, one_payment, out, exported):
+    Path(out).mkdir()
+    Path(out, "accounts").touch()
+    with pytest.warns(exports.ExportFailed):
+        exports.export_manifest(spark, one_payment, out, users=[1])
+    assert exported() == [("transactions", "user=1")]
+    Path(out, "accounts").unlink()
+    exports.retry_failed_exports(spark, one_payment, out, datetime(2026, 6, 2))
+    assert exported() == [("accounts", "user=1"), ("transactions", "user=1")]
