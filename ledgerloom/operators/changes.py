@@ -21,6 +21,7 @@ from ledgerloom.sources.feed import FEED_ORDER, invalid, is_removal, valid
 from ledgerloom.sources.ledger import Edit, Ledger
 from ledgerloom.sources.responses import RESPONSE_KEY, RESPONSE_ORDER, account_entries
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.sizes import shuffled_unless_small
 from ledgerloom.sources.stored import FILE
 
 Tables = dict[str, DataFrame | Edit]
@@ -66,11 +67,12 @@ def with_logged_places(changes: DataFrame, located_log: DataFrame) -> DataFrame:
     own = F.when(F.col("item_id") == F.col("link"), F.struct(place.alias("own_place"), FILE))
     places = (
         probably_among(located_log, changes, [key])
-        .join(links, key)
+        .join(shuffled_unless_small(links), key)
         .groupBy(key)
         .agg(F.max(own).alias("own"), F.max(place).alias("last_place"))
+        .select(key, "own.*", "last_place")
     )
-    return by_bucket(changes).join(places.select(key, "own.*", "last_place"), key, "left")
+    return by_bucket(changes).join(shuffled_unless_small(places), key, "left")
 
 
 def spend_adjustments(replaced: DataFrame, changes: DataFrame) -> DataFrame:

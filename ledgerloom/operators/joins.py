@@ -18,6 +18,9 @@ _SAMPLE_FRACTION = 0.01
 # A Bloom filter has at most this many 64-bit words, and a key sets this many bits in one of them.
 _FILTER_WORDS = 1 << 21
 _FILTER_BITS = 6
+# Beyond this many words, it grows by just one word for so many keys, and holds for 1 in 200 others.
+_ROOMY_FILTER_WORDS = 1 << 16
+_KEYS_PER_WORD = 4
 # With more keys than this per word, it would hold for over a quarter of all others.
 _FILTER_LOAD = 16
 # Up to this many keys are handed to a scan. Parquet skips by each key only in short lists.
@@ -112,13 +115,13 @@ def thinned_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
 def may_be_among(wanted: DataFrame, keys: Sequence[str]) -> Column:
     """A Bloom filter: true for every ``wanted`` key, and for very few others.
 
-    It takes at most 16 MB, so beyond some ten million keys it holds for more and more others. Once
-    it could spare little, none is built, and it holds for all.
+    A large one takes two bytes per key and at most 16 MB, so beyond some ten million keys it holds
+    for more and more others. Once it could spare little, none is built, and it holds for all.
     """
     count = wanted.count()
     if count > _FILTER_LOAD * _FILTER_WORDS:
         return F.lit(True)
-    size = min(2 * count + 1, _FILTER_WORDS)
+    size = min(2 * count + 1, max(_ROOMY_FILTER_WORDS, count // _KEYS_PER_WORD), _FILTER_WORDS)
     word = F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int").alias("id")
     choice = F.xxhash64(F.xxhash64(*keys))
     places = (F.shiftright(choice, 6 * n).bitwiseAND(63).cast("int") for n in range(_FILTER_BITS))

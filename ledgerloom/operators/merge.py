@@ -65,7 +65,8 @@ def merge_numbered(
     outlines = near_keys(stored, changes, [key]).select(key, "id", FILE, content.alias("_content"))
 
     # Numbering reads its input twice, and must not repeat a join with a large stored table.
-    known = stage(by_bucket(changes).join(outlines, key, "left").where(differs))
+    compared = by_bucket(changes).join(shuffled_unless_small(outlines), key, "left")
+    known = stage(compared.where(differs))
     new_keys_first = numbered(known, [(stays & F.col("id").isNull()).desc(), *arrival])
     upserts = new_keys_first.where(stays).withColumn("id", F.coalesce("id", _next_id(stored)))
     # Most changes are inserts. The other keys may be few enough to broadcast, and then the rest of

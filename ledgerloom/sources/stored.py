@@ -25,7 +25,7 @@ from ledgerloom.sources.buckets import by_bucket, read_bucketed, stored_buckets
 from ledgerloom.sources.files import SEVERAL_ROOTS, Location, literally
 from ledgerloom.sources.layout import MONTH, written_folders
 from ledgerloom.sources.releases import Kept, kept_files
-from ledgerloom.sources.sizes import is_small
+from ledgerloom.sources.sizes import is_small, shuffled_unless_small
 
 FILE = "_file"
 
@@ -149,7 +149,8 @@ def near_keys(located: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     """
     if not is_small(located):
         places = probably_among(located.select(*keys, FILE), wanted, keys)
-        found = places.join(by_bucket(wanted.select(*keys)), list(keys), "left_semi")
+        sought = shuffled_unless_small(by_bucket(wanted.select(*keys)))
+        found = places.join(sought, list(keys), "left_semi")
         located = in_files(located, files_of(found))
     return probably_among(located, wanted, keys)
 

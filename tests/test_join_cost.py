@@ -57,3 +57,11 @@ def test_rows_that_cannot_match_stay_out_of_a_sparse_lookup(session, monkeypatch
     few = session.range(0, 5000, 100).selectExpr("nullif(id % 2500, 100) AS key", "id AS value")
     assert rows(joins.sparse_lookup(many, few, ["key"])) == rows(many.join(few, "key", "left"))
     assert 48 <= sum(shuffled) < 60
+
+
+def test_a_large_bloom_filter_takes_two_bytes_per_key(session, capsys):
+    wanted = session.range(0, 800_000, 2)
+    passed = joins.probably_among(session.range(800_000), wanted, ["id"])
+    assert "Range (0, 100000," in plan_of(passed, capsys)
+    kept, others = passed.agg(*(F.count_if(F.col("id") % 2 == n) for n in (0, 1))).first()
+    assert kept == 400_000 and others < 4000
