@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.jobs import archive, daily, exports
+from ledgerloom.jobs import archive, backfill, daily, exports
 from ledgerloom.sources import mounted, snapshots
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.sizes import is_small
@@ -132,3 +132,8 @@ def test_a_retry_writes_only_the_failed_folders_in_tasks(spark, one_payment, out
     Path(out, "accounts").unlink()
     exports.retry_failed_exports(spark, one_payment, out, datetime(2026, 6, 2))
     assert exported() == [("accounts", "user=1"), ("transactions", "user=1")]
+
+
+def test_a_backfill_writes_its_folders_in_tasks(spark, one_payment, out, exported):
+    backfill.reauth_and_backfill(spark, one_payment, out, users=[1])
+    assert exported() == [("accounts", "user=1"), ("transactions", "user=1")]
