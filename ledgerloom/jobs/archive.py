@@ -7,6 +7,7 @@ snapshots' lists of complete users tell which that is, and no superseded CSV fil
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,8 +122,7 @@ def _replacement(tables: Ledger, archive: Location, dataset: str, newer: DataFra
     place = F.when(F.col("count") <= FEW_USERS, user_folder(whole)).otherwise(whole)
     folders = [f"{archive}/{row[0]}" for row in counted.select(place).distinct().collect()]
     schema, name = _SCHEMAS[dataset], f"current_{dataset}"
-    records = read_folders(tables.spark, folders, schema, FILE)
-    records = records.withColumn("export_key", _key(archive, F.col(FILE)))
+    records = read_folders(tables.spark, folders, schema, "export_key", partial(_key, archive))
     chosen = newer.select("user_id", *_AGE)
     current = sized_lookup(records.fillna({"user_id": ""}), chosen, ["user_id", "export_key"])
     added = current.select("user_id", "exported_at", *schema.names[1:])

@@ -11,14 +11,18 @@ from __future__ import annotations
 
 import csv
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice, zip_longest
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, groupby, islice, repeat, zip_longest
 from operator import itemgetter
+from pathlib import Path
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,6 +35,8 @@ _BATCH_ROWS = 2_000
 # A task reads about this many bytes, and opening a file counts as reading the smaller number.
 _TASK_BYTES = 64 << 20
 _OPENING_BYTES = 4 << 10
+# Files are parsed together up to this many bytes. A larger one is never held whole.
+_BUNDLE_BYTES = 8 << 20
 _LONGEST_FIELD = 2**31 - 1
 
 
@@ -99,39 +105,79 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return stage(spread.mapInArrow(files, "path string, size long"))
 
 
-def read_files(files: DataFrame, schema: StructType, path_column: str) -> DataFrame:
-    """The records of listed files of standard CSV with a header, each with the path of its file.
+def read_files(files: DataFrame, schema: StructType, labels: Mapping[str, Column]) -> DataFrame:
+    """The records of listed files of standard CSV with a header.
 
-    A field that is empty, missing or not of its column's type is null.
+    A field that is empty, missing or not of its column's type is null. ``labels`` are texts that
+    are worked out once per row of ``files``, and added to each record of that file.
     """
-    spark, names = files.sparkSession, schema.names
+    spark, names, divider = files.sparkSession, schema.names, uuid4().hex
+
+    def at_once(bundle: pa.RecordBatch) -> pa.Table | None:
+        """Small files parsed as one text, with a record between them. None if any is irregular."""
+        between = f"\n{divider}{',' * (len(names) - 1)}\n".encode()
+        text = between.join([b"", *(Path(it).read_bytes() for it in bundle[0].to_pylist()), b""])
+        # Arrow may overlook a quote or line break that closely follows a zero byte.
+        if b"\0" in text:
+            return None
+        try:
+            table = arrow_csv.read_csv(
+                pa.BufferReader(text),
+                arrow_csv.ReadOptions(column_names=names, block_size=len(text), use_threads=False),
+                arrow_csv.ParseOptions(newlines_in_values=True),
+                arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+            )
+        except pa.ArrowInvalid:
+            return None
+        divides = pc.equal(table[0], divider).to_numpy()
+        if divides.sum() != len(bundle) + 1:
+            return None
+        # The record after a divider is the next file's header.
+        kept = ~(divides | np.roll(divides, 1))
+        sources = divides.cumsum()[kept] - 1
+        columns = [*table.filter(kept).columns, *(it.take(sources) for it in bundle.columns[2:])]
+        return pa.table(columns, as_text.names)
+
+    def one_by_one(bundle: pa.RecordBatch) -> Batches:
+        """Files of any size, whose records may have too few or too many fields."""
+
+        def records() -> Iterator[tuple[int, list[str]]]:
+            for n, path in enumerate(bundle[0].to_pylist()):
+                with open(path, encoding="utf-8", errors="replace", newline="") as file:
+                    yield from zip(repeat(n), islice(filter(None, csv.reader(file)), 1, None))
 
-    def as_batch(rows: list[list[str]], paths: list[str]) -> pa.RecordBatch:
-        given, blank = zip_longest(*rows), [None] * len(rows)
-        columns = {**{name: next(given, blank) for name in names}, path_column: paths}
-        return pa.record_batch({name: pa.array(it, pa.string()) for name, it in columns.items()})
+        csv.field_size_limit(_LONGEST_FIELD)
+        unread = records()
+        while some := list(islice(unread, _BATCH_ROWS)):
+            sources, rows = map(list, zip(*some, strict=True))
+            given, blank = zip_longest(*rows), [None] * len(rows)
+            fields = [pa.array(next(given, blank), pa.string()) for _ in names]
+            columns = [*fields, *(it.take(sources) for it in bundle.columns[2:])]
+            yield pa.record_batch(columns, as_text.names)
+
+    def bundles(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int]]:
+        first, total = 0, 0
+        for n, size in enumerate(batch[1].to_pylist()):
+            if total and total + size > _BUNDLE_BYTES:
+                yield batch[first:n], total
+                first, total = n, 0
+            total += size
+        if len(batch):
+            yield batch[first:], total
 
     def read(batches: Batches) -> Batches:
-        csv.field_size_limit(_LONGEST_FIELD)
-        rows, paths = [], []
-        for path in chain.from_iterable(batch[0].to_pylist() for batch in batches):
-            with open(path, encoding="utf-8", errors="replace", newline="") as file:
-                records = islice(filter(None, csv.reader(file)), 1, None)
-                while some := list(islice(records, _BATCH_ROWS)):
-                    rows += some
-                    paths += [path] * len(some)
-                    if len(rows) >= _BATCH_ROWS:
-                        yield as_batch(rows, paths)
-                        rows, paths = [], []
-        if rows:
-            yield as_batch(rows, paths)
+        for bundle, size in chain.from_iterable(map(bundles, batches)):
+            table = at_once(bundle) if size <= _BUNDLE_BYTES else None
+            yield from one_by_one(bundle) if table is None else table.to_batches()
 
     work = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * (work // (cores * _TASK_BYTES) + 1)
+    listed = files.select("path", "size", *(it.alias(f"_{name}") for name, it in labels.items()))
     # An RDD has no size. Spark would take the records to be as small as the list of their files,
     # and broadcast them in a join.
-    shares = spark.createDataFrame(files.select("path").repartition(tasks).rdd, "path string")
-    as_text = StructType([StructField(it, StringType()) for it in (*names, path_column)])
+    shares = spark.createDataFrame(listed.repartition(tasks).rdd, listed.schema)
+    as_text = StructType([StructField(it, StringType()) for it in (*names, *labels)])
     texts = shares.mapInArrow(read, as_text)
     typed = (blank_to_null(it.name).try_cast(it.dataType).alias(it.name) for it in schema)
-    return texts.select(*typed, path_column)
+    return texts.select(*typed, *labels)

@@ -6,7 +6,7 @@ CSV cannot tell empty text from null, so both read back as null. Everything else
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -56,7 +56,6 @@ _LAYOUT = {
 _FOLDER_COLUMN = "user"
 # What Spark calls the folder of a null.
 _NO_USER = "__HIVE_DEFAULT_PARTITION__"
-_PATH = "_path"
 _COMPLETE = "_complete"
 _STAMP = "%Y%m%dT%H%M%SZ"
 _NAME = re.compile(r"(?P<dataset>.+)_(?P<stamp>[0-9]{8}T[0-9]{6}Z)\.csv")
@@ -156,21 +155,28 @@ def read_snapshot(
 
 
 def read_folders(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, file_column: str | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    file_column: str | None = None,
+    label: Callable[[Column], Column] = lambda location: location,
 ) -> DataFrame:
     """Read any number of snapshots of one dataset, or users' folders of them, as one table.
 
-    A ``file_column`` is added with the ``file_location`` of each row.
+    A ``file_column`` is added with the ``file_location`` of each row, or with the text that
+    ``label`` makes of it.
     """
+
+    def labels(location: Column) -> dict[str, Column]:
+        return {file_column: label(location)} if file_column else {}
+
     files = _many_mounted_files(spark, paths)
     if files is not None:
-        rows = mounted.read_files(files, schema, _PATH)
-        location = F.concat(F.lit("file:"), _PATH)
-        return (rows.withColumn(file_column, location) if file_column else rows).drop(_PATH)
+        return mounted.read_files(files, schema, labels(F.concat(F.lit("file:"), "path")))
     reader = spark.read.schema(schema).options(**_DIALECT)
     with _listing_lock, _listing_in_one_wave(spark):
         rows = reader.csv(list(map(literally, paths)), multiLine=True, recursiveFileLookup=True)
-    return rows.withColumn(file_column, file_location()) if file_column else rows
+    return rows.withColumns(labels(file_location()))
 
 
 def file_location() -> Column:
