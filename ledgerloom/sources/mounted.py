@@ -46,26 +46,40 @@ def write_lines(lines: DataFrame, root: str, header: str, lines_per_file: int) -
     A file is hidden until it is whole. A task that runs again gives its files the same names, and
     so doubles no line.
     """
-    run = uuid4().hex
+    run, heading = uuid4().hex, f"{header}\n".encode()
+
+    def pieces(batches: Batches) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
+        """Each file's folder and number, with as many of its lines as lie together in a batch."""
+        current, done = None, 0
+        for folders, texts in (batch.columns for batch in batches if batch.num_rows):
+            texts, runs = texts.cast(pa.large_binary()), pc.run_end_encode(folders)
+            _, offsets, data = texts.buffers()
+            offsets, row = memoryview(offsets).cast("q")[texts.offset :], 0
+            for folder, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                if folder != current:
+                    current, done = folder, 0
+                while row < end:
+                    number, filled = divmod(done, lines_per_file)
+                    count = min(end - row, lines_per_file - filled)
+                    yield (folder, number), data[offsets[row] : offsets[row + count]]
+                    row, done = row + count, done + count
 
     def write(batches: Batches) -> Batches:
         task = TaskContext.get()
-        columns = ([it.to_numpy(zero_copy_only=False) for it in batch.columns] for batch in batches)
-        pairs = chain.from_iterable(zip(*both, strict=True) for both in columns)
-        for folder, group in groupby(pairs, itemgetter(0)):
+        for (folder, number), group in groupby(pieces(batches), itemgetter(0)):
             os.makedirs(f"{root}/{folder}", exist_ok=True)
-            texts = (f"{line}\n" for _, line in group)
-            for number, first in enumerate(texts):
-                name = f"part-{task.partitionId():05d}-{run}.c{number:03d}.csv"
-                draft = f"{root}/{folder}/.{name}.{task.taskAttemptId()}"
-                with open(draft, "w", encoding="utf-8", newline="") as file:
-                    file.write(f"{header}\n{first}")
-                    file.writelines(islice(texts, lines_per_file - 1))
-                os.replace(draft, f"{root}/{folder}/{name}")
+            name = f"part-{task.partitionId():05d}-{run}.c{number:03d}.csv"
+            draft = f"{root}/{folder}/.{name}.{task.taskAttemptId()}"
+            with open(draft, "wb") as file:
+                file.write(heading)
+                file.writelines(piece for _, piece in group)
+            os.replace(draft, f"{root}/{folder}/{name}")
         yield from ()
 
-    ordered = lines.select("folder", "line").sortWithinPartitions("folder")
-    ordered.mapInArrow(write, "folder string").collect()
+    # Spark sorts by a key's first eight bytes, which tell hashes apart far better than names.
+    ordered = lines.sortWithinPartitions(F.xxhash64("folder"), "folder")
+    ended = ordered.select("folder", F.concat("line", F.lit("\n")).alias("line"))
+    ended.mapInArrow(write, "folder string").collect()
 
 
 def hold_more_than(folders: Sequence[str], entries: int) -> bool:

@@ -210,31 +210,34 @@ def _still_to_write(
 
 
 def _write(rows: DataFrame, users: DataFrame, target: Location) -> None:
-    spark = rows.sparkSession
-    named = rows.withColumn(_FOLDER_COLUMN, _folder_name())
-    if is_small(rows):
-        # Few bytes still mean many files, which Spark would leave to a single task.
-        spread = named.repartition(spark.sparkContext.defaultParallelism, _FOLDER_COLUMN)
-    else:
-        # Rebalancing gives most users one file, and spreads a very large user over many tasks.
-        spread = named.hint("rebalance", _FOLDER_COLUMN)
     if root := target.mounted_path():
         target.make_folder()
-        _write_mounted(spread, rows.columns, root)
+        _write_mounted(rows, root)
     else:
-        writer = spread.write.partitionBy(_FOLDER_COLUMN).options(**_DIALECT, **_LAYOUT)
+        named = _by_user(rows).withColumn(_FOLDER_COLUMN, _folder_name())
+        writer = named.write.partitionBy(_FOLDER_COLUMN).options(**_DIALECT, **_LAYOUT)
         writer.csv(str(target), mode="append")
     users.write.parquet(str(target / _COMPLETE), mode="append")
 
 
-def _write_mounted(rows: DataFrame, columns: Sequence[str], root: str) -> None:
+def _by_user(rows: DataFrame) -> DataFrame:
+    if is_small(rows):
+        # Few bytes still mean many files, which Spark would leave to a single task.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "user_id")
+    # Rebalancing gives most users one file, and spreads a very large user over many tasks.
+    return rows.hint("rebalance", "user_id")
+
+
+def _write_mounted(rows: DataFrame, root: str) -> None:
     """Leave the same folders and bytes as Spark's writer would."""
-    folder = F.concat(F.lit(f"{_FOLDER_COLUMN}="), F.coalesce(_FOLDER_COLUMN, F.lit(_NO_USER)))
-    line = F.to_csv(F.struct(*columns), _DIALECT)
-    names = F.to_csv(F.struct(*map(F.lit, columns)), _DIALECT)
+    folder = F.concat(F.lit(f"{_FOLDER_COLUMN}="), F.coalesce(_folder_name(), F.lit(_NO_USER)))
+    names = F.to_csv(F.struct(*map(F.lit, rows.columns)), _DIALECT)
     header = rows.sparkSession.sql("VALUES (0)").select(names).first()[0]
-    lines = rows.select(folder.alias("folder"), line.alias("line"))
-    mounted.write_lines(lines, root, header, int(_LAYOUT["maxRecordsPerFile"]))
+    # A line takes fewer bytes to shuffle and sort than its fields do.
+    line = F.to_csv(F.struct(*rows.columns), _DIALECT)
+    lines = _by_user(rows.select("user_id", line.alias("line")))
+    placed = lines.select(folder.alias("folder"), "line")
+    mounted.write_lines(placed, root, header, int(_LAYOUT["maxRecordsPerFile"]))
     Path(root, "_SUCCESS").touch()
 
 
@@ -252,7 +255,8 @@ def _listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
 def _folder_name() -> Column:
     """The user id in characters that every file system keeps and Spark does not escape again."""
     encoded = F.replace(F.url_encode("user_id"), F.lit("*"), F.lit("%2A"))
-    return F.when(F.col("user_id") == "", "~").otherwise(F.translate(encoded, "%", "~"))
+    escaped = F.replace(encoded, F.lit("%"), F.lit("~"))
+    return F.when(F.col("user_id") == "", "~").otherwise(escaped)
 
 
 def _complete_users(target: Location, users: DataFrame) -> DataFrame:

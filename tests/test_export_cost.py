@@ -63,3 +63,36 @@ def test_an_irregular_file_leaves_its_neighbours_alone(spark, out, monkeypatch,
     read = read_by_tasks(spark, out, {**contents, "empty": b""}, folder_of)
     expected = [(*row, f"{n}") for n, body in enumerate(chosen) for row in bodies[body]]
     assert sorted(rows(read), key=repr) == sorted(expected, key=repr)
+
+
+@pytest.fixture
+def payments(tables):
+    made = [*(txn(f"t{n}") for n in range(50)), txn("other", account_id="a3")]
+    return tables(**households(), bank_transactions=made, account_responses=[response(1, "i2")])
+
+
+@pytest.fixture
+def gathered(monkeypatch):
+    """The columns of each table that is shuffled into the users' folders."""
+    seen, by_user = [], snapshots._by_user
+    monkeypatch.setattr(snapshots, "_by_user", lambda it: seen.append(it.columns) or by_user(it))
+    return seen
+
+
+def test_the_daily_job_shuffles_finished_lines(spread_spark, payments, out, gathered):
+    results = daily.daily_sync_job(spread_spark, payments, out)
+    assert rows(results, "user_id", "transactions_exported") == [("1", 50), ("2", 1), ("3", 0)]
+    assert gathered == [["user_id", "line"]] * 2
+
+
+def test_a_file_may_span_batches_and_a_batch_several_files(spark, out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    lines = session.range(14, numPartitions=1)
+    lines = lines.selectExpr("string(id % 2) AS folder", "repeat('é', int(id)) AS line")
+    mounted.write_lines(lines, out, "n", lines_per_file=5)
+    for folder in (0, 1):
+        paths = sorted(Path(out, f"{folder}").iterdir())
+        first, second = (path.read_text("utf-8").splitlines() for path in paths)
+        assert (first[0], len(first), second[0]) == ("n", 6, "n")
+        assert sorted(first[1:] + second[1:]) == ["é" * n for n in range(folder, 14, 2)]
