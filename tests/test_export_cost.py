@@ -96,3 +96,16 @@ def test_a_file_may_span_batches_and_a_batch_several_files(spark, out):
         first, second = (path.read_text("utf-8").splitlines() for path in paths)
         assert (first[0], len(first), second[0]) == ("n", 6, "n")
         assert sorted(first[1:] + second[1:]) == ["é" * n for n in range(folder, 14, 2)]
+
+
+def test_a_retry_shuffles_only_the_lines_that_failed(spread_spark, payments, out, gathered):
+    Path(out).mkdir()
+    Path(out, "accounts").touch()
+    with pytest.warns(exports.ExportFailed):
+        exports.export_manifest(spread_spark, payments, out)
+    Path(out, "accounts").unlink()
+    gathered.clear()
+    retried = exports.retry_failed_exports(spread_spark, payments, out, datetime(2026, 6, 2))
+    expected = [("1", "accounts", 2), ("2", "accounts", 1)]
+    assert rows(retried, "user_id", "dataset", "rows_uploaded") == expected
+    assert gathered == [["user_id", "line"]]
