@@ -40,19 +40,20 @@ _BUNDLE_BYTES = 8 << 20
 _LONGEST_FIELD = 2**31 - 1
 
 
-def write_lines(lines: DataFrame, root: str, header: str, lines_per_file: int) -> None:
+def write_lines(lines: DataFrame, root: str, header: str, lines_per_file: int) -> DataFrame:
     """Write each ``line`` to new files in its ``folder`` below the root, each under the header.
 
     A file is hidden until it is whole. A task that runs again gives its files the same names, and
-    so doubles no line.
+    so doubles no line. Returns the distinct values that the lines had in their other columns.
     """
     run, heading = uuid4().hex, f"{header}\n".encode()
+    keys = lines.drop("line").schema
 
     def pieces(batches: Batches) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
         """Each file's folder and number, with as many of its lines as lie together in a batch."""
         current, done = None, 0
-        for folders, texts in (batch.columns for batch in batches if batch.num_rows):
-            texts, runs = texts.cast(pa.large_binary()), pc.run_end_encode(folders)
+        for batch in filter(len, batches):
+            texts, runs = batch["line"].cast(pa.large_binary()), pc.run_end_encode(batch["folder"])
             _, offsets, data = texts.buffers()
             offsets, row = memoryview(offsets).cast("q")[texts.offset :], 0
             for folder, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
@@ -65,8 +66,14 @@ def write_lines(lines: DataFrame, root: str, header: str, lines_per_file: int) -
                     row, done = row + count, done + count
 
     def write(batches: Batches) -> Batches:
-        task = TaskContext.get()
-        for (folder, number), group in groupby(pieces(batches), itemgetter(0)):
+        task, seen = TaskContext.get(), []
+
+        def noted(batch: pa.RecordBatch) -> pa.RecordBatch:
+            groups = pa.table(batch).group_by(keys.names, use_threads=False)
+            seen.extend(groups.aggregate([]).to_batches())
+            return batch
+
+        for (folder, number), group in groupby(pieces(map(noted, batches)), itemgetter(0)):
             os.makedirs(f"{root}/{folder}", exist_ok=True)
             name = f"part-{task.partitionId():05d}-{run}.c{number:03d}.csv"
             draft = f"{root}/{folder}/.{name}.{task.taskAttemptId()}"
@@ -74,12 +81,12 @@ def write_lines(lines: DataFrame, root: str, header: str, lines_per_file: int) -
                 file.write(heading)
                 file.writelines(piece for _, piece in group)
             os.replace(draft, f"{root}/{folder}/{name}")
-        yield from ()
+        yield from seen
 
     # Spark sorts by a key's first eight bytes, which tell hashes apart far better than names.
     ordered = lines.sortWithinPartitions(F.xxhash64("folder"), "folder")
-    ended = ordered.select("folder", F.concat("line", F.lit("\n")).alias("line"))
-    ended.mapInArrow(write, "folder string").collect()
+    ended = ordered.withColumn("line", F.concat("line", F.lit("\n")))
+    return stage(ended.mapInArrow(write, keys)).distinct()
 
 
 def hold_more_than(folders: Sequence[str], entries: int) -> bool:

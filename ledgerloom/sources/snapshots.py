@@ -108,11 +108,10 @@ def write_snapshot(rows: DataFrame, folder: str, key: str) -> DataFrame | None:
     Returns the users of the rows if the snapshot was there before, and so may also hold others.
     """
     target = Location(rows.sparkSession, folder) / key
-    owners = rows.select("user_id").distinct()
     if not target.exists():
-        _write(rows, owners, target)
+        _write(rows, None, target)
         return None
-    owners = stage(owners)
+    owners = stage(rows.select("user_id").distinct())
     rows, users, refused = _still_to_write(rows, owners, target)
     if not refused.isEmpty():
         raise FileExistsError(f"{target}: {OTHER_ROWS}")
@@ -209,15 +208,17 @@ def _still_to_write(
     return allowed, users.subtract(refused).subtract(complete), refused
 
 
-def _write(rows: DataFrame, users: DataFrame, target: Location) -> None:
+def _write(rows: DataFrame, users: DataFrame | None, target: Location) -> None:
+    """Write the rows, and then list the ``users``, or else all who had a row, as complete."""
     if root := target.mounted_path():
         target.make_folder()
-        _write_mounted(rows, root)
+        owners = _write_mounted(rows, root)
     else:
         named = _by_user(rows).withColumn(_FOLDER_COLUMN, _folder_name())
         writer = named.write.partitionBy(_FOLDER_COLUMN).options(**_DIALECT, **_LAYOUT)
         writer.csv(str(target), mode="append")
-    users.write.parquet(str(target / _COMPLETE), mode="append")
+        owners = rows.select("user_id").distinct()
+    (owners if users is None else users).write.parquet(str(target / _COMPLETE), mode="append")
 
 
 def _by_user(rows: DataFrame) -> DataFrame:
@@ -228,17 +229,18 @@ def _by_user(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "user_id")
 
 
-def _write_mounted(rows: DataFrame, root: str) -> None:
-    """Leave the same folders and bytes as Spark's writer would."""
+def _write_mounted(rows: DataFrame, root: str) -> DataFrame:
+    """Leave the same folders and bytes as Spark's writer would; returns each ``user_id`` once."""
     folder = F.concat(F.lit(f"{_FOLDER_COLUMN}="), F.coalesce(_folder_name(), F.lit(_NO_USER)))
     names = F.to_csv(F.struct(*map(F.lit, rows.columns)), _DIALECT)
     header = rows.sparkSession.sql("VALUES (0)").select(names).first()[0]
     # A line takes fewer bytes to shuffle and sort than its fields do.
     line = F.to_csv(F.struct(*rows.columns), _DIALECT)
     lines = _by_user(rows.select("user_id", line.alias("line")))
-    placed = lines.select(folder.alias("folder"), "line")
-    mounted.write_lines(placed, root, header, int(_LAYOUT["maxRecordsPerFile"]))
+    placed = lines.withColumn("folder", folder)
+    written = mounted.write_lines(placed, root, header, int(_LAYOUT["maxRecordsPerFile"]))
     Path(root, "_SUCCESS").touch()
+    return written.select("user_id")
 
 
 @contextmanager

@@ -109,3 +109,22 @@ def test_a_retry_shuffles_only_the_lines_that_failed(spread_spark, payments, out
     expected = [("1", "accounts", 2), ("2", "accounts", 1)]
     assert rows(retried, "user_id", "dataset", "rows_uploaded") == expected
     assert gathered == [["user_id", "line"]]
+
+
+def times_listed(spark, monkeypatch, dataset):
+    """Counts each time that a row of the dataset is joined to its owner."""
+    (calls, counted), listing = counting(spark), exports._LISTINGS[dataset]
+    owner = {"user_id": counted("user_id")}
+    monkeypatch.setitem(exports._LISTINGS, dataset, lambda *it: listing(*it).withColumns(owner))
+    return calls
+
+
+def complete_users(spark, out):
+    return rows(spark.read.parquet(*map(str, Path(out).glob("*/*/_complete/*.parquet"))))
+
+
+def test_exported_transactions_meet_their_owner_once(spread_spark, payments, out, monkeypatch):
+    calls = times_listed(spread_spark, monkeypatch, "transactions")
+    assert exports.export_transactions_csv(spread_spark, payments, out).count() == 51
+    assert calls.value == 51
+    assert complete_users(spread_spark, out) == [("1",), ("2",)]
