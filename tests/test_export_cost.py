@@ -128,3 +128,10 @@ def test_exported_transactions_meet_their_owner_once(spread_spark, payments, out
     assert exports.export_transactions_csv(spread_spark, payments, out).count() == 51
     assert calls.value == 51
     assert complete_users(spread_spark, out) == [("1",), ("2",)]
+
+
+def test_exported_accounts_meet_their_owner_once(spread_spark, payments, out, monkeypatch):
+    calls = times_listed(spread_spark, monkeypatch, "accounts")
+    assert exports.export_accounts_csv(spread_spark, payments, out).count() == 3
+    assert calls.value == 3
+    assert complete_users(spread_spark, out) == [("1",), ("2",)]
