@@ -135,3 +135,9 @@ def test_exported_accounts_meet_their_owner_once(spread_spark, payments, out, mo
     assert exports.export_accounts_csv(spread_spark, payments, out).count() == 3
     assert calls.value == 3
     assert complete_users(spread_spark, out) == [("1",), ("2",)]
+
+
+def test_the_manifest_job_shuffles_finished_lines(spread_spark, payments, out, gathered):
+    manifest = exports.export_manifest(spread_spark, payments, out).where("user_id = '1'")
+    assert rows(manifest, "dataset", "rows_uploaded") == [("accounts", 2), ("transactions", 50)]
+    assert gathered == [["user_id", "line"]] * 2
