@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spend import is_spend, sums
-from ledgerloom.operators.joins import salted_lookup, scan_filter, sized_lookup
+from ledgerloom.operators.joins import may_be_among, salted_lookup, scan_filter, sized_lookup
 from ledgerloom.scope import ALL_SPEND, Scope, Users, only_users
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.scratch import stage
-from ledgerloom.sources.sizes import is_small
+from ledgerloom.sources.sizes import is_small, measured
 
 _account_filters: WeakKeyDictionary[Ledger, dict[Hashable, Column]] = WeakKeyDictionary()
 
@@ -65,9 +65,16 @@ def with_account(
 
 
 def with_owner(rows: DataFrame, ledger: Ledger, users: Users = None) -> DataFrame:
-    """Add ``user_id`` to rows that have an ``account_id``, keeping only those users' rows."""
-    near = rows.where(may_belong_to(ledger, users))
-    return with_account(near, ledger, account_owners(ledger, users))
+    """Add ``user_id`` to rows that have an ``account_id``, keeping only those users' rows.
+
+    If the users hold too many accounts to broadcast, yet under half of all, a Bloom filter keeps
+    most other rows out of the shuffle.
+    """
+    near, owners = rows.where(may_belong_to(ledger, users)), measured(account_owners(ledger, users))
+    many_chosen = users is not None and not is_small(owners)
+    if many_chosen and 2 * owners.count() < ledger["bank_accounts"].count():
+        near = near.where(may_be_among(owners, ["account_id"]))
+    return with_account(near, ledger, owners)
 
 
 def of_users(rows: DataFrame, ledger: Ledger, users: Users) -> DataFrame:

@@ -47,9 +47,10 @@ def test_a_file_is_labelled_once_however_many_records_it_has(spark, out):
 @pytest.mark.parametrize("bundle_bytes", [40, 1 << 20])
 def test_an_irregular_file_leaves_its_neighbours_alone(spark, out, monkeypatch, bundle_bytes):
     # Made up, and mostly broken on purpose.
+    wide = " \ufeffé😀 "
     bodies = {
         b'u,"a\r\n""b"",\\\rc",1\n': [("u", 'a\r\n"b",\\\rc', 1)],
-        "u, \ufeffé😀 ,1\r\n\nu,NULL,x".encode(): [("u", " \ufeffé😀 ", 1), ("u", "NULL", None)],
+        f"u,{wide},1\r\n\nu,NULL,x".encode(): [("u", wide, 1), ("u", "NULL", None)],
         b"user_id,note,id\n,,\n": [("user_id", "note", None), (None, None, None)],
         b'u,"\0,\0",1\n': [("u", "\0,\0", 1)],
         b"u\nu,x,1,more\n": [("u", None, None), ("u", "x", 1)],
@@ -141,3 +142,13 @@ def test_the_manifest_job_shuffles_finished_lines(spread_spark, payments, out, g
     manifest = exports.export_manifest(spread_spark, payments, out).where("user_id = '1'")
     assert rows(manifest, "dataset", "rows_uploaded") == [("accounts", 2), ("transactions", 50)]
     assert gathered == [["user_id", "line"]] * 2
+
+
+def test_a_backfill_shuffles_only_its_users_transactions(spread_spark, payments, out, monkeypatch):
+    shuffled, lookup = [], joins.lookup
+    monkeypatch.setattr(joins, "lookup", lambda *it: shuffled.append(it[0]) or lookup(*it))
+    monkeypatch.setattr(joins, "_FEW_KEYS", 0)
+    backfill.reauth_and_backfill(spread_spark, payments, out, users=[2])
+    ledgers = [it for it in shuffled if "transaction_id" in it.columns]
+    assert [rows(it, "transaction_id") for it in ledgers] == [[("other",)]]
+    assert [it.name for it in Path(out).glob("transactions/*/user=*")] == ["user=2"]
