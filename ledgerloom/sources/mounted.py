@@ -12,9 +12,11 @@ from __future__ import annotations
 import csv
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from itertools import chain, groupby, islice, repeat, zip_longest
 from operator import itemgetter
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 import numpy as np
@@ -45,6 +47,9 @@ def write_lines(lines: DataFrame, root: str, header: str, lines_per_file: int) -
 
     A file is hidden until it is whole. A task that runs again gives its files the same names, and
     so doubles no line. Returns the distinct values that the lines had in their other columns.
+
+    Making a folder locks its parent, so tasks that made theirs in the root would take turns however
+    many cores there are. Each makes them in a hidden folder of its own, and only moves them there.
     """
     run, heading = uuid4().hex, f"{header}\n".encode()
     keys = lines.drop("line").schema
@@ -65,6 +70,17 @@ def write_lines(lines: DataFrame, root: str, header: str, lines_per_file: int) -
                     yield (folder, number), data[offsets[row] : offsets[row + count]]
                     row, done = row + count, done + count
 
+    def publish(draft: str, folder: str, name: str) -> None:
+        """Move a new folder into place, or just its file if that place is taken."""
+        if not os.path.lexists(folder):
+            # Another task with lines of this folder may get there first.
+            with suppress(OSError):
+                os.rename(draft, folder)
+                return
+        os.makedirs(folder, exist_ok=True)
+        os.replace(f"{draft}/{name}", f"{folder}/{name}")
+        os.rmdir(draft)
+
     def write(batches: Batches) -> Batches:
         task, seen = TaskContext.get(), []
 
@@ -73,14 +89,16 @@ def write_lines(lines: DataFrame, root: str, header: str, lines_per_file: int) -
             seen.extend(groups.aggregate([]).to_batches())
             return batch
 
-        for (folder, number), group in groupby(pieces(map(noted, batches)), itemgetter(0)):
-            os.makedirs(f"{root}/{folder}", exist_ok=True)
-            name = f"part-{task.partitionId():05d}-{run}.c{number:03d}.csv"
-            draft = f"{root}/{folder}/.{name}.{task.taskAttemptId()}"
-            with open(draft, "wb") as file:
-                file.write(heading)
-                file.writelines(piece for _, piece in group)
-            os.replace(draft, f"{root}/{folder}/{name}")
+        os.makedirs(root, exist_ok=True)
+        with TemporaryDirectory(prefix=".drafts-", dir=root) as drafts:
+            draft = f"{drafts}/next"
+            for (folder, number), group in groupby(pieces(map(noted, batches)), itemgetter(0)):
+                name = f"part-{task.partitionId():05d}-{run}.c{number:03d}.csv"
+                os.mkdir(draft)
+                with open(f"{draft}/{name}", "wb") as file:
+                    file.write(heading)
+                    file.writelines(piece for _, piece in group)
+                publish(draft, f"{root}/{folder}", name)
         yield from seen
 
     # Spark sorts by a key's first eight bytes, which tell hashes apart far better than names.
