@@ -30,19 +30,28 @@ _KEYS_PER_LIST = 10
 _sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    in_memory: bool = False,
+) -> DataFrame:
     """A join in the form whose oversized partitions Spark can split while it runs.
 
     Adaptive execution splits a partition only if both sides were shuffled for that join and
     nothing afterwards relies on its layout. Neither holds when ``table`` was just grouped on the
     keys, or the result is grouped on them next; a hot key then stays in one task. Joining on the
     keys' hash as well rules both cases out, and is quick to sort on.
+
+    With ``in_memory``, each task holds its share of the table, and the rows are not sorted at all.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"{list(keys)} must have the same types on both sides, to hash alike")
     hashed = {"_key_hash": F.xxhash64(*keys)}
-    other = shuffled_unless_small(table.withColumns(hashed))
+    other = table.withColumns(hashed)
+    other = other.hint("shuffle_hash") if in_memory else shuffled_unless_small(other)
     return rows.withColumns(hashed).join(other, [*hashed, *keys], how).drop(*hashed)
 
 
@@ -63,6 +72,7 @@ def salted_lookup(
     how: str = "inner",
     keys_like: DataFrame | None = None,
     spread_by: str | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """A ``sized_lookup`` that avoids skew beforehand, for rows that are cheap to sample.
 
@@ -70,6 +80,9 @@ def salted_lookup(
     they derive from. Those keys' rows are spread over all partitions, and their table rows copied
     there. Rows are spread by the column ``spread_by``, or else by the task that reads them; only
     the former lets Spark push later filters down through the join.
+
+    A table whose keys are ``unique`` is shared out evenly. While one share is as small as a
+    broadcast may be, tasks hold theirs in memory, which spares sorting the rows.
     """
     table = _measured_side(table, keys, how)
     if is_small(table):
@@ -80,7 +93,8 @@ def salted_lookup(
     spread = rows.withColumn("_salt", F.when(hot, lane).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     copied = table.withColumn("_salt", F.explode(copies))
-    return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    in_memory = unique and is_small(table, parts=salts)
+    return lookup(spread, copied, [*keys, "_salt"], how, in_memory).drop("_salt")
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -61,7 +61,9 @@ def with_account(
     if "id" not in rows.columns:
         return sized_lookup(rows, accounts, ["account_id"], how)
     stored = ledger["bank_transactions"]
-    return salted_lookup(rows, accounts, ["account_id"], how, keys_like=stored, spread_by="id")
+    return salted_lookup(
+        rows, accounts, ["account_id"], how, keys_like=stored, spread_by="id", unique=True
+    )
 
 
 def with_owner(rows: DataFrame, ledger: Ledger, users: Users = None) -> DataFrame:

@@ -102,7 +102,9 @@ def write_lines(lines: DataFrame, root: str, header: str, lines_per_file: int) -
         yield from seen
 
     # Spark sorts by a key's first eight bytes, which tell hashes apart far better than names.
-    ordered = lines.sortWithinPartitions(F.xxhash64("folder"), "folder")
+    # As a column, the hash is not worked out anew whenever two lines of one folder are compared.
+    hashed = lines.withColumn("_hash", F.xxhash64("folder"))
+    ordered = hashed.sortWithinPartitions("_hash", "folder").drop("_hash")
     ended = ordered.withColumn("line", F.concat("line", F.lit("\n")))
     return stage(ended.mapInArrow(write, keys)).distinct()
 

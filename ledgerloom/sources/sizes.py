@@ -9,19 +9,21 @@ from ledgerloom.sources.scratch import stage
 _PLAN_PATTERNS = "org.apache.spark.sql.catalyst.trees.TreePattern"
 
 
-def is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame, parts: int = 1) -> bool:
     """Whether everything a table is read from, taken together, is within Spark's broadcast limit.
 
     That bounds any table with no more rows than its sources. Spark's own estimate of a join is the
     product of its sides, so it would shuffle the other table before noticing that this one is tiny.
     A source of unknown size counts as huge, and so does a table that explodes rows into more.
+    With ``parts``, the limit holds for each of so many equal shares of the table.
     """
     spark, plan = table.sparkSession, table._jdf.queryExecution().analyzed()
     if plan.containsPattern(getattr(spark._jvm, _PLAN_PATTERNS).GENERATE()):
         return False
     sources = plan.collectLeaves()
     sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-    return sum(sizes) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(sizes) <= limit * parts
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -152,3 +152,14 @@ def test_a_backfill_shuffles_only_its_users_transactions(spread_spark, payments,
     ledgers = [it for it in shuffled if "transaction_id" in it.columns]
     assert [rows(it, "transaction_id") for it in ledgers] == [[("other",)]]
     assert [it.name for it in Path(out).glob("transactions/*/user=*")] == ["user=2"]
+
+
+@pytest.mark.parametrize(("limit", "join"), [(400, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_the_ledger_is_sorted_only_if_a_task_cannot_hold_its_owners(spark, payments, limit, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    owned = exports.list_transactions(session, payments)
+    plan = owned._jdf.queryExecution().executedPlan().toString()
+    assert [word for word in plan.split() if word.endswith("Join")] == [join]
+    assert rows(owned.groupBy("user_id").count()) == [("1", 50), ("2", 1)]
