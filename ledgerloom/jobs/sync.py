@@ -44,14 +44,18 @@ def take_unread(
     pages, state = ledger.located("feed_pages"), ledger["sync_state"]
     if landed_before is not None:
         pages = pages.where(F.col("landed_at") < time_literal(landed_before))
-    return stage(_keys_first(pages, PAGE_KEY, lambda it: cursors.unread_pages(it, links, state)))
+
+    def choose(offered: DataFrame, keys_like: DataFrame | None) -> DataFrame:
+        return cursors.unread_pages(offered, links, state, keys_like)
+
+    return stage(_keys_first(pages, PAGE_KEY, choose))
 
 
 def take_unapplied(ledger: Ledger, links: DataFrame) -> DataFrame:
     """The links' account responses that have not been applied, set aside unless they are few."""
 
-    def choose(responses: DataFrame) -> DataFrame:
-        return unapplied(salted_lookup(responses, links, ["item_id"], "left_semi"), ledger)
+    def choose(offered: DataFrame, keys_like: DataFrame | None) -> DataFrame:
+        return unapplied(salted_lookup(offered, links, ["item_id"], "left_semi", keys_like), ledger)
 
     return measured(_keys_first(ledger.located("account_responses"), RESPONSE_KEY, choose))
 
@@ -169,14 +173,18 @@ def _after_responses(ledger: Ledger, links: DataFrame) -> Tables:
 
 
 def _keys_first(
-    landed: DataFrame, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame]
+    landed: DataFrame,
+    keys: Sequence[str],
+    choose: Callable[[DataFrame, DataFrame | None], DataFrame],
 ) -> DataFrame:
     """The landed rows that ``choose`` picks by their keys.
 
     Of a large input it first sees only the keys. Lists of entries are then read just from the files
-    that hold a chosen row, and those of other rows reach no join.
+    that hold a chosen row, and those of other rows reach no join. That second time it is also given
+    the chosen keys, to find the busiest links in without another pass over all that has landed.
     """
+    chosen = None
     if not is_small(landed):
-        chosen = stage(choose(landed.select(*keys, FILE)))
+        chosen = stage(choose(landed.select(*keys, FILE), None))
         landed = probably_among(in_files(landed, files_of(chosen)), chosen, keys)
-    return choose(landed.drop(FILE))
+    return choose(landed.drop(FILE), chosen)

@@ -25,6 +25,7 @@ from ledgerloom.sources.buckets import by_bucket, read_bucketed, stored_buckets
 from ledgerloom.sources.files import SEVERAL_ROOTS, Location, literally
 from ledgerloom.sources.layout import MONTH, written_folders
 from ledgerloom.sources.releases import Kept, kept_files
+from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.sizes import is_small, shuffled_unless_small
 
 FILE = "_file"
@@ -145,13 +146,14 @@ def in_files(located: DataFrame, files: Collection[str]) -> DataFrame:
 def near_keys(located: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key is ``wanted``, and very few others, so an exact join must follow.
 
-    Of a large table only the keys are read throughout, to find the files with such a row.
+    Of a large table only the keys are read throughout, to find the files with such a row. Those are
+    then searched for just the keys that were found, which are far fewer if most are new.
     """
     if not is_small(located):
         places = probably_among(located.select(*keys, FILE), wanted, keys)
         sought = shuffled_unless_small(by_bucket(wanted.select(*keys)))
-        found = places.join(sought, list(keys), "left_semi")
-        located = in_files(located, files_of(found))
+        wanted = stage(places.join(sought, list(keys), "left_semi"))
+        located = in_files(located, files_of(wanted))
     return probably_among(located, wanted, keys)
 
 
